@@ -1,0 +1,27 @@
+"""Replaying CSV files that are archived as a table of lines.
+
+An archive is unpacked into a folder and then read like any fresh delivery, so archived and fresh files
+take one and the same path. Results keep the archive's ``line_id``.
+"""
+
+from pyspark.sql import DataFrame
+
+from flowlens.sources.csv_files import join_segments, read_lines, write_csv_files
+from flowlens.workspace import scratch_folder
+
+
+def unpack(archive: DataFrame) -> str:
+    """Write the archived files into a new folder and return it."""
+    lines = archive.fillna("", "line_text")
+    return write_csv_files(lines, scratch_folder(archive.sparkSession, "unpacked"), "files")
+
+
+def with_archived_ids(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give rows that were read from an unpacked folder their archived file name, line number and id."""
+    place = ["file_name", "line_no"]
+    return archive.select("line_id", *place).join(join_segments(rows.drop("line_id")), place)
+
+
+def replay(archive: DataFrame, suffix: str = "") -> DataFrame:
+    """Unpack the archive and read the lines of the files whose names end in ``suffix``."""
+    return with_archived_ids(read_lines(archive.sparkSession, unpack(archive), suffix), archive)
