@@ -39,6 +39,11 @@ def clipped(number: str, low: float, high: float) -> str:
     return f"CASE WHEN {number} < {low} THEN {low}D WHEN {number} > {high} THEN {high}D ELSE {number} END"
 
 
+def uniform_draw(key: str) -> str:
+    """A pseudo-random number between 0 and 1 that depends on the key alone, so task retries repeat it."""
+    return f"(xxhash64({key}) / pow(2, 64) + 0.5D)"
+
+
 def bin_number(number: str, low: str, high: str, bins: str | int) -> str:
     """The 0-based equal-width bin of a number. The last bin is closed; a range of no width has one bin."""
     position = f"try_divide({number} - {low}, {high} - {low}) * {bins}"

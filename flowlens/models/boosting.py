@@ -1,0 +1,116 @@
+"""Multi-class gradient boosting as a series of Spark aggregations.
+
+Spark ML boosts two classes only. Put behind one-against-rest it scans the table once per class, round and
+tree level: 8,400 times for seven classes at the default settings. Here one scan sums the gradient
+histograms of all classes, and it deepens the trees of ``max_depth`` consecutive rounds by a level each, so
+the same model size takes 205 scans. A tree's upper splits are thus chosen a few rounds early, but its leaf
+values are always Newton steps from the margins of all earlier rounds.
+
+Rows stay on the executors. Only histograms, whose size does not depend on the rows, are brought together.
+"""
+
+from collections import deque
+from dataclasses import dataclass
+
+import numpy as np
+
+from flowlens.errors import SettingError
+from flowlens.functions.numbers import uniform_draw
+from flowlens.functions.sql import literal, named, quoted
+from flowlens.models.boosted_trees import BoostedTrees, Tree
+from flowlens.models.gradients import GrowingRound, margin_table
+from flowlens.models.training_set import TrainingSet
+from flowlens.operators.columns import finite_cells
+from flowlens.operators.splits import SEED
+
+_EDGE_SAMPLE_ROWS = 20_000
+_MIN_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Each round sees a ``row_share`` of the rows and a ``feature_share`` of the features."""
+
+    n_rounds: int = 200
+    max_depth: int = 6
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    l2_penalty: float = 1.0
+    min_leaf_hessian: float = 1.0
+    max_bins: int = 64
+    seed: int = SEED
+
+    def __post_init__(self):
+        if self.n_rounds < 1 or not 1 <= self.max_depth <= 8 or not 2 <= self.max_bins <= 256:
+            raise SettingError(f"Boosting needs at least one round, a depth of 1 to 8 and 2 to 256 bins: {self}")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise SettingError(f"The learning rate and both shares must lie above 0 and at most at 1: {self}")
+        if self.l2_penalty <= 0:
+            raise SettingError(f"The L2 penalty must be positive: {self}")
+
+
+def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
+    """Fit boosted trees. The same rows give the same trees, however they are ordered or stored."""
+    edges = _bin_edges(training, settings.max_bins)
+    n_features = len(edges)
+    n_drawn = max(1, int(settings.feature_share * n_features))
+    random = np.random.default_rng(settings.seed)
+    finished, growing, gains = [], deque(), np.zeros(n_features)
+    with margin_table(training, edges, settings.seed) as table:
+        for scan_no in range(settings.n_rounds + settings.max_depth - 1):
+            if scan_no < settings.n_rounds:
+                features = sorted(random.choice(n_features, n_drawn, replace=False).tolist())
+                growing.append(GrowingRound(scan_no, settings.row_share, features, [Tree()] * len(training.labels)))
+            histograms = iter(table.histograms(finished, list(growing)))
+            for current in growing:
+                current.trees[:] = [
+                    _deepened(tree, next(histograms), current.features, settings, gains) for tree in current.trees
+                ]
+            if scan_no + 1 >= settings.max_depth:
+                finished.append(growing.popleft().trees)
+    return BoostedTrees(edges, finished, gains.tolist())
+
+
+def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
+    """Quantiles of each feature in a sample that favours no class, so that rare attacks get bins too."""
+    per_class = _EDGE_SAMPLE_ROWS / len(training.labels)
+    rates = {label: per_class / max(count, 1) for label, count in training.counts.items()}
+    sample = training.rows.where(f"{uniform_draw(quoted(training.key))} < {literal(rates)}[label]")
+    probabilities = literal([cut / max_bins for cut in range(1, max_bins)])
+    quantiles = finite_cells(sample, training.features).groupBy("feature")
+    found = dict(quantiles.agg(*named(edges=f"percentile(value, {probabilities})")).collect())
+    return [sorted(set(found[name])) for name in training.features]
+
+
+def _deepened(
+    tree: Tree, histogram: np.ndarray, features: list[int], settings: BoostingSettings, gains: np.ndarray
+) -> Tree:
+    """Split each leaf where that lowers the loss most, and credit the features in ``gains``.
+
+    ``histogram`` holds the sums of gradients and of hessians by leaf, feature and bin.
+    """
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + settings.l2_penalty)
+
+    def newton_step(sums: np.ndarray) -> float:
+        return float(-settings.learning_rate * sums[0] / (sums[1] + settings.l2_penalty))
+
+    below = histogram.cumsum(axis=-1)
+    whole = below[:, :, :1, -1:]
+    above = whole - below
+    allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_hessian
+    split_gains = (merit(below) + merit(above) - merit(whole)) * allowed
+
+    splits, values = list(tree.splits), list(tree.values)
+    for leaf, candidates in enumerate(split_gains):
+        place, cut = np.unravel_index(candidates.argmax(), candidates.shape)
+        if candidates[place, cut] > _MIN_GAIN:
+            splits.append((leaf, features[place], int(cut)))
+            values[leaf] = newton_step(below[:, leaf, place, cut])
+            values.append(newton_step(above[:, leaf, place, cut]))
+            gains[features[place]] += candidates[place, cut]
+        else:
+            values[leaf] = newton_step(whole[:, leaf, 0, 0])
+    return Tree(splits, values)

@@ -1,0 +1,180 @@
+"""The distributed half of boosting: binned rows with their margins, and histograms of their gradients.
+
+Gradients are rounded at random to whole steps (Shi et al., "Quantized Training of Gradient Boosting
+Decision Trees", 2022). The rounding is unbiased and drawn from the row's key. Whole numbers add up to the
+same histogram in any order, and rows that the model already gets right mostly round to nothing.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from flowlens.models.boosted_trees import Tree, add_rounds, binned, softmax
+from flowlens.models.training_set import TrainingSet
+from flowlens.models.vectorised import input_matrix
+from flowlens.operators.blocks import blocks
+from flowlens.sources.storage import StoragePath
+from flowlens.workspace import scratch_folder
+
+BLOCK_ROWS = 60_000
+MERGE_WIDTH = 32
+
+_STEPS = 128
+# One sum serves for both: a block's hessians fit these low bits, and its gradients take the bits above.
+_HESSIAN_BITS = 26
+# Margins are rewritten once catching up on this many rounds times rows costs a task more than writing does.
+_REPLAY_LIMIT = 400_000
+_MIN_REPLAYED_ROUNDS = 5
+
+
+class GrowingRound(NamedTuple):
+    """A round's unfinished trees, one per class, and the share of rows and the features that they see."""
+
+    number: int
+    row_share: float
+    features: list[int]
+    trees: list[Tree]
+
+
+class _Block(NamedTuple):
+    """Some thousand rows, held as one row of a DataFrame."""
+
+    seeds: np.ndarray
+    codes: np.ndarray
+    bins: np.ndarray
+    margins: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [values.tobytes()] for name, values in self._asdict().items()})
+
+    def draws(self, *purpose: int) -> np.ndarray:
+        """A number between 0 and 1 for each row, from its seed and the purpose alone."""
+        multiplier = np.random.SeedSequence(purpose).generate_state(1, np.uint64) | np.uint64(1)
+        return ((self.seeds * multiplier) >> np.uint64(48)).astype(np.uint16) / np.float32(1 << 16)
+
+
+_BLOCK_SCHEMA = StructType([StructField(name, BinaryType()) for name in _Block._fields])
+_SUMS_SCHEMA = StructType([StructField("sums", BinaryType())])
+
+
+class MarginTable:
+    """The training rows as cached blocks, backed by Parquet in the shared folder against executor loss."""
+
+    def __init__(self, training: TrainingSet, n_bins: int):
+        self._spark = training.rows.sparkSession
+        self._folder = StoragePath(self._spark, scratch_folder(self._spark, "margins"))
+        self._n_bins = n_bins
+        self._n_partitions = training.n_partitions
+        self._max_replayed = max(_MIN_REPLAYED_ROUNDS, _REPLAY_LIMIT * training.n_partitions // training.n_rows)
+        self._blocks: DataFrame | None = None
+        self._n_applied = 0
+
+    def store(self, rows: DataFrame, n_applied: int) -> None:
+        """Replace the blocks by ones whose margins include the first ``n_applied`` rounds."""
+        path = str(self._folder / f"after-{n_applied}")
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        self.release()
+        self._blocks, self._n_applied = self._spark.read.schema(_BLOCK_SCHEMA).parquet(path).persist(), n_applied
+
+    def release(self) -> None:
+        if self._blocks is not None:
+            self._blocks.unpersist()
+            (self._folder / f"after-{self._n_applied}").remove()
+
+    def histograms(self, finished: Sequence[list[Tree]], growing: Sequence[GrowingRound]) -> list[np.ndarray]:
+        """For each growing tree, the gradients and hessians of all rows, summed by leaf, feature and bin."""
+        if len(finished) - self._n_applied > self._max_replayed:
+            self.store(_advanced(self._blocks, finished[self._n_applied :]), len(finished))
+        recent, n_finished = finished[self._n_applied :], len(finished)
+        ends = list(accumulate(len(tree.values) for current in growing for tree in current.trees))
+        shape = (2, ends[-1], len(growing[0].features), self._n_bins)
+
+        def sum_gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape, np.int64)
+            for block in _unpacked(batches, recent):
+                _add_gradients(np.split(sums, ends[:-1], axis=1), block, growing, block.draws(0, n_finished))
+            yield _compressed(sums)
+
+        def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _compressed(_added_up((part.as_buffer() for batch in batches for part in batch["sums"]), shape))
+
+        parts, n_parts = self._blocks.mapInArrow(sum_gradients, _SUMS_SCHEMA), self._n_partitions
+        while n_parts > MERGE_WIDTH:
+            n_parts = math.ceil(n_parts / MERGE_WIDTH)
+            parts = parts.repartition(n_parts).mapInArrow(merge, _SUMS_SCHEMA)
+        return np.split(_added_up((part.sums for part in parts.collect()), shape) / _STEPS, ends[:-1], axis=1)
+
+
+@contextmanager
+def margin_table(training: TrainingSet, edges: list[list[float]], seed: int) -> Iterator[MarginTable]:
+    """Bin the training rows, give them margins of zero and keep them for the length of a block."""
+    n_classes = len(training.labels)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches, BLOCK_ROWS):
+            bins = binned(input_matrix(rows["inputs"].combine_chunks(), len(edges)), edges)
+            margins = np.zeros((n_classes, rows.num_rows), np.float32)
+            yield _Block(rows["seed"].to_numpy(), rows["label_code"].to_numpy(), bins, margins).packed()
+
+    seeded = training.encoded().select(F.xxhash64(F.lit(seed), "key").alias("seed"), "label_code", "inputs")
+    table = MarginTable(training, max(map(len, edges)) + 1)
+    try:
+        table.store(seeded.mapInArrow(pack, _BLOCK_SCHEMA), 0)
+        yield table
+    finally:
+        table.release()
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], recent: Sequence[list[Tree]]) -> Iterator[_Block]:
+    """The stored blocks, with the ``recent`` rounds added to their margins."""
+    for batch in batches:
+        for seeds, codes, bins, margins in zip(*batch.columns, strict=True):
+            seeds, codes = np.frombuffer(seeds.as_buffer(), np.uint64), np.frombuffer(codes.as_buffer(), np.int32)
+            bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(seeds))
+            margins = np.frombuffer(margins.as_buffer(), np.float32).reshape(-1, len(seeds))
+            yield _Block(seeds, codes, bins, add_rounds(margins.copy(), recent, bins))
+
+
+def _advanced(rows: DataFrame, recent: Sequence[list[Tree]]) -> DataFrame:
+    return rows.mapInArrow(lambda batches: (block.packed() for block in _unpacked(batches, recent)), _BLOCK_SCHEMA)
+
+
+def _add_gradients(
+    histograms: Sequence[np.ndarray], block: _Block, growing: Sequence[GrowingRound], rounding: np.ndarray
+) -> None:
+    """Add a block's softmax gradients to the ``histograms``, which go by round and then by class."""
+    n_classes = len(block.margins)
+    seen = [block.draws(1, current.number) < current.row_share for current in growing]
+    for code, probability in enumerate(softmax(block.margins)):
+        gradient = np.floor(_STEPS * (probability - (block.codes == code)) + rounding)
+        hessian = np.floor(_STEPS * 2 * probability * (1 - probability) + rounding)
+        active = np.flatnonzero((gradient != 0) | (hessian != 0))
+        both = gradient[active].astype(np.float64) * (1 << _HESSIAN_BITS) + hessian[active]
+        bins = block.bins.take(active, axis=1)
+        for current, is_seen, histogram in zip(growing, seen, histograms[code::n_classes], strict=True):
+            _, n_leaves, _, n_bins = histogram.shape
+            first_cell = current.trees[code].leaves(bins).astype(np.uint16) * n_bins
+            weights = both * is_seen[active]
+            sums = [np.bincount(first_cell + bins[feature], weights, n_leaves * n_bins) for feature in current.features]
+            sums = np.array(sums, np.int64).reshape(-1, n_leaves, n_bins).swapaxes(0, 1)
+            histogram[0] += sums >> _HESSIAN_BITS
+            histogram[1] += sums & ((1 << _HESSIAN_BITS) - 1)
+
+
+def _compressed(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"sums": [pa.compress(sums.data, "lz4", asbytes=True)]})
+
+
+def _added_up(parts: Iterable[bytes], shape: tuple[int, ...]) -> np.ndarray:
+    total = np.zeros(shape, np.int64)
+    for part in parts:
+        total += np.frombuffer(pa.decompress(part, total.nbytes, "lz4"), np.int64).reshape(shape)
+    return total

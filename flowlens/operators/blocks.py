@@ -1,4 +1,4 @@
-"""Handing a task's rows to NumPy in blocks of bounded size, and the closing formula of a coefficient."""
+"""Handing a task's rows to NumPy in blocks of bounded size."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowlens.functions.numbers import clipped
 from flowlens.functions.sql import quoted_all
 from flowlens.operators.columns import require_features
 
@@ -32,9 +31,3 @@ def blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Ta
 def feature_matrix(block: pa.Table, n_features: int) -> np.ndarray:
     """The block's leading columns as a features-by-rows matrix, with NaN for null."""
     return np.stack([column.to_numpy() for column in block.columns[:n_features]])
-
-
-def coefficient(products: str, squares_a: str, squares_b: str) -> str:
-    """SQL for a correlation of ``feature_a`` and ``feature_b`` from sums of centred products."""
-    ratio = clipped(f"try_divide({products}, sqrt({squares_a}) * sqrt({squares_b}))", -1, 1)
-    return f"CASE WHEN {squares_a} > 0 AND {squares_b} > 0 THEN if(feature_a = feature_b, 1D, {ratio}) END"

@@ -5,7 +5,9 @@ go, and labels are trimmed last. So records that differ only in their kind of mi
 while records that differ only in the padding of their label both stay.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,37 +17,69 @@ from flowlens.functions.sql import named, quoted, quoted_all
 from flowlens.functions.text import trimmed
 from flowlens.operators.duplicates import remove_duplicates, with_fingerprints
 from flowlens.operators.imputation import Medians, dirty_cell_count, fill_dirty_cells, fit_medians
+from flowlens.operators.labels import MAX_CLASSES
 from flowlens.schema import FlowLayout
+from flowlens.session import run_concurrently
+from flowlens.sources.tables import collect_bounded
+from flowlens.workspace import stored
+
+
+class CleaningSummary(NamedTuple):
+    n_raw_rows: int
+    n_dirty_cells: int
+    n_incomplete_rows: int
+    n_duplicate_rows: int
+    n_kept_rows: int
 
 
 @dataclass(frozen=True)
 class CleanedFlows:
-    """``rows`` has the key, the attributes, ``label``, the finite features and ``n_copies``."""
+    """``rows`` has the key, the attributes, ``label`` and the features, all finite."""
 
     rows: DataFrame
     medians: Medians
-    n_finite_cells: int
+    class_counts: dict[str, int]
+    summary: CleaningSummary
+
 
+def clean_flows(
+    flows: DataFrame,
+    layout: FlowLayout,
+    drop_duplicates: bool = True,
+    write: Callable[[DataFrame], DataFrame] = stored,
+) -> CleanedFlows:
+    """Drop identifiers, fill dirty cells with exact medians, drop incomplete and repeated records.
 
-def clean_flows(flows: DataFrame, layout: FlowLayout, drop_duplicates: bool = True) -> CleanedFlows:
-    """Drop identifiers, fill dirty cells with exact medians, drop incomplete and repeated records."""
-    medians, n_finite = fit_medians(flows, layout.features)
+    The result is computed once, by ``write``, which must store the rows and return them as stored.
+    """
+    (medians, n_finite), n_raw = run_concurrently(
+        flows.sparkSession, [lambda: fit_medians(flows, layout.features), flows.count]
+    )
+    if not n_raw:
+        raise DataError("There are no rows in the flow table.")
     if unfillable := [name for name, median in medians.items() if median is None]:
-        if flows.isEmpty():
-            raise DataError("There are no rows in the flow table.")
         raise DataError(f"Features without any finite value cannot be filled: {unfillable}")
     complete = fill_dirty_cells(flows.where(_is_complete(layout)), medians)
     if drop_duplicates:
         kept = remove_duplicates(complete, layout.key, layout.measurements)
     else:
         kept = complete.withColumn("n_copies", F.lit(1).cast("bigint"))
-    rows = kept.selectExpr(
-        *quoted_all([layout.key, *layout.attributes]),
-        f"{trimmed(quoted(layout.label))} AS label",
-        *quoted_all(layout.features),
-        "n_copies",
+    rows = write(
+        kept.selectExpr(
+            *quoted_all([layout.key, *layout.attributes]),
+            f"{trimmed(quoted(layout.label))} AS label",
+            *quoted_all(layout.features),
+            "n_copies",
+        )
     )
-    return CleanedFlows(rows, medians, sum(n_finite.values()))
+    sizes = rows.groupBy("label").agg(*named(n_kept="count(1)", n_complete="sum(n_copies)"))
+    classes = sorted(collect_bounded(sizes, MAX_CLASSES, "classes"))
+    if not classes:
+        raise DataError("Cleaning left no rows: every record lacks its label or another text column.")
+    n_kept, n_complete = sum(size.n_kept for size in classes), sum(size.n_complete for size in classes)
+    n_dirty = n_raw * len(layout.features) - sum(n_finite.values())
+    summary = CleaningSummary(n_raw, n_dirty, n_raw - n_complete, n_complete - n_kept, n_kept)
+    return CleanedFlows(rows.drop("n_copies"), medians, {size.label: size.n_kept for size in classes}, summary)
 
 
 def cleaning_losses(flows: DataFrame, layout: FlowLayout) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from flowlens.errors import SettingError
 from flowlens.functions.numbers import is_finite
 from flowlens.functions.sql import quoted
-from flowlens.operators.correlation.blocks import as_doubles, blocks, feature_matrix
+from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
 from flowlens.operators.quantiles import cut_points
 from flowlens.sources.tables import small_table
 

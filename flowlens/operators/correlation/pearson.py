@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from flowlens.functions.sql import literal, named, over, quoted
-from flowlens.operators.correlation.blocks import as_doubles, blocks, coefficient, feature_matrix
+from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
+from flowlens.operators.correlation.coefficient import coefficient
 
 BLOCK_ROWS = 100_000
 

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import array, literal, named, over
-from flowlens.operators.correlation.blocks import as_doubles, blocks, coefficient, feature_matrix
+from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
+from flowlens.operators.correlation.coefficient import coefficient
 from flowlens.operators.quantiles import cut_points
 from flowlens.workspace import checkpointed
 

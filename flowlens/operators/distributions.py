@@ -90,7 +90,8 @@ def density_curves(rows: DataFrame, features: Sequence[Moments], points: int = 2
     grid_offset = f"(high - low) * point_no / {last}"
     kernel = f"exp(-0.5D * pow(({grid_offset} - offset) / bandwidth, 2)) / (bandwidth * {math.sqrt(math.tau)}D)"
     return (
-        reached.unionByName(grid)
+        reached.drop("cluster")
+        .unionByName(grid)
         .groupBy("feature", "point_no", *named(x=f"low + {grid_offset}"), "bandwidth")
         .agg(*named(density=f"sum(n / n_values * {kernel})"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.errors import DataError
@@ -20,13 +20,12 @@ def class_counts(rows: DataFrame) -> dict[str, int]:
     return dict(sorted((label, count) for label, count in counts))
 
 
-def class_distribution(rows: DataFrame) -> DataFrame:
-    """Each label's ``n_rows``, ``share`` of all rows and ``rank_no``, commonest first."""
-    counts = class_counts(rows)
+def class_distribution(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """From ``class_counts``: each label's ``n_rows``, ``share`` of all rows and ``rank_no``, commonest first."""
     total = sum(counts.values())
     commonest = sorted(counts, key=lambda label: -counts[label])
     ranked = [(label, counts[label], counts[label] / total, rank) for rank, label in enumerate(commonest, 1)]
-    return small_table(rows.sparkSession, ranked, "label string, n_rows bigint, share double, rank_no int")
+    return small_table(spark, ranked, "label string, n_rows bigint, share double, rank_no int")
 
 
 def encode_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.errors import DataError
 from flowlens.functions.sql import quoted_all
 from flowlens.operators.columns import numeric_columns
 from flowlens.operators.duplicates import comparable, count_duplicates
 from flowlens.session import run_concurrently
+from flowlens.sources.tables import small_table
+
+OVERVIEW_SCHEMA = (
+    "n_rows bigint, n_columns int, numeric_columns int, non_numeric_columns int, "
+    "n_missing_values bigint, n_duplicate_rows bigint"
+)
 
 
 class Overview(NamedTuple):
@@ -28,6 +34,12 @@ def count_missing(rows: DataFrame) -> tuple[int, dict[str, int]]:
     return n_rows, {name: n_rows - count for count, name in by_completeness if count < n_rows}
 
 
+def missing_value_ranking(spark: SparkSession, missing: dict[str, int]) -> DataFrame:
+    """The columns that ``count_missing`` lists, as a table with their ``rank_no``."""
+    ranked = [(name, count, rank_no) for rank_no, (name, count) in enumerate(missing.items(), 1)]
+    return small_table(spark, ranked, "column_name string, n_missing bigint, rank_no int")
+
+
 def describe_table(rows: DataFrame) -> tuple[Overview, dict[str, int]]:
     """The table's overview, and the missing cells per column as ``count_missing`` gives them."""
     (n_rows, missing), n_duplicates = run_concurrently(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowlens.errors import SettingError
-from flowlens.functions.numbers import bin_number, leading_bits
+from flowlens.functions.numbers import bin_number, leading_bits, uniform_draw
 from flowlens.functions.sql import array, literal, named, over, quoted
 from flowlens.operators.columns import finite_cells
 from flowlens.sources.tables import collect_bounded, small_table
@@ -137,7 +137,7 @@ def cut_points(
     """
     rates = {name: n_ranges * sample_per_range / max(count, 1) for name, count in n_values.items()}
     highest_rate = max((rates[name] for name, count in n_values.items() if count), default=0.0)
-    drawn = rows.withColumn("_draw", F.expr(f"xxhash64({quoted(key)}) / pow(2, 64) + 0.5D"))
+    drawn = rows.withColumn("_draw", F.expr(uniform_draw(quoted(key))))
     sample = finite_cells(drawn.where(f"_draw < {literal(highest_rate)}"), list(n_values), ["_draw"])
     probabilities = [cut / n_ranges for cut in range(1, n_ranges)]
     cuts = (

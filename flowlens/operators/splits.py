@@ -47,10 +47,18 @@ def class_quotas(counts: Mapping[str, int], fraction: float) -> dict[str, int]:
 
 
 def stratified_split(
-    rows: DataFrame, key: str, fraction: float = TEST_FRACTION, seed: int = SEED, held_out: str = "test"
+    rows: DataFrame,
+    key: str,
+    fraction: float = TEST_FRACTION,
+    seed: int = SEED,
+    held_out: str = "test",
+    counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Add ``split``: ``held_out`` for exactly ``ceil(fraction * rows)`` rows, in proportion by ``label``."""
-    quotas = class_quotas(class_counts(rows), fraction)
+    """Add ``split``: ``held_out`` for exactly ``ceil(fraction * rows)`` rows, in proportion by ``label``.
+
+    The other rows get 'train'. A caller that has the rows' ``class_counts`` saves a pass by giving them.
+    """
+    quotas = class_quotas(counts or class_counts(rows), fraction)
     draw = _draw(key, seed, held_out)
     cuts = _cuts_by_label(rows, draw, {label: [quota] for label, quota in quotas.items()})
     return rows.withColumn("split", F.expr(f"if({draw} <= {cuts}[0], {literal(held_out)}, 'train')"))

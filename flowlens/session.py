@@ -19,6 +19,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     defaults = {
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",

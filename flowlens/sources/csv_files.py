@@ -4,18 +4,17 @@ Line 1 of a file is its header. Working on lines lets any number of files, each
 go through one job, while a large file is still read and written by many tasks.
 """
 
-from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.errors import DataError
 from flowlens.functions.sql import literal, named
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import collect_bounded, small_table
-from flowlens.workspace import checkpointed
+from flowlens.workspace import stored
 
 SEGMENT_LINES = 250_000
 
@@ -28,30 +27,30 @@ def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     location = StoragePath(spark, path)
     if not location.exists():
         raise DataError(f"The input path does not exist: {path}")
-    lines = read_listed_files(spark, [path], suffix if location.is_folder() else "")
-    if lines is None:
-        raise DataError(f"There are no {suffix or 'CSV'} files with content in {path}.")
-    return lines
+    scanned = scan_lines(spark.read, path, suffix if location.is_folder() else "")
+    if not scanned.inputFiles():
+        raise DataError(f"There are no {suffix or 'CSV'} files in {path}.")
+    return number_lines(scanned)
 
 
-def read_listed_files(spark: SparkSession, paths: Sequence[str], suffix: str = "") -> DataFrame | None:
-    """Numbered lines, or ``None`` if there are none. ``line_id`` runs through the files in name order.
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, suffix: str) -> DataFrame:
+    """Lines with the file and the split that they come from, as a table or as a stream."""
+    text = reader.options(lineSep="\n", pathGlobFilter=f"*{suffix}").text(without_glob(path))
+    return text.selectExpr(
+        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the result of ``scan_lines``. ``line_id`` runs through the files in name order.
 
     Each task numbers the lines of its own split, and the line counts of the splits give their offsets.
     """
-    reader = spark.read.options(lineSep="\n", pathGlobFilter=f"*{suffix}")
-    scanned = reader.text([without_glob(path) for path in paths]).selectExpr(
-        "_metadata.file_name AS encoded_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-    )
+    spark = scanned.sparkSession
     # Positions depend on how splits were packed into tasks, so they are fixed before being used twice.
-    scanned = checkpointed(scanned)
+    scanned = stored(scanned.withColumn("position", F.monotonically_increasing_id()))
     counted = scanned.groupBy("encoded_name", "split_start").agg(*named(first="min(position)", n_lines="count(1)"))
     splits = collect_bounded(counted, _MAX_SPLITS, "input splits")
-    if not splits:
-        return None
 
     offsets, lines_before, lines_before_file = [], 0, {}
     for split in sorted(splits, key=lambda split: (unquote(split.encoded_name), split.split_start)):
@@ -72,7 +71,8 @@ def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int
     ``segment_lines`` lines of one file: a longer one continues in ``1~name``, ``2~name`` and so on, each
     starting with the header again.
     """
-    placed = lines.selectExpr("file_name", f"greatest(line_no - 2, 0) DIV {segment_lines} AS segment", "line_no", "line_text")
+    segment = f"greatest(line_no - 2, 0) DIV {segment_lines} AS segment"
+    placed = lines.selectExpr("file_name", segment, "line_no", "line_text")
     continuations = placed.where(f"line_no > {segment_lines + 1}").select("file_name", "segment").distinct()
     repeated_headers = continuations.join(placed.where("line_no = 1").drop("segment"), "file_name")
     stored_name = f"concat(if(segment = 0, '', concat(segment, '~')), {_percent_encoded('file_name')})"
@@ -97,19 +97,8 @@ def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int
     return str(target)
 
 
-def join_segments(rows: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
-    """Give rows read from ``write_csv_files`` the ``file_name`` and ``line_no`` they were written with."""
-    segment = "coalesce(try_cast(regexp_extract(file_name, '^([0-9]+)~', 1) AS bigint), 0)"
-    return rows.where("line_no > 1 OR NOT contains(file_name, '~')").withColumns(
-        {
-            "line_no": F.expr(f"line_no + {segment} * {segment_lines}"),
-            "file_name": F.expr("url_decode(substring_index(file_name, '~', -1))"),
-        }
-    )
-
-
 def _percent_encoded(name: str) -> str:
-    left_alone = {r"\+": "%20", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}
-    return reduce(
-        lambda text, rule: f"regexp_replace({text}, {literal(rule[0])}, '{rule[1]}')", left_alone.items(), f"url_encode({name})"
-    )
+    encoded = f"url_encode({name})"
+    for left_alone, escape in {r"\+": "%20", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}.items():
+        encoded = f"regexp_replace({encoded}, {literal(left_alone)}, '{escape}')"
+    return encoded

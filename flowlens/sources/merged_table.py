@@ -31,16 +31,17 @@ class MergedTable:
         self._combine = combine
         self._rewrite_every = rewrite_every
 
-    def merge(self, updates: DataFrame, merge_id: str | None = None) -> None:
-        """Merge in rows with one row per key. Repeating the last ``merge_id`` does nothing."""
+    def merge(self, updates: DataFrame, merge_id: str | None = None) -> bool:
+        """Merge in rows with one row per key. Repeating the last ``merge_id`` does nothing and gives False."""
         live = self._live_versions()
         if merge_id is not None and live and live[0].note["merge_id"] == merge_id:
-            return
+            return False
         whole = len(live) >= self._rewrite_every
         if whole:
             updates = self._combine(self._read(live).unionByName(updates))
         with self._versions.new_version({"merge_id": merge_id, "whole": whole or not live}) as version:
             updates.write.parquet(str(version / "rows"))
+        return True
 
     def read(self) -> DataFrame | None:
         """The current rows, or ``None`` before the first merge."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowlens.functions.csv_cells import to_cell
-from flowlens.functions.sql import literal, named
+from flowlens.functions.sql import literal
 from flowlens.session import run_concurrently
 from flowlens.sources.csv_files import write_csv_files
 from flowlens.sources.storage import without_glob
@@ -46,16 +46,13 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
     run_concurrently(spark, [partial(write_csv, rows, folder, name) for name, rows in reports.items()])
 
 
-def write_confusion_csv(matrix: DataFrame, labels: Sequence[str], folder: str) -> None:
-    """Write ``confusion_matrix/<model_name>.csv``: true classes down, predicted across, in label order."""
-    classes = literal(list(labels))
-    rows = matrix.groupBy(*named(file_name="concat(model_name, '.csv')"), "true_label").agg(
-        *named(counts="map_from_entries(collect_list((prediction_label, n_predictions)))")
-    )
+def write_confusion_csv(rows: DataFrame, labels: Sequence[str], folder: str) -> None:
+    """Write ``confusion_rows`` as ``confusion_matrix/<model_name>.csv``: true classes down, predicted across."""
     body = rows.selectExpr(
-        "file_name",
-        f"array_position({classes}, true_label) + 1 AS line_no",
-        f"concat_ws(',', {to_cell('true_label')}, transform({classes}, label -> string(counts[label]))) AS line_text",
+        "concat(model_name, '.csv') AS file_name",
+        "label_code + 2 AS line_no",
+        f"concat_ws(',', {to_cell('true_label')}, cast(predicted_counts AS array<string>)) AS line_text",
     )
-    header = f"concat_ws(',', 'true_label', transform({classes}, label -> {to_cell('label')}))"
-    write_csv_files(body.union(body.where("line_no = 2").selectExpr("file_name", "1", header)), folder, "confusion_matrix")
+    header = f"concat_ws(',', 'true_label', transform({literal(list(labels))}, label -> {to_cell('label')}))"
+    headers = body.where("line_no = 2").selectExpr("file_name", "1", header)
+    write_csv_files(body.union(headers), folder, "confusion_matrix")

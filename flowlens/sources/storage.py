@@ -58,6 +58,7 @@ class StoragePath:
     def remove(self) -> None:
         """Delete a folder that the caller made earlier in this run."""
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Delete a folder that the caller has just made, once the application ends."""
@@ -70,8 +71,8 @@ class StoragePath:
         finally:
             stream.close()
 
-    def write_json(self, document: Any) -> None:
-        content = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
+    def write_json(self, document: Any, indent: int | None = 2) -> None:
+        content = json.dumps(document, indent=indent, ensure_ascii=False) + "\n"
         stream = self._file_system.create(self._path, True)
         try:
             stream.write(content.encode())

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,24 +12,34 @@ from flowlens.errors import DataError
 from flowlens.functions.sql import quoted
 from flowlens.sources.storage import StoragePath, without_glob
 
+TABLE_SUFFIX = ".parquet"
+
 _WORTH_SPREADING_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}{TABLE_SUFFIX}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files.
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, table_path(data_dir, name), spread)
+
+
+def read_parquet(spark: SparkSession, location: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or a folder of such files.
 
     A row group cannot be split, so a table of a few modest files leaves most cores idle. Jobs that do much
     work per row ask to ``spread`` such a table. One that scans in parallel anyway is never shuffled.
     """
-    path = StoragePath(spark, table_path(data_dir, name))
+    path = StoragePath(spark, location)
     if not path.exists():
-        raise DataError(f"Table '{name}' is absent: {path}")
-    table = spark.read.parquet(without_glob(str(path)))
+        raise DataError(f"The table is absent: {path}")
+    try:
+        table = spark.read.parquet(without_glob(str(path)))
+    except AnalysisException as error:
+        raise DataError(f"The table has no readable files: {path}") from error
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if table.rdd.getNumPartitions() <= cores:
@@ -55,7 +66,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that should be small, failing if it is not rather than running out of memory."""
-    collected = rows.limit(limit + 1).toArrow()
-    if collected.num_rows > limit:
+    return [Row(**record) for record in _bounded_arrow(rows, limit, what).to_pylist()]
+
+
+def collected(rows: DataFrame, limit: int, what: str) -> DataFrame:
+    """``collect_bounded`` as a DataFrame, for a summary that several results are derived from."""
+    return rows.sparkSession.createDataFrame(_bounded_arrow(rows, limit, what), rows.schema)
+
+
+def _bounded_arrow(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    table = rows.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
         raise DataError(f"Expected at most {limit:,} {what}.")
-    return [Row(**record) for record in collected.to_pylist()]
+    return table

@@ -1,4 +1,4 @@
-"""Files that analysts upload for scoring. Each is judged alone, and headers must match exactly."""
+"""Files that analysts upload for scoring. Each is judged alone."""
 
 from collections.abc import Sequence
 
@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 from flowlens.errors import ArtifactError
 from flowlens.functions.csv_cells import cell_number
 from flowlens.functions.sql import literal, named
+from flowlens.functions.text import column_name
 from flowlens.sources.csv_tables import file_headers, pick_cells
 from flowlens.workspace import checkpointed
 
 
-def parse_uploads(lines: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def parse_uploads(lines: DataFrame, required: Sequence[str], exact: bool = True) -> tuple[DataFrame, DataFrame]:
     """The files' headers with their ``missing_features``, and their data lines.
 
     A line has the ``numbers`` under the required headers and the flags ``unparsable`` and ``non_numeric``.
+    Unless headers must be ``exact``, they are first turned into column names.
     """
     if not required:
         raise ArtifactError("The feature list is empty.")
     wanted = literal(list(required))
+    names = "header" if exact else f"transform(header, header_cell -> {column_name('header_cell')})"
     headers = checkpointed(
-        file_headers(lines).selectExpr(
+        file_headers(lines)
+        .withColumn("names", F.expr(names))
+        .selectExpr(
             "*",
-            f"transform({wanted}, name -> array_position(header, name)) AS places",
-            f"filter({wanted}, name -> NOT array_contains(header, name)) AS missing_features",
+            f"transform({wanted}, name -> array_position(names, name)) AS places",
+            f"filter({wanted}, name -> NOT array_contains(names, name)) AS missing_features",
         )
     )
-    records = pick_cells(lines, headers).withColumn("numbers", F.expr(f"transform(picked, cell -> {cell_number('cell')})"))
-    return headers, records.withColumn("non_numeric", F.expr("size(array_compact(numbers)) < size(array_compact(picked))"))
+    numbers = F.expr(f"transform(picked, cell -> {cell_number('cell')})")
+    non_numeric = F.expr("size(array_compact(numbers)) < size(array_compact(picked))")
+    return headers, pick_cells(lines, headers).withColumn("numbers", numbers).withColumn("non_numeric", non_numeric)
 
 
 def judge_uploads(headers: DataFrame, records: DataFrame) -> DataFrame:

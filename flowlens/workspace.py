@@ -8,12 +8,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.errors import SettingError
 from flowlens.sources.storage import StoragePath
 
+_made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own checkpoint folder."""
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(StoragePath(spark, configured).qualified + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise SettingError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         own_folder = tempfile.mkdtemp(prefix="flowlens-")
         StoragePath(spark, own_folder).remove_on_exit()
@@ -37,9 +40,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = StoragePath(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.make_folder()
     folder.remove_on_exit()
+    if (scope := _made_in_scope.get()) is not None:
+        scope.append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, for jobs that run without end."""
+    made: list[StoragePath] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a large or wide result once, as Parquet, so that later passes read only their columns."""
     path = f"{scratch_folder(rows.sparkSession, 'stored')}/rows"
