@@ -8,12 +8,13 @@ from flowlens.functions.sql import literal
 
 # The spellings of a missing value, in any column.
 MISSING_CELLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+# Decimals, perhaps with a sign or an exponent, and the infinities.
+NUMBER_PATTERN = r"\A[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|inf|Infinity)\z"
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = literal(rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)')
 _QUOTED_CELL = literal(rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)')
 _OPEN_QUOTE = literal(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z')
-_NUMBER = literal(r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|inf|Infinity)\z")
 _WHOLE_NUMBER = literal(r"\A[+-]?[0-9]++\z")
 _BYTE_ORDER_MARK = literal("\ufeff")
 
@@ -24,17 +25,28 @@ def line_content(line: str) -> str:
     return f"if(endswith({line}, '\\r'), left({unmarked}, length({unmarked}) - 1), {unmarked})"
 
 
+def has_quotes(content: str) -> str:
+    return f"""contains({content}, '"')"""
+
+
 def split_cells(content: str) -> str:
     """The unquoted cells of a line. An open quote runs to the end of the line."""
     inside = f"""replace(regexp_extract(raw_cell, {_QUOTED_CELL}, 1), '""', '"')"""
     after = f"regexp_extract(raw_cell, {_QUOTED_CELL}, 2)"
     unquote = f"""raw_cell -> if(startswith(raw_cell, '"'), concat({inside}, {after}), raw_cell)"""
     raw_cells = f"regexp_extract_all(concat(',', {content}), {_CELL_AFTER_COMMA}, 1)"
-    return f"""if(contains({content}, '"'), transform({raw_cells}, {unquote}), split({content}, ','))"""
+    return f"if({has_quotes(content)}, transform({raw_cells}, {unquote}), split({content}, ','))"
+
+
+def count_cells(content: str) -> str:
+    """The size of ``split_cells``, without splitting a line that has no quotes."""
+    commas = f"octet_length({content}) - octet_length(replace({content}, ','))"
+    quoted_count = f"regexp_count(concat(',', {content}), {_CELL_AFTER_COMMA})"
+    return f"if({has_quotes(content)}, {quoted_count}, {commas} + 1)"
 
 
 def has_open_quote(content: str) -> str:
-    return f"""(contains({content}, '"') AND {content} RLIKE {_OPEN_QUOTE})"""
+    return f"({has_quotes(content)} AND {content} RLIKE {_OPEN_QUOTE})"
 
 
 def cell_text(cell: str) -> str:
@@ -44,17 +56,13 @@ def cell_text(cell: str) -> str:
 
 def is_number(cell: str) -> str:
     """Stricter than a cast, which would also take '1d', '0x1p3' and 'NAN' for numbers."""
-    return f"({cell} RLIKE {_NUMBER})"
+    return f"({cell} RLIKE {literal(NUMBER_PATTERN)})"
 
 
 def is_whole_number(cell: str) -> str:
     """Whether the cell holds digits, perhaps signed, that fit 64 bits."""
-    return f"({cell} RLIKE {_WHOLE_NUMBER} AND try_cast({cell} AS bigint) IS NOT NULL)"
-
-
-def cell_number(cell: str) -> str:
-    """The cell as a double, or null if it is missing or no number."""
-    return f"if({is_number(cell)}, try_cast({cell} AS double), NULL)"
+    fits = f"(octet_length({cell}) < 19 OR try_cast({cell} AS bigint) IS NOT NULL)"
+    return f"({cell} RLIKE {_WHOLE_NUMBER} AND {fits})"
 
 
 def to_cell(text: str) -> str:

@@ -5,12 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flowlens.operators.columns import finite_cells, labelled
+from flowlens.operators.columns import labelled
 from flowlens.operators.correlation import correlation_matrix
-from flowlens.operators.distributions import box_statistics, density_curves, feature_histograms
+from flowlens.operators.distributions import class_boxplots, density_curves, feature_histograms
 from flowlens.operators.labels import class_counts, class_distribution
 from flowlens.operators.overview import OVERVIEW_SCHEMA, describe_table, missing_value_ranking
-from flowlens.operators.statistics import most_variable
+from flowlens.operators.moments import most_variable
 from flowlens.schema import FlowLayout
 from flowlens.session import run_concurrently
 from flowlens.sources.reports import write_csv
@@ -50,7 +50,7 @@ def explore(
         "correlations": lambda: correlation_matrix(flows, layout.key, correlated, settings.correlation_method),
         "histograms": lambda: feature_histograms(flows, binned),
         "density_curves": lambda: density_curves(flows, binned),
-        "boxplots": lambda: class_boxplots(flows, layout, boxed),
+        "boxplots": lambda: class_boxplots(labelled(flows, layout.label, boxed), boxed),
     }
 
     def write_section(name: str) -> None:
@@ -65,12 +65,3 @@ def explore(
     }
     rows = [(section, item, float(value)) for section, items in figures.items() for item, value in items.items()]
     return small_table(spark, rows, "section string, item string, value double")
-
-
-def class_boxplots(
-    flows: DataFrame, layout: FlowLayout, features: list[str], rank_error: float | None = None
-) -> DataFrame:
-    """The ``box_statistics`` of some features within each traffic class."""
-    rows = labelled(flows, layout.label, [layout.key, *features])
-    cells = finite_cells(rows, features, [layout.key, "label"])
-    return box_statistics(cells, ["feature", "label"], layout.key, rank_error)

@@ -9,6 +9,7 @@ from flowlens.schema import IDENTIFIER_COLUMNS, LABEL_COLUMN, RECORD_KEY, FlowLa
 from flowlens.sources.captures import CAPTURE_SUFFIX, SENSOR_LAYOUT, infer_layout, parse_captures
 from flowlens.sources.csv_files import read_lines
 from flowlens.sources.tables import TABLE_SUFFIX, read_parquet, write_table
+from flowlens.workspace import stored
 
 
 def load_captures(lines: DataFrame, data_dir: str, layout: FlowLayout = SENSOR_LAYOUT) -> DataFrame:
@@ -24,9 +25,9 @@ def open_flows(
 ) -> tuple[DataFrame, FlowLayout]:
     """Read ``<name>.parquet``, one CSV file or a folder of CSV files, and work out the columns' roles."""
     if path.rstrip("/").endswith(TABLE_SUFFIX):
-        flows = clean_column_names(read_parquet(spark, path, spread=True)).drop("file_name", "line_no")
+        flows = clean_column_names(read_parquet(spark, path)).drop("file_name", "line_no")
         key = SENSOR_LAYOUT.key if SENSOR_LAYOUT.key in flows.columns else RECORD_KEY
         return flows, FlowLayout.of(flows, key, label, identifiers)
     lines = read_lines(spark, path, CAPTURE_SUFFIX)
     layout = infer_layout(lines, label, identifiers)
-    return parse_captures(lines, layout).drop("file_name", "line_no"), layout
+    return stored(parse_captures(lines, layout).drop("file_name", "line_no")), layout

@@ -2,7 +2,7 @@
 
 It writes into an output folder::
 
-    scored/           each accepted file with prediction_label and confidence appended
+    scored/           a folder for each accepted file, with prediction_label and confidence appended
     rejected/         the other files, with the reason and the features they lack
     summary/          per file: its record count, commonest prediction and mean confidence
     class_shares/     per file: the count and share of each predicted class
@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flowlens.functions.csv_cells import to_cell
+from flowlens.functions.csv_cells import count_cells, to_cell
 from flowlens.functions.sql import quoted
 from flowlens.models.classifier import Classifier
 from flowlens.operators.joins import attach
@@ -38,7 +38,7 @@ def score_uploads(
     kept = ["line_id", "file_name", "line_no", "unparsable", "non_numeric"]
     inputs = records.selectExpr(
         *kept,
-        "concat(content, repeat(',', n_columns - size(cells))) AS _padded_line",
+        f"concat(content, repeat(',', n_columns - {count_cells('content')})) AS _padded_line",
         *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(classifier.features)),
     )
     # Lines are scored before their file is judged, which spares parsing them twice.

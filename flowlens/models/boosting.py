@@ -16,11 +16,11 @@ import numpy as np
 
 from flowlens.errors import SettingError
 from flowlens.functions.numbers import uniform_draw
-from flowlens.functions.sql import literal, named, quoted
+from flowlens.functions.sql import literal, quoted
 from flowlens.models.boosted_trees import BoostedTrees, Tree
 from flowlens.models.gradients import GrowingRound, margin_table
 from flowlens.models.training_set import TrainingSet
-from flowlens.operators.columns import finite_cells
+from flowlens.operators.quantiles import cut_points
 from flowlens.operators.splits import SEED
 
 _EDGE_SAMPLE_ROWS = 20_000
@@ -77,10 +77,7 @@ def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
     per_class = _EDGE_SAMPLE_ROWS / len(training.labels)
     rates = {label: per_class / max(count, 1) for label, count in training.counts.items()}
     sample = training.rows.where(f"{uniform_draw(quoted(training.key))} < {literal(rates)}[label]")
-    probabilities = literal([cut / max_bins for cut in range(1, max_bins)])
-    quantiles = finite_cells(sample, training.features).groupBy("feature")
-    found = dict(quantiles.agg(*named(edges=f"percentile(value, {probabilities})")).collect())
-    return [sorted(set(found[name])) for name in training.features]
+    return [sorted(set(cuts)) for cuts in cut_points(sample, training.features, max_bins).values()]
 
 
 def _deepened(

@@ -19,8 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from flowlens.models.boosted_trees import Tree, add_rounds, binned, softmax
 from flowlens.models.training_set import TrainingSet
-from flowlens.models.vectorised import input_matrix
-from flowlens.operators.blocks import blocks
+from flowlens.operators.blocks import blocks, feature_matrix
 from flowlens.sources.storage import StoragePath
 from flowlens.workspace import scratch_folder
 
@@ -120,7 +119,7 @@ def margin_table(training: TrainingSet, edges: list[list[float]], seed: int) ->
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, BLOCK_ROWS):
-            bins = binned(input_matrix(rows["inputs"].combine_chunks(), len(edges)), edges)
+            bins = binned(feature_matrix(rows["inputs"].combine_chunks(), len(edges)), edges)
             margins = np.zeros((n_classes, rows.num_rows), np.float32)
             yield _Block(rows["seed"].to_numpy(), rows["label_code"].to_numpy(), bins, margins).packed()
 

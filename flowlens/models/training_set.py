@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import array, quoted, quoted_all
-from flowlens.operators.columns import require_columns, require_features
+from flowlens.operators.columns import packed_features, require_columns, require_features
 from flowlens.operators.labels import class_counts, encode_labels
 from flowlens.operators.splits import SEED, class_quotas, stratified_split
 
@@ -62,8 +61,7 @@ class TrainingSet:
 
         Partitions depend only on the keys and their number, not on the cluster or on how rows were stored.
         """
-        inputs = array(f"double({name})" for name in quoted_all(self.features))
-        rows = self.rows.selectExpr(f"{quoted(self.key)} AS key", "label", f"{inputs} AS inputs")
+        rows = packed_features(self.rows, self.features, [self.key, "label"]).toDF("key", "label", "inputs")
         return encode_labels(rows.repartition(self.n_partitions, "key"), self.labels)
 
 

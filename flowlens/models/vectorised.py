@@ -7,10 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def input_matrix(inputs: pa.Array, n_features: int) -> np.ndarray:
-    """A column of equally long arrays as a features-by-rows matrix, with NaN for null."""
-    return np.ascontiguousarray(inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features).T)
+from flowlens.operators.blocks import feature_matrix
 
 
 def with_predicted_probabilities(
@@ -19,7 +16,7 @@ def with_predicted_probabilities(
     """Add ``probabilities``. ``predict`` turns a features-by-rows matrix into a rows-by-classes one."""
 
     def probabilities(batch: pa.Array) -> pa.Array:
-        predicted = predict(input_matrix(batch, n_features))
+        predicted = predict(feature_matrix(batch, n_features))
         offsets = np.arange(0, predicted.size + 1, predicted.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 

@@ -1,33 +1,70 @@
 """Handing a task's rows to NumPy in blocks of bounded size."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from flowlens.functions.sql import quoted_all
-from flowlens.operators.columns import require_features
+from flowlens.functions.sql import quoted
+from flowlens.operators.columns import packed_features
 
-
-def as_doubles(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    require_features(rows, features)
-    return rows.selectExpr(*(f"double({name}) AS {name}" for name in quoted_all(features)), *quoted_all(keep))
+BLOCK_ROWS = 250_000
 
 
 def blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    """Gather Arrow batches into tables of about ``block_rows`` rows."""
+    """Gather Arrow batches into tables of at most ``block_rows`` rows."""
     pending, n_rows = [], 0
     for batch in batches:
-        pending.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= block_rows:
-            yield pa.Table.from_batches(pending)
-            pending, n_rows = [], 0
-    if n_rows:
+        for start in range(0, batch.num_rows, block_rows):
+            piece = batch.slice(start, block_rows)
+            if n_rows + piece.num_rows > block_rows:
+                yield pa.Table.from_batches(pending)
+                pending, n_rows = [], 0
+            pending.append(piece)
+            n_rows += piece.num_rows
+    if pending:
         yield pa.Table.from_batches(pending)
 
 
-def feature_matrix(block: pa.Table, n_features: int) -> np.ndarray:
-    """The block's leading columns as a features-by-rows matrix, with NaN for null."""
-    return np.stack([column.to_numpy() for column in block.columns[:n_features]])
+def feature_matrix(arrays: pa.Array | pa.ChunkedArray, n_features: int) -> np.ndarray:
+    """A column of ``packed_features`` as a features-by-rows matrix, with NaN for null."""
+    matrix, start = np.empty((n_features, len(arrays))), 0
+    for chunk in arrays.chunks if isinstance(arrays, pa.ChunkedArray) else [arrays]:
+        matrix[:, start : start + len(chunk)] = chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features).T
+        start += len(chunk)
+    return matrix
+
+
+def summarise_columns(
+    rows: DataFrame,
+    features: Sequence[str],
+    group: str | None,
+    summarise: Callable[[str, str, np.ndarray], dict | None],
+    schema: str,
+) -> DataFrame:
+    """Reduce each block's values of each feature to one row, without a shuffle.
+
+    ``summarise`` gets the value of the text column ``group`` ('' if there is none), the feature and its
+    values, and returns the columns of ``schema``, or ``None``. ``group`` and ``feature`` are added to them.
+    """
+    result = StructType.fromDDL(f"`group` string, feature string, {schema}")
+    arrow_result = to_arrow_schema(result)
+
+    def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, BLOCK_ROWS):
+            matrix = feature_matrix(block["inputs"], len(features))
+            groups = block["group"].combine_chunks().dictionary_encode(null_encoding="encode")
+            for code, name in enumerate(groups.dictionary.to_pylist()):
+                members = matrix.compress(groups.indices.to_numpy() == code, axis=1) if group else matrix
+                found = [
+                    {"group": name, "feature": feature, **summary}
+                    for feature, values in zip(features, members, strict=True)
+                    if (summary := summarise(name, feature, values))
+                ]
+                yield pa.RecordBatch.from_pylist(found, arrow_result)
+
+    packed = packed_features(rows, features, [group] if group else [])
+    return packed.selectExpr(f"{quoted(group) if group else repr('')} AS group", "inputs").mapInArrow(summaries, result)

@@ -19,7 +19,6 @@ from flowlens.operators.duplicates import remove_duplicates, with_fingerprints
 from flowlens.operators.imputation import Medians, dirty_cell_count, fill_dirty_cells, fit_medians
 from flowlens.operators.labels import MAX_CLASSES
 from flowlens.schema import FlowLayout
-from flowlens.session import run_concurrently
 from flowlens.sources.tables import collect_bounded
 from flowlens.workspace import stored
 
@@ -52,9 +51,8 @@ def clean_flows(
 
     The result is computed once, by ``write``, which must store the rows and return them as stored.
     """
-    (medians, n_finite), n_raw = run_concurrently(
-        flows.sparkSession, [lambda: fit_medians(flows, layout.features), flows.count]
-    )
+    medians, moments = fit_medians(flows, layout.features)
+    n_raw, n_dirty = moments[0].n_values + moments[0].n_dirty, sum(feature.n_dirty for feature in moments)
     if not n_raw:
         raise DataError("There are no rows in the flow table.")
     if unfillable := [name for name, median in medians.items() if median is None]:
@@ -77,7 +75,6 @@ def clean_flows(
     if not classes:
         raise DataError("Cleaning left no rows: every record lacks its label or another text column.")
     n_kept, n_complete = sum(size.n_kept for size in classes), sum(size.n_complete for size in classes)
-    n_dirty = n_raw * len(layout.features) - sum(n_finite.values())
     summary = CleaningSummary(n_raw, n_dirty, n_raw - n_complete, n_complete - n_kept, n_kept)
     return CleanedFlows(rows.drop("n_copies"), medians, {size.label: size.n_kept for size in classes}, summary)
 

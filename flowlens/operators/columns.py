@@ -67,16 +67,20 @@ def labelled(rows: DataFrame, label_column: str, keep: Sequence[str] = ()) -> Da
     return rows.where(f"{label} IS NOT NULL").selectExpr(*quoted_all(keep), f"{trimmed(label)} AS label")
 
 
+def packed_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and the features as one array of doubles named ``inputs``."""
+    require_features(rows, features)
+    return rows.selectExpr(*quoted_all(keep), f"{array(f'double({name})' for name in quoted_all(features))} AS inputs")
+
+
 def feature_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``feature`` and its ``value`` as a double.
 
-    Aggregating this form needs one short expression for any number of features. It is fused with the scan
-    and combined before the shuffle, and the final merge is shared among many tasks.
+    Aggregating this form needs one short expression for any number of features. Cells are combined before
+    the shuffle, and the final merge is shared among many tasks.
     """
-    require_features(rows, features)
-    values = array(f"double({name})" for name in quoted_all(features))
     kept = quoted_all(keep)
-    cells = rows.selectExpr(*kept, f"posexplode({values}) AS (feature_no, value)")
+    cells = packed_features(rows, features, keep).selectExpr(*kept, "posexplode(inputs) AS (feature_no, value)")
     return cells.selectExpr(*kept, f"{literal(list(features))}[feature_no] AS feature", "value")
 
 

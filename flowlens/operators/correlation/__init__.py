@@ -11,7 +11,7 @@ from flowlens.errors import SettingError
 from flowlens.operators.correlation.kendall import kendall
 from flowlens.operators.correlation.pearson import pearson
 from flowlens.operators.correlation.spearman import spearman
-from flowlens.operators.statistics import Moments
+from flowlens.operators.moments import Moments
 
 METHODS = ("pearson", "spearman", "kendall")
 

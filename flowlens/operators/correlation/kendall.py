@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 
 from flowlens.errors import SettingError
-from flowlens.functions.numbers import is_finite
+from flowlens.functions.numbers import is_finite, uniform_draw
 from flowlens.functions.sql import quoted
-from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
+from flowlens.operators.blocks import blocks, feature_matrix
+from flowlens.operators.columns import packed_features
 from flowlens.operators.quantiles import cut_points
 from flowlens.sources.tables import small_table
 
@@ -75,14 +76,15 @@ def _estimate(
     tolerance: float,
 ) -> list[Row]:
     features = list(n_values)
-    cuts = cut_points(rows, key, n_values, n_bins, _SAMPLE_PER_BIN)
+    cuts = cut_points(_sample(rows, key, n_values, n_bins * _SAMPLE_PER_BIN), features, n_bins)
     bins = [_Bins.between(cuts[name]) for name in features]
     places = [(features.index(a), features.index(b)) for a, b in pairs]
     n_shards = math.ceil(max(1, *n_values.values()) / BLOCK_ROWS / _TABLES_PER_MERGE)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_no, block in enumerate(blocks(batches, BLOCK_ROWS), TaskContext.get().partitionId()):
-            codes = [own.codes(values) for own, values in zip(bins, feature_matrix(block, len(bins)), strict=True)]
+            matrix = feature_matrix(block["inputs"], len(bins))
+            codes = [own.codes(values) for own, values in zip(bins, matrix, strict=True)]
             tables = (np.bincount(codes[a] * bins[b].n_codes + codes[b]) for a, b in places)
             yield pa.RecordBatch.from_pylist(
                 [_sparse(pair_no, block_no % n_shards, table) for pair_no, table in enumerate(tables)]
@@ -105,13 +107,20 @@ def _estimate(
             }
         )
 
-    tables = as_doubles(rows, features).mapInArrow(count, _TABLE_SCHEMA)
+    tables = packed_features(rows, features).mapInArrow(count, _TABLE_SCHEMA)
     if n_shards > 1:
         tables = tables.groupBy("pair_no", "shard").applyInArrow(merge, _TABLE_SCHEMA)
     found = {row.pair_no: row for row in tables.groupBy("pair_no").applyInArrow(conclude, _ESTIMATE_SCHEMA).collect()}
     return [found.get(pair_no, Row(n_pairs=0, correlation=None, settled=True)) for pair_no in range(len(pairs))]
 
 
+def _sample(rows: DataFrame, key: str, n_values: Mapping[str, int], size: int) -> DataFrame:
+    """About ``size`` finite values of each feature, to place its bins by. The bins then count every row."""
+    rates = {quoted(name): size / count if count else 0.0 for name, count in n_values.items()}
+    drawn = rows.selectExpr("*", f"{uniform_draw(quoted(key))} AS _draw").where(f"_draw < {max(rates.values())}D")
+    return drawn.selectExpr(*(f"if(_draw < {rate}D, {name}, NULL) AS {name}" for name, rate in rates.items()))
+
+
 @dataclass(frozen=True)
 class _Bins:
     """Bin ``i`` ends at ``upper[i]``, inclusive. A frequent value has a bin to itself; others are ``mixed``."""

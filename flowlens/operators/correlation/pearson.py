@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from flowlens.functions.sql import literal, named, over, quoted
-from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
+from flowlens.operators.blocks import blocks, feature_matrix
+from flowlens.operators.columns import packed_features
 from flowlens.operators.correlation.coefficient import coefficient
 
 BLOCK_ROWS = 100_000
@@ -29,7 +30,7 @@ _PARTIAL_SCHEMA = (
 def pearson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per pair with ``feature_a <= feature_b``."""
     features = sorted(features)
-    return _correlate(as_doubles(rows, features), features, None)
+    return _correlate(packed_features(rows, features), features, None)
 
 
 def pearson_by_group(rows: DataFrame, features: Sequence[str], group: str, spread_by: str) -> DataFrame:
@@ -38,14 +39,14 @@ def pearson_by_group(rows: DataFrame, features: Sequence[str], group: str, sprea
     Range partitioning keeps a small group in one task and spreads a large one over as many as it needs.
     """
     features = sorted(features)
-    ranged = as_doubles(rows, features, [group, spread_by]).repartitionByRange(group, spread_by)
+    ranged = packed_features(rows, features, [group, spread_by]).repartitionByRange(group, spread_by)
     return _correlate(ranged.drop(spread_by).sortWithinPartitions(group), features, group)
 
 
 def _correlate(rows: DataFrame, features: list[str], group: str | None) -> DataFrame:
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK_ROWS):
-            matrix = feature_matrix(block, len(features))
+            matrix = feature_matrix(block["inputs"], len(features))
             if group is None:
                 yield pa.record_batch(_co_moments(matrix))
                 continue

@@ -24,8 +24,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.sql import array, literal, named, over
-from flowlens.operators.blocks import as_doubles, blocks, feature_matrix
+from flowlens.functions.numbers import uniform_draw
+from flowlens.functions.sql import array, literal, named, over, quoted
+from flowlens.operators.blocks import blocks, feature_matrix
+from flowlens.operators.columns import packed_features
 from flowlens.operators.correlation.coefficient import coefficient
 from flowlens.operators.quantiles import cut_points
 from flowlens.workspace import checkpointed
@@ -49,7 +51,9 @@ def spearman(rows: DataFrame, key: str, n_values: Mapping[str, int], range_rows:
     """One row per unordered pair of the features in ``n_values``, which counts their finite values."""
     features, n_rows = sorted(n_values), rows.count()
     n_ranges = min(_MAX_RANGES, max(4, math.ceil(n_rows / range_rows)))
-    cuts = cut_points(rows, key, n_values, n_ranges, _SAMPLE_PER_RANGE)
+    # Like the bounds of a range partitioning, the cuts come from a sample and only divide the work.
+    sample = rows.where(f"{uniform_draw(quoted(key))} * {n_rows} < {n_ranges * _SAMPLE_PER_RANGE}")
+    cuts = cut_points(sample, features, n_ranges)
     # Complete features leave their partners' ranks alone, so one score serves for all of them.
     complete = [place for place, name in enumerate(features) if n_values[name] == n_rows]
     stand_ins = [complete[0] if place in complete else place for place in range(len(features))]
@@ -59,7 +63,7 @@ def spearman(rows: DataFrame, key: str, n_values: Mapping[str, int], range_rows:
     )
 
     # Blocks are numbered by position, so they are fixed before being used twice.
-    pieces = checkpointed(as_doubles(rows, features).mapInArrow(ranking.cut_into_pieces, _PIECE_SCHEMA))
+    pieces = checkpointed(packed_features(rows, features).mapInArrow(ranking.cut_into_pieces, _PIECE_SCHEMA))
     sums = (
         pieces.join(_range_scores(pieces, len(ranking.partners)), ["feature", "range_no"])
         .withColumn("salt", F.expr("if(range_no % 2 = 1, block, 0)"))
@@ -101,7 +105,7 @@ class _Ranking:
 
     def cut_into_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_no, block in enumerate(blocks(batches, BLOCK_ROWS), TaskContext.get().partitionId() << 32):
-            matrix = feature_matrix(block, len(self.partner_of))
+            matrix = feature_matrix(block["inputs"], len(self.partner_of))
             finite = np.isfinite(matrix)
             partner_finite = np.ascontiguousarray(finite[self.partners].T)
             for feature, cuts in enumerate(self.cuts.value):

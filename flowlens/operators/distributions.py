@@ -3,25 +3,24 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.errors import SettingError
 from flowlens.functions.numbers import bin_number
 from flowlens.functions.sql import named
+from flowlens.operators.blocks import summarise_columns
 from flowlens.operators.columns import finite_cells
 from flowlens.operators.joins import attach
-from flowlens.operators.quantiles import QUARTILES, exact_quartiles, sketched_quantiles
-from flowlens.operators.statistics import Moments
-from flowlens.session import default_settings
+from flowlens.operators.moments import Moments
+from flowlens.operators.quantiles import QUARTILES, describe_groups
 from flowlens.sources.tables import small_table
 
 # Beyond nine bandwidths, even a trillion values together add nothing visible to a density.
 _KERNEL_REACH = 9
 # Values this close are replaced by their mean, which moves a density by less than 0.3%.
 _CLUSTERS_PER_BANDWIDTH = 64
-# Spark starts sorting all input once a task holds more than 128 sketches.
-_ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def bin_counts(values: DataFrame, keys: Sequence[str], bins: int, spread_by: str) -> DataFrame:
@@ -97,30 +96,34 @@ def density_curves(rows: DataFrame, features: Sequence[Moments], points: int = 2
     )
 
 
-def box_statistics(
-    values: DataFrame, keys: Sequence[str], spread_by: str, rank_error: float | None = None
-) -> DataFrame:
-    """Quartiles, whiskers and the outlier count of each group's finite ``value``.
+def class_boxplots(rows: DataFrame, features: Sequence[str], rank_error: float | None = None) -> DataFrame:
+    """Quartiles, whiskers and the outlier count of each feature's finite values within each ``label``.
 
     Whiskers end at the furthest values within 1.5 interquartile ranges of the box. Quartiles are exact
     unless a ``rank_error`` is allowed; whiskers are always exact for the quartiles returned.
     """
-    if rank_error is None:
-        boxed = values.join(F.broadcast(exact_quartiles(values, keys)), list(keys))
-    else:
-        sketches = values.groupBy(*keys).agg(*named(cuts=sketched_quantiles("value", QUARTILES, rank_error)))
-        quartiles = sketches.selectExpr(*keys, "cuts[0] AS q1", "cuts[1] AS median", "cuts[2] AS q3")
-        with default_settings(values.sparkSession, _ROOM_FOR_SKETCHES):
-            boxed = attach(values, quartiles, keys, spread_by)
-    inside = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
-    return boxed.groupBy(*keys).agg(
+    described = describe_groups(rows, features, "label", QUARTILES, rank_error)
+    boxes = {key: quartiles for key, (moments, quartiles) in described.items() if moments.n_values}
+
+    def whiskers(label: str, feature: str, values: np.ndarray) -> dict | None:
+        if (label, feature) not in boxes:
+            return None
+        q1, median, q3 = boxes[label, feature]
+        finite = values[np.isfinite(values)]
+        inside = finite[(finite >= q1 - 1.5 * (q3 - q1)) & (finite <= q3 + 1.5 * (q3 - q1))]
+        ends = {"low": inside.min(), "high": inside.max()} if len(inside) else {}
+        return {"q1": q1, "median": median, "q3": q3, "n_values": len(finite), "n_inside": len(inside), **ends}
+
+    schema = "q1 double, median double, q3 double, n_values bigint, n_inside bigint, low double, high double"
+    per_block = summarise_columns(rows, features, "label", whiskers, schema).withColumnRenamed("group", "label")
+    return per_block.groupBy("feature", "label").agg(
         *named(
-            n_values="count(1)",
+            n_values="sum(n_values)",
             q1="first(q1)",
             median="first(median)",
             q3="first(q3)",
-            whisker_low=f"min(value) FILTER (WHERE {inside})",
-            whisker_high=f"max(value) FILTER (WHERE {inside})",
-            n_outliers=f"count_if(NOT {inside})",
+            whisker_low="min(low)",
+            whisker_high="max(high)",
+            n_outliers="sum(n_values - n_inside)",
         )
     )

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from flowlens.functions.numbers import dirt_kind, finite_or, is_dirty
-from flowlens.functions.sql import array, literal, named, quoted, quoted_all
-from flowlens.operators.columns import feature_cells, finite_cells, replace_columns, require_features
-from flowlens.operators.quantiles import exact_quantiles, sketched_quantiles
+from flowlens.functions.sql import array, literal, quoted, quoted_all
+from flowlens.operators.columns import feature_cells, replace_columns, require_features
+from flowlens.operators.moments import Moments
+from flowlens.operators.quantiles import describe_features
 from flowlens.session import run_concurrently
 from flowlens.sources.tables import small_table
 
@@ -16,22 +17,13 @@ Medians = dict[str, float | None]
 
 def fit_medians(
     rows: DataFrame, features: Sequence[str], rank_error: float | None = None
-) -> tuple[Medians, dict[str, int]]:
-    """Each feature's median (``None`` without finite values) and its count of finite values.
+) -> tuple[Medians, list[Moments]]:
+    """Each feature's median (``None`` without finite values), and the moments that come with it.
 
     Medians are exact unless a ``rank_error`` is allowed, in which case the table is read only once.
     """
-    cells = finite_cells(rows, features)
-    if rank_error is None:
-        ranked = exact_quantiles(cells, ["feature"], [0.5])
-        found = [(name, values.quantile(0.5), values.n_values) for (name,), values in ranked.items()]
-    else:
-        sketch = sketched_quantiles("value", [0.5], rank_error)
-        found = cells.groupBy("feature").agg(*named(median=f"{sketch}[0]", n_values="count(1)")).collect()
-    medians, n_finite = dict.fromkeys(features), dict.fromkeys(features, 0)
-    for name, median, n_values in found:
-        medians[name], n_finite[name] = median, n_values
-    return medians, n_finite
+    described = describe_features(rows, features, [0.5], rank_error)
+    return {moments.feature: median for moments, (median,) in described}, [moments for moments, _ in described]
 
 
 def fill_dirty_cells(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
@@ -55,15 +47,15 @@ def dirty_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 def dirty_cell_audit(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, the count of each kind of dirty cell and the median that would replace them."""
-    (medians, n_finite), counted = run_concurrently(
+    (medians, moments), counted = run_concurrently(
         rows.sparkSession,
         [lambda: fit_medians(rows, features), dirty_cells(rows, features).groupBy("feature", "was").count().collect],
     )
     counts = {(name, kind): count for name, kind, count in counted}
     audit = []
-    for name in features:
+    for name, finite in zip(features, moments, strict=True):
         by_kind = [counts.get((name, kind), 0) for kind in ("null", "nan", "inf", "-inf")]
-        audit.append((name, *by_kind, sum(by_kind), n_finite[name], medians[name]))
+        audit.append((name, *by_kind, sum(by_kind), finite.n_values, medians[name]))
     return small_table(
         rows.sparkSession,
         audit,

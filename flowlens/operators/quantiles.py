@@ -1,148 +1,171 @@
-"""Exact and approximate quantiles of groups of any size.
-
-Spark's exact ``percentile`` gathers every distinct value of a group in one task. ``order_statistics``
-instead counts values in buckets, finds the bucket that holds each wanted rank, and looks again inside that
-bucket only. Nothing but bucket counts is shuffled. Two passes settle millions of rows, four settle trillions.
+"""Exact and approximate quantiles of many features at once, for groups of any size.
+
+Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here each block of rows is
+reduced to one ``RankSketch`` per feature, and Spark merges those. One such pass gives approximate
+quantiles, and a window around each that is sure to hold the exact one. Further passes spend their sketches
+on those windows alone, narrowing them a thousandfold each time: three settle a hundred billion rows.
+The first sketches also keep every value near their block's own quantiles. Where blocks resemble each other
+the table's quantiles are among those, and one pass is enough.
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, fields
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowlens.errors import SettingError
-from flowlens.functions.numbers import bin_number, leading_bits, uniform_draw
-from flowlens.functions.sql import array, literal, named, over, quoted
-from flowlens.operators.columns import finite_cells
-from flowlens.sources.tables import collect_bounded, small_table
+from flowlens.operators.blocks import summarise_columns
+from flowlens.operators.moments import Moments
+from flowlens.operators.rank_sketch import RankSketch, Window
+from flowlens.sources.tables import collect_bounded
 
 QUARTILES = (0.25, 0.5, 0.75)
-SLICES = 1 << 16
-MAX_WANTED_RANKS = 500_000
+SKETCH_POINTS = 4096
+TASKS_PER_MERGE = 256
+MAX_GROUPS = 500_000
+
+_EVERYTHING = [(-math.inf, math.inf)]
+_PARTIAL_SCHEMA = "shard bigint, n_values bigint, n_dirty bigint, mean double, squared_deviations double, sketch binary"
+_ENCLOSED_SCHEMA = (
+    "`group` string, feature string, n_values bigint, n_dirty bigint, mean double, squared_deviations double, "
+    "min_value double, max_value double, lows array<double>, highs array<double>"
+)
 
-_COARSE_BUCKET = leading_bits("value", 6)
 
+class Description(NamedTuple):
+    """A feature's moments and the quantiles of its finite values, which are ``None`` if it has none."""
 
-@dataclass
-class RankedValues:
-    """A group's number of values, and the values found at some of its 0-based ranks."""
+    moments: Moments
+    quantiles: list[float | None]
 
-    n_values: int
-    at: dict[int, float] = field(default_factory=dict)
 
-    def quantile(self, probability: float) -> float:
-        """Linear interpolation at place ``probability * (n_values - 1)``."""
-        place = probability * (self.n_values - 1)
-        below, above = self.at[math.floor(place)], self.at[math.ceil(place)]
-        weight = place - math.floor(place)
-        return below if below == above else below * (1 - weight) + above * weight
+def describe_features(
+    rows: DataFrame, features: Sequence[str], probabilities: Sequence[float], rank_error: float | None = None
+) -> list[Description]:
+    """``describe_groups`` for the whole table, in the order of ``features``."""
+    found = describe_groups(rows, features, None, probabilities, rank_error)
+    return [found.get(("", name), Description(Moments(name), [None] * len(probabilities))) for name in features]
 
 
-def order_statistics(
-    values: DataFrame, keys: Sequence[str], ranks: str, slices: int = SLICES
-) -> dict[tuple, RankedValues]:
-    """Find the values at given ranks of each group.
+def describe_groups(
+    rows: DataFrame,
+    features: Sequence[str],
+    group: str | None,
+    probabilities: Sequence[float],
+    rank_error: float | None = None,
+    points: int = SKETCH_POINTS,
+) -> dict[tuple[str, str], Description]:
+    """Describe each feature within each value of ``group``, a text column with few values.
 
-    ``values`` has non-null ``keys`` of few combinations and a finite double or bigint ``value``. ``ranks``
-    is a SQL array of 0-based ranks and may refer to the keys and to the group's ``n_values``.
+    A quantile interpolates linearly at 0-based place ``probability * (n_values - 1)``. With a ``rank_error``
+    the table is read only once, and that place may be off by this share of the count.
     """
-    buckets = _count_buckets(values.withColumn("coarse", F.expr(_COARSE_BUCKET)), [*keys, "coarse"])
-    buckets = buckets.selectExpr(
-        "*", f"sum(n) {over(keys, 'low')} - n AS first_rank", f"sum(n) {over(keys)} AS n_values"
-    ).withColumn("ranks", F.expr(ranks))
-    schema = buckets.schema
-
-    found: dict[tuple, RankedValues] = {}
-    while True:
-        unsettled = []
-        for bucket in _buckets_with_wanted_ranks(buckets):
-            group = found.setdefault(tuple(bucket[key] for key in keys), RankedValues(bucket.n_values))
-            if bucket.low == bucket.high:
-                group.at.update(dict.fromkeys(bucket.ranks, bucket.low))
-            group.at.update({bucket.first_rank: bucket.low, bucket.first_rank + bucket.n - 1: bucket.high})
-            if any(rank not in group.at for rank in bucket.ranks):
-                unsettled.append([bucket[name] for name in schema.names])
-        if not unsettled:
-            return found
-        buckets = _slice_buckets(values, keys, small_table(values.sparkSession, unsettled, schema), slices)
-
-
-def _count_buckets(values: DataFrame, bucket_keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*bucket_keys).agg(*named(n="count(1)", low="min(value)", high="max(value)"))
-
-
-def _buckets_with_wanted_ranks(buckets: DataFrame) -> list[Row]:
-    held = F.expr("filter(ranks, wanted -> wanted >= first_rank AND wanted < first_rank + n)")
-    chosen = buckets.withColumn("ranks", held).where("size(ranks) > 0")
-    return collect_bounded(chosen, MAX_WANTED_RANKS, "quantiles over all groups")
-
-
-def _slice_buckets(values: DataFrame, keys: Sequence[str], parents: DataFrame, slices: int) -> DataFrame:
-    """Cut each parent bucket into at most ``slices`` buckets: one per value if it has that few."""
-    parents = parents.withColumnsRenamed({"first_rank": "parent"})
-    bounds = parents.select(*keys, "coarse", "parent", "n", "low", "high")
-    equal_width = bin_number("double(value)", "double(low)", "double(high)", slices)
-    inside = (
-        values.withColumn("coarse", F.expr(_COARSE_BUCKET))
-        .join(F.broadcast(bounds), [*keys, "coarse"])
-        .where("value BETWEEN low AND high")
-        .withColumn("slice", F.expr(f"if(n <= {slices} OR double(low) = double(high), value, {equal_width})"))
-    )
-    parent_keys = [*keys, "parent"]
-    return (
-        _count_buckets(inside, [*parent_keys, "slice"])
-        .withColumn("first_rank", F.expr(f"parent + sum(n) {over(parent_keys, 'low')} - n"))
-        .join(F.broadcast(parents.select(*parent_keys, "coarse", "n_values", "ranks")), parent_keys)
-    )
-
-
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
-) -> dict[tuple, RankedValues]:
-    """For each group, what ``RankedValues.quantile`` needs to answer the given probabilities."""
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise SettingError(f"Probabilities must lie between 0 and 1, got {probabilities}.")
-    places = [f"{literal(float(probability))} * (n_values - 1)" for probability in probabilities]
-    neighbours = array(f"{rounding}({place})" for place in places for rounding in ("floor", "ceil"))
-    return order_statistics(values, keys, neighbours)
-
-
-def exact_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``q1``, ``median`` and ``q3``, as a small table."""
-    rows = [
-        (*group, *map(ranked.quantile, QUARTILES))
-        for group, ranked in exact_quantiles(values, keys, QUARTILES).items()
-    ]
-    results = [StructField(name, DoubleType()) for name in ("q1", "median", "q3")]
-    return small_table(values.sparkSession, rows, StructType([values.schema[key] for key in keys] + results))
-
-
-def sketched_quantiles(value: str, probabilities: Sequence[float], rank_error: float) -> str:
-    """A one-pass aggregate of quantiles whose ranks are off by less than ``rank_error`` of the count."""
-    if not 0 < rank_error < 1:
-        raise SettingError(f"The rank error must lie strictly between 0 and 1, got {rank_error}.")
-    return f"percentile_approx({value}, {literal(list(probabilities))}, {math.ceil(2 / rank_error)})"
-
-
-def cut_points(
-    rows: DataFrame, key: str, n_values: Mapping[str, int], n_ranges: int, sample_per_range: int
-) -> dict[str, list[float]]:
-    """Per feature, the ascending values that cut it into ranges of about equal count.
-
-    Like the bounds of a range partitioning they come from a sample, so they may steer how work is divided
-    but must not decide a result. A value that fills more than a range is listed repeatedly.
+    if rank_error is not None:
+        if not 0 < rank_error < 1:
+            raise SettingError(f"The rank error must lie strictly between 0 and 1, got {rank_error}.")
+        # A sketch is thinned once per block and once per level of merging: at most four times in any job.
+        points = math.ceil(4 / rank_error)
+
+    first_pass = _enclose(rows, features, group, probabilities, None, points)
+    bounds = {key: np.array([row.lows, row.highs]) for key, row in first_pass.items() if row.n_values}
+    while rank_error is None and (windows := _open_windows(bounds)):
+        unsettled = list(dict.fromkeys(feature for _, feature in windows))
+        narrower = _enclose(rows, unsettled, group, probabilities, windows, points)
+        bounds |= {key: np.clip([narrower[key].lows, narrower[key].highs], *bounds[key]) for key in windows}
+
+    def quantiles(key: tuple[str, str], n_values: int) -> list[float | None]:
+        if not n_values:
+            return [None] * len(probabilities)
+        below, above = bounds[key][1].reshape(2, -1)
+        weight = _places(probabilities, n_values) % 1
+        return np.where(below == above, below, below * (1 - weight) + above * weight).tolist()
+
+    return {
+        key: Description(Moments(*(row[field.name] for field in fields(Moments))), quantiles(key, row.n_values))
+        for key, row in first_pass.items()
+    }
+
+
+def cut_points(sample: DataFrame, features: Sequence[str], n_ranges: int) -> dict[str, list[float]]:
+    """Per feature, the ascending values that cut a sample of bounded size into ranges of equal count.
+
+    A value that fills more than a range is listed repeatedly.
     """
-    rates = {name: n_ranges * sample_per_range / max(count, 1) for name, count in n_values.items()}
-    highest_rate = max((rates[name] for name, count in n_values.items() if count), default=0.0)
-    drawn = rows.withColumn("_draw", F.expr(uniform_draw(quoted(key))))
-    sample = finite_cells(drawn.where(f"_draw < {literal(highest_rate)}"), list(n_values), ["_draw"])
     probabilities = [cut / n_ranges for cut in range(1, n_ranges)]
-    cuts = (
-        sample.where(f"_draw < {literal(rates)}[feature]")
-        .groupBy("feature")
-        .agg(*named(cuts=f"percentile(value, {literal(probabilities)})"))
-    )
-    return {name: [] for name in n_values} | {row.feature: sorted(row.cuts) for row in cuts.collect()}
+    found = describe_groups(sample, features, None, probabilities, points=sys.maxsize).values()
+    return {name: [] for name in features} | {m.feature: sorted(cuts) for m, cuts in found if m.n_values}
+
+
+def _places(probabilities: Sequence[float], n_values: int) -> np.ndarray:
+    return np.array(probabilities, float) * (n_values - 1)
+
+
+def _open_windows(bounds: Mapping[tuple, np.ndarray]) -> dict[tuple, list[Window]]:
+    windows = {key: {(low, high) for low, high in own.T.tolist() if low < high} for key, own in bounds.items()}
+    return {key: sorted(own) for key, own in windows.items() if own}
+
+
+def _enclose(
+    rows: DataFrame,
+    features: Sequence[str],
+    group: str | None,
+    probabilities: Sequence[float],
+    windows: Mapping[tuple, list[Window]] | None,
+    points: int,
+) -> dict[tuple[str, str], Row]:
+    """One pass: moments, and ``lows`` and ``highs`` for the ranks below and then above each place."""
+    enclosed_schema = StructType.fromDDL(_ENCLOSED_SCHEMA)
+    enclosed_arrow = to_arrow_schema(enclosed_schema)
+
+    def partial(key: tuple[str, str], shard: int, moments: Moments, sketch: RankSketch) -> dict:
+        if windows:
+            sketch = sketch.thinned(windows[key], points)
+        elif len(sketch.values) > points:
+            sketch = sketch.thinned(_EVERYTHING, points, probabilities)
+        return asdict(moments) | {"group": key[0], "shard": shard, "sketch": sketch.packed()}
+
+    def of_block(name: str, feature: str, values: np.ndarray) -> dict | None:
+        if windows and (name, feature) not in windows:
+            return None
+        finite = values[np.isfinite(values)]
+        moments = Moments.of(feature, finite, len(values) - len(finite))
+        return partial((name, feature), TaskContext.get().partitionId(), moments, RankSketch.of(finite))
+
+    def of_shard(parts: pa.Table) -> pa.Table:
+        key, moments, sketch = _merged(parts)
+        return pa.Table.from_pylist([partial(key, parts["shard"][0].as_py(), moments, sketch)], parts.schema)
+
+    def of_all(parts: pa.Table) -> pa.Table:
+        (name, _), moments, sketch = _merged(parts)
+        enclosed = asdict(moments) | {"group": name}
+        if moments.n_values:
+            places = _places(probabilities, moments.n_values)
+            lows, highs = sketch.enclose(np.append(np.floor(places), np.ceil(places)))
+            enclosed |= {"min_value": sketch.values[0], "max_value": sketch.values[-1], "lows": lows, "highs": highs}
+        return pa.Table.from_pylist([enclosed], enclosed_arrow)
+
+    sketches = summarise_columns(rows, features, group, of_block, _PARTIAL_SCHEMA)
+    n_shards = rows.select().rdd.getNumPartitions()
+    while n_shards > TASKS_PER_MERGE:
+        n_shards = math.ceil(n_shards / TASKS_PER_MERGE)
+        shards = sketches.withColumn("shard", F.col("shard") % n_shards).groupBy("group", "feature", "shard")
+        sketches = shards.applyInArrow(of_shard, sketches.schema)
+    enclosed = sketches.groupBy("group", "feature").applyInArrow(of_all, enclosed_schema)
+    return {(row.group, row.feature): row for row in collect_bounded(enclosed, MAX_GROUPS, "groups times features")}
+
+
+def _merged(parts: pa.Table) -> tuple[tuple[str, str], Moments, RankSketch]:
+    name, feature = parts["group"][0].as_py(), parts["feature"][0].as_py()
+    totals = (parts[column].to_numpy() for column in ("n_values", "n_dirty", "mean", "squared_deviations"))
+    return (name, feature), Moments.merged(feature, *totals), RankSketch.merged(parts["sketch"].to_pylist())

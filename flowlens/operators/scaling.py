@@ -10,8 +10,7 @@ from flowlens.functions.numbers import finite_or
 from flowlens.functions.sql import literal, quoted
 from flowlens.operators.columns import replace_columns, require_features
 from flowlens.operators.imputation import fit_medians
-from flowlens.operators.statistics import Moments, collect_moments
-from flowlens.session import run_concurrently
+from flowlens.operators.moments import Moments
 
 
 @dataclass(frozen=True)
@@ -51,9 +50,7 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Fit medians, means and deviations on the same rows."""
-        (medians, _), moments = run_concurrently(
-            rows.sparkSession, [lambda: fit_medians(rows, features), lambda: collect_moments(rows, features)]
-        )
+        medians, moments = fit_medians(rows, features)
         return cls.of(moments, medians)
 
     @classmethod

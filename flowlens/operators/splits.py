@@ -2,8 +2,7 @@
 
 Every row draws a number by hashing its unique key, so the split does not depend on how rows are stored
 and survives task retries. The held-out rows of a class are those with its lowest draws. Only the draw at
-the boundary is looked up (see ``order_statistics``): rows are neither sorted nor shuffled, however much
-one class dominates.
+the boundary is looked up: rows are neither sorted nor shuffled, however much one class dominates.
 """
 
 import math
@@ -15,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.errors import DataError, SettingError
-from flowlens.functions.sql import literal, quoted
+from flowlens.functions.sql import literal, named, over, quoted
 from flowlens.operators.labels import class_counts
-from flowlens.operators.quantiles import order_statistics
 
 SEED = 42
 TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.1
 
+# A cut lies within this many times the root of its class size of its expected rank, but for odds of 1e-7.
+MARGIN = 3.0
+
 
 def checked_fraction(fraction: float) -> Fraction:
     """The fraction as written, so that a tenth of 30 rows is 3 and not a hair more."""
@@ -58,19 +59,17 @@ def stratified_split(
 
     The other rows get 'train'. A caller that has the rows' ``class_counts`` saves a pass by giving them.
     """
-    quotas = class_quotas(counts or class_counts(rows), fraction)
-    draw = _draw(key, seed, held_out)
-    cuts = _cuts_by_label(rows, draw, {label: [quota] for label, quota in quotas.items()})
-    return rows.withColumn("split", F.expr(f"if({draw} <= {cuts}[0], {literal(held_out)}, 'train')"))
+    counts = counts or class_counts(rows)
+    is_held_out = _is_drawn(rows, _draw(key, seed, held_out), counts, class_quotas(counts, fraction))
+    return rows.withColumn("split", F.expr(f"if({is_held_out}, {literal(held_out)}, 'train')"))
 
 
 def random_split(rows: DataFrame, key: str, fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(fraction * rows)`` rows of any class, else 'train'."""
-    quota = math.ceil(checked_fraction(fraction) * rows.count())
-    draw = _draw(key, seed, "test")
-    ranked = order_statistics(rows.selectExpr(f"{draw} AS value"), [], literal([quota - 1]))
-    cut = ranked[()].at[quota - 1] if quota else None
-    return rows.withColumn("split", F.expr(f"if({draw} <= {literal(cut)}, 'test', 'train')"))
+    share, n_rows = checked_fraction(fraction), max(rows.count(), 1)
+    one_class = rows.selectExpr("struct(*) AS row", "'all' AS label", f"{_draw(key, seed, 'test')} AS draw")
+    is_test = _is_drawn(one_class, "draw", {"all": n_rows}, {"all": math.ceil(share * n_rows)})
+    return one_class.selectExpr("row.*", f"if({is_test}, 'test', 'train') AS split")
 
 
 def train_validation_test_split(
@@ -88,14 +87,9 @@ def train_validation_test_split(
     test_quotas = class_quotas(counts, test_fraction)
     remainder = {label: count - test_quotas[label] for label, count in counts.items()}
     validation_quotas = class_quotas(remainder, validation_fraction)
-
-    def is_drawn(pool: DataFrame, name: str, quotas: Mapping[str, int]) -> str:
-        draw = _draw(key, seed, name)
-        cuts = _cuts_by_label(pool, draw, {label: [quota] for label, quota in quotas.items()})
-        return f"(({draw} <= {cuts}[0]) IS TRUE)"
-
-    is_test = is_drawn(rows, "test", test_quotas)
-    is_validation = is_drawn(rows.where(f"NOT {is_test}"), "validation", validation_quotas)
+    is_test = _is_drawn(rows, _draw(key, seed, "test"), counts, test_quotas)
+    others = rows.where(f"NOT {is_test}")
+    is_validation = _is_drawn(others, _draw(key, seed, "validation"), remainder, validation_quotas)
     split = f"CASE WHEN {is_test} THEN 'test' WHEN {is_validation} THEN 'validation' ELSE 'train' END"
     return rows.withColumn("split", F.expr(split))
 
@@ -107,14 +101,14 @@ def stratified_folds(rows: DataFrame, key: str, n_folds: int, n_steps: int = 1,
     """
     if n_folds < 2 or n_steps < 1:
         raise SettingError(f"Need at least two folds and one step, got {n_folds} and {n_steps}.")
-    sizes, dealt = {}, 0
-    for label, count in class_counts(rows).items():
+    counts, sizes, dealt = class_counts(rows), {}, 0
+    for label, count in counts.items():
         per_fold = [len(range((fold - dealt) % n_folds, count, n_folds)) for fold in range(n_folds)]
         per_step = [len(range(step, size, n_steps)) for size in per_fold for step in range(n_steps)]
         sizes[label] = list(accumulate(per_step))
         dealt += count
     draw = _draw(key, seed, "fold")
-    part = f"size(filter({_cuts_by_label(rows, draw, sizes)}, cut -> cut IS NULL OR cut < {draw}))"
+    part = f"size(filter({_cuts_by_label(rows, draw, counts, sizes)}, cut -> cut IS NULL OR cut < {draw}))"
     return rows.selectExpr("*", f"int({part} DIV {n_steps}) AS fold", f"{part} % {n_steps} AS step")
 
 
@@ -123,12 +117,45 @@ def _draw(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64({literal(seed)}, {literal(purpose)}, {quoted(key)})"
 
 
-def _cuts_by_label(rows: DataFrame, draw: str, sizes: Mapping[str, list[int]]) -> str:
-    """SQL for the row's label's cuts: per size, the highest of that many lowest draws (null for none)."""
-    ranks = {label: [size - 1 for size in label_sizes] for label, label_sizes in sizes.items()}
-    ranked = order_statistics(rows.selectExpr("label", f"{draw} AS value"), ["label"], _for_label(ranks))
-    draws = {(label, rank): cut for (label,), values in ranked.items() for rank, cut in values.at.items()}
-    return _for_label({label: [draws.get((label, rank)) for rank in ranks[label]] for label in ranks})
+def _is_drawn(rows: DataFrame, draw: str, counts: Mapping[str, int], quotas: Mapping[str, int]) -> str:
+    """SQL for whether a row has one of its label's ``quotas`` lowest draws."""
+    cuts = _cuts_by_label(rows, draw, counts, {label: [quota] for label, quota in quotas.items()})
+    return f"(({draw} <= {cuts}[0]) IS TRUE)"
+
+
+def _cuts_by_label(
+    rows: DataFrame, draw: str, counts: Mapping[str, int], sizes: Mapping[str, list[int]], margin: float = MARGIN
+) -> str:
+    """SQL for the row's label's cuts: per size, the highest of that many lowest draws (null for none).
+
+    Draws are uniform, so each cut lies in a narrow window around its expected place (Meng, "Scalable Simple
+    Random Sampling and Stratified Sampling", 2013). Draws outside it are only counted, at its borders.
+    """
+
+    def borders(side: int) -> dict[str, list[int]]:
+        return {
+            label: [_draw_at((size + side * margin * math.sqrt(counts[label])) / counts[label]) for size in own]
+            for label, own in sizes.items()
+        }
+
+    lows, highs = borders(-1), borders(1)
+    candidates = rows.selectExpr("label", f"{draw} AS draw", f"posexplode({_for_label(sizes)}) AS (place, size)")
+    clipped = f"greatest({_for_label(lows)}[place], least({_for_label(highs)}[place], draw))"
+    tallied = candidates.groupBy("label", "place", "size", *named(cut=clipped)).count()
+    ranked = tallied.selectExpr("*", f"sum(count) {over(['label', 'place'], 'cut')} AS up_to")
+    found = ranked.where("size <= up_to AND size > up_to - count").select("label", "place", "cut")
+
+    cuts = {label: [None] * len(own) for label, own in sizes.items()}
+    for label, place, cut in found.collect():
+        if cut in {lows[label][place], highs[label][place]} - {_draw_at(0), _draw_at(1)}:
+            return _cuts_by_label(rows, draw, counts, sizes, 2 * margin)
+        cuts[label][place] = cut
+    return _for_label(cuts)
+
+
+def _draw_at(share: float) -> int:
+    """The 64-bit integer below which this share of all draws is expected."""
+    return min(max(int(share * 2**64), 0), 2**64 - 1) - 2**63
 
 
 def _for_label(lists: Mapping[str, list]) -> str:

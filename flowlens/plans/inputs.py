@@ -11,15 +11,15 @@ from flowlens.sources.tables import read_table
 from flowlens.workspace import scratch_folder
 
 
-def read_flows(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, FlowLayout]:
+def read_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FlowLayout]:
     """The labelled flow table and the roles of its columns."""
-    flows = read_table(spark, data_dir, "flows", spread)
+    flows = read_table(spark, data_dir, "flows")
     return flows, FlowLayout.of(flows)
 
 
 def cleaned_examples(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, Scaler]:
     """The cleaned flows, and what fills new records alike. Trees need no scaling, so there is none."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
+    flows, layout = read_flows(spark, data_dir)
     cleaned = clean_flows(flows, layout)
     examples = TrainingSet(cleaned.rows, layout.key, layout.features, cleaned.class_counts)
     return examples, Scaler.filling_only(cleaned.medians)

@@ -7,19 +7,19 @@ from flowlens.operators.narrowing import apply_narrowing, plan_narrowing
 from flowlens.plans.inputs import output_folder, read_flows
 from flowlens.sources.csv_tables import infer_columns, preview
 from flowlens.sources.run_metadata import model_snapshots
-from flowlens.sources.tables import read_table, small_table, write_table
+from flowlens.sources.tables import read_table, small_table, spread, write_table
 from flowlens.sources.uploads import judge_uploads, parse_uploads
 
 
 def infer_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns and types of each uploaded file, to show which can serve as numeric features."""
-    return infer_columns(read_table(spark, data_dir, "upload_csv", spread=True))
+    return infer_columns(spread(read_table(spark, data_dir, "upload_csv"), "line_id"))
 
 
 def validate_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each uploaded file whether the deployed model can score it, and if not, why."""
     required = list(load_feature_headers(spark, data_dir).values())
-    return judge_uploads(*parse_uploads(read_table(spark, data_dir, "upload_csv", spread=True), required))
+    return judge_uploads(*parse_uploads(spread(read_table(spark, data_dir, "upload_csv"), "line_id"), required))
 
 
 def preview_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:

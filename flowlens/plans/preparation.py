@@ -41,14 +41,14 @@ def random_split(spark: SparkSession, data_dir: str, test_fraction: float = spli
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the cleaned records to the three sets that model selection and final evaluation need."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
+    flows, layout = read_flows(spark, data_dir)
     unmeasured = clean_flows(flows, layout, write=lambda rows: stored(rows.drop(*layout.attributes, *layout.features)))
     return splits.train_validation_test_split(unmeasured.rows, layout.key)
 
 
 def scale_live_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a scaler on the labelled flows, save it as ``scaler.json`` and apply it unchanged to the live feed."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
+    flows, layout = read_flows(spark, data_dir)
     events = read_live_events(spark, data_dir, layout.features)
     scaler = Scaler.fit(flows, layout.features)
     (StoragePath(spark, output_folder(spark, out_dir)) / "scaler.json").write_json(scaler.to_document())
@@ -57,7 +57,7 @@ def scale_live_flows(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def preprocess_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, encode, split and scale the flow table, writing the inputs of the later training stages."""
-    return preprocess(*read_flows(spark, data_dir, spread=True), output_folder(spark, out_dir))
+    return preprocess(*read_flows(spark, data_dir), output_folder(spark, out_dir))
 
 
 def _labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from flowlens.jobs import exploration
 from flowlens.operators import distributions, labels, overview, statistics
 from flowlens.operators.columns import labelled
 from flowlens.operators.correlation import correlation_matrix
+from flowlens.operators.moments import Moments, most_variable
 from flowlens.plans.inputs import output_folder, read_flows
 from flowlens.schema import LABEL_COLUMN, RECORD_KEY
 from flowlens.sources.tables import read_table, small_table
@@ -18,7 +19,7 @@ _CHARTS = exploration.ExplorationSettings()
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole exploratory report and return its key figures."""
-    return exploration.explore(*read_flows(spark, data_dir, spread=True), output_folder(spark, out_dir))
+    return exploration.explore(*read_flows(spark, data_dir), output_folder(spark, out_dir))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +42,20 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, deviation, extremes and exact quartiles of every feature."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
+    flows, layout = read_flows(spark, data_dir)
     return statistics.summary_statistics(flows, layout.features)
 
 
 def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature in one pass, with exact moments and quartiles of bounded rank error."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
+    flows, layout = read_flows(spark, data_dir)
     return statistics.summary_statistics(flows, layout.features, SUMMARY_RANK_ERROR)
 
 
 def top_variance_features(spark: SparkSession, data_dir: str, count: int = _CHARTS.n_correlated) -> DataFrame:
     """Pick the most variable features, from which the charts take theirs."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
-    chosen = statistics.most_variable(flows, layout.features, count)
+    flows, layout = read_flows(spark, data_dir)
+    chosen = most_variable(flows, layout.features, count)
     ranked = [(entry.feature, rank_no, entry.n_values, entry.variance) for rank_no, entry in enumerate(chosen, 1)]
     return small_table(spark, ranked, "feature string, rank_no int, n_values bigint, variance double")
 
@@ -86,20 +87,21 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each class's box-plot statistics of the six most variable features."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
-    chosen = statistics.most_variable(flows, layout.features, _CHARTS.n_boxplots)
-    return exploration.class_boxplots(flows, layout, [entry.feature for entry in chosen])
+    flows, chosen = _most_variable(spark, data_dir, _CHARTS.n_boxplots)
+    features = [entry.feature for entry in chosen]
+    return distributions.class_boxplots(labelled(flows, LABEL_COLUMN, features), features)
 
 
 def approx_class_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each class's box-plot statistics of all features, with quartiles of bounded rank error."""
-    flows, layout = read_flows(spark, data_dir, spread=True)
-    return exploration.class_boxplots(flows, layout, list(layout.features), BOXPLOT_RANK_ERROR).drop("n_outliers")
+    flows, layout = read_flows(spark, data_dir)
+    rows = labelled(flows, layout.label, layout.features)
+    return distributions.class_boxplots(rows, layout.features, BOXPLOT_RANK_ERROR).drop("n_outliers")
 
 
-def _most_variable(spark: SparkSession, data_dir: str, count: int) -> tuple[DataFrame, list[statistics.Moments]]:
-    flows, layout = read_flows(spark, data_dir, spread=True)
-    return flows, statistics.most_variable(flows, layout.features, count)
+def _most_variable(spark: SparkSession, data_dir: str, count: int) -> tuple[DataFrame, list[Moments]]:
+    flows, layout = read_flows(spark, data_dir)
+    return flows, most_variable(flows, layout.features, count)
 
 
 def _correlations(spark: SparkSession, data_dir: str, method: str) -> DataFrame:

@@ -37,7 +37,7 @@ def score_live_flows(spark: SparkSession, data_dir: str, learner: LearnerSetting
 
 def evaluate_deployed_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the deployed forest against all labelled flows; write the reports and return every figure."""
-    classifier, flows = load_deployed(spark, data_dir), read_table(spark, data_dir, "flows", spread=True)
+    classifier, flows = load_deployed(spark, data_dir), read_table(spark, data_dir, "flows")
     require_features(flows, classifier.features)
     result = evaluate(classifier, labelled(flows, LABEL_COLUMN, classifier.features), output_folder(spark, out_dir))
     cells = confusion_matrix(result.confusion).selectExpr(

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Spark fuses a stage into one method. For rows of fifty columns that method is too large for the JVM's
+# optimising compiler and runs three to ten times slower than the unfused operators do.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(
     app_name: str = "flowlens", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,19 +30,25 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **WIDE_ROW_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the user has set."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those SQL settings that the user has not set, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the length of a block."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.errors import DataError
-from flowlens.functions.csv_cells import cell_number
 from flowlens.functions.sql import literal, named, quoted
 from flowlens.functions.text import column_name, column_name_of
 from flowlens.schema import FEATURES, IDENTIFIER_COLUMNS, LABEL_COLUMN, FlowLayout
-from flowlens.sources.csv_tables import file_headers, infer_columns, pick_cells
+from flowlens.sources.csv_fields import with_fields
+from flowlens.sources.csv_tables import file_headers, infer_columns, placed_lines
 from flowlens.sources.tables import collect_bounded
-from flowlens.workspace import checkpointed, stored
+from flowlens.workspace import checkpointed
 
 CAPTURE_SUFFIX = ".csv"
 SENSOR_LAYOUT = FlowLayout("line_id", LABEL_COLUMN, FEATURES, ("protocol",))
@@ -43,34 +43,32 @@ def parse_captures(lines: DataFrame, layout: FlowLayout = SENSOR_LAYOUT, require
     """One row per data line: its place, the layout's text columns as written, and its features as doubles.
 
     Columns outside the layout are dropped, and those that a file lacks are null. Fails on an unparsable
-    file and, with ``require_labels``, if there are no rows or no file has the label column.
+    file and, with ``require_labels``, if there are no rows or no file has the label column. The files
+    are checked at once but parsed lazily, so a job of several passes should store the result.
     """
     texts = [*layout.attributes, layout.label]
     names = f"transform(header, header_cell -> {column_name('header_cell')})"
     places = f"transform({literal([*texts, *layout.features])}, name -> array_position(names, name))"
     headers = checkpointed(file_headers(lines).withColumn("names", F.expr(names))).withColumn("places", F.expr(places))
-    numbers = f"transform(slice(picked, {len(texts) + 1}, {len(layout.features)}), cell -> {cell_number('cell')})"
-    flows = stored(
-        pick_cells(lines, headers)
-        .withColumn("numbers", F.expr(numbers))
-        .selectExpr(
-            *_LINE_COLUMNS,
-            *(f"picked[{place}] AS {quoted(name)}" for place, name in enumerate(texts)),
-            *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.features)),
-            "unparsable AS _unparsable",
-        )
+    records = placed_lines(lines, headers)
+    _check_files(headers, records, layout.label if require_labels else None)
+    return with_fields(records, len(texts)).selectExpr(
+        *_LINE_COLUMNS,
+        *(f"texts[{place}] AS {quoted(name)}" for place, name in enumerate(texts)),
+        *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.features)),
     )
 
-    findings = flows.selectExpr("file_name", "_unparsable AS unparsable", "true AS is_row", "false AS has_label").union(
-        headers.selectExpr("file_name", "open_header", "false", f"array_contains(names, {literal(layout.label)})")
+
+def _check_files(headers: DataFrame, records: DataFrame, label: str | None) -> None:
+    findings = records.selectExpr("file_name", "unparsable", "true AS is_row", "false AS has_label").union(
+        headers.selectExpr("file_name", "open_header", "false", f"array_contains(names, string({literal(label)}))")
     )
     broken_file, has_rows, has_label = findings.selectExpr(
         "min(file_name) FILTER (WHERE unparsable)", "bool_or(is_row)", "bool_or(has_label)"
     ).first()
     if broken_file is not None:
         raise DataError(f"'{broken_file}' is unparsable: a line has too many cells or leaves a quote open.")
-    if require_labels and not has_rows:
+    if label and not has_rows:
         raise DataError("There are no rows in the capture files.")
-    if require_labels and not has_label:
-        raise DataError(f"No capture file has the label column '{layout.label}'.")
-    return flows.drop("_unparsable")
+    if label and not has_label:
+        raise DataError(f"No capture file has the label column '{label}'.")

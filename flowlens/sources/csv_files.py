@@ -4,6 +4,7 @@ Line 1 of a file is its header. Working on lines lets any number of files, each
 go through one job, while a large file is still read and written by many tasks.
 """
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import literal, named
+from flowlens.functions.sql import named
+from flowlens.session import WIDE_ROW_SETTINGS, set_defaults
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import collect_bounded, small_table
 from flowlens.workspace import stored
@@ -24,6 +26,7 @@ _MAX_SPLITS = 4_000_000
 
 def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """The lines of one file, or of the files in a folder whose names end in ``suffix``."""
+    set_defaults(spark, WIDE_ROW_SETTINGS)
     location = StoragePath(spark, path)
     if not location.exists():
         raise DataError(f"The input path does not exist: {path}")
@@ -64,41 +67,27 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
-    """Write each ``file_name`` as a UTF-8 file into ``<folder>/<name>``, replacing an earlier export.
-
-    Names are percent-encoded, so none can leave the folder or be hidden in it. No task writes more than
-    ``segment_lines`` lines of one file: a longer one continues in ``1~name``, ``2~name`` and so on, each
-    starting with the header again.
-    """
+def in_segments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Cut each file into numbered ``segment``s that start with its header, sorted and one to a task."""
     segment = f"greatest(line_no - 2, 0) DIV {segment_lines} AS segment"
     placed = lines.selectExpr("file_name", segment, "line_no", "line_text")
     continuations = placed.where(f"line_no > {segment_lines + 1}").select("file_name", "segment").distinct()
     repeated_headers = continuations.join(placed.where("line_no = 1").drop("segment"), "file_name")
-    stored_name = f"concat(if(segment = 0, '', concat(segment, '~')), {_percent_encoded('file_name')})"
-    target = StoragePath(lines.sparkSession, folder) / name
-    (
-        placed.unionByName(repeated_headers)
-        .selectExpr(f"{stored_name} AS file", "line_no", "line_text")
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0, compression="none")
-        .partitionBy("file")
-        .text(str(target))
-    )
-    for partition in target.names():
-        if partition.startswith("file="):
-            just_written = target / partition
-            (part,) = just_written.names()
-            (just_written / part).rename(target / unquote(partition.removeprefix("file=")))
-            just_written.remove()
-    return str(target)
-
-
-def _percent_encoded(name: str) -> str:
-    encoded = f"url_encode({name})"
-    for left_alone, escape in {r"\+": "%20", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}.items():
-        encoded = f"regexp_replace({encoded}, {literal(left_alone)}, '{escape}')"
-    return encoded
+    together = placed.unionByName(repeated_headers).repartition("file_name", "segment")
+    return together.sortWithinPartitions("file_name", "segment", "line_no").drop("line_no")
+
+
+def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
+    """Write ``<folder>/<name>/file_name=<file>/segment=<n>/*.csv`` in UTF-8, replacing an earlier export.
+
+    No task writes more than ``segment_lines`` lines in one piece, so a huge file is shared among many.
+    Names are URL-encoded, because not every file system takes accents.
+    """
+    path = f"{folder}/{name}"
+    # The lines are CSV already. As one column with a separator that they cannot hold, they pass unchanged.
+    verbatim = {"sep": uuid.uuid4().hex, "quote": "", "escape": "", "escapeQuotes": False, "lineSep": "\n"}
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    encoded = lines.withColumn("file_name", F.url_encode("file_name"))
+    writer = in_segments(encoded, segment_lines).write.mode("overwrite").partitionBy("file_name", "segment")
+    writer.options(**verbatim, **untrimmed, partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
+    return path

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.csv_cells import (
     cell_text,
+    count_cells,
     has_open_quote,
     is_number,
     is_whole_number,
@@ -36,18 +37,14 @@ def _content() -> str:
     return line_content("coalesce(line_text, '')")
 
 
-def pick_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines with the cells ``picked`` at their file's ``places``, and whether they are ``unparsable``.
+def placed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``data_lines`` with their file's ``places`` and ``n_columns``, and whether they are ``unparsable``.
 
     ``headers`` are ``file_headers`` with ``places``: 1-based cell numbers, 0 for a column the file lacks.
-    Such a cell is null, as is a missing one and one beyond the end of a short line.
     """
     layouts = headers.selectExpr("file_name", "size(header) AS n_columns", "cast(places AS array<int>) AS places")
-    return attach(data_lines(lines), layouts, ["file_name"], "line_no").selectExpr(
-        "*",
-        f"transform(places, place -> {cell_text('get(cells, place - 1)')}) AS picked",
-        f"size(cells) > n_columns OR {has_open_quote('content')} AS unparsable",
-    )
+    unparsable = f"{count_cells('content')} > n_columns OR {has_open_quote('content')}"
+    return attach(data_lines(lines), layouts, ["file_name"], "line_no").withColumn("unparsable", F.expr(unparsable))
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
 
 
 def write_confusion_csv(rows: DataFrame, labels: Sequence[str], folder: str) -> None:
-    """Write ``confusion_rows`` as ``confusion_matrix/<model_name>.csv``: true classes down, predicted across."""
+    """Write ``confusion_rows`` as one file per model in ``confusion_matrix``: true classes down, predicted across."""
     body = rows.selectExpr(
-        "concat(model_name, '.csv') AS file_name",
+        "model_name AS file_name",
         "label_code + 2 AS line_no",
         f"concat_ws(',', {to_cell('true_label')}, cast(predicted_counts AS array<string>)) AS line_text",
     )

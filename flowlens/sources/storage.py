@@ -2,6 +2,7 @@
 
 import json
 import re
+from copy import copy
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,19 @@ class StoragePath:
     """A thin, ``pathlib``-like view of a Hadoop path. It is meant for metadata, never for records."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         self._location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self._location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self._location.rstrip('/')}/{name}")
+        child = copy(self)
+        child._location = f"{self._location.rstrip('/')}/{name}"
+        child._path = self._new_path(child._location)
+        return child
 
     @property
     def qualified(self) -> str:

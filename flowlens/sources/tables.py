@@ -9,44 +9,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import quoted
-from flowlens.sources.storage import StoragePath, without_glob
+from flowlens.session import WIDE_ROW_SETTINGS, set_defaults
+from flowlens.sources.storage import without_glob
 
 TABLE_SUFFIX = ".parquet"
 
-_WORTH_SPREADING_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}{TABLE_SUFFIX}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, table_path(data_dir, name), spread)
-
+    return read_parquet(spark, table_path(data_dir, name))
 
-def read_parquet(spark: SparkSession, location: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or a folder of such files.
 
-    A row group cannot be split, so a table of a few modest files leaves most cores idle. Jobs that do much
-    work per row ask to ``spread`` such a table. One that scans in parallel anyway is never shuffled.
-    """
-    path = StoragePath(spark, location)
-    if not path.exists():
-        raise DataError(f"The table is absent: {path}")
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or a folder of such files."""
+    set_defaults(spark, WIDE_ROW_SETTINGS)
     try:
-        table = spark.read.parquet(without_glob(str(path)))
+        return spark.read.parquet(without_glob(path))
     except AnalysisException as error:
-        raise DataError(f"The table has no readable files: {path}") from error
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() <= cores:
-            n_files = len(table.inputFiles())
-            if n_files <= cores // 2 and _WORTH_SPREADING_BYTES < path.size() <= n_files * _ROW_GROUP_BYTES:
-                return table.repartition(cores, quoted(table.columns[0]))
-    return table
+        raise DataError(f"The table is absent or has no readable files: {path}") from error
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small table ahead of costly work per row. A large one is not shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if table.select().rdd.getNumPartitions() <= cores // 2 else table
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

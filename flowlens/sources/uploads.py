@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.errors import ArtifactError
-from flowlens.functions.csv_cells import cell_number
 from flowlens.functions.sql import literal, named
 from flowlens.functions.text import column_name
-from flowlens.sources.csv_tables import file_headers, pick_cells
+from flowlens.sources.csv_fields import with_fields
+from flowlens.sources.csv_tables import file_headers, placed_lines
 from flowlens.workspace import checkpointed
 
 
@@ -32,9 +32,7 @@ def parse_uploads(lines: DataFrame, required: Sequence[str], exact: bool = True)
             f"filter({wanted}, name -> NOT array_contains(names, name)) AS missing_features",
         )
     )
-    numbers = F.expr(f"transform(picked, cell -> {cell_number('cell')})")
-    non_numeric = F.expr("size(array_compact(numbers)) < size(array_compact(picked))")
-    return headers, pick_cells(lines, headers).withColumn("numbers", numbers).withColumn("non_numeric", non_numeric)
+    return headers, with_fields(placed_lines(lines, headers))
 
 
 def judge_uploads(headers: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from flowlens.functions.sql import named, over, quoted_all
 from flowlens.operators.duplicates import comparable
 from flowlens.operators.metrics import confusion_counts
 from flowlens.operators.prediction_log import count_against_truth
-from flowlens.operators.statistics import feature_moments, merge_moments
+from flowlens.operators.moments import feature_moments, merge_moments
 from flowlens.operators.summaries import TALLIES, label_tallies
 from flowlens.streaming.feeds import first_arrivals
 from flowlens.streaming.sinks import RunningSummary

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowlens.session import default_settings
+from flowlens.session import WIDE_ROW_SETTINGS, default_settings
 from flowlens.sources.merged_table import MergedTable
 
 # The keys seen so far outgrow any heap, so they are kept on disk and checkpointed by their changes.
@@ -24,7 +24,7 @@ def table_folder(folder: str) -> str:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Look for new files every ``interval``, such as '1 minute', or else just catch up and stop."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(spark, _STATE_ON_DISK):
+    with default_settings(spark, _STATE_ON_DISK | WIDE_ROW_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -61,12 +61,15 @@ def scratch_scope() -> Iterator[None]:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a large or wide result once, as Parquet, so that later passes read only their columns."""
     path = f"{scratch_folder(rows.sparkSession, 'stored')}/rows"
-    rows.write.parquet(path)
+    # Building dictionaries would take a third of the writing time, to shrink files that are not kept.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute a small or narrow result once and cut its lineage."""
+    """Compute a small or narrow result once and cut its lineage. In a ``scratch_scope`` it goes with the scope."""
+    if _made_in_scope.get() is not None:
+        return stored(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
