@@ -11,6 +11,7 @@ Rows stay on the executors. Only histograms, whose size does not depend on the r
 
 from collections import deque
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -18,7 +19,7 @@ from flowlens.errors import SettingError
 from flowlens.functions.numbers import uniform_draw
 from flowlens.functions.sql import literal, quoted
 from flowlens.models.boosted_trees import BoostedTrees, Tree
-from flowlens.models.gradients import GrowingRound, margin_table
+from flowlens.models.gradients import GradientSums, GrowingRound, margin_table
 from flowlens.models.training_set import TrainingSet
 from flowlens.operators.quantiles import cut_points
 from flowlens.operators.splits import SEED
@@ -53,7 +54,7 @@ class BoostingSettings:
 def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
     """Fit boosted trees. The same rows give the same trees, however they are ordered or stored."""
     edges = _bin_edges(training, settings.max_bins)
-    n_features = len(edges)
+    n_features, n_classes = len(edges), len(training.labels)
     n_drawn = max(1, int(settings.feature_share * n_features))
     random = np.random.default_rng(settings.seed)
     finished, growing, gains = [], deque(), np.zeros(n_features)
@@ -61,12 +62,11 @@ def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSett
         for scan_no in range(settings.n_rounds + settings.max_depth - 1):
             if scan_no < settings.n_rounds:
                 features = sorted(random.choice(n_features, n_drawn, replace=False).tolist())
-                growing.append(GrowingRound(scan_no, settings.row_share, features, [Tree()] * len(training.labels)))
-            histograms = iter(table.histograms(finished, list(growing)))
-            for current in growing:
-                current.trees[:] = [
-                    _deepened(tree, next(histograms), current.features, settings, gains) for tree in current.trees
-                ]
+                roots = [Tree()] * n_classes, [[0]] * n_classes
+                growing.append(GrowingRound(scan_no, settings.row_share, features, *roots))
+            sums = table.sum_gradients(finished, list(growing))
+            for (current, code), own in zip(product(growing, range(n_classes)), sums, strict=True):
+                _deepen(current, code, own, settings, gains)
             if scan_no + 1 >= settings.max_depth:
                 finished.append(growing.popleft().trees)
     return BoostedTrees(edges, finished, gains.tolist())
@@ -80,34 +80,29 @@ def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
     return [sorted(set(cuts)) for cuts in cut_points(sample, training.features, max_bins).values()]
 
 
-def _deepened(
-    tree: Tree, histogram: np.ndarray, features: list[int], settings: BoostingSettings, gains: np.ndarray
-) -> Tree:
-    """Split each leaf where that lowers the loss most, and credit the features in ``gains``.
-
-    ``histogram`` holds the sums of gradients and of hessians by leaf, feature and bin.
-    """
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + settings.l2_penalty)
-
-    def newton_step(sums: np.ndarray) -> float:
-        return float(-settings.learning_rate * sums[0] / (sums[1] + settings.l2_penalty))
-
-    below = histogram.cumsum(axis=-1)
-    whole = below[:, :, :1, -1:]
-    above = whole - below
-    allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_hessian
-    split_gains = (merit(below) + merit(above) - merit(whole)) * allowed
-
-    splits, values = list(tree.splits), list(tree.values)
-    for leaf, candidates in enumerate(split_gains):
-        place, cut = np.unravel_index(candidates.argmax(), candidates.shape)
-        if candidates[place, cut] > _MIN_GAIN:
-            splits.append((leaf, features[place], int(cut)))
-            values[leaf] = newton_step(below[:, leaf, place, cut])
-            values.append(newton_step(above[:, leaf, place, cut]))
-            gains[features[place]] += candidates[place, cut]
-        else:
-            values[leaf] = newton_step(whole[:, leaf, 0, 0])
-    return Tree(splits, values)
+def _deepen(
+    current: GrowingRound, code: int, sums: GradientSums, settings: BoostingSettings, gains: np.ndarray
+) -> None:
+    """Split each open leaf of a class's tree where that lowers the loss most, and credit it in ``gains``."""
+
+    def merit(totals: np.ndarray) -> np.ndarray:
+        return totals[0] ** 2 / (totals[1] + settings.l2_penalty)
+
+    below = sums.by_bin.cumsum(axis=-1)
+    above = below[:, :, :1, -1:] - below
+    merits = (merit(below) + merit(above)) * (np.minimum(below[1], above[1]) >= settings.min_leaf_hessian)
+
+    splits, totals, children = list(current.trees[code].splits), list(sums.by_leaf.T), []
+    for slot, leaf in enumerate(current.open_leaves[code]):
+        place, cut = divmod(int(merits[slot].argmax()), merits.shape[-1])
+        if (gain := merits[slot, place, cut] - merit(totals[leaf])) > _MIN_GAIN:
+            splits.append((leaf, current.features[place], cut))
+            children += [leaf, len(totals)]
+            totals[leaf] = below[:, slot, place, cut]
+            totals.append(above[:, slot, place, cut])
+            gains[current.features[place]] += gain
+
+    gradients, hessians = np.transpose(totals)
+    steps = -settings.learning_rate * gradients / (hessians + settings.l2_penalty)
+    current.trees[code] = Tree(splits, steps.tolist())
+    current.open_leaves[code] = [leaf for leaf in children if hessians[leaf] >= 2 * settings.min_leaf_hessian]

@@ -8,17 +8,17 @@ same histogram in any order, and rows that the model already gets right mostly r
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from flowlens.models.boosted_trees import Tree, add_rounds, binned, softmax
-from flowlens.models.training_set import TrainingSet
+from flowlens.models.training_set import MAX_PARTITION_ROWS, TrainingSet
 from flowlens.operators.blocks import blocks, feature_matrix
 from flowlens.sources.storage import StoragePath
 from flowlens.workspace import scratch_folder
@@ -26,21 +26,29 @@ from flowlens.workspace import scratch_folder
 BLOCK_ROWS = 60_000
 MERGE_WIDTH = 32
 
-_STEPS = 128
+_STEPS = 32
 # One sum serves for both: a block's hessians fit these low bits, and its gradients take the bits above.
 _HESSIAN_BITS = 26
-# Margins are rewritten once catching up on this many rounds times rows costs a task more than writing does.
-_REPLAY_LIMIT = 400_000
-_MIN_REPLAYED_ROUNDS = 5
+_MIN_PARTITION_ROWS = 1_000
+# Each scan adds the latest rounds to the stored margins anew. After this many they are stored again.
+ROUNDS_PER_REWRITE = 16
 
 
 class GrowingRound(NamedTuple):
-    """A round's unfinished trees, one per class, and the share of rows and the features that they see."""
+    """A round's share of rows and its features, and per class its tree and the leaves that may still split."""
 
     number: int
     row_share: float
     features: list[int]
     trees: list[Tree]
+    open_leaves: list[list[int]]
+
+
+class GradientSums(NamedTuple):
+    """A tree's summed gradients and hessians: by leaf, and by open leaf, feature and bin."""
+
+    by_leaf: np.ndarray
+    by_bin: np.ndarray
 
 
 class _Block(NamedTuple):
@@ -67,12 +75,12 @@ _SUMS_SCHEMA = StructType([StructField("sums", BinaryType())])
 class MarginTable:
     """The training rows as cached blocks, backed by Parquet in the shared folder against executor loss."""
 
-    def __init__(self, training: TrainingSet, n_bins: int):
-        self._spark = training.rows.sparkSession
-        self._folder = StoragePath(self._spark, scratch_folder(self._spark, "margins"))
+    def __init__(self, spark: SparkSession, n_rows: int, n_bins: int, n_partitions: int):
+        self._spark = spark
+        self._folder = StoragePath(spark, scratch_folder(spark, "margins"))
         self._n_bins = n_bins
-        self._n_partitions = training.n_partitions
-        self._max_replayed = max(_MIN_REPLAYED_ROUNDS, _REPLAY_LIMIT * training.n_partitions // training.n_rows)
+        self._dtype = np.int32 if n_rows * _STEPS < 2**30 else np.int64
+        self._n_partitions = n_partitions
         self._blocks: DataFrame | None = None
         self._n_applied = 0
 
@@ -88,43 +96,50 @@ class MarginTable:
             self._blocks.unpersist()
             (self._folder / f"after-{self._n_applied}").remove()
 
-    def histograms(self, finished: Sequence[list[Tree]], growing: Sequence[GrowingRound]) -> list[np.ndarray]:
-        """For each growing tree, the gradients and hessians of all rows, summed by leaf, feature and bin."""
-        if len(finished) - self._n_applied > self._max_replayed:
+    def sum_gradients(self, finished: Sequence[list[Tree]], growing: Sequence[GrowingRound]) -> list[GradientSums]:
+        """One scan: the sums under the ``finished`` rounds for each growing tree, by round and then by class."""
+        if len(finished) - self._n_applied >= ROUNDS_PER_REWRITE:
             self.store(_advanced(self._blocks, finished[self._n_applied :]), len(finished))
-        recent, n_finished = finished[self._n_applied :], len(finished)
-        ends = list(accumulate(len(tree.values) for current in growing for tree in current.trees))
-        shape = (2, ends[-1], len(growing[0].features), self._n_bins)
-
-        def sum_gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape, np.int64)
+        recent, n_finished, n_bins, dtype = finished[self._n_applied :], len(finished), self._n_bins, self._dtype
+        shapes = [
+            shape
+            for current in growing
+            for tree, open_leaves in zip(current.trees, current.open_leaves, strict=True)
+            for shape in ((2, len(tree.values)), (2, len(open_leaves), len(current.features), n_bins))
+        ]
+        size = sum(map(math.prod, shapes))
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size, dtype)
             for block in _unpacked(batches, recent):
-                _add_gradients(np.split(sums, ends[:-1], axis=1), block, growing, block.draws(0, n_finished))
+                _add_gradients(_per_tree(sums, shapes), block, growing, block.draws(0, n_finished))
             yield _compressed(sums)
 
         def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _compressed(_added_up((part.as_buffer() for batch in batches for part in batch["sums"]), shape))
+            yield _compressed(_added_up(batches, size, dtype))
 
-        parts, n_parts = self._blocks.mapInArrow(sum_gradients, _SUMS_SCHEMA), self._n_partitions
+        parts, n_parts = self._blocks.mapInArrow(scan, _SUMS_SCHEMA), self._n_partitions
         while n_parts > MERGE_WIDTH:
             n_parts = math.ceil(n_parts / MERGE_WIDTH)
             parts = parts.repartition(n_parts).mapInArrow(merge, _SUMS_SCHEMA)
-        return np.split(_added_up((part.sums for part in parts.collect()), shape) / _STEPS, ends[:-1], axis=1)
+        return _per_tree(_added_up(parts.toArrow().to_batches(), size, dtype) / _STEPS, shapes)
 
 
 @contextmanager
 def margin_table(training: TrainingSet, edges: list[list[float]], seed: int) -> Iterator[MarginTable]:
     """Bin the training rows, give them margins of zero and keep them for the length of a block."""
-    n_classes = len(training.labels)
+    spark, n_classes = training.rows.sparkSession, len(training.labels)
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(training.n_rows / _MIN_PARTITION_ROWS))
+    n_partitions = max(n_busy_cores, math.ceil(training.n_rows / MAX_PARTITION_ROWS))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, BLOCK_ROWS):
-            bins = binned(feature_matrix(rows["inputs"].combine_chunks(), len(edges)), edges)
+            bins = binned(feature_matrix(rows["inputs"], len(edges)), edges)
             margins = np.zeros((n_classes, rows.num_rows), np.float32)
             yield _Block(rows["seed"].to_numpy(), rows["label_code"].to_numpy(), bins, margins).packed()
 
-    seeded = training.encoded().select(F.xxhash64(F.lit(seed), "key").alias("seed"), "label_code", "inputs")
-    table = MarginTable(training, max(map(len, edges)) + 1)
+    seeded = training.encoded(n_partitions).select(F.xxhash64(F.lit(seed), "key").alias("seed"), "label_code", "inputs")
+    table = MarginTable(spark, training.n_rows, max(map(len, edges)) + 1, n_partitions)
     try:
         table.store(seeded.mapInArrow(pack, _BLOCK_SCHEMA), 0)
         yield table
@@ -146,10 +161,16 @@ def _advanced(rows: DataFrame, recent: Sequence[list[Tree]]) -> DataFrame:
     return rows.mapInArrow(lambda batches: (block.packed() for block in _unpacked(batches, recent)), _BLOCK_SCHEMA)
 
 
+def _per_tree(sums: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[GradientSums]:
+    """Views into the one flat array in which all sums travel."""
+    parts = np.split(sums, list(accumulate(map(math.prod, shapes[:-1]))))
+    return [GradientSums(*pair) for pair in batched(map(np.reshape, parts, shapes), 2)]
+
+
 def _add_gradients(
-    histograms: Sequence[np.ndarray], block: _Block, growing: Sequence[GrowingRound], rounding: np.ndarray
+    sums: Sequence[GradientSums], block: _Block, growing: Sequence[GrowingRound], rounding: np.ndarray
 ) -> None:
-    """Add a block's softmax gradients to the ``histograms``, which go by round and then by class."""
+    """Add a block's softmax gradients and hessians to the ``sums`` of every growing tree."""
     n_classes = len(block.margins)
     seen = [block.draws(1, current.number) < current.row_share for current in growing]
     for code, probability in enumerate(softmax(block.margins)):
@@ -158,22 +179,34 @@ def _add_gradients(
         active = np.flatnonzero((gradient != 0) | (hessian != 0))
         both = gradient[active].astype(np.float64) * (1 << _HESSIAN_BITS) + hessian[active]
         bins = block.bins.take(active, axis=1)
-        for current, is_seen, histogram in zip(growing, seen, histograms[code::n_classes], strict=True):
-            _, n_leaves, _, n_bins = histogram.shape
-            first_cell = current.trees[code].leaves(bins).astype(np.uint16) * n_bins
-            weights = both * is_seen[active]
-            sums = [np.bincount(first_cell + bins[feature], weights, n_leaves * n_bins) for feature in current.features]
-            sums = np.array(sums, np.int64).reshape(-1, n_leaves, n_bins).swapaxes(0, 1)
-            histogram[0] += sums >> _HESSIAN_BITS
-            histogram[1] += sums & ((1 << _HESSIAN_BITS) - 1)
+        for current, is_seen, (by_leaf, by_bin) in zip(growing, seen, sums[code::n_classes], strict=True):
+            leaves, weights = current.trees[code].leaves(bins), both * is_seen[active]
+            _add_both(by_leaf, np.bincount(leaves, weights, by_leaf.shape[1]))
+
+            _, n_open, n_features, n_bins = by_bin.shape
+            first_cells = np.full(by_leaf.shape[1], -1)
+            first_cells[current.open_leaves[code]] = np.arange(n_open) * n_bins
+            first_cell = first_cells.take(leaves)
+            if len(rows := np.flatnonzero((first_cell >= 0) & (weights != 0))):
+                first_cell, weights = first_cell[rows], weights[rows]
+                cells = (first_cell + bins[feature].take(rows) for feature in current.features)
+                histograms = np.array([np.bincount(own, weights, n_open * n_bins) for own in cells])
+                _add_both(by_bin, histograms.reshape(n_features, n_open, n_bins).swapaxes(0, 1))
+
+
+def _add_both(sums: np.ndarray, both: np.ndarray) -> None:
+    both = both.astype(np.int64)
+    sums[0] += both >> _HESSIAN_BITS
+    sums[1] += both & ((1 << _HESSIAN_BITS) - 1)
 
 
 def _compressed(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pa.compress(sums.data, "lz4", asbytes=True)]})
+    return pa.record_batch({"sums": [pa.compress(sums.data, "zstd", asbytes=True)]})
 
 
-def _added_up(parts: Iterable[bytes], shape: tuple[int, ...]) -> np.ndarray:
-    total = np.zeros(shape, np.int64)
-    for part in parts:
-        total += np.frombuffer(pa.decompress(part, total.nbytes, "lz4"), np.int64).reshape(shape)
+def _added_up(batches: Iterable[pa.RecordBatch], size: int, dtype: type) -> np.ndarray:
+    total = np.zeros(size, dtype)
+    for batch in batches:
+        for part in batch["sums"]:
+            total += np.frombuffer(pa.decompress(part.as_buffer(), total.nbytes, "zstd"), dtype)
     return total

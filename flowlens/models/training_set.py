@@ -1,6 +1,5 @@
 """Labelled rows as the learners take them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -42,11 +41,6 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.counts.values())
 
-    @property
-    def n_partitions(self) -> int:
-        """Every task reports on every open tree node, so small tasks cost more than they gain."""
-        return max(2, math.ceil(math.sqrt(self.n_rows) / 100), math.ceil(self.n_rows / MAX_PARTITION_ROWS))
-
     def split(self, fraction: float, held_out: str, seed: int = SEED) -> "Split":
         """Hold out a stratified ``fraction`` of the rows under the name ``held_out``."""
         present = {label: count for label, count in self.counts.items() if count}
@@ -56,13 +50,10 @@ class TrainingSet:
         training = replace(self, rows=rows.where("split = 'train'"), counts=left)
         return Split(rows, training, replace(self, rows=rows.where("split != 'train'"), counts=taken))
 
-    def encoded(self) -> DataFrame:
-        """``key``, ``label``, ``label_code`` and the features as an array of ``inputs``.
-
-        Partitions depend only on the keys and their number, not on the cluster or on how rows were stored.
-        """
+    def encoded(self, n_partitions: int | None = None) -> DataFrame:
+        """``key``, ``label``, ``label_code`` and the features as ``inputs``, dealt by key if partitions are given."""
         rows = packed_features(self.rows, self.features, [self.key, "label"]).toDF("key", "label", "inputs")
-        return encode_labels(rows.repartition(self.n_partitions, "key"), self.labels)
+        return encode_labels(rows.repartition(n_partitions, "key") if n_partitions else rows, self.labels)
 
 
 class Split(NamedTuple):

@@ -124,7 +124,7 @@ def _is_drawn(rows: DataFrame, draw: str, counts: Mapping[str, int], quotas: Map
 
 
 def _cuts_by_label(
-    rows: DataFrame, draw: str, counts: Mapping[str, int], sizes: Mapping[str, list[int]], margin: float = MARGIN
+    rows: DataFrame, draw: str, counts: Mapping[str, int], sizes: Mapping[str, list[int]], widening: int = 1
 ) -> str:
     """SQL for the row's label's cuts: per size, the highest of that many lowest draws (null for none).
 
@@ -133,8 +133,9 @@ def _cuts_by_label(
     """
 
     def borders(side: int) -> dict[str, list[int]]:
+        margin = side * widening * MARGIN
         return {
-            label: [_draw_at((size + side * margin * math.sqrt(counts[label])) / counts[label]) for size in own]
+            label: [_draw_at((size + margin * math.sqrt(counts[label])) / counts[label]) for size in own]
             for label, own in sizes.items()
         }
 
@@ -148,7 +149,7 @@ def _cuts_by_label(
     cuts = {label: [None] * len(own) for label, own in sizes.items()}
     for label, place, cut in found.collect():
         if cut in {lows[label][place], highs[label][place]} - {_draw_at(0), _draw_at(1)}:
-            return _cuts_by_label(rows, draw, counts, sizes, 2 * margin)
+            return _cuts_by_label(rows, draw, counts, sizes, 2 * widening)
         cuts[label][place] = cut
     return _for_label(cuts)
 

@@ -1,8 +1,11 @@
 """Classifying stored flows with the deployed forest or a newly trained model, and exporting the results."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.evaluation import evaluate
+from flowlens.jobs.upload_scoring import score_uploads
 from flowlens.models.deployed import load_deployed, load_feature_headers
 from flowlens.models.fitting import COMPACT_FOREST, LearnerSettings, fit_classifier
 from flowlens.operators.columns import align_features, labelled, require_features
@@ -35,6 +38,16 @@ def score_live_flows(spark: SparkSession, data_dir: str, learner: LearnerSetting
     return scored.select("event_id", "prediction_label", "confidence", "class_probabilities")
 
 
+def score_uploads_with_new_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: LearnerSettings = COMPACT_FOREST
+) -> DataFrame:
+    """Retrain on the features that uploads carry, then validate, classify and export every uploaded file."""
+    examples, scaler = cleaned_examples(spark, data_dir)
+    uploadable = replace(examples, features=tuple(load_feature_headers(spark, data_dir)))
+    classifier = fit_classifier(uploadable, scaler, learner)
+    return score_uploads(read_table(spark, data_dir, "upload_csv"), classifier, output_folder(spark, out_dir))
+
+
 def evaluate_deployed_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the deployed forest against all labelled flows; write the reports and return every figure."""
     classifier, flows = load_deployed(spark, data_dir), read_table(spark, data_dir, "flows")

@@ -32,7 +32,7 @@ def infer_layout(
         .groupBy(*named(name=column_name("column_name")))
         .agg(*named(numeric="bool_and(inferred_type != 'string')", first_seen="min((file_name, column_no))"))
     )
-    ignored = {"", label, *identifiers, *_LINE_COLUMNS}
+    ignored = {"", label, *map(column_name_of, identifiers), *_LINE_COLUMNS}
     found = collect_bounded(columns.orderBy("first_seen"), _MAX_COLUMNS, "different columns")
     described = [column for column in found if column.name not in ignored]
     features = tuple(column.name for column in described if column.numeric)

@@ -22,6 +22,17 @@ SEGMENT_LINES = 250_000
 
 # Spark lists every split of its input anyway. At the default split size, this many hold 500 TB.
 _MAX_SPLITS = 4_000_000
+# Exported lines are CSV already. With a separator and a comment mark that no line holds, they pass unchanged.
+_VERBATIM = {
+    "sep": uuid.uuid4().hex,
+    "comment": "\n",
+    "lineSep": "\n",
+    "escapeQuotes": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "quote": "",
+    "escape": "",
+}
 
 
 def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
@@ -84,10 +95,7 @@ def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int
     Names are URL-encoded, because not every file system takes accents.
     """
     path = f"{folder}/{name}"
-    # The lines are CSV already. As one column with a separator that they cannot hold, they pass unchanged.
-    verbatim = {"sep": uuid.uuid4().hex, "quote": "", "escape": "", "escapeQuotes": False, "lineSep": "\n"}
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     encoded = lines.withColumn("file_name", F.url_encode("file_name"))
     writer = in_segments(encoded, segment_lines).write.mode("overwrite").partitionBy("file_name", "segment")
-    writer.options(**verbatim, **untrimmed, partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
+    writer.options(**_VERBATIM, partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
     return path
