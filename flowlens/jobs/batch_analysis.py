@@ -12,6 +12,7 @@ from flowlens.functions.sql import named
 from flowlens.operators.columns import finite_cells, require_rows
 from flowlens.operators.correlation.pearson import pearson_by_group
 from flowlens.operators.distributions import bin_counts, histogram_rows
+from flowlens.operators.joins import HotKeys
 from flowlens.operators.prediction_log import distinct_predictions, with_records
 from flowlens.operators.summaries import benign_breakdown, confidence_bins, label_tallies
 from flowlens.session import run_concurrently
@@ -26,7 +27,8 @@ def analyse_batches(log: DataFrame, flows: DataFrame, features: Sequence[str], r
     """Write the report and return one row of key figures per batch."""
     require_rows(log, "the prediction log")
     predictions = stored(distinct_predictions(log, "batch_id", "record_id", "prediction_label", "confidence"))
-    inputs = batch_inputs(predictions, flows, features)
+    binned_features = features[:N_BINNED_FEATURES]
+    inputs = batch_inputs(predictions, flows, binned_features)
 
     def report_breakdown() -> DataFrame:
         breakdown = checkpointed(benign_breakdown(label_tallies(predictions, ["batch_id"]), ["batch_id"]))
@@ -43,8 +45,8 @@ def analyse_batches(log: DataFrame, flows: DataFrame, features: Sequence[str], r
         [
             report_breakdown,
             report_confidence,
-            lambda: write_csv(input_histograms(inputs, features[:N_BINNED_FEATURES]), report_dir, "feature_histograms"),
-            lambda: write_csv(input_correlations(inputs, features), report_dir, "feature_correlations"),
+            lambda: write_csv(input_histograms(inputs, binned_features), report_dir, "feature_histograms"),
+            lambda: write_csv(input_correlations(predictions, flows, features), report_dir, "feature_correlations"),
         ],
     )
     with_input = inputs.groupBy("batch_id").agg(*named(n_with_input="count(1)"))
@@ -64,6 +66,8 @@ def input_histograms(inputs: DataFrame, features: Sequence[str], bins: int = FEA
     )
 
 
-def input_correlations(inputs: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of every two different features in each batch."""
-    return pearson_by_group(inputs, features, "batch_id", "prediction_id").where("feature_a != feature_b")
+def input_correlations(predictions: DataFrame, flows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient of every two different features over the records of each batch."""
+    batches = HotKeys.of(predictions, ["batch_id"], "prediction_id")
+    inputs = with_records(predictions, flows, features)
+    return pearson_by_group(inputs, features, batches).where("feature_a != feature_b")

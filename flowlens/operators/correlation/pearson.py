@@ -17,6 +17,7 @@ from flowlens.functions.sql import literal, named, over, quoted
 from flowlens.operators.blocks import blocks, feature_matrix
 from flowlens.operators.columns import packed_features
 from flowlens.operators.correlation.coefficient import coefficient
+from flowlens.operators.joins import HotKeys
 
 BLOCK_ROWS = 100_000
 
@@ -33,14 +34,11 @@ def pearson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return _correlate(packed_features(rows, features), features, None)
 
 
-def pearson_by_group(rows: DataFrame, features: Sequence[str], group: str, spread_by: str) -> DataFrame:
-    """The same for each group on its own.
-
-    Range partitioning keeps a small group in one task and spreads a large one over as many as it needs.
-    """
-    features = sorted(features)
-    ranged = packed_features(rows, features, [group, spread_by]).repartitionByRange(group, spread_by)
-    return _correlate(ranged.drop(spread_by).sortWithinPartitions(group), features, group)
+def pearson_by_group(rows: DataFrame, features: Sequence[str], groups: HotKeys) -> DataFrame:
+    """The same for each value of the one key of ``groups``. A large group is shared among many tasks."""
+    features, (group,) = sorted(features), groups.keys
+    gathered = groups.gather(packed_features(rows, features, [group, groups.spread_by]))
+    return _correlate(gathered.drop(groups.spread_by), features, group)
 
 
 def _correlate(rows: DataFrame, features: list[str], group: str | None) -> DataFrame:

@@ -1,27 +1,77 @@
-"""Joining per-group results back to rows when one group may hold most of them."""
+"""Joins and shuffles that stay even when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.numbers import uniform_draw
+from flowlens.functions.sql import literal, quoted, quoted_all
 from flowlens.workspace import checkpointed
 
 BROADCAST_ROWS = 200_000
-SALTS = 64
+ROWS_PER_PART = 50_000
+
+_SAMPLED_PER_PART = 50
+# Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
+_MAX_HOT_KEYS = 1_000
+_MAX_PARTS = 100_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task, by their hash, and into how many ``parts`` each is cut.
+
+    ``spread_by`` is a column that varies within a key. Parts only divide the work; no result depends on them.
+    """
+
+    keys: Sequence[str]
+    spread_by: str
+    parts: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "HotKeys":
+        """Estimate the size of the keys from a thin sample of these few columns."""
+        draw = uniform_draw(", ".join(quoted_all([*keys, spread_by])))
+        sample = rows.where(f"{draw} * {ROWS_PER_PART} < {_SAMPLED_PER_PART}")
+        sizes = sample.groupBy(F.xxhash64(*keys)).count().where(f"count > {_SAMPLED_PER_PART}")
+        hottest = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        return cls(keys, spread_by, {key: min(math.ceil(n / _SAMPLED_PER_PART), _MAX_PARTS) for key, n in hottest})
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner- or left-join the rows to a table of any size with one row per key, copying only its hot rows."""
+        if not self.parts:
+            return rows.join(lookup, list(self.keys), how)
+        # Equal keys must hash alike, which takes equal types.
+        lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_parts() - 1)))
+        # Were the rows broadcast, a hot key's matches would all end up in the task that scans its copies.
+        salted = rows.withColumn("_salt", self._salt()).hint("merge")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together and in a run, except that a hot key forms a run in many tasks."""
+        return rows.repartition(*self.keys, self._salt()).sortWithinPartitions(*self.keys)
+
+    def _salt(self) -> Column:
+        return F.pmod(F.xxhash64(quoted(self.spread_by)), self._n_parts())
+
+    def _n_parts(self) -> Column:
+        key, parts = F.xxhash64(*self.keys), F.expr(literal(self.parts)).cast("map<bigint, bigint>")
+        return F.when(key.isin(list(self.parts)), parts[key]).otherwise(1)
 
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Inner-join ``rows`` to a narrow ``lookup`` table that has one row per key.
+    """Inner-join ``rows`` to a narrow ``lookup`` table of per-group results, which has one row per key.
 
     The lookup is computed once and counted. Up to ``broadcast_rows`` it is broadcast and ``rows`` stay where
-    they are. Beyond that the join is salted on the ``spread_by`` column, which should vary within a key.
+    they are. Beyond that both sides are shuffled, with ``HotKeys`` cut up by the ``spread_by`` column.
     """
     lookup = checkpointed(lookup)
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return HotKeys.of(rows, keys, spread_by).join(rows, lookup)

@@ -2,7 +2,7 @@
 
 A prediction may be logged more than once, as exact copies. One record may be scored very often, so where
 only counts matter the log is reduced per record before it is joined. Joins that must keep every prediction
-are plain equi-joins, whose hot keys adaptive execution splits.
+share such a record among many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from flowlens.functions.probabilities import REVIEW_THRESHOLD, needs_review
 from flowlens.functions.sql import named, quoted
 from flowlens.functions.text import BENIGN_LABEL, is_benign
 from flowlens.operators.columns import labelled, require_columns, resolve_column
-from flowlens.operators.joins import attach
+from flowlens.operators.joins import HotKeys, attach
 from flowlens.operators.metrics import confusion_counts
 from flowlens.schema import LABEL_COLUMN
 
@@ -29,7 +29,8 @@ def distinct_predictions(log: DataFrame, *columns: str) -> DataFrame:
 def with_records(predictions: DataFrame, flows: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Add columns of the scored record to each prediction."""
     require_columns(flows, ["record_id", *columns])
-    return predictions.join(flows.selectExpr("record_id", *map(quoted, columns)), "record_id", how)
+    records = flows.selectExpr("record_id", *map(quoted, columns))
+    return HotKeys.of(predictions, ["record_id"], "prediction_id").join(predictions, records, how)
 
 
 def count_against_truth(predictions: DataFrame, flows: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:
@@ -78,7 +79,7 @@ def host_breakdown(
         .agg(*named(n="count(1)", unsure=f"count_if({needs_review('confidence', threshold)})"))
     )
     per_label = (
-        with_records(per_record, flows, ["destination_ip"])
+        per_record.join(flows.select("record_id", "destination_ip"), "record_id")
         .groupBy("destination_ip", "prediction_label")
         .agg(*named(n="sum(n)", unsure="sum(unsure)"))
     )

@@ -59,12 +59,17 @@ def host_attack_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first six input features of every scored batch in 30 equal bins."""
-    return batch_analysis.input_histograms(*_batch_inputs(spark, data_dir, batch_analysis.N_BINNED_FEATURES))
+    flows, layout = read_flows(spark, data_dir)
+    features = layout.features[: batch_analysis.N_BINNED_FEATURES]
+    predictions = distinct_predictions(_log(spark, data_dir), *_BATCH, "record_id")
+    return batch_analysis.input_histograms(batch_analysis.batch_inputs(predictions, flows, features), features)
 
 
 def batch_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all input features separately for every scored batch."""
-    return batch_analysis.input_correlations(*_batch_inputs(spark, data_dir))
+    flows, layout = read_flows(spark, data_dir)
+    predictions = distinct_predictions(_log(spark, data_dir), *_BATCH, "record_id")
+    return batch_analysis.input_correlations(predictions, flows, layout.features)
 
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,12 +83,3 @@ def upsert_latest_predictions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")
-
-
-def _batch_inputs(
-    spark: SparkSession, data_dir: str, n_features: int | None = None
-) -> tuple[DataFrame, tuple[str, ...]]:
-    flows, layout = read_flows(spark, data_dir)
-    features = layout.features[:n_features]
-    predictions = distinct_predictions(_log(spark, data_dir), *_BATCH, "record_id")
-    return batch_analysis.batch_inputs(predictions, flows, features), features

@@ -10,7 +10,7 @@ from flowlens.models.deployed import load_deployed, load_feature_headers
 from flowlens.models.fitting import COMPACT_FOREST, LearnerSettings, fit_classifier
 from flowlens.operators.columns import align_features, labelled, require_features
 from flowlens.operators.metrics import RATES, confusion_matrix
-from flowlens.operators.prediction_log import distinct_predictions
+from flowlens.operators.prediction_log import distinct_predictions, with_records
 from flowlens.plans.inputs import cleaned_examples, output_folder, read_live_events
 from flowlens.schema import LABEL_COLUMN
 from flowlens.sources.reports import read_csv, write_csv
@@ -65,5 +65,6 @@ def export_scored_flows(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export each logged prediction beside its input record as ``scored_flows``, and read the files back."""
     flows, verdict = read_table(spark, data_dir, "flows"), ["prediction_label", "confidence"]
     predictions = distinct_predictions(read_table(spark, data_dir, "predictions"), "batch_id", "record_id", *verdict)
-    export = predictions.join(flows, "record_id").select("prediction_id", "batch_id", *flows.columns, *verdict)
+    scored = with_records(predictions, flows, flows.drop("record_id").columns)
+    export = scored.select("prediction_id", "batch_id", *flows.columns, *verdict)
     return read_csv(spark, write_csv(export, output_folder(spark, out_dir), "scored_flows"), export.schema)

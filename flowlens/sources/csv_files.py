@@ -4,7 +4,6 @@ Line 1 of a file is its header. Working on lines lets any number of files, each
 go through one job, while a large file is still read and written by many tasks.
 """
 
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,17 +21,6 @@ SEGMENT_LINES = 250_000
 
 # Spark lists every split of its input anyway. At the default split size, this many hold 500 TB.
 _MAX_SPLITS = 4_000_000
-# Exported lines are CSV already. With a separator and a comment mark that no line holds, they pass unchanged.
-_VERBATIM = {
-    "sep": uuid.uuid4().hex,
-    "comment": "\n",
-    "lineSep": "\n",
-    "escapeQuotes": False,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "quote": "",
-    "escape": "",
-}
 
 
 def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
@@ -89,7 +77,7 @@ def in_segments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFra
 
 
 def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
-    """Write ``<folder>/<name>/file_name=<file>/segment=<n>/*.csv`` in UTF-8, replacing an earlier export.
+    """Write the lines verbatim under ``<folder>/<name>/file_name=<file>/segment=<n>``, replacing earlier ones.
 
     No task writes more than ``segment_lines`` lines in one piece, so a huge file is shared among many.
     Names are URL-encoded, because not every file system takes accents.
@@ -97,5 +85,5 @@ def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int
     path = f"{folder}/{name}"
     encoded = lines.withColumn("file_name", F.url_encode("file_name"))
     writer = in_segments(encoded, segment_lines).write.mode("overwrite").partitionBy("file_name", "segment")
-    writer.options(**_VERBATIM, partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
     return path

@@ -7,10 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowlens.functions.csv_cells import to_cell
 from flowlens.functions.sql import literal
 from flowlens.session import run_concurrently
-from flowlens.sources.csv_files import write_csv_files
 from flowlens.sources.storage import without_glob
 
 # Standard quoting, and none of Spark's defaults that lose padding or microseconds.
@@ -47,12 +45,15 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
 
 
 def write_confusion_csv(rows: DataFrame, labels: Sequence[str], folder: str) -> None:
-    """Write ``confusion_rows`` as one file per model in ``confusion_matrix``: true classes down, predicted across."""
+    """Write ``confusion_rows`` as one file per model in ``confusion_matrix``: true classes down, predicted across.
+
+    The header is written as a row, because labels that differ only in case cannot both name a column.
+    """
     body = rows.selectExpr(
-        "model_name AS file_name",
-        "label_code + 2 AS line_no",
-        f"concat_ws(',', {to_cell('true_label')}, cast(predicted_counts AS array<string>)) AS line_text",
+        "model_name", "label_code", "array_prepend(cast(predicted_counts AS array<string>), true_label) AS cells"
     )
-    header = f"concat_ws(',', 'true_label', transform({literal(list(labels))}, label -> {to_cell('label')}))"
-    headers = body.where("line_no = 2").selectExpr("file_name", "1", header)
-    write_csv_files(body.union(headers), folder, "confusion_matrix")
+    headers = body.where("label_code = 0").selectExpr("model_name", "-1", literal(["true_label", *labels]))
+    ordered = body.union(headers).repartition("model_name").sortWithinPartitions("model_name", "label_code")
+    wide = ordered.selectExpr("model_name", *(f"cells[{place}]" for place in range(len(labels) + 1)))
+    options = _LOSSLESS_CSV | {"header": False, "partitionOverwriteMode": "static"}
+    wide.write.mode("overwrite").partitionBy("model_name").options(**options).csv(f"{folder}/confusion_matrix")

@@ -70,7 +70,7 @@ def finite(values: np.ndarray) -> np.ndarray:
 def read_report(folder: str | Path) -> list[dict[str, str]]:
     """The rows of all CSV files under a folder."""
     rows = []
-    for path in sorted(Path(folder).rglob("part-*.csv")):
+    for path in sorted(Path(folder).rglob("part-*")):
         with path.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file)
     return rows

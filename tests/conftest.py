@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from flowlens.session import build_session
+from flowlens.session import build_session, default_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -25,6 +25,13 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep tiny shuffles in several partitions, as large ones are."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

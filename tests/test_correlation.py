@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from flowlens.errors import SettingError
+from flowlens.operators import joins
 from flowlens.operators.correlation import correlation_matrix
 from flowlens.operators.correlation.kendall import kendall
 from flowlens.operators.correlation.pearson import pearson_by_group
@@ -76,11 +77,12 @@ def test_kendall_on_flows(spark, small_tables):
     assert_coefficients([pair for pair in found if pair.feature_a <= pair.feature_b], flows, tau_b, 0.02)
 
 
-def test_groups_of_very_different_size_do_not_affect_each_other(spark):
+def test_groups_of_very_different_size_do_not_affect_each_other(spark, monkeypatch, uncoalesced):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
     columns = awkward_columns()
     batch = np.where(np.arange(400) < 300, 0, np.arange(400) // 33)
     rows = frame(spark, key=np.arange(400), batch=batch, **columns)
-    found = pearson_by_group(rows, list(columns), "batch", "key").collect()
+    found = pearson_by_group(rows, list(columns), joins.HotKeys.of(rows, ["batch"], "key")).collect()
     for number in set(batch):
         own = {name: values[batch == number] for name, values in columns.items()}
         assert_coefficients([pair for pair in found if pair.batch == number], own, linear, 1e-7)

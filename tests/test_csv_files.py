@@ -77,5 +77,5 @@ def test_an_export_is_verbatim_cut_into_segments_and_replaces_the_earlier_one(sp
     lines = [' a,"b ""c"""', "#1,\\", "2,é ", "3,\r\0\t", '"4",', "5,x"]
     write_csv_files(csv_lines(spark, {"old.csv": ["x", "1"]}), folder, "export")
     path = write_csv_files(csv_lines(spark, {"../ü b.csv": lines}).repartition(3), folder, "export", segment_lines=2)
-    written = [file.read_bytes().decode().split("\n")[:-1] for file in sorted(Path(path).rglob("part-*.csv"))]
+    written = [file.read_bytes().decode().split("\n")[:-1] for file in sorted(Path(path).rglob("part-*"))]
     assert written == [[lines[0], *lines[start : start + 2]] for start in (1, 3, 5)]
