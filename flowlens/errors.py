@@ -15,3 +15,8 @@ class DataError(FlowLensError, ValueError):
 
 class ArtifactError(FlowLensError):
     """A model, or something stored with it, is absent, empty or corrupt."""
+
+
+def require_positive(count: int, what: str) -> None:
+    if count < 1:
+        raise SettingError(f"The number of {what} must be positive, got {count}.")

@@ -34,6 +34,11 @@ def to_float32(number: str) -> str:
     return f"if({is_finite(f'float({number})')}, float({number}), NULL)"
 
 
+def saturated_float32(finite: str) -> str:
+    """The nearest finite 32-bit float."""
+    return f"float(greatest(-3.4e38D, least(3.4e38D, {finite})))"
+
+
 def clipped(number: str, low: float, high: float) -> str:
     """The number moved into a closed range; null stays null."""
     return f"CASE WHEN {number} < {low} THEN {low}D WHEN {number} > {high} THEN {high}D ELSE {number} END"

@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from flowlens.errors import DataError
-from flowlens.operators.columns import packed_features, require_columns, require_features
+from flowlens.functions.numbers import saturated_float32
+from flowlens.functions.sql import array, quoted, quoted_all
+from flowlens.operators.columns import require_columns, require_features
 from flowlens.operators.labels import class_counts, encode_labels
 from flowlens.operators.splits import SEED, class_quotas, stratified_split
 
@@ -51,8 +53,13 @@ class TrainingSet:
         return Split(rows, training, replace(self, rows=rows.where("split != 'train'"), counts=taken))
 
     def encoded(self, n_partitions: int | None = None) -> DataFrame:
-        """``key``, ``label``, ``label_code`` and the features as ``inputs``, dealt by key if partitions are given."""
-        rows = packed_features(self.rows, self.features, [self.key, "label"]).toDF("key", "label", "inputs")
+        """``key``, ``label``, ``label_code`` and the features as ``inputs``, dealt by key if partitions are given.
+
+        Inputs are in single precision. That halves their size, and it hides the last digits of a fitted
+        scaler, which depend on the order of summing and would else tip rows across thresholds.
+        """
+        inputs = array(saturated_float32(name) for name in quoted_all(self.features))
+        rows = self.rows.selectExpr(f"{quoted(self.key)} AS key", "label", f"{inputs} AS inputs")
         return encode_labels(rows.repartition(n_partitions, "key") if n_partitions else rows, self.labels)
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from flowlens.errors import DataError
 from flowlens.functions.sql import named, quoted, quoted_all
 from flowlens.functions.text import trimmed
-from flowlens.operators.duplicates import remove_duplicates, with_fingerprints
+from flowlens.operators.duplicates import FINGERPRINT, remove_duplicates, with_fingerprints
 from flowlens.operators.imputation import Medians, dirty_cell_count, fill_dirty_cells, fit_medians
 from flowlens.operators.labels import MAX_CLASSES
+from flowlens.operators.moments import Moments
 from flowlens.schema import FlowLayout
 from flowlens.sources.tables import collect_bounded
 from flowlens.workspace import stored
@@ -51,12 +52,8 @@ def clean_flows(
 
     The result is computed once, by ``write``, which must store the rows and return them as stored.
     """
-    medians, moments = fit_medians(flows, layout.features)
+    medians, moments = _checked_medians(flows, layout)
     n_raw, n_dirty = moments[0].n_values + moments[0].n_dirty, sum(feature.n_dirty for feature in moments)
-    if not n_raw:
-        raise DataError("There are no rows in the flow table.")
-    if unfillable := [name for name, median in medians.items() if median is None]:
-        raise DataError(f"Features without any finite value cannot be filled: {unfillable}")
     complete = fill_dirty_cells(flows.where(_is_complete(layout)), medians)
     if drop_duplicates:
         kept = remove_duplicates(complete, layout.key, layout.measurements)
@@ -79,6 +76,15 @@ def clean_flows(
     return CleanedFlows(rows.drop("n_copies"), medians, {size.label: size.n_kept for size in classes}, summary)
 
 
+def surviving_records(flows: DataFrame, layout: FlowLayout) -> DataFrame:
+    """The key and ``label`` of the records that ``clean_flows`` keeps, without shuffling their features."""
+    medians, _ = _checked_medians(flows, layout)
+    complete = flows.where(_is_complete(layout)).withColumn("_label", F.expr(trimmed(quoted(layout.label))))
+    hashed = with_fingerprints(fill_dirty_cells(complete, medians), layout.measurements, [layout.key, "_label"])
+    sets = hashed.groupBy("_label", *FINGERPRINT).agg(F.min(quoted(layout.key)).alias(layout.key))
+    return sets.selectExpr(quoted(layout.key), "_label AS label")
+
+
 def cleaning_losses(flows: DataFrame, layout: FlowLayout) -> DataFrame:
     """Per label, how many records cleaning repairs, drops as incomplete, drops as duplicates and keeps."""
     medians, _ = fit_medians(flows, layout.features)
@@ -91,7 +97,7 @@ def cleaning_losses(flows: DataFrame, layout: FlowLayout) -> DataFrame:
     filled = fill_dirty_cells(flagged, medians)
     sets = (
         with_fingerprints(filled, layout.measurements, keep=["_label", "_repaired", "_complete"])
-        .groupBy("_label", "_complete", "hash_a", "hash_b")
+        .groupBy("_label", "_complete", *FINGERPRINT)
         .agg(*named(copies="count(1)", repaired="count_if(_repaired)"))
     )
     return sets.groupBy(*named(label="_label")).agg(
@@ -105,5 +111,14 @@ def cleaning_losses(flows: DataFrame, layout: FlowLayout) -> DataFrame:
     )
 
 
+def _checked_medians(flows: DataFrame, layout: FlowLayout) -> tuple[Medians, list[Moments]]:
+    medians, moments = fit_medians(flows, layout.features)
+    if not any(feature.n_values or feature.n_dirty for feature in moments):
+        raise DataError("There are no rows in the flow table.")
+    if unfillable := [name for name, median in medians.items() if median is None]:
+        raise DataError(f"Features without any finite value cannot be filled: {unfillable}")
+    return medians, moments
+
+
 def _is_complete(layout: FlowLayout) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in quoted_all([*layout.attributes, layout.label]))

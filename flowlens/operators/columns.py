@@ -80,7 +80,8 @@ def feature_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     the shuffle, and the final merge is shared among many tasks.
     """
     kept = quoted_all(keep)
-    cells = packed_features(rows, features, keep).selectExpr(*kept, "posexplode(inputs) AS (feature_no, value)")
+    # Before an inner explode, Spark would build every array a second time just to see that it is not empty.
+    cells = packed_features(rows, features, keep).selectExpr(*kept, "posexplode_outer(inputs) AS (feature_no, value)")
     return cells.selectExpr(*kept, f"{literal(list(features))}[feature_no] AS feature", "value")
 
 

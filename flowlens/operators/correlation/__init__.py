@@ -28,6 +28,11 @@ def correlation_matrix(rows: DataFrame, key: str, features: Sequence[Moments], m
             triangle = kendall(rows, key, n_values)
         case _:
             raise SettingError(f"The correlation method must be one of {METHODS}, got '{method}'.")
+    return symmetric(triangle)
+
+
+def symmetric(triangle: DataFrame) -> DataFrame:
+    """Give each pair of different features in both orders."""
     mirrored = triangle.selectExpr("*", "explode(array_distinct(array(feature_a, feature_b))) AS first")
     return mirrored.selectExpr(
         "first AS feature_a", "if(first = feature_a, feature_b, feature_a) AS feature_b", "n_pairs", "correlation"

@@ -18,6 +18,8 @@ from flowlens.operators.blocks import blocks, feature_matrix
 from flowlens.operators.columns import packed_features
 from flowlens.operators.correlation.coefficient import coefficient
 from flowlens.operators.joins import HotKeys
+from flowlens.operators.moments import Moments, by_variance
+from flowlens.sources.tables import collected
 
 BLOCK_ROWS = 100_000
 
@@ -31,14 +33,24 @@ _PARTIAL_SCHEMA = (
 def pearson(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per pair with ``feature_a <= feature_b``."""
     features = sorted(features)
-    return _correlate(packed_features(rows, features), features, None)
+    return _correlate(packed_features(rows, features), features, None).drop("squares_a")
+
+
+def pearson_of_most_variable(rows: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+    """``pearson`` for the ``count`` most variable features, which its diagonal tells without a pass of their own."""
+    features = sorted(features)
+    pairs = collected(_correlate(packed_features(rows, features), features, None), len(features) ** 2, "pairs")
+    diagonal = [pair for pair in pairs.collect() if pair.feature_a == pair.feature_b]
+    moments = [Moments(pair.feature_a, pair.n_pairs, squared_deviations=pair.squares_a) for pair in diagonal]
+    chosen = [entry.feature for entry in by_variance(moments)[:count]]
+    return pairs.where(pairs.feature_a.isin(chosen) & pairs.feature_b.isin(chosen)).drop("squares_a")
 
 
 def pearson_by_group(rows: DataFrame, features: Sequence[str], groups: HotKeys) -> DataFrame:
     """The same for each value of the one key of ``groups``. A large group is shared among many tasks."""
     features, (group,) = sorted(features), groups.keys
     gathered = groups.gather(packed_features(rows, features, [group, groups.spread_by]))
-    return _correlate(gathered.drop(groups.spread_by), features, group)
+    return _correlate(gathered.drop(groups.spread_by), features, group).drop("squares_a")
 
 
 def _correlate(rows: DataFrame, features: list[str], group: str | None) -> DataFrame:
@@ -58,7 +70,7 @@ def _correlate(rows: DataFrame, features: list[str], group: str | None) -> DataF
     merged = _merge(rows.mapInArrow(summarise, schema), [*keys, "a", "b"])
     pairs = merged.selectExpr("*", *(f"{literal(features)}[int({side})] AS feature_{side}" for side in "ab"))
     correlation = coefficient("products", "squares_a", "squares_b")
-    return pairs.select(*keys, "feature_a", "feature_b", "n_pairs", *named(correlation=correlation))
+    return pairs.select(*keys, "feature_a", "feature_b", "n_pairs", *named(correlation=correlation), "squares_a")
 
 
 def _co_moments(matrix: np.ndarray) -> dict[str, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.errors import SettingError
+from flowlens.errors import SettingError, require_positive
 from flowlens.functions.numbers import bin_number
 from flowlens.functions.sql import named
 from flowlens.operators.blocks import summarise_columns
@@ -30,8 +30,7 @@ def bin_counts(values: DataFrame, keys: Sequence[str], bins: int, spread_by: str
 
 
 def _count_in_ranges(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    if bins < 1:
-        raise SettingError(f"The number of bins must be positive, got {bins}.")
+    require_positive(bins, "bins")
     group = [*keys, "low", "high"]
     filled_bins = values.groupBy(*group, *named(bin_no=bin_number("value", "low", "high", bins))).count()
     by_group = filled_bins.groupBy(*group).agg(*named(filled="map_from_entries(collect_list((bin_no, count)))"))

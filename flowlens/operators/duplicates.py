@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from flowlens.functions.sql import named, quoted, quoted_all
 from flowlens.operators.columns import floating_columns
 
+FINGERPRINT = ("hash_a", "hash_b")
+
 # A HyperLogLog sketch with 2 ** 17 registers has a standard error of 0.3%.
 _SKETCH_BITS = 17
 _SKETCH_SHARDS = 4
@@ -40,21 +42,15 @@ def remove_duplicates(rows: DataFrame, key: str, columns: Sequence[str]) -> Data
 
 
 def with_fingerprints(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, and ``hash_a`` and ``hash_b``, which together stand for the row's ``columns``.
+    """The ``keep`` columns, and the ``FINGERPRINT`` columns, which together stand for the row's ``columns``.
 
     Jobs that only count distinct rows shuffle these 16 bytes instead of the row. Among a trillion distinct
     rows, the odds that any two share all 128 bits are about one in 10 ** 15.
     """
-    hashes = [f"{fingerprint(columns, 1)} AS hash_a", f"{fingerprint(columns, 2)} AS hash_b"]
+    hashes = [f"{fingerprint(columns, seed)} AS {name}" for seed, name in enumerate(FINGERPRINT)]
     return comparable(rows, columns, keep).selectExpr(*quoted_all(keep), *hashes)
 
 
-def count_duplicates(rows: DataFrame, columns: Sequence[str]) -> int:
-    """The number of rows beyond the first of each set of rows equal in ``columns``."""
-    sets = with_fingerprints(rows, columns).groupBy("hash_a", "hash_b").count()
-    return sets.selectExpr("coalesce(sum(count - 1), 0)").first()[0]
-
-
 def estimate_duplicates(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, the exact ``n_rows`` and estimates of ``n_distinct`` and ``n_duplicates``.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from flowlens.errors import SettingError
+from flowlens.errors import require_positive
 from flowlens.functions.numbers import finite_or
 from flowlens.functions.sql import named, over
 from flowlens.operators.columns import feature_cells
@@ -103,13 +103,16 @@ def collect_moments(rows: DataFrame, features: Sequence[str]) -> list[Moments]:
 
 
 def most_variable(rows: DataFrame, features: Sequence[str], count: int) -> list[Moments]:
-    """The ``count`` features of highest sample variance; ties go by name and undefined variances last."""
-    if count < 1:
-        raise SettingError(f"The number of features must be positive, got {count}.")
-    moments = collect_moments(rows, features)
+    """The moments of the ``count`` features that come first ``by_variance``."""
+    require_positive(count, "features")
+    return by_variance(collect_moments(rows, features))[:count]
+
+
+def by_variance(moments: Sequence[Moments]) -> list[Moments]:
+    """Highest sample variance first; ties go by name and undefined variances last."""
     tier, leader = {None: -1.0}, math.inf
     for variance in sorted({entry.variance for entry in moments} - {None}, reverse=True):
         if not math.isclose(variance, leader, rel_tol=_SAME_VARIANCE):
             leader = variance
         tier[variance] = leader
-    return sorted(moments, key=lambda entry: (-tier.get(entry.variance, -1.0), entry.feature))[:count]
+    return sorted(moments, key=lambda entry: (-tier.get(entry.variance, -1.0), entry.feature))

@@ -3,12 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import quoted_all
+from flowlens.functions.sql import array, named, quoted_all
 from flowlens.operators.columns import numeric_columns
-from flowlens.operators.duplicates import comparable, count_duplicates
-from flowlens.session import run_concurrently
+from flowlens.operators.duplicates import FINGERPRINT, comparable, with_fingerprints
 from flowlens.sources.tables import small_table
 
 OVERVIEW_SCHEMA = (
@@ -26,12 +26,10 @@ class Overview(NamedTuple):
     n_duplicate_rows: int
 
 
-def count_missing(rows: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of rows, and the missing cells of each column that has some, worst column first."""
-    present = [f"count({name})" for name in quoted_all(rows.columns)]
-    n_rows, *n_present = comparable(rows, rows.columns).selectExpr("count(1)", *present).first()
-    by_completeness = sorted(zip(n_present, rows.columns, strict=True))
-    return n_rows, {name: n_rows - count for count, name in by_completeness if count < n_rows}
+def count_missing(rows: DataFrame) -> dict[str, int]:
+    """The missing cells of each column that has some, worst column first."""
+    counted = _with_gaps(rows).selectExpr("explode_outer(_gaps) AS place").groupBy("place").count().collect()
+    return _worst_first({rows.columns[place]: count for place, count in counted if place is not None})
 
 
 def missing_value_ranking(spark: SparkSession, missing: dict[str, int]) -> DataFrame:
@@ -41,11 +39,26 @@ def missing_value_ranking(spark: SparkSession, missing: dict[str, int]) -> DataF
 
 
 def describe_table(rows: DataFrame) -> tuple[Overview, dict[str, int]]:
-    """The table's overview, and the missing cells per column as ``count_missing`` gives them."""
-    (n_rows, missing), n_duplicates = run_concurrently(
-        rows.sparkSession, [lambda: count_missing(rows), lambda: count_duplicates(rows, rows.columns)]
-    )
-    if not n_rows:
+    """The table's overview, and the missing cells per column as ``count_missing`` gives them, from one scan."""
+    columns, whole_row = rows.columns, -1
+    sets = with_fingerprints(_with_gaps(rows), columns, ["_gaps"]).groupBy("_gaps", *FINGERPRINT).count()
+    # Each set of equal rows is counted once as a whole and once for each column in which it has a gap.
+    by_place = sets.selectExpr(f"explode_outer(array_append(_gaps, {whole_row})) AS place", "count").groupBy("place")
+    totals = {row.place: row for row in by_place.agg(*named(n_rows="sum(count)", n_sets="count(1)")).collect()}
+    if not totals:
         raise DataError("There are no rows in the table.")
-    n_columns, n_numeric = len(rows.columns), len(numeric_columns(rows))
-    return Overview(n_rows, n_columns, n_numeric, n_columns - n_numeric, sum(missing.values()), n_duplicates), missing
+    _, n_rows, n_sets = totals.pop(whole_row)
+    missing = _worst_first({columns[place]: total.n_rows for place, total in totals.items()})
+    n_numeric = len(numeric_columns(rows))
+    shape = (n_rows, len(columns), n_numeric, len(columns) - n_numeric)
+    return Overview(*shape, sum(missing.values()), n_rows - n_sets), missing
+
+
+def _with_gaps(rows: DataFrame) -> DataFrame:
+    """Add ``_gaps``, the 0-based places of the row's missing cells."""
+    places = array(f"if({name} IS NULL, {place}, -1)" for place, name in enumerate(quoted_all(rows.columns)))
+    return comparable(rows, rows.columns).withColumn("_gaps", F.array_remove(F.expr(places), -1))
+
+
+def _worst_first(missing: dict[str, int]) -> dict[str, int]:
+    return dict(sorted(missing.items(), key=lambda column: (-column[1], column[0])))

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder of Parquet tables.
 
 Each is a function of a session and the folder, and returns a DataFrame. Those that also write something
-take an ``out_dir``; without one they write to a scratch folder that lasts as long as the application.
+take an ``out_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
 
 A ``*_sql`` module states the results of the module beside it in plain DuckDB SQL, where SQL can. It is
 written for reading and for tests, not for speed.

@@ -1,5 +1,8 @@
 """What most queries start from."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.models.training_set import TrainingSet
@@ -8,7 +11,9 @@ from flowlens.operators.columns import require_features
 from flowlens.operators.scaling import Scaler
 from flowlens.schema import FlowLayout
 from flowlens.sources.tables import read_table
-from flowlens.workspace import scratch_folder
+from flowlens.workspace import shared_folder
+
+_log = logging.getLogger(__name__)
 
 
 def read_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FlowLayout]:
@@ -33,4 +38,7 @@ def read_live_events(spark: SparkSession, data_dir: str, features: tuple[str, ..
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or scratch_folder(spark, "output")
+    """The folder asked for, or else a new one in the shared folder."""
+    folder = out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    _log.info("Results go to %s.", folder)
+    return folder

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.preprocessing import preprocess
 from flowlens.operators import labels, splits
-from flowlens.operators.cleaning import clean_flows
+from flowlens.operators.cleaning import surviving_records
 from flowlens.operators.columns import labelled
 from flowlens.operators.scaling import Scaler
 from flowlens.plans.inputs import output_folder, read_flows, read_live_events
 from flowlens.schema import LABEL_COLUMN, RECORD_KEY
 from flowlens.sources.storage import StoragePath
 from flowlens.sources.tables import read_table, small_table
-from flowlens.workspace import stored
+from flowlens.workspace import checkpointed
 
 
 def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,8 +42,7 @@ def random_split(spark: SparkSession, data_dir: str, test_fraction: float = spli
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the cleaned records to the three sets that model selection and final evaluation need."""
     flows, layout = read_flows(spark, data_dir)
-    unmeasured = clean_flows(flows, layout, write=lambda rows: stored(rows.drop(*layout.attributes, *layout.features)))
-    return splits.train_validation_test_split(unmeasured.rows, layout.key)
+    return splits.train_validation_test_split(checkpointed(surviving_records(flows, layout)), layout.key)
 
 
 def scale_live_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.jobs import exploration
 from flowlens.operators import distributions, labels, overview, statistics
 from flowlens.operators.columns import labelled
-from flowlens.operators.correlation import correlation_matrix
+from flowlens.operators.correlation import correlation_matrix, symmetric
+from flowlens.operators.correlation.pearson import pearson_of_most_variable
 from flowlens.operators.moments import Moments, most_variable
 from flowlens.plans.inputs import output_folder, read_flows
 from flowlens.schema import LABEL_COLUMN, RECORD_KEY
@@ -36,7 +37,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that have null or NaN cells, worst first."""
-    _, missing = overview.count_missing(read_table(spark, data_dir, "flows"))
+    missing = overview.count_missing(read_table(spark, data_dir, "flows"))
     return overview.missing_value_ranking(spark, missing)
 
 
@@ -62,7 +63,8 @@ def top_variance_features(spark: SparkSession, data_dir: str, count: int = _CHAR
 
 def correlation_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the linear correlation matrix of the 40 most variable features."""
-    return _correlations(spark, data_dir, "pearson")
+    flows, layout = read_flows(spark, data_dir)
+    return symmetric(pearson_of_most_variable(flows, layout.features, _CHARTS.n_correlated))
 
 
 def correlation_spearman(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def placed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and header cell: its name, its narrowest type of bigint, double and string, and its gaps."""
-    cells = data_lines(lines).selectExpr("file_name", "posexplode(cells) AS (place, cell)")
+    cells = data_lines(lines).selectExpr("file_name", "posexplode_outer(cells) AS (place, cell)")
     seen = cells.groupBy("file_name", "place").agg(
         *named(
             n_cells="count(1)",

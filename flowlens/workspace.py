@@ -47,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes as soon as it ends, for jobs that run without end."""
+    """Remove the scratch folders that a block makes as soon as it ends. Its results must not depend on them."""
     made: list[StoragePath] = []
     outer = _made_in_scope.set(made)
     try:

@@ -4,7 +4,7 @@ import pytest
 from flowlens.errors import DataError
 from flowlens.operators import columns, labels
 from flowlens.operators.cleaning import CleaningSummary, clean_flows
-from flowlens.operators.duplicates import count_duplicates, remove_duplicates
+from flowlens.operators.duplicates import remove_duplicates
 from flowlens.operators.imputation import fill_dirty_cells, fit_medians
 from flowlens.operators.narrowing import apply_narrowing, plan_narrowing
 from flowlens.operators.overview import describe_table
@@ -80,7 +80,7 @@ def test_missing_values_and_zeros_are_equal_but_places_and_signs_of_infinity_are
     rows = frame(spark, key=range(7), a=[0.0, -0.0, NAN, None, 1.0, INF, -INF], b=[1.0] * 4 + [None, 1.0, 1.0])
     sets = remove_duplicates(rows, "key", ["a", "b"])
     assert rows_of(sets, "key", "n_copies") == [(0, 2), (2, 2), (4, 1), (5, 1), (6, 1)]
-    assert count_duplicates(rows, ["a", "b"]) == 2
+    assert describe_table(rows.drop("key")) == ((7, 2, 2, 0, 3, 2), {"a": 2, "b": 1})
 
 
 def test_the_scaler_is_fitted_on_filled_columns_and_applied_unchanged(spark):
