@@ -19,7 +19,7 @@ from flowlens.errors import SettingError
 from flowlens.functions.numbers import uniform_draw
 from flowlens.functions.sql import literal, quoted
 from flowlens.models.boosted_trees import BoostedTrees, Tree
-from flowlens.models.gradients import GradientSums, GrowingRound, margin_table
+from flowlens.models.gradients import GradientSums, GrowingRound, MarginTable
 from flowlens.models.training_set import TrainingSet
 from flowlens.operators.quantiles import cut_points
 from flowlens.operators.splits import SEED
@@ -58,7 +58,7 @@ def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSett
     n_drawn = max(1, int(settings.feature_share * n_features))
     random = np.random.default_rng(settings.seed)
     finished, growing, gains = [], deque(), np.zeros(n_features)
-    with margin_table(training, edges, settings.seed) as table:
+    with MarginTable(training, edges, settings.seed) as table:
         for scan_no in range(settings.n_rounds + settings.max_depth - 1):
             if scan_no < settings.n_rounds:
                 features = sorted(random.choice(n_features, n_drawn, replace=False).tolist())

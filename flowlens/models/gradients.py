@@ -7,13 +7,12 @@ same histogram in any order, and rows that the model already gets right mostly r
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -24,14 +23,15 @@ from flowlens.sources.storage import StoragePath
 from flowlens.workspace import scratch_folder
 
 BLOCK_ROWS = 60_000
+# The most histograms that are ever added up in one place.
 MERGE_WIDTH = 32
+# Each scan adds the latest rounds to the stored margins anew. After this many they are stored again.
+ROUNDS_PER_REWRITE = 16
 
 _STEPS = 32
 # One sum serves for both: a block's hessians fit these low bits, and its gradients take the bits above.
 _HESSIAN_BITS = 26
 _MIN_PARTITION_ROWS = 1_000
-# Each scan adds the latest rounds to the stored margins anew. After this many they are stored again.
-ROUNDS_PER_REWRITE = 16
 
 
 class GrowingRound(NamedTuple):
@@ -73,33 +73,33 @@ _SUMS_SCHEMA = StructType([StructField("sums", BinaryType())])
 
 
 class MarginTable:
-    """The training rows as cached blocks, backed by Parquet in the shared folder against executor loss."""
-
-    def __init__(self, spark: SparkSession, n_rows: int, n_bins: int, n_partitions: int):
-        self._spark = spark
-        self._folder = StoragePath(spark, scratch_folder(spark, "margins"))
-        self._n_bins = n_bins
-        self._dtype = np.int32 if n_rows * _STEPS < 2**30 else np.int64
-        self._n_partitions = n_partitions
-        self._blocks: DataFrame | None = None
+    """The binned training rows and their margins, kept for the length of a ``with`` block.
+
+    They are cached on the executors and backed by Parquet in the shared folder, in case one is lost.
+    """
+
+    def __init__(self, training: TrainingSet, edges: list[list[float]], seed: int):
+        self._spark = training.rows.sparkSession
+        self._folder = StoragePath(self._spark, scratch_folder(self._spark, "margins"))
+        self._n_bins = max(map(len, edges)) + 1
+        self._dtype = np.int32 if training.n_rows * _STEPS < 2**30 else np.int64
+        n_busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(training.n_rows / _MIN_PARTITION_ROWS))
+        self._n_partitions = max(n_busy, math.ceil(training.n_rows / MAX_PARTITION_ROWS))
         self._n_applied = 0
+        self._blocks = self._stored(_first_blocks(training, edges, seed, self._n_partitions), 0)
 
-    def store(self, rows: DataFrame, n_applied: int) -> None:
-        """Replace the blocks by ones whose margins include the first ``n_applied`` rounds."""
-        path = str(self._folder / f"after-{n_applied}")
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
-        self.release()
-        self._blocks, self._n_applied = self._spark.read.schema(_BLOCK_SCHEMA).parquet(path).persist(), n_applied
+    def __enter__(self) -> "MarginTable":
+        return self
 
-    def release(self) -> None:
-        if self._blocks is not None:
-            self._blocks.unpersist()
-            (self._folder / f"after-{self._n_applied}").remove()
+    def __exit__(self, *failure: object) -> None:
+        self._release()
 
     def sum_gradients(self, finished: Sequence[list[Tree]], growing: Sequence[GrowingRound]) -> list[GradientSums]:
         """One scan: the sums under the ``finished`` rounds for each growing tree, by round and then by class."""
         if len(finished) - self._n_applied >= ROUNDS_PER_REWRITE:
-            self.store(_advanced(self._blocks, finished[self._n_applied :]), len(finished))
+            advanced = self._stored(_advanced(self._blocks, finished[self._n_applied :]), len(finished))
+            self._release()
+            self._blocks, self._n_applied = advanced, len(finished)
         recent, n_finished, n_bins, dtype = finished[self._n_applied :], len(finished), self._n_bins, self._dtype
         shapes = [
             shape
@@ -124,13 +124,19 @@ class MarginTable:
             parts = parts.repartition(n_parts).mapInArrow(merge, _SUMS_SCHEMA)
         return _per_tree(_added_up(parts.toArrow().to_batches(), size, dtype) / _STEPS, shapes)
 
+    def _stored(self, rows: DataFrame, n_applied: int) -> DataFrame:
+        path = str(self._folder / f"after-{n_applied}")
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        return self._spark.read.schema(_BLOCK_SCHEMA).parquet(path).persist()
+
+    def _release(self) -> None:
+        self._blocks.unpersist()
+        (self._folder / f"after-{self._n_applied}").remove()
+
 
-@contextmanager
-def margin_table(training: TrainingSet, edges: list[list[float]], seed: int) -> Iterator[MarginTable]:
-    """Bin the training rows, give them margins of zero and keep them for the length of a block."""
-    spark, n_classes = training.rows.sparkSession, len(training.labels)
-    n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(training.n_rows / _MIN_PARTITION_ROWS))
-    n_partitions = max(n_busy_cores, math.ceil(training.n_rows / MAX_PARTITION_ROWS))
+def _first_blocks(training: TrainingSet, edges: list[list[float]], seed: int, n_partitions: int) -> DataFrame:
+    """The training rows in blocks, with margins of zero."""
+    n_classes = len(training.labels)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, BLOCK_ROWS):
@@ -139,12 +145,7 @@ def margin_table(training: TrainingSet, edges: list[list[float]], seed: int) ->
             yield _Block(rows["seed"].to_numpy(), rows["label_code"].to_numpy(), bins, margins).packed()
 
     seeded = training.encoded(n_partitions).select(F.xxhash64(F.lit(seed), "key").alias("seed"), "label_code", "inputs")
-    table = MarginTable(spark, training.n_rows, max(map(len, edges)) + 1, n_partitions)
-    try:
-        table.store(seeded.mapInArrow(pack, _BLOCK_SCHEMA), 0)
-        yield table
-    finally:
-        table.release()
+    return seeded.mapInArrow(pack, _BLOCK_SCHEMA)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], recent: Sequence[list[Tree]]) -> Iterator[_Block]:

@@ -39,10 +39,14 @@ def publish(spark: SparkSession, classifier: Classifier, model_dir: str) -> None
         (version / "metadata.json").write_json(classifier.metadata)
 
 
+def has_published(spark: SparkSession, model_dir: str) -> bool:
+    return VersionedFolder(spark, model_dir).newest() is not None
+
+
 def load_published(spark: SparkSession, model_dir: str) -> Classifier:
     """The folder's current model. Fails if anything that scoring needs is absent, empty or corrupt."""
     with _required("model", model_dir):
-        version = next(VersionedFolder(spark, model_dir).newest_first(), None)
+        version = VersionedFolder(spark, model_dir).newest()
         if version is None:
             raise ArtifactError(f"No model has been published in {model_dir}.")
         encoding = load_encoding(version.path)

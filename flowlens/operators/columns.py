@@ -73,8 +73,10 @@ def packed_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str
     return rows.selectExpr(*quoted_all(keep), f"{array(f'double({name})' for name in quoted_all(features))} AS inputs")
 
 
-def feature_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: the ``keep`` columns, ``feature`` and its ``value`` as a double.
+def feature_cells(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), **per_feature: Sequence[float | None]
+) -> DataFrame:
+    """One row per cell: the ``keep`` columns, ``feature``, its ``value`` as a double and its ``per_feature`` numbers.
 
     Aggregating this form needs one short expression for any number of features. Cells are combined before
     the shuffle, and the final merge is shared among many tasks.
@@ -82,12 +84,15 @@ def feature_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     kept = quoted_all(keep)
     # Before an inner explode, Spark would build every array a second time just to see that it is not empty.
     cells = packed_features(rows, features, keep).selectExpr(*kept, "posexplode_outer(inputs) AS (feature_no, value)")
-    return cells.selectExpr(*kept, f"{literal(list(features))}[feature_no] AS feature", "value")
+    numbers = (f"double({literal(list(own))}[feature_no]) AS {name}" for name, own in per_feature.items())
+    return cells.selectExpr(*kept, f"{literal(list(features))}[feature_no] AS feature", "value", *numbers)
 
 
-def finite_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def finite_cells(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), **per_feature: Sequence[float | None]
+) -> DataFrame:
     """``feature_cells`` without the null, NaN and infinite ones."""
-    return feature_cells(rows, features, keep).where(is_finite("value"))
+    return feature_cells(rows, features, keep, **per_feature).where(is_finite("value"))
 
 
 def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

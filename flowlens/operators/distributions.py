@@ -52,9 +52,8 @@ def histogram_rows(counted: DataFrame) -> DataFrame:
 
 def feature_histograms(rows: DataFrame, features: Sequence[Moments], bins: int = 50) -> DataFrame:
     """Histograms of features whose ranges are already known, in one pass."""
-    ranges = [(m.feature, m.min_value, m.max_value) for m in features]
-    known = small_table(rows.sparkSession, ranges, "feature string, low double, high double")
-    cells = finite_cells(rows, [m.feature for m in features]).join(F.broadcast(known), "feature")
+    lows, highs = [m.min_value for m in features], [m.max_value for m in features]
+    cells = finite_cells(rows, [m.feature for m in features], low=lows, high=highs)
     return histogram_rows(_count_in_ranges(cells, ["feature"], bins)).drop("low", "high")
 
 
@@ -67,18 +66,18 @@ def density_curves(rows: DataFrame, features: Sequence[Moments], points: int = 2
     if points < 2:
         raise SettingError(f"A curve needs at least two points, got {points}.")
     last = points - 1
+    bandwidths = [m.std * m.n_values**-0.2 if m.std else None for m in features]
     kernels = small_table(
         rows.sparkSession,
-        [(m.feature, m.n_values, m.min_value, m.max_value, m.std * m.n_values**-0.2) for m in features if m.std],
+        [(m.feature, m.n_values, m.min_value, m.max_value, own) for m, own in zip(features, bandwidths, strict=True)],
         "feature string, n_values bigint, low double, high double, bandwidth double",
-    )
-    cluster = f"floor((value - low) / bandwidth * {_CLUSTERS_PER_BANDWIDTH})"
+    ).dropna()
     clusters = (
-        finite_cells(rows, [m.feature for m in features])
-        .join(F.broadcast(kernels), "feature")
-        .groupBy("feature", *named(cluster=cluster))
+        finite_cells(rows, [m.feature for m in features], low=[m.min_value for m in features], bandwidth=bandwidths)
+        .groupBy("feature", *named(cluster=f"floor((value - low) / bandwidth * {_CLUSTERS_PER_BANDWIDTH})"))
         .agg(*named(n="count(1)", offset="avg(value - low)"))
         .join(F.broadcast(kernels), "feature")
+        .drop("cluster")
     )
     first_point = f"greatest(0, floor((offset - {_KERNEL_REACH} * bandwidth) / (high - low) * {last}))"
     last_point = f"least({last}, ceil((offset + {_KERNEL_REACH} * bandwidth) / (high - low) * {last}))"
@@ -88,8 +87,7 @@ def density_curves(rows: DataFrame, features: Sequence[Moments], points: int = 2
     grid_offset = f"(high - low) * point_no / {last}"
     kernel = f"exp(-0.5D * pow(({grid_offset} - offset) / bandwidth, 2)) / (bandwidth * {math.sqrt(math.tau)}D)"
     return (
-        reached.drop("cluster")
-        .unionByName(grid)
+        reached.unionByName(grid)
         .groupBy("feature", "point_no", *named(x=f"low + {grid_offset}"), "bandwidth")
         .agg(*named(density=f"sum(n / n_values * {kernel})"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.models.deployed import load_deployed
 from flowlens.models.fitting import COMPACT_FOREST, LearnerSettings, fit_classifier
-from flowlens.models.registry import load_published, publish
+from flowlens.models.registry import has_published, load_published, publish
 from flowlens.plans.inputs import cleaned_examples, output_folder
 from flowlens.schema import FEATURES, LIVE_FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from flowlens.sources.tables import read_table, table_path
@@ -20,11 +20,12 @@ from flowlens.streaming.sinks import RunningSummary, append_to_table, table_fold
 def stream_score_trained_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: LearnerSettings = COMPACT_FOREST
 ) -> DataFrame:
-    """Train and publish a model, then classify live events with its loaded copy as they arrive."""
-    folder = output_folder(spark, out_dir)
-    publish(spark, fit_classifier(*cleaned_examples(spark, data_dir), learner), f"{folder}/model")
-    scored = scoring.scored_events(_live_feed(spark, data_dir), load_published(spark, f"{folder}/model"))
-    return _appended(scored, f"{folder}/scored_events")
+    """Classify live events as they arrive with the folder's saved ``model``, training it first if there is none."""
+    folder, feed = output_folder(spark, out_dir), _live_feed(spark, data_dir)
+    model_dir = f"{folder}/model"
+    if not has_published(spark, model_dir):
+        publish(spark, fit_classifier(*cleaned_examples(spark, data_dir), learner), model_dir)
+    return _appended(scoring.scored_events(feed, load_published(spark, model_dir)), f"{folder}/scored_events")
 
 
 def stream_deployed_model_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

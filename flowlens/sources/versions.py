@@ -24,6 +24,9 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = StoragePath(spark, folder)
 
+    def newest(self) -> Version | None:
+        return next(self.newest_first(), None)
+
     def newest_first(self) -> Iterator[Version]:
         for number in reversed(self._numbers()):
             path = self._path_of(number)

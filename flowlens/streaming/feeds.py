@@ -1,6 +1,7 @@
 """Reading arriving files, and counting each delivery once."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +10,23 @@ from pyspark.sql.types import StructType
 
 from flowlens.errors import DataError
 from flowlens.sources.storage import StoragePath, without_glob
+from flowlens.sources.tables import read_parquet
 
 FILES_PER_BATCH = 10_000
 
 
-def read_feed(
-    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that land in a folder, or one such file, as a stream with a declared schema."""
-    location = StoragePath(spark, path)
+def read_feed(spark: SparkSession, path: str, declared: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in a folder, or one such file, as a stream with a ``declared`` schema.
+
+    Spark would read a column that the files lack as null. So a declared column that the files at hand do not
+    have is left out, and a job that needs it fails before it starts.
+    """
+    location, schema = StoragePath(spark, path), StructType.fromDDL(declared)
     if not location.exists():
         raise DataError(f"The feed does not exist: {path}")
+    with suppress(DataError):
+        delivered = read_parquet(spark, path).columns
+        schema = StructType([column for column in schema if column.name in delivered])
     # Spark streams folders and patterns only, so a single file is given as a pattern that matches just it.
     pattern = without_glob(path) if location.is_folder() else f"{without_glob(path[:-1])}[{without_glob(path[-1])}]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

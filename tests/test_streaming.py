@@ -5,12 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowlens.errors import DataError
-from flowlens.models.deployed import load_deployed
 from flowlens.plans import streams, streams_sql
 from flowlens.schema import FlowLayout
-from flowlens.streaming.feeds import read_feed
 from flowlens.streaming.ingestion import ingest_captures
-from flowlens.streaming.scoring import alerts
 from flowlens.streaming.sinks import table_folder
 from tests.comparison import assert_same_table, duckdb_result, rows_of
 from tests.odd_tables import write_odd_tables
@@ -71,10 +68,11 @@ def test_a_feed_without_files_gives_an_empty_table(spark, arriving, query):
     assert query(spark, str(arriving)).count() == 0
 
 
-def test_a_feed_that_lacks_a_model_feature_fails_before_it_starts(spark, arriving):
-    feed = read_feed(spark, f"{arriving}/live_flows.parquet", "event_id bigint, idle_max double")
-    with pytest.raises(DataError, match="'flow_duration', 'flow_bytes_s'"):
-        alerts(feed, load_deployed(spark, str(arriving)))
+def test_a_feed_that_lacks_a_model_feature_fails_before_it_starts(spark, whole, arriving):
+    incomplete = pq.read_table(whole / FEEDS[0]).drop_columns(["flow_bytes_s", "flow_duration", "idle_min"])
+    pq.write_table(incomplete, arriving / FEEDS[0] / "first.parquet")
+    with pytest.raises(DataError, match=r"\['flow_duration', 'flow_bytes_s'\]"):
+        streams.stream_deployed_model_alerts(spark, str(arriving))
 
 
 def test_each_capture_file_is_loaded_once_and_a_broken_one_is_named(spark, tmp_path):
