@@ -6,12 +6,11 @@ histograms of all classes, and it deepens the trees of ``max_depth`` consecutive
 the same model size takes 205 scans. A tree's upper splits are thus chosen a few rounds early, but its leaf
 values are always Newton steps from the margins of all earlier rounds.
 
-Rows stay on the executors. Only histograms, whose size does not depend on the rows, are brought together.
+Rows are shuffled once. After that only histograms are, whose size does not depend on the rows.
 """
 
-from collections import deque
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
 import numpy as np
 
@@ -19,7 +18,7 @@ from flowlens.errors import SettingError
 from flowlens.functions.numbers import uniform_draw
 from flowlens.functions.sql import literal, quoted
 from flowlens.models.boosted_trees import BoostedTrees, Tree
-from flowlens.models.gradients import GradientSums, GrowingRound, MarginTable
+from flowlens.models.gradients import GrowingTree, MarginTable
 from flowlens.models.training_set import TrainingSet
 from flowlens.operators.quantiles import cut_points
 from flowlens.operators.splits import SEED
@@ -57,19 +56,17 @@ def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSett
     n_features, n_classes = len(edges), len(training.labels)
     n_drawn = max(1, int(settings.feature_share * n_features))
     random = np.random.default_rng(settings.seed)
-    finished, growing, gains = [], deque(), np.zeros(n_features)
+    finished, growing = [], []
     with MarginTable(training, edges, settings.seed) as table:
         for scan_no in range(settings.n_rounds + settings.max_depth - 1):
             if scan_no < settings.n_rounds:
                 features = sorted(random.choice(n_features, n_drawn, replace=False).tolist())
-                roots = [Tree()] * n_classes, [[0]] * n_classes
-                growing.append(GrowingRound(scan_no, settings.row_share, features, *roots))
-            sums = table.sum_gradients(finished, list(growing))
-            for (current, code), own in zip(product(growing, range(n_classes)), sums, strict=True):
-                _deepen(current, code, own, settings, gains)
+                growing += [GrowingTree(scan_no, code, settings.row_share, features) for code in range(n_classes)]
+            growing = table.grow(growing, finished, partial(_deepened, settings))
             if scan_no + 1 >= settings.max_depth:
-                finished.append(growing.popleft().trees)
-    return BoostedTrees(edges, finished, gains.tolist())
+                finished.append([oldest.tree for oldest in growing[:n_classes]])
+                del growing[:n_classes]
+    return BoostedTrees(edges, finished)
 
 
 def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
@@ -80,29 +77,29 @@ def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
     return [sorted(set(cuts)) for cuts in cut_points(sample, training.features, max_bins).values()]
 
 
-def _deepen(
-    current: GrowingRound, code: int, sums: GradientSums, settings: BoostingSettings, gains: np.ndarray
-) -> None:
-    """Split each open leaf of a class's tree where that lowers the loss most, and credit it in ``gains``."""
+def _deepened(
+    settings: BoostingSettings, growing: GrowingTree, by_leaf: np.ndarray, by_bin: np.ndarray
+) -> tuple[Tree, list[int]]:
+    """Split each open leaf where that lowers the loss most. Gives the new tree and the leaves still open."""
 
     def merit(totals: np.ndarray) -> np.ndarray:
         return totals[0] ** 2 / (totals[1] + settings.l2_penalty)
 
-    below = sums.by_bin.cumsum(axis=-1)
+    below = by_bin.cumsum(axis=-1)
     above = below[:, :, :1, -1:] - below
     merits = (merit(below) + merit(above)) * (np.minimum(below[1], above[1]) >= settings.min_leaf_hessian)
 
-    splits, totals, children = list(current.trees[code].splits), list(sums.by_leaf.T), []
-    for slot, leaf in enumerate(current.open_leaves[code]):
+    splits, gains, totals, children = list(growing.tree.splits), list(growing.tree.gains), list(by_leaf.T), []
+    for slot, leaf in enumerate(growing.open_leaves):
         place, cut = divmod(int(merits[slot].argmax()), merits.shape[-1])
         if (gain := merits[slot, place, cut] - merit(totals[leaf])) > _MIN_GAIN:
-            splits.append((leaf, current.features[place], cut))
+            splits.append((leaf, growing.features[place], cut))
+            gains.append(gain)
             children += [leaf, len(totals)]
             totals[leaf] = below[:, slot, place, cut]
             totals.append(above[:, slot, place, cut])
-            gains[current.features[place]] += gain
 
     gradients, hessians = np.transpose(totals)
     steps = -settings.learning_rate * gradients / (hessians + settings.l2_penalty)
-    current.trees[code] = Tree(splits, steps.tolist())
-    current.open_leaves[code] = [leaf for leaf in children if hessians[leaf] >= 2 * settings.min_leaf_hessian]
+    still_open = [leaf for leaf in children if hessians[leaf] >= 2 * settings.min_leaf_hessian]
+    return Tree(splits, steps.tolist(), gains), still_open

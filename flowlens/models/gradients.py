@@ -5,16 +5,17 @@ Decision Trees", 2022). The rounding is unbiased and drawn from the row's key. W
 same histogram in any order, and rows that the model already gets right mostly round to nothing.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from flowlens.models.boosted_trees import Tree, add_rounds, binned, softmax
 from flowlens.models.training_set import MAX_PARTITION_ROWS, TrainingSet
@@ -23,8 +24,8 @@ from flowlens.sources.storage import StoragePath
 from flowlens.workspace import scratch_folder
 
 BLOCK_ROWS = 60_000
-# The most histograms that are ever added up in one place.
-MERGE_WIDTH = 32
+# Beyond this many partitions, their histograms are added up in two steps.
+MERGE_WIDTH = 512
 # Each scan adds the latest rounds to the stored margins anew. After this many they are stored again.
 ROUNDS_PER_REWRITE = 16
 
@@ -34,21 +35,27 @@ _HESSIAN_BITS = 26
 _MIN_PARTITION_ROWS = 1_000
 
 
-class GrowingRound(NamedTuple):
-    """A round's share of rows and its features, and per class its tree and the leaves that may still split."""
+class GrowingTree(NamedTuple):
+    """An unfinished tree of one round and class: what it sees, and the leaves that may still split."""
 
-    number: int
+    round_no: int
+    label_code: int
     row_share: float
     features: list[int]
-    trees: list[Tree]
-    open_leaves: list[list[int]]
+    tree: Tree = Tree()
+    open_leaves: Sequence[int] = (0,)
 
+    def n_sums(self, n_bins: int) -> int:
+        return len(self.tree.values) + len(self.open_leaves) * len(self.features) * n_bins
 
-class GradientSums(NamedTuple):
-    """A tree's summed gradients and hessians: by leaf, and by open leaf, feature and bin."""
+    def views(self, sums: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row of gradients and one of hessians, seen by leaf and seen by open leaf, feature and bin."""
+        by_leaf, by_bin = np.split(sums, [len(self.tree.values)], axis=1)
+        return by_leaf, by_bin.reshape(2, len(self.open_leaves), len(self.features), n_bins)
 
-    by_leaf: np.ndarray
-    by_bin: np.ndarray
+
+# Given a tree's two views of its sums, a rule gives the next tree and its open leaves.
+GrowthRule = Callable[[GrowingTree, np.ndarray, np.ndarray], tuple[Tree, list[int]]]
 
 
 class _Block(NamedTuple):
@@ -69,7 +76,8 @@ class _Block(NamedTuple):
 
 
 _BLOCK_SCHEMA = StructType([StructField(name, BinaryType()) for name in _Block._fields])
-_SUMS_SCHEMA = StructType([StructField("sums", BinaryType())])
+_SUMS_SCHEMA = StructType().add("tree_no", LongType()).add("shard", LongType()).add("sums", BinaryType())
+_GROWN_SCHEMA = StructType().add("tree_no", LongType()).add("grown", StringType())
 
 
 class MarginTable:
@@ -82,7 +90,7 @@ class MarginTable:
         self._spark = training.rows.sparkSession
         self._folder = StoragePath(self._spark, scratch_folder(self._spark, "margins"))
         self._n_bins = max(map(len, edges)) + 1
-        self._dtype = np.int32 if training.n_rows * _STEPS < 2**30 else np.int64
+        self._dtype = np.dtype(np.int32 if training.n_rows * _STEPS < 2**30 else np.int64)
         n_busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(training.n_rows / _MIN_PARTITION_ROWS))
         self._n_partitions = max(n_busy, math.ceil(training.n_rows / MAX_PARTITION_ROWS))
         self._n_applied = 0
@@ -94,35 +102,26 @@ class MarginTable:
     def __exit__(self, *failure: object) -> None:
         self._release()
 
-    def sum_gradients(self, finished: Sequence[list[Tree]], growing: Sequence[GrowingRound]) -> list[GradientSums]:
-        """One scan: the sums under the ``finished`` rounds for each growing tree, by round and then by class."""
+    def grow(self, growing: list[GrowingTree], finished: list[list[Tree]], rule: GrowthRule) -> list[GrowingTree]:
+        """One scan: sum the gradients under the ``finished`` rounds by tree, and apply the rule to each."""
         if len(finished) - self._n_applied >= ROUNDS_PER_REWRITE:
             advanced = self._stored(_advanced(self._blocks, finished[self._n_applied :]), len(finished))
             self._release()
             self._blocks, self._n_applied = advanced, len(finished)
-        recent, n_finished, n_bins, dtype = finished[self._n_applied :], len(finished), self._n_bins, self._dtype
-        shapes = [
-            shape
-            for current in growing
-            for tree, open_leaves in zip(current.trees, current.open_leaves, strict=True)
-            for shape in ((2, len(tree.values)), (2, len(open_leaves), len(current.features), n_bins))
+        recent, n_finished = finished[self._n_applied :], len(finished)
+        histograms = _Histograms(growing, self._n_bins, self._dtype)
+
+        sums = self._blocks.mapInArrow(lambda rows: histograms.of(_unpacked(rows, recent), n_finished), _SUMS_SCHEMA)
+        if self._n_partitions > MERGE_WIDTH:
+            n_merges = math.ceil(self._n_partitions / MERGE_WIDTH) * len(growing)
+            sums = sums.repartition(n_merges, "tree_no", "shard").mapInArrow(histograms.merged, _SUMS_SCHEMA)
+        by_tree = sums.repartition(min(len(growing), math.ceil(self._n_partitions / 2)), "tree_no")
+        grown = by_tree.mapInArrow(lambda parts: histograms.ruled(parts, rule), _GROWN_SCHEMA).collect()
+        outcomes = [json.loads(row.grown) for row in sorted(grown)]
+        return [
+            before._replace(tree=Tree(*tree), open_leaves=open_leaves)
+            for before, (tree, open_leaves) in zip(growing, outcomes, strict=True)
         ]
-        size = sum(map(math.prod, shapes))
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(size, dtype)
-            for block in _unpacked(batches, recent):
-                _add_gradients(_per_tree(sums, shapes), block, growing, block.draws(0, n_finished))
-            yield _compressed(sums)
-
-        def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _compressed(_added_up(batches, size, dtype))
-
-        parts, n_parts = self._blocks.mapInArrow(scan, _SUMS_SCHEMA), self._n_partitions
-        while n_parts > MERGE_WIDTH:
-            n_parts = math.ceil(n_parts / MERGE_WIDTH)
-            parts = parts.repartition(n_parts).mapInArrow(merge, _SUMS_SCHEMA)
-        return _per_tree(_added_up(parts.toArrow().to_batches(), size, dtype) / _STEPS, shapes)
 
     def _stored(self, rows: DataFrame, n_applied: int) -> DataFrame:
         path = str(self._folder / f"after-{n_applied}")
@@ -162,52 +161,75 @@ def _advanced(rows: DataFrame, recent: Sequence[list[Tree]]) -> DataFrame:
     return rows.mapInArrow(lambda batches: (block.packed() for block in _unpacked(batches, recent)), _BLOCK_SCHEMA)
 
 
-def _per_tree(sums: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[GradientSums]:
-    """Views into the one flat array in which all sums travel."""
-    parts = np.split(sums, list(accumulate(map(math.prod, shapes[:-1]))))
-    return [GradientSums(*pair) for pair in batched(map(np.reshape, parts, shapes), 2)]
-
-
-def _add_gradients(
-    sums: Sequence[GradientSums], block: _Block, growing: Sequence[GrowingRound], rounding: np.ndarray
-) -> None:
-    """Add a block's softmax gradients and hessians to the ``sums`` of every growing tree."""
-    n_classes = len(block.margins)
-    seen = [block.draws(1, current.number) < current.row_share for current in growing]
+class _Histograms(NamedTuple):
+    """The steps of a scan that run in tasks. Between them each tree's sums travel as one compressed value."""
+
+    growing: list[GrowingTree]
+    n_bins: int
+    dtype: np.dtype
+
+    def of(self, rows: Iterable[_Block], n_finished: int) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((2, tree.n_sums(self.n_bins)), self.dtype) for tree in self.growing]
+        for block in rows:
+            by_class = _active_rows(block, block.draws(0, n_finished))
+            for tree, own in zip(self.growing, sums, strict=True):
+                _add_rows(tree, *by_class[tree.label_code], *tree.views(own, self.n_bins))
+        yield from self._packed(dict(enumerate(sums)))
+
+    def merged(self, parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from self._packed(self._added_up(parts))
+
+    def ruled(self, parts: Iterable[pa.RecordBatch], rule: GrowthRule) -> Iterator[pa.RecordBatch]:
+        for tree_no, sums in self._added_up(parts).items():
+            tree = self.growing[tree_no]
+            grown = rule(tree, *tree.views(sums / _STEPS, self.n_bins))
+            yield pa.record_batch({"tree_no": [tree_no], "grown": [json.dumps(grown)]})
+
+    def _packed(self, sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if sums:
+            shard = TaskContext.get().partitionId() // MERGE_WIDTH
+            packed = [pa.compress(own.data, "zstd", asbytes=True) for own in sums.values()]
+            yield pa.record_batch({"tree_no": list(sums), "shard": [shard] * len(sums), "sums": packed})
+
+    def _added_up(self, parts: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        totals = {}
+        for batch in parts:
+            for tree_no, packed in zip(batch["tree_no"].to_pylist(), batch["sums"], strict=True):
+                n_bytes = 2 * self.growing[tree_no].n_sums(self.n_bins) * self.dtype.itemsize
+                part = np.frombuffer(pa.decompress(packed.as_buffer(), n_bytes, "zstd"), self.dtype).reshape(2, -1)
+                totals[tree_no] = totals.get(tree_no, 0) + part
+        return totals
+
+
+def _active_rows(block: _Block, rounding: np.ndarray) -> list[tuple[_Block, np.ndarray]]:
+    """Per class, the rows whose rounded softmax gradient or hessian is not zero, and both as one number."""
+    by_class = []
     for code, probability in enumerate(softmax(block.margins)):
         gradient = np.floor(_STEPS * (probability - (block.codes == code)) + rounding)
         hessian = np.floor(_STEPS * 2 * probability * (1 - probability) + rounding)
         active = np.flatnonzero((gradient != 0) | (hessian != 0))
         both = gradient[active].astype(np.float64) * (1 << _HESSIAN_BITS) + hessian[active]
-        bins = block.bins.take(active, axis=1)
-        for current, is_seen, (by_leaf, by_bin) in zip(growing, seen, sums[code::n_classes], strict=True):
-            leaves, weights = current.trees[code].leaves(bins), both * is_seen[active]
-            _add_both(by_leaf, np.bincount(leaves, weights, by_leaf.shape[1]))
-
-            _, n_open, n_features, n_bins = by_bin.shape
-            first_cells = np.full(by_leaf.shape[1], -1)
-            first_cells[current.open_leaves[code]] = np.arange(n_open) * n_bins
-            first_cell = first_cells.take(leaves)
-            if len(rows := np.flatnonzero((first_cell >= 0) & (weights != 0))):
-                first_cell, weights = first_cell[rows], weights[rows]
-                cells = (first_cell + bins[feature].take(rows) for feature in current.features)
-                histograms = np.array([np.bincount(own, weights, n_open * n_bins) for own in cells])
-                _add_both(by_bin, histograms.reshape(n_features, n_open, n_bins).swapaxes(0, 1))
+        by_class.append((_Block(*(values.take(active, axis=-1) for values in block)), both))
+    return by_class
+
+
+def _add_rows(growing: GrowingTree, block: _Block, both: np.ndarray, by_leaf: np.ndarray, by_bin: np.ndarray) -> None:
+    """Add the rows that a tree's round has drawn to its sums."""
+    leaves, weights = growing.tree.leaves(block.bins), both * (block.draws(1, growing.round_no) < growing.row_share)
+    _add_both(by_leaf, np.bincount(leaves, weights, by_leaf.shape[1]))
+
+    _, n_open, n_features, n_bins = by_bin.shape
+    first_cells = np.full(by_leaf.shape[1], -1)
+    first_cells[list(growing.open_leaves)] = np.arange(n_open) * n_bins
+    first_cell = first_cells.take(leaves)
+    if len(rows := np.flatnonzero((first_cell >= 0) & (weights != 0))):
+        first_cell, weights = first_cell[rows], weights[rows]
+        cells = (first_cell + block.bins[feature].take(rows) for feature in growing.features)
+        histograms = np.array([np.bincount(own, weights, n_open * n_bins) for own in cells])
+        _add_both(by_bin, histograms.reshape(n_features, n_open, n_bins).swapaxes(0, 1))
 
 
 def _add_both(sums: np.ndarray, both: np.ndarray) -> None:
     both = both.astype(np.int64)
     sums[0] += both >> _HESSIAN_BITS
     sums[1] += both & ((1 << _HESSIAN_BITS) - 1)
-
-
-def _compressed(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pa.compress(sums.data, "zstd", asbytes=True)]})
-
-
-def _added_up(batches: Iterable[pa.RecordBatch], size: int, dtype: type) -> np.ndarray:
-    total = np.zeros(size, dtype)
-    for batch in batches:
-        for part in batch["sums"]:
-            total += np.frombuffer(pa.decompress(part.as_buffer(), total.nbytes, "zstd"), dtype)
-    return total

@@ -16,6 +16,7 @@ from flowlens.operators.joins import attach
 from flowlens.operators.moments import Moments
 from flowlens.operators.quantiles import QUARTILES, describe_groups
 from flowlens.sources.tables import small_table
+from flowlens.workspace import checkpointed
 
 # Beyond nine bandwidths, even a trillion values together add nothing visible to a density.
 _KERNEL_REACH = 9
@@ -26,7 +27,7 @@ _CLUSTERS_PER_BANDWIDTH = 64
 def bin_counts(values: DataFrame, keys: Sequence[str], bins: int, spread_by: str) -> DataFrame:
     """Per group, the ``low`` and ``high`` ends of its finite ``value`` and the ``counts`` of equal bins."""
     ranges = values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)"))
-    return _count_in_ranges(attach(values, ranges, keys, spread_by), keys, bins)
+    return _count_in_ranges(attach(values, checkpointed(ranges), keys, spread_by), keys, bins)
 
 
 def _count_in_ranges(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.numbers import uniform_draw
 from flowlens.functions.sql import literal, quoted, quoted_all
-from flowlens.workspace import checkpointed
 
 BROADCAST_ROWS = 200_000
 ROWS_PER_PART = 50_000
@@ -68,10 +67,9 @@ def attach(
 ) -> DataFrame:
     """Inner-join ``rows`` to a narrow ``lookup`` table of per-group results, which has one row per key.
 
-    The lookup is computed once and counted. Up to ``broadcast_rows`` it is broadcast and ``rows`` stay where
-    they are. Beyond that both sides are shuffled, with ``HotKeys`` cut up by the ``spread_by`` column.
+    The lookup is counted first, so it should be checkpointed. Up to ``broadcast_rows`` it is broadcast and ``rows``
+    stay where they are. Beyond that both sides are shuffled, with ``HotKeys`` cut up by the ``spread_by`` column.
     """
-    lookup = checkpointed(lookup)
-    if lookup.count() <= broadcast_rows:
+    if lookup.coalesce(1).limit(broadcast_rows + 1).count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys))
     return HotKeys.of(rows, keys, spread_by).join(rows, lookup)

@@ -16,6 +16,7 @@ from flowlens.operators.columns import labelled, require_columns, resolve_column
 from flowlens.operators.joins import HotKeys, attach
 from flowlens.operators.metrics import confusion_counts
 from flowlens.schema import LABEL_COLUMN
+from flowlens.workspace import checkpointed
 
 _LATEST_COLUMNS = ("prediction_id", "batch_id", "model_name", "scored_at", "prediction_label", "confidence")
 
@@ -64,7 +65,7 @@ def review_list(log: DataFrame, flows: DataFrame, threshold: float = REVIEW_THRE
     columns = ["batch_id", "record_id", "model_name", "prediction_label", "confidence"]
     addresses = ["source_ip", "destination_ip", "destination_port"]
     unsure = distinct_predictions(log.where(needs_review("confidence", threshold)), *columns)
-    per_batch = unsure.groupBy("batch_id").agg(*named(n_in_batch="count(1)"))
+    per_batch = checkpointed(unsure.groupBy("batch_id").agg(*named(n_in_batch="count(1)")))
     listed = attach(with_records(unsure, flows, addresses, "left"), per_batch, ["batch_id"], "prediction_id")
     return listed.select("prediction_id", *columns, *addresses, "n_in_batch")
 

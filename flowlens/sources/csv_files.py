@@ -17,7 +17,7 @@ from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import collect_bounded, small_table
 from flowlens.workspace import stored
 
-SEGMENT_LINES = 250_000
+SEGMENT_LINES = 100_000
 
 # Spark lists every split of its input anyway. At the default split size, this many hold 500 TB.
 _MAX_SPLITS = 4_000_000
