@@ -23,9 +23,11 @@ from flowlens.models.forest import ForestSettings
 from flowlens.models.registry import load_published
 from flowlens.operators.correlation import METHODS
 from flowlens.operators.splits import SEED, TEST_FRACTION, VALIDATION_FRACTION
+from flowlens.plans.catalogue import QUERIES, run_query
 from flowlens.schema import IDENTIFIER_COLUMNS, LABEL_COLUMN
 from flowlens.session import build_session
 from flowlens.sources.csv_files import read_lines
+from flowlens.sources.tables import write_table
 from flowlens.streaming.ingestion import ingest_captures
 
 _OPTIONS = {
@@ -35,6 +37,8 @@ _OPTIONS = {
     "model-dir": {"required": True, "help": "the folder of published models"},
     "report-dir": {"required": True, "help": "the folder for reports"},
     "out-dir": {"required": True, "help": "the folder for results"},
+    "tables": {"required": True, "help": "the folder of the Parquet tables that the query reads"},
+    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "stage": {"choices": ["all", *STAGES], "default": "all", "help": "'all' resumes an unfinished run"},
     "label-column": {"default": LABEL_COLUMN, "help": "the class column, whatever its case and padding"},
     "identifiers": {"nargs": "*", "default": IDENTIFIER_COLUMNS, "help": "columns to drop where present"},
@@ -114,6 +118,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_captures(spark, options.input, options.out_dir, interval=options.interval).awaitTermination()
 
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query, write its rows as result.parquet and show the first of them."""
+    write_table(run_query(spark, options.name, options.tables, options.out_dir), options.out_dir, "result").show()
+
+
 _COMMANDS = {
     "run": (_run, ("input", "work-dir", "stage", *_PREPROCESSING, *_SELECTION, *_TRAINING, "seed")),
     "preprocess": (_preprocess, ("input", "data-dir", *_PREPROCESSING, "seed")),
@@ -123,6 +132,7 @@ _COMMANDS = {
     "explore": (_explore, ("input", "report-dir", "label-column", "correlation")),
     "score": (_score, ("input", "model-dir", "out-dir", "deployed")),
     "ingest": (_ingest, ("input", "out-dir", "interval")),
+    "query": (_query, ("name", "tables", "out-dir")),
 }
 
 

@@ -18,19 +18,14 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hug
 def build_session(
     app_name: str = "flowlens", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the adaptive planning that the joins rely on. Cluster sizing is left to the caller."""
+    """A session for unattended jobs, without the web interface. Cluster sizing is left to the caller."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.python.unix.domain.socket.enabled": "true",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return builder.config(map={**defaults, **WIDE_ROW_SETTINGS, **(settings or {})}).getOrCreate()
+    unattended = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    spark = builder.config(map={**unattended, **(settings or {})}).getOrCreate()
+    set_defaults(spark, {"spark.sql.session.timeZone": "UTC", **WIDE_ROW_SETTINGS})
+    return spark
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

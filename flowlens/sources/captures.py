@@ -24,7 +24,7 @@ _MAX_COLUMNS = 10_000
 def infer_layout(
     lines: DataFrame, label: str = LABEL_COLUMN, identifiers: Sequence[str] = IDENTIFIER_COLUMNS
 ) -> FlowLayout:
-    """The layout of captures from any exporter: a column is a feature if no file holds text in it."""
+    """The layout of captures from any exporter: an unknown column is a feature if no file holds text in it."""
     label = column_name_of(label)
     columns = (
         infer_columns(lines)
@@ -34,9 +34,12 @@ def infer_layout(
     )
     ignored = {"", label, *map(column_name_of, identifiers), *_LINE_COLUMNS}
     found = collect_bounded(columns.orderBy("first_seen"), _MAX_COLUMNS, "different columns")
-    described = [column for column in found if column.name not in ignored]
-    features = tuple(column.name for column in described if column.numeric)
-    return FlowLayout("line_id", label, features, tuple(column.name for column in described if not column.numeric))
+    numeric = {column.name for column in found if column.numeric} | set(FEATURES)
+    described = [column.name for column in found if column.name not in ignored]
+    if numeric.isdisjoint(described):
+        raise DataError("The capture files have no rows with numeric feature columns.")
+    features = tuple(name for name in described if name in numeric)
+    return FlowLayout("line_id", label, features, tuple(name for name in described if name not in numeric))
 
 
 def parse_captures(lines: DataFrame, layout: FlowLayout = SENSOR_LAYOUT, require_labels: bool = True) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import named
+from flowlens.functions.sql import literal, named, quoted
+from flowlens.operators.joins import attach
 from flowlens.session import WIDE_ROW_SETTINGS, set_defaults
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import collect_bounded, small_table
@@ -38,9 +39,10 @@ def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, suffix: str) -> DataFrame:
     """Lines with the file and the split that they come from, as a table or as a stream."""
     text = reader.options(lineSep="\n", pathGlobFilter=f"*{suffix}").text(without_glob(path))
-    return text.selectExpr(
-        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
+    # Spark also reads subfolders such as day=1, whose files may have equal names.
+    folders = [f"concat({literal(name)}, '=', {quoted(name)})" for name in text.drop("value").columns]
+    name = f"concat_ws('/', {', '.join([*folders, '_metadata.file_name'])})"
+    return text.selectExpr(f"{name} AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         offsets.append((split.encoded_name, split.split_start, unquote(split.encoded_name), to_line_id, file_start))
         lines_before += split.n_lines
     schema = "encoded_name string, split_start bigint, file_name string, to_line_id bigint, file_start bigint"
-    return scanned.join(F.broadcast(small_table(spark, offsets, schema)), ["encoded_name", "split_start"]).selectExpr(
+    return attach(scanned, small_table(spark, offsets, schema), ["encoded_name", "split_start"], "position").selectExpr(
         "position + to_line_id AS line_id", "file_name", "position + to_line_id - file_start AS line_no", "line_text"
     )
 

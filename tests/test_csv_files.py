@@ -27,6 +27,14 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
     assert found == [(1, "a.csv", 1, "only")] + [(no + 1, "b [1]+%.csv", no, text) for no, text in enumerate(lines, 1)]
 
 
+def test_files_of_one_name_in_dated_subfolders_stay_apart(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "a.csv").write_text(f"header {day}")
+    found = rows_of(read_lines(spark, str(tmp_path), ".csv"))
+    assert found == [(1, "day=1/a.csv", 1, "header 1"), (2, "day=2/a.csv", 1, "header 2")]
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()

@@ -105,3 +105,10 @@ def test_the_command_line_explores_captures_and_reports_unfit_input(captures, tm
     assert "label column 'attack_type'" in caplog.text
     assert main([*command, "--label-column", "label"]) == 0
     assert read_report(tmp_path / "overview")[0]["n_rows"] == "600"
+
+
+@pytest.mark.parametrize(("name", "also_written"), [("class_weights", []), ("confusion_matrix", ["confusion_matrix"])])
+def test_the_command_line_runs_ready_made_queries(spark, small_tables, tmp_path, name, also_written):
+    assert main(["query", "--name", name, "--tables", small_tables, "--out-dir", str(tmp_path)]) == 0
+    assert sorted(path.name for path in tmp_path.iterdir()) == [*also_written, "result.parquet"]
+    assert len(pd.read_parquet(tmp_path / "result.parquet")) > 0

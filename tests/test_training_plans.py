@@ -1,4 +1,4 @@
-"""The queries that fit a model, with their default settings, judged by held-out quality."""
+"""The queries that fit a model, judged by held-out quality."""
 
 import math
 
@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowlens.jobs.upload_scoring import score_uploads
+from flowlens.models.boosting import BoostingSettings
+from flowlens.models.deployed import load_deployed, load_feature_headers
+from flowlens.models.registry import load_published
 from flowlens.plans import scoring, streams, training
 from flowlens.schema import FEATURES
+from flowlens.sources.tables import read_table
 from tests.builders import read_json, read_report
 from tests.comparison import rows_of
 
@@ -31,6 +36,49 @@ def test_both_candidates_classify_held_out_flows(spark, medium_tables, query):
     assert np.array(sorted(set(scored.label)))[probabilities.argmax(axis=1)].tolist() == list(scored.prediction_label)
 
 
+def test_the_better_candidate_on_the_best_features_is_published(spark, medium_tables, folder):
+    candidates = training.train_and_select_model(spark, medium_tables, folder).toPandas().set_index("model_name")
+    n_kept = read_json(f"{folder}/data/preprocessing.json")["n_kept_rows"]
+    n_seen = n_kept - math.ceil(n_kept / 5)
+    assert set(candidates.validation_rows) == {math.ceil(n_seen / 10)}
+    assert set(candidates.training_rows + candidates.validation_rows) == {n_seen}
+    assert candidates.f1_weighted.min() >= 0.97
+    (best,) = candidates.index[candidates.is_best]
+    assert candidates.f1_weighted[best] == candidates.f1_weighted.max()
+    published = load_published(spark, f"{folder}/model")
+    selected = [row["feature"] for row in read_report(f"{folder}/data/feature_importances")[:30]]
+    assert (published.ensemble.name, list(published.features)) == (best, selected)
+
+
+def test_all_features_are_ranked_and_thirty_selected(spark, small_tables):
+    report = training.engineer_features(spark, small_tables).toPandas().set_index("feature")
+    assert sorted(report.index) == sorted(FEATURES)
+    assert report.selected.tolist() == [True] * 30 + [False] * 18
+    assert report.importance.is_monotonic_decreasing
+    assert (report.importance.sum(), report.importance["bwd_urg_flags"]) == (pytest.approx(1), 0)
+
+
+def test_the_loss_falls_on_training_and_validation_rows(spark, small_tables):
+    losses = training.boosting_loss_curve(spark, small_tables, BoostingSettings(n_rounds=10)).toPandas()
+    losses = losses.set_index("round_no").sort_index()
+    assert losses.index.tolist() == list(range(1, 11))
+    assert (losses.diff().dropna() < 0).all(axis=None)
+    assert losses.train_loss[1] < math.log(7)
+
+
+def test_validation_quality_grows_with_the_training_size(spark, small_tables):
+    curve = training.learning_curve(spark, small_tables).toPandas().set_index("size_percent").sort_index()
+    assert curve.index.tolist() == [20, 40, 60, 80, 100]
+    assert curve.val_mean[100] > max(curve.val_mean[20], 0.9)
+
+
+def test_a_new_model_agrees_with_the_deployed_one_on_uploads(spark, medium_tables, folder):
+    classifier, headers = load_deployed(spark, medium_tables), load_feature_headers(spark, medium_tables)
+    deployed = score_uploads(read_table(spark, medium_tables, "upload_csv"), classifier, folder, headers)
+    new = dict(rows_of(scoring.score_uploads_with_new_model(spark, medium_tables), "line_id", "prediction_label"))
+    assert np.mean([new[row.line_id] == row.prediction_label for row in deployed.collect()]) >= 0.9
+
+
 def test_a_saved_model_is_evaluated_on_a_fifth_of_the_rows(spark, medium_tables, folder):
     classes = training.evaluate_saved_model(spark, medium_tables, folder).toPandas().sort_values("label_code")
     matrix = np.stack(classes.predicted_counts)
