@@ -68,24 +68,21 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def in_segments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
-    """Cut each file into numbered ``segment``s that start with its header, sorted and one to a task."""
+def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
+    """Write the lines verbatim under ``<folder>/<name>/file=<file name>~<segment>``, replacing earlier ones.
+
+    A file is cut into segments of ``segment_lines``, numbered from 0 and each with the header, so that a
+    huge one is shared among many tasks. Names are URL-encoded, because not every file system takes accents.
+    """
     segment = f"greatest(line_no - 2, 0) DIV {segment_lines} AS segment"
     placed = lines.selectExpr("file_name", segment, "line_no", "line_text")
     continuations = placed.where(f"line_no > {segment_lines + 1}").select("file_name", "segment").distinct()
     repeated_headers = continuations.join(placed.where("line_no = 1").drop("segment"), "file_name")
-    together = placed.unionByName(repeated_headers).repartition("file_name", "segment")
-    return together.sortWithinPartitions("file_name", "segment", "line_no").drop("line_no")
-
-
-def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
-    """Write the lines verbatim under ``<folder>/<name>/file_name=<file>/segment=<n>``, replacing earlier ones.
-
-    No task writes more than ``segment_lines`` lines in one piece, so a huge file is shared among many.
-    Names are URL-encoded, because not every file system takes accents.
-    """
+    segments = placed.unionByName(repeated_headers).selectExpr(
+        "concat(url_encode(file_name), '~', segment) AS file", "line_no", "line_text"
+    )
     path = f"{folder}/{name}"
-    encoded = lines.withColumn("file_name", F.url_encode("file_name"))
-    writer = in_segments(encoded, segment_lines).write.mode("overwrite").partitionBy("file_name", "segment")
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
+    ordered = segments.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
+    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.partitionBy("file").text(path)
     return path

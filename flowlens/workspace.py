@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.errors import SettingError
 from flowlens.sources.storage import StoragePath
 
+# Dictionaries would take a third of the writing time, to shrink files that are not kept. Small row groups
+# let the next pass share out evenly what a few tasks wrote.
+_SCRATCH_PARQUET = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -61,8 +65,7 @@ def scratch_scope() -> Iterator[None]:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a large or wide result once, as Parquet, so that later passes read only their columns."""
     path = f"{scratch_folder(rows.sparkSession, 'stored')}/rows"
-    # Building dictionaries would take a third of the writing time, to shrink files that are not kept.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**_SCRATCH_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
