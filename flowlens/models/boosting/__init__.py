@@ -17,8 +17,9 @@ import numpy as np
 from flowlens.errors import SettingError
 from flowlens.functions.numbers import uniform_draw
 from flowlens.functions.sql import literal, quoted
-from flowlens.models.boosted_trees import BoostedTrees, Tree
-from flowlens.models.gradients import GrowingTree, MarginTable
+from flowlens.models.boosting.histograms import GrowingTree
+from flowlens.models.boosting.margins import MarginTable
+from flowlens.models.boosting.trees import BoostedTrees, Tree
 from flowlens.models.training_set import TrainingSet
 from flowlens.operators.quantiles import cut_points
 from flowlens.operators.splits import SEED

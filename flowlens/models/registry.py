@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from flowlens.errors import ArtifactError
-from flowlens.models.boosted_trees import BoostedTrees
+from flowlens.models.boosting.trees import BoostedTrees
 from flowlens.models.classifier import Classifier, Encoding
 from flowlens.models.forest import Forest
 from flowlens.operators.scaling import Scaler

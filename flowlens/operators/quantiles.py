@@ -30,7 +30,7 @@ from flowlens.sources.tables import collect_bounded
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_POINTS = 4096
-TASKS_PER_MERGE = 256
+TASKS_PER_MERGE = 64
 MAX_GROUPS = 500_000
 
 _EVERYTHING = [(-math.inf, math.inf)]
@@ -67,7 +67,8 @@ def describe_groups(
     """Describe each feature within each value of ``group``, a text column with few values.
 
     A quantile interpolates linearly at 0-based place ``probability * (n_values - 1)``. With a ``rank_error``
-    the table is read only once, and that place may be off by this share of the count.
+    the table is read only once, and that place may be off by this share of the count. Otherwise it may
+    be read again, so rows that are costly to compute should be stored first.
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise SettingError(f"Probabilities must lie between 0 and 1, got {probabilities}.")
@@ -81,7 +82,8 @@ def describe_groups(
     bounds = {key: np.array([row.lows, row.highs]) for key, row in first_pass.items() if row.n_values}
     while rank_error is None and (windows := _open_windows(bounds)):
         unsettled = list(dict.fromkeys(feature for _, feature in windows))
-        narrower = _enclose(rows, unsettled, group, probabilities, windows, points)
+        # A block has few values inside a window, so these passes can afford finer sketches.
+        narrower = _enclose(rows, unsettled, group, probabilities, windows, 4 * points)
         bounds |= {key: np.clip([narrower[key].lows, narrower[key].highs], *bounds[key]) for key in windows}
 
     def quantiles(key: tuple[str, str], n_values: int) -> list[float | None]:

@@ -62,6 +62,10 @@ class Scaler:
         """A scaler that repairs dirty cells and leaves finite values as they are."""
         return cls({name: FeatureScale(median) for name, median in medians.items()})
 
+    @property
+    def medians(self) -> dict[str, float | None]:
+        return {name: scale.median for name, scale in self.scales.items()}
+
     def restricted_to(self, features: Sequence[str]) -> "Scaler":
         return Scaler({name: self.scales[name] for name in features})
 

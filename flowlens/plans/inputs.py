@@ -2,12 +2,14 @@
 
 import logging
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.models.training_set import TrainingSet
 from flowlens.operators.cleaning import clean_flows
 from flowlens.operators.columns import require_features
+from flowlens.operators.moments import collect_moments
 from flowlens.operators.scaling import Scaler
 from flowlens.schema import FlowLayout
 from flowlens.sources.tables import read_table
@@ -23,13 +25,20 @@ def read_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FlowLayou
 
 
 def cleaned_examples(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, Scaler]:
-    """The cleaned flows, and what fills new records alike. Trees need no scaling, so there is none."""
+    """The cleaned, unscaled flows, and what fills new records alike."""
     flows, layout = read_flows(spark, data_dir)
     cleaned = clean_flows(flows, layout)
     examples = TrainingSet(cleaned.rows, layout.key, layout.features, cleaned.class_counts)
     return examples, Scaler.filling_only(cleaned.medians)
 
 
+def standardised_examples(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, Scaler]:
+    """The cleaned flows scaled as the preprocessing stage does it, and what fills and scales new records alike."""
+    examples, filling = cleaned_examples(spark, data_dir)
+    scaler = Scaler.of(collect_moments(examples.rows, examples.features), filling.medians)
+    return replace(examples, rows=scaler.transform(examples.rows)), scaler
+
+
 def read_live_events(spark: SparkSession, data_dir: str, features: tuple[str, ...]) -> DataFrame:
     """Each event of the live feed once, with the given features."""
     feed = read_table(spark, data_dir, "live_flows")

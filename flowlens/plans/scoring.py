@@ -11,7 +11,7 @@ from flowlens.models.fitting import COMPACT_FOREST, LearnerSettings, fit_classif
 from flowlens.operators.columns import align_features, labelled, require_features
 from flowlens.operators.metrics import RATES, confusion_matrix
 from flowlens.operators.prediction_log import distinct_predictions, with_records
-from flowlens.plans.inputs import cleaned_examples, output_folder, read_live_events
+from flowlens.plans.inputs import output_folder, read_live_events, standardised_examples
 from flowlens.schema import LABEL_COLUMN
 from flowlens.sources.reports import read_csv, write_csv
 from flowlens.sources.tables import read_table
@@ -32,7 +32,7 @@ def score_with_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_live_flows(spark: SparkSession, data_dir: str, learner: LearnerSettings = COMPACT_FOREST) -> DataFrame:
     """Train on the labelled flows and classify every live event, however dirty its features."""
-    examples, scaler = cleaned_examples(spark, data_dir)
+    examples, scaler = standardised_examples(spark, data_dir)
     events = read_live_events(spark, data_dir, examples.features)
     scored = fit_classifier(examples, scaler, learner).score(events)
     return scored.select("event_id", "prediction_label", "confidence", "class_probabilities")
@@ -42,7 +42,7 @@ def score_uploads_with_new_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: LearnerSettings = COMPACT_FOREST
 ) -> DataFrame:
     """Retrain on the features that uploads carry, then validate, classify and export every uploaded file."""
-    examples, scaler = cleaned_examples(spark, data_dir)
+    examples, scaler = standardised_examples(spark, data_dir)
     uploadable = replace(examples, features=tuple(load_feature_headers(spark, data_dir)))
     classifier = fit_classifier(uploadable, scaler, learner)
     return score_uploads(read_table(spark, data_dir, "upload_csv"), classifier, output_folder(spark, out_dir))

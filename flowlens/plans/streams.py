@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.models.deployed import load_deployed
 from flowlens.models.fitting import COMPACT_FOREST, LearnerSettings, fit_classifier
 from flowlens.models.registry import has_published, load_published, publish
-from flowlens.plans.inputs import cleaned_examples, output_folder
+from flowlens.plans.inputs import output_folder, standardised_examples
 from flowlens.schema import FEATURES, LIVE_FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from flowlens.sources.tables import read_table, table_path
 from flowlens.streaming import monitoring, scoring
@@ -24,7 +24,7 @@ def stream_score_trained_model(
     folder, feed = output_folder(spark, out_dir), _live_feed(spark, data_dir)
     model_dir = f"{folder}/model"
     if not has_published(spark, model_dir):
-        publish(spark, fit_classifier(*cleaned_examples(spark, data_dir), learner), model_dir)
+        publish(spark, fit_classifier(*standardised_examples(spark, data_dir), learner), model_dir)
     return _appended(scoring.scored_events(feed, load_published(spark, model_dir)), f"{folder}/scored_events")
 
 

@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 
 from flowlens.errors import ArtifactError, DataError, SettingError
-from flowlens.models import gradients
-from flowlens.models.boosted_trees import add_rounds, binned, softmax
 from flowlens.models.boosting import BoostingSettings, fit_boosted
+from flowlens.models.boosting.trees import add_rounds, binned, softmax
 from flowlens.models.deployed import load_deployed
 from flowlens.models.fitting import fit_classifier
 from flowlens.models.forest import GROVE_TREES, ForestSettings
@@ -109,7 +108,7 @@ def test_boosting_gives_the_same_trees_with_many_blocks_and_merge_levels(trainin
     settings = BoostingSettings(n_rounds=4, max_depth=2)
     expected = fit_boosted(training, settings)
     for name, value in {"BLOCK_ROWS": 50, "MERGE_WIDTH": 2, "MAX_PARTITION_ROWS": 120, "ROUNDS_PER_REWRITE": 2}.items():
-        monkeypatch.setattr(gradients, name, value)
+        monkeypatch.setattr(f"flowlens.models.boosting.margins.{name}", value)
     assert fit_boosted(training, settings) == expected
 
 
