@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from flowlens.functions.numbers import is_dirty, is_finite
+from flowlens.functions.numbers import is_dirty
 from flowlens.functions.sql import literal
 
 REVIEW_THRESHOLD = 0.6
@@ -30,6 +30,6 @@ def by_label(probabilities: str, labels: Sequence[str]) -> str:
     return f"map_from_arrays({literal(list(labels))}, {probabilities})"
 
 
-def needs_review(confidence_value: str, threshold: float = REVIEW_THRESHOLD) -> str:
-    """Whether a confidence is known and strictly below the threshold; never null."""
-    return f"(({is_finite(confidence_value)} AND {confidence_value} < {literal(threshold)}) IS TRUE)"
+def needs_review(value: str, threshold: float = REVIEW_THRESHOLD) -> str:
+    """Whether a confidence is finite and strictly below the threshold; never null. Scans can filter on it."""
+    return f"({value} < {literal(threshold)} AND {value} > double('-inf') AND {value} IS NOT NULL)"
