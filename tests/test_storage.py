@@ -38,6 +38,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark):
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(local) == shared_folder(local)
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_a_scope_removes_only_the_folders_made_in_it(spark):
     outside = scratch_folder(spark, "outside")
     with scratch_scope():
