@@ -63,13 +63,21 @@ class HotKeys:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` to a narrow ``lookup`` table of per-group results, which has one row per key.
+    """Join ``rows`` to a narrow ``lookup`` table with one row per key: an inner, left, semi or anti join.
 
     The lookup is counted first, so it should be checkpointed. Up to ``broadcast_rows`` it is broadcast and ``rows``
     stay where they are. Beyond that both sides are shuffled, with ``HotKeys`` cut up by the ``spread_by`` column.
+    Leave that out only if no key repeats often among the rows.
     """
     if lookup.coalesce(1).limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return HotKeys.of(rows, keys, spread_by).join(rows, lookup)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if spread_by is None:
+        return rows.join(lookup, list(keys), how)
+    return HotKeys.of(rows, keys, spread_by).join(rows, lookup, how)
