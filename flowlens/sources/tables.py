@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlens.errors import DataError
-from flowlens.session import WIDE_ROW_SETTINGS, set_defaults
 from flowlens.sources.storage import without_glob
 
 TABLE_SUFFIX = ".parquet"
@@ -26,7 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or a folder of such files."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
     try:
         return spark.read.parquet(without_glob(path))
     except AnalysisException as error:
