@@ -4,8 +4,9 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,7 @@ from flowlens.llm.bpe.perfect_hash import PerfectHashTable
 # The split into pre-tokens that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PRE_TOKENS = 250_000
-_REMEMBERED_PAIRS = 50_000
+_REMEMBERED = 600_000
 
 
 class Vocabulary:
@@ -30,7 +30,8 @@ class Vocabulary:
         self.tokens = sorted(ranks, key=ranks.get)
         content = hashlib.sha256(repr((split_pattern, self.tokens)).encode())
         self.version = f"{name}@{content.hexdigest()[:12]}"
-        self._split_pattern = split_pattern
+        self._split = regex.compile(split_pattern)
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._ranks = PerfectHashTable(ranks)
 
     @classmethod
@@ -39,48 +40,65 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, Path(path).stem, split_pattern)
 
-    @cached_property
-    def encode(self) -> Callable[[str], np.ndarray]:
-        """The function from a text to its ids. Each task remembers its own recent pre-tokens."""
-        pre_tokens = regex.compile(self._split_pattern).findall
-        pair_rank = lru_cache(_REMEMBERED_PAIRS)(self._ranks.get)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        pre_tokens = self._split.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pre_tokens)), np.int32)
 
-        @lru_cache(_REMEMBERED_PRE_TOKENS)
-        def packed_ids(pre_token: str) -> bytes:
-            piece = pre_token.encode()
-            rank = self._ranks.get(piece)
-            return array("i", merged(piece, pair_rank) if rank is None else [rank]).tobytes()
+    @cached_property
+    def _packed_ids(self) -> "_Memo":
+        return _Memo(lambda pre_token: array("i", self._ids_of(pre_token.encode())).tobytes())
 
-        return lambda text: np.frombuffer(b"".join(map(packed_ids, pre_tokens(text, concurrent=False))), np.int32)
+    @cached_property
+    def _pair_ranks(self) -> "_Memo":
+        return _Memo(lambda pair: self._ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]]))
+
+    def _ids_of(self, piece: bytes) -> list[int]:
+        rank = self._ranks.get(piece)
+        return self._merged(piece) if rank is None else [rank]
+
+    def _merged(self, piece: bytes) -> list[int]:
+        """Merge neighbouring parts, lowest rank first and leftmost among equals, in O(n log n) for n bytes.
+
+        The parts form a doubly linked list by their offsets. The heap holds each possible merge as one number,
+        its rank times the size plus its offset. A merge whose parts have changed is dropped when it comes up.
+        """
+        size, pair_ranks = len(piece), self._pair_ranks
+        ids = [self._byte_ids[byte] for byte in piece]
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        merges = [*map(pair_ranks.__getitem__, pairwise(ids)), None]
+        heap = [rank * size + part for part, rank in enumerate(merges) if rank is not None]
+        heapify(heap)
+        while heap:
+            rank, part = divmod(heappop(heap), size)
+            if merges[part] != rank:
+                continue
+            left, absorbed = before[part], after[part]
+            after[part] = right = after[absorbed]
+            ids[part], before[right] = rank, part
+            ids[absorbed] = merges[absorbed] = merges[part] = None
+            if left >= 0:
+                merges[left] = merge = pair_ranks[ids[left], rank]
+                if merge is not None:
+                    heappush(heap, merge * size + left)
+            if right < size:
+                merges[part] = merge = pair_ranks[rank, ids[right]]
+                if merge is not None:
+                    heappush(heap, merge * size + part)
+        return [token for token in ids if token is not None]
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "encode"}
-
-
-def merged(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
-    """Merge neighbouring parts, lowest rank first and leftmost among equals, in O(n log n) for n bytes.
-
-    The parts form a doubly linked list by their offsets, and a heap holds every merge as rank, start and end. A
-    merge whose parts have changed meanwhile is dropped when it comes up.
-    """
-    size = len(piece)
-    gone = size + 1
-    after, before = [*range(1, gone), gone, gone], list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = after[start]
-        if after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, gone, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heappush(heap, (rank, start, after[end]))
-
-    ranks, start = [], 0
-    while start < size:
-        ranks.append(rank_of(piece[start : after[start]]))
-        start = after[start]
-    return ranks
+        return {name: value for name, value in vars(self).items() if not isinstance(value, _Memo)}
+
+
+class _Memo(dict):
+    """A task's recent results of a function. It is emptied when full."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key: object) -> object:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[key] = result = self._function(key)
+        return result

@@ -4,13 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.bpe import Vocabulary, decoded, with_token_ids
+from flowlens.llm.decontamination import find_leaks
+from flowlens.llm.jaccard import index_documents
 from flowlens.llm.language import Pieces, fit_language_model
+from flowlens.llm.licenses import scan_licenses
+from flowlens.llm.pii import fit_personal_data_model
+from flowlens.llm.pii.spans import CERTAIN_KINDS
 from flowlens.llm.quality import MIN_QUALITY, fit_quality_model
 from flowlens.llm.tokenizer_files import BYTE_RANKS, SENTENCE_PIECES, tokenizer_file
 from flowlens.llm.toxicity import TOXIC_FROM, fit_toxicity_model
 from flowlens.sources.tables import read_table
 
 
+def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whether it holds benchmark items, which ones, and how similar the closest passage is."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"), F.max("similarity").alias("best"))
+    every_document = docs.select("doc_id").join(found, "doc_id", "left")
+    return every_document.selectExpr(
+        "doc_id",
+        "best IS NOT NULL AS contaminated",
+        "coalesce(best, 0D) AS similarity",
+        "concat_ws(',', cast(sort_array(items) AS array<string>)) AS items",
+    )
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the ``held_out`` third."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
@@ -25,6 +44,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(model.score(docs), TOXIC_FROM)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of 5-word shingles, and its group under a Jaccard similarity of at least 0.8."""
+    return index_documents(read_table(spark, data_dir, "documents")).components()
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by a model that has not seen the ``held_out`` fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -43,6 +67,33 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses: those that it names outright (``base_labels``) and all that were found."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data as kind:start:end, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    listed = "array_join(transform({}, span -> concat(span.kind, ':', span.start, ':', span.end)), ',')".format
+    found = fit_personal_data_model(docs).find(docs).withColumn("base", F.filter("spans", lambda span: span.certain))
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
