@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import literal
-from flowlens.llm.licenses.containment import contained_templates, words_of
+from flowlens.llm.licenses.containment import SENTENCE_STRIDE, contained_templates, words_of
 from flowlens.llm.licenses.templates import PHRASES, TEMPLATES
 from flowlens.llm.numerics import exact_threshold
 from flowlens.llm.texts import whole_text
@@ -34,17 +34,17 @@ def scan_licenses(
     """For every row its ``doc_id``, ``n_words``, ``mentions``, sorted ``labels`` and ``score``.
 
     A mention is the 0-based ``word`` at which a phrase starts, and its ``label``. Phrases are lower-case words
-    between blanks. The labels are those of the mentions and of the matched templates, except that within a block
+    between blanks. The labels are those of the mentions and of the matched templates, except that in a sentence
     a template gives way to one that has all its words and more. The score is the best containment, 1 for a
     mention, and 0 if nothing is found, as in a null or empty text. Repeated rows and rows without an id are kept.
     """
     texts = _keyed(docs)
     matches = contained_templates(texts, templates, exact_threshold(threshold))
-    blocks = matches.groupBy("row_key", "doc_id", "stride", "sentence_no", "start").agg(
-        F.expr("collect_list(struct(label, template_ranks AS own)) AS found"), F.max("containment").alias("best")
+    sentences = matches.groupBy("row_key", "doc_id", F.col("stride") <= SENTENCE_STRIDE, "sentence_no").agg(
+        F.expr("collect_set(struct(label, template_ranks AS own)) AS found"), F.max("containment").alias("best")
     )
     outdone = "exists(found, rival -> size(rival.own) > size(it.own) AND size(array_except(it.own, rival.own)) = 0)"
-    specific = blocks.selectExpr("row_key", "doc_id", "best", f"explode(filter(found, it -> NOT {outdone}).label) AS label")
+    specific = sentences.withColumn("label", F.expr(f"explode(filter(found, it -> NOT {outdone}).label)"))
     found = specific.groupBy(F.col("row_key").alias("found_key"), F.col("doc_id").alias("found_id")).agg(
         F.collect_set("label").alias("matched"), F.max("best").alias("best")
     )
