@@ -8,6 +8,8 @@ leaves the previous model in service. A version holds::
     features.json   the inputs in order
     scaler.json     each input's median, mean and deviation
     metadata.json   how the model was trained; scoring does without it
+
+Its note has a digest of each of the first four, so a model that was changed in any way is refused.
 """
 
 import logging
@@ -27,16 +29,19 @@ from flowlens.sources.storage import StoragePath
 from flowlens.sources.versions import VersionedFolder
 
 _ENSEMBLES = {kind.name: kind for kind in (Forest, BoostedTrees)}
+_REQUIRED = ("model", "labels.json", "features.json", "scaler.json")
 
 _log = logging.getLogger(__name__)
 
 
 def publish(spark: SparkSession, classifier: Classifier, model_dir: str) -> None:
     """Make a fitted classifier the folder's current model."""
-    with VersionedFolder(spark, model_dir).new_version({"ensemble": classifier.ensemble.name}) as version:
+    note = {"ensemble": classifier.ensemble.name}
+    with VersionedFolder(spark, model_dir).new_version(note) as version:
         classifier.ensemble.save(spark, version / "model")
         save_encoding(classifier.encoding, version)
         (version / "metadata.json").write_json(classifier.metadata)
+        note["digests"] = {name: (version / name).digest() for name in _REQUIRED}
 
 
 def has_published(spark: SparkSession, model_dir: str) -> bool:
@@ -50,7 +55,11 @@ def load_published(spark: SparkSession, model_dir: str) -> Classifier:
         if version is None:
             raise ArtifactError(f"No model has been published in {model_dir}.")
         encoding = load_encoding(version.path)
+        if changed := [name for name in _REQUIRED if (version.path / name).digest() != version.note["digests"][name]]:
+            raise ArtifactError(f"The model in {model_dir} is absent, empty or corrupt: {changed} changed since saving.")
         ensemble = _ENSEMBLES[version.note["ensemble"]].load(spark, version.path / "model")
+        if (len(encoding.features), len(encoding.labels)) != ensemble.shape:
+            raise ArtifactError(f"The features and labels in {model_dir} are not those of its trees.")
     try:
         with _required("training metadata", version.path):
             metadata = dict((version.path / "metadata.json").read_json())

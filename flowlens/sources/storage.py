@@ -1,5 +1,6 @@
 """Folders and small documents on whatever file system Spark is set up to reach (HDFS, S3, local, ...)."""
 
+import hashlib
 import json
 import re
 from copy import copy
@@ -18,6 +19,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = str(location)
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(self._location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,6 +33,10 @@ class StoragePath:
         child._path = self._new_path(child._location)
         return child
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def qualified(self) -> str:
         """The absolute location with its scheme."""
@@ -48,9 +54,23 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        return list(self.listing())
+
+    def listing(self) -> dict[str, bool]:
+        """``names``, each with whether it is a folder."""
+        statuses = self._file_system.listStatus(self._path) if self.exists() else []
+        return dict(sorted((status.getPath().getName(), status.isDirectory()) for status in statuses))
+
+    def digest(self) -> str:
+        """The SHA-256 of this file, or of the names and digests of all that this folder holds."""
+        if self.is_folder():
+            entries = {name: (self / name).digest() for name in self.names() if not name.startswith((".", "_"))}
+            return hashlib.sha256(json.dumps(entries).encode()).hexdigest()
+        stream = self._file_system.open(self._path)
+        try:
+            return getattr(self._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+        finally:
+            stream.close()
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

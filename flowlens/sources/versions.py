@@ -1,7 +1,7 @@
 """A folder of numbered versions, in which a reader never sees one that is half written."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = StoragePath(spark, folder)
+        self._added: dict[str, StoragePath] = {}
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -37,7 +38,8 @@ class VersionedFolder:
     def new_version(self, note: Mapping | None = None) -> Iterator[StoragePath]:
         """Yield a hidden folder to fill. It becomes the newest version if the block succeeds.
 
-        The commit marker comes last, because object stores do not rename folders in one step.
+        The note is written as it stands after the block. The commit marker comes last, because object stores do
+        not rename folders in one step.
         """
         staging = self._folder / f"_staging-{uuid.uuid4().hex}"
         staging.make_folder()
@@ -50,6 +52,12 @@ class VersionedFolder:
             staging.remove()
             raise
         (version / _COMMITTED).write_json(True)
+        self._added[version.name] = version
+
+    def expire(self, names: Iterable[str]) -> None:
+        """Delete those of the named versions that this object has added."""
+        for name in self._added.keys() & names:
+            self._added.pop(name).remove()
 
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self._folder.names() if name[0] == "v" and name[1:].isdecimal())
