@@ -1,36 +1,35 @@
 """Multi-class gradient boosting as a series of Spark aggregations.
 
-Spark ML boosts two classes only. Put behind one-against-rest it scans the table once per class, round and
-tree level: 8,400 times for seven classes at the default settings. Here one scan sums the gradient
-histograms of all classes, and it deepens the trees of ``max_depth`` consecutive rounds by a level each, so
-the same model size takes 205 scans. A tree's upper splits are thus chosen a few rounds early, but its leaf
-values are always Newton steps from the margins of all earlier rounds.
+Spark ML boosts two classes only. Put behind one-against-rest it scans the table once per class, round and tree
+level. Here one scan sums the gradient histograms of a level for all classes, and only for the lighter of each two
+new leaves. Every split is chosen under the margins of all earlier rounds.
 
 Rows are shuffled once. After that only histograms are, whose size does not depend on the rows.
 """
 
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 
 import numpy as np
 
 from flowlens.errors import SettingError
-from flowlens.functions.numbers import uniform_draw
-from flowlens.functions.sql import literal, quoted
-from flowlens.models.boosting.histograms import GrowingTree
-from flowlens.models.boosting.margins import MarginTable
+from flowlens.models.boosting.histograms import MAX_ROWS, Round
+from flowlens.models.boosting.margins import open_margins
 from flowlens.models.boosting.trees import BoostedTrees, Tree
-from flowlens.models.training_set import TrainingSet
-from flowlens.operators.quantiles import cut_points
+from flowlens.models.training_set import MAX_TRAINING_ROWS, TrainingSet
+from flowlens.operators.quantiles import describe_groups
 from flowlens.operators.splits import SEED
 
-_EDGE_SAMPLE_ROWS = 20_000
 _MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Each round sees a ``row_share`` of the rows and a ``feature_share`` of the features."""
+    """Each round sees a ``row_share`` of the rows and a ``feature_share`` of the features.
+
+    Of more than ``max_training_rows`` rows, a stratified sample of that many is fitted.
+    """
 
     n_rounds: int = 200
     max_depth: int = 6
@@ -41,6 +40,7 @@ class BoostingSettings:
     min_leaf_hessian: float = 1.0
     max_bins: int = 64
     seed: int = SEED
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def __post_init__(self):
         if self.n_rounds < 1 or not 1 <= self.max_depth <= 8 or not 2 <= self.max_bins <= 256:
@@ -49,58 +49,75 @@ class BoostingSettings:
             raise SettingError(f"The learning rate and both shares must lie above 0 and at most at 1: {self}")
         if self.l2_penalty <= 0:
             raise SettingError(f"The L2 penalty must be positive: {self}")
+        if self.max_training_rows > MAX_ROWS:
+            raise SettingError(f"Boosting can fit at most {MAX_ROWS:,} rows: {self}")
 
 
 def fit_boosted(training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
     """Fit boosted trees. The same rows give the same trees, however they are ordered or stored."""
+    training = training.at_most(settings.max_training_rows, settings.seed)
     edges = _bin_edges(training, settings.max_bins)
-    n_features, n_classes = len(edges), len(training.labels)
-    n_drawn = max(1, int(settings.feature_share * n_features))
-    random = np.random.default_rng(settings.seed)
-    finished, growing = [], []
-    with MarginTable(training, edges, settings.seed) as table:
-        for scan_no in range(settings.n_rounds + settings.max_depth - 1):
-            if scan_no < settings.n_rounds:
-                features = sorted(random.choice(n_features, n_drawn, replace=False).tolist())
-                growing += [GrowingTree(scan_no, code, settings.row_share, features) for code in range(n_classes)]
-            growing = table.grow(growing, finished, partial(_deepened, settings))
-            if scan_no + 1 >= settings.max_depth:
-                finished.append([oldest.tree for oldest in growing[:n_classes]])
-                del growing[:n_classes]
-    return BoostedTrees(edges, finished)
+    n_drawn, n_bins = max(1, int(settings.feature_share * len(edges))), max(map(len, edges)) + 1
+    random, rounds = np.random.default_rng(settings.seed), []
+    with closing(open_margins(training, edges, settings.seed)) as table:
+        for number in range(settings.n_rounds):
+            features = sorted(random.choice(len(edges), n_drawn, replace=False).tolist())
+            table.start(Round(number, settings.row_share, features, n_bins))
+            growing = [_GrowingTree(settings, features) for _ in training.labels]
+            for _ in range(settings.max_depth):
+                if not any(own.wanted for own in growing):
+                    break
+                histograms = iter(table.histograms([(own.tree, own.wanted) for own in growing]))
+                for own in growing:
+                    own.deepen(list(islice(histograms, len(own.wanted))))
+            rounds.append([own.tree for own in growing])
+            table.finish(rounds[-1])
+    return BoostedTrees(edges, rounds)
 
 
 def _bin_edges(training: TrainingSet, max_bins: int) -> list[list[float]]:
-    """Quantiles of each feature in a sample that favours no class, so that rare attacks get bins too."""
-    per_class = _EDGE_SAMPLE_ROWS / len(training.labels)
-    rates = {label: per_class / max(count, 1) for label, count in training.counts.items()}
-    sample = training.rows.where(f"{uniform_draw(quoted(training.key))} < {literal(rates)}[label]")
-    return [sorted(set(cuts)) for cuts in cut_points(sample, training.features, max_bins).values()]
-
-
-def _deepened(
-    settings: BoostingSettings, growing: GrowingTree, by_leaf: np.ndarray, by_bin: np.ndarray
-) -> tuple[Tree, list[int]]:
-    """Split each open leaf where that lowers the loss most. Gives the new tree and the leaves still open."""
-
-    def merit(totals: np.ndarray) -> np.ndarray:
-        return totals[0] ** 2 / (totals[1] + settings.l2_penalty)
-
-    below = by_bin.cumsum(axis=-1)
-    above = below[:, :, :1, -1:] - below
-    merits = (merit(below) + merit(above)) * (np.minimum(below[1], above[1]) >= settings.min_leaf_hessian)
-
-    splits, gains, totals, children = list(growing.tree.splits), list(growing.tree.gains), list(by_leaf.T), []
-    for slot, leaf in enumerate(growing.open_leaves):
-        place, cut = divmod(int(merits[slot].argmax()), merits.shape[-1])
-        if (gain := merits[slot, place, cut] - merit(totals[leaf])) > _MIN_GAIN:
-            splits.append((leaf, growing.features[place], cut))
-            gains.append(gain)
-            children += [leaf, len(totals)]
-            totals[leaf] = below[:, slot, place, cut]
-            totals.append(above[:, slot, place, cut])
-
-    gradients, hessians = np.transpose(totals)
-    steps = -settings.learning_rate * gradients / (hessians + settings.l2_penalty)
-    still_open = [leaf for leaf in children if hessians[leaf] >= 2 * settings.min_leaf_hessian]
-    return Tree(splits, steps.tolist(), gains), still_open
+    """Quantiles of each feature over all rows with every class weighted alike, so that rare attacks get bins too."""
+    probabilities = [cut / max_bins for cut in range(1, max_bins)]
+    pooled = {name: [] for name in training.features}
+    for (_, name), described in describe_groups(training.rows, training.features, "label", probabilities).items():
+        pooled[name] += described.quantiles
+    return [np.unique(np.quantile(own, probabilities, method="inverted_cdf")).tolist() for own in pooled.values()]
+
+
+class _GrowingTree:
+    """One class's tree of a round, and the leaves whose histograms are ``wanted`` for its next level.
+
+    All sums have the gradient as their real and the hessian as their imaginary part.
+    """
+
+    def __init__(self, settings: BoostingSettings, features: list[int]):
+        self.tree, self.wanted = Tree(), [0]
+        self._settings, self._features = settings, features
+        self._totals = [0j]
+        self._siblings: dict[int, tuple[int, np.ndarray]] = {}
+
+    def deepen(self, histograms: list[np.ndarray]) -> None:
+        """Split each newest leaf where that lowers the loss most. A sibling's sums are its parent's less its own."""
+        by_leaf = dict(zip(self.wanted, histograms, strict=True))
+        by_leaf |= {sibling: parent - by_leaf[leaf] for leaf, (sibling, parent) in self._siblings.items()}
+        splits, gains, totals, self._siblings = list(self.tree.splits), list(self.tree.gains), self._totals, {}
+        for leaf, by_bin in sorted(by_leaf.items()):
+            below = by_bin.cumsum(axis=1)
+            totals[leaf] = below[0, -1]
+            above = totals[leaf] - below
+            allowed = np.minimum(below.imag, above.imag) >= self._settings.min_leaf_hessian
+            merits = (self._merit(below) + self._merit(above)) * allowed
+            place, cut = divmod(int(merits.argmax()), merits.shape[1])
+            if (gain := float(merits[place, cut] - self._merit(totals[leaf]))) > _MIN_GAIN:
+                splits.append((leaf, self._features[place], cut))
+                gains.append(gain)
+                totals[leaf] = below[place, cut]
+                totals.append(above[place, cut])
+                lighter, heavier = sorted((leaf, len(splits)), key=lambda child: totals[child].imag)
+                if totals[heavier].imag >= 2 * self._settings.min_leaf_hessian:
+                    self._siblings[lighter] = heavier, by_bin
+        steps = -self._settings.learning_rate * np.real(totals) / (np.imag(totals) + self._settings.l2_penalty)
+        self.tree, self.wanted = Tree(splits, steps.tolist(), gains), list(self._siblings)
+
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + self._settings.l2_penalty)

@@ -11,9 +11,10 @@ from flowlens.functions.numbers import saturated_float32
 from flowlens.functions.sql import array, quoted, quoted_all
 from flowlens.operators.columns import require_columns, require_features
 from flowlens.operators.labels import class_counts, encode_labels
-from flowlens.operators.splits import SEED, class_quotas, stratified_split
+from flowlens.operators.splits import SEED, class_quotas, stratified_sample, stratified_split
 
 MAX_PARTITION_ROWS = 1_000_000
+MAX_TRAINING_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,14 @@ class TrainingSet:
         training = replace(self, rows=rows.where("split = 'train'"), counts=left)
         return Split(rows, training, replace(self, rows=rows.where("split != 'train'"), counts=taken))
 
+    def at_most(self, max_rows: int, seed: int = SEED) -> "TrainingSet":
+        """All rows or, if there are more, a stratified sample of ``max_rows`` that has every class."""
+        if self.n_rows <= max_rows:
+            return self
+        present = {label: count for label, count in self.counts.items() if count}
+        rows, taken = stratified_sample(self.rows, self.key, present, max_rows, seed)
+        return replace(self, rows=rows, counts=dict.fromkeys(self.counts, 0) | taken)
+
     def encoded(self, n_partitions: int | None = None) -> DataFrame:
         """``key``, ``label``, ``label_code`` and the features as ``inputs``, dealt by key if partitions are given.
 

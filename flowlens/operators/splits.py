@@ -8,7 +8,7 @@ the boundary is looked up: rows are neither sorted nor shuffled, however much on
 import math
 from collections.abc import Mapping
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,18 @@ def stratified_split(
     return rows.withColumn("split", F.expr(f"if({is_held_out}, {literal(held_out)}, 'train')"))
 
 
+def stratified_sample(
+    rows: DataFrame, key: str, counts: Mapping[str, int], size: int, seed: int = SEED
+) -> tuple[DataFrame, dict[str, int]]:
+    """Exactly ``size`` of more rows, one of each ``label`` and the rest in proportion, and their class counts."""
+    if size < len(counts):
+        raise SettingError(f"A sample of {size} rows cannot hold all {len(counts)} classes.")
+    others = list(accumulate((count - 1 for count in counts.values()), initial=0))
+    bounds = pairwise(before * (size - len(counts)) // others[-1] for before in others)
+    quotas = {label: 1 + end - start for label, (start, end) in zip(counts, bounds, strict=True)}
+    return rows.where(_is_drawn(rows, _draw(key, seed, "sample"), counts, quotas)), quotas
+
+
 def random_split(rows: DataFrame, key: str, fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(fraction * rows)`` rows of any class, else 'train'."""
     share, n_rows = checked_fraction(fraction), max(rows.count(), 1)
