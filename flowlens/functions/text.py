@@ -23,6 +23,11 @@ def is_benign(label: str, benign_label: str = BENIGN_LABEL) -> str:
     return f"(upper({label}) = {literal(benign_label.upper())})"
 
 
+def uri_decoded(path: str) -> str:
+    """A path from Spark's file metadata as it is spelt on storage. A plus sign is no blank there."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
 def column_name(header: str) -> str:
     """The table column that a file header stands for: `` Bwd Packets/s`` gives ``bwd_packets_s``."""
     separators = literal(r"[^\p{L}\p{N}]+")

@@ -8,6 +8,7 @@ from flowlens.operators.columns import clean_column_names
 from flowlens.schema import IDENTIFIER_COLUMNS, LABEL_COLUMN, RECORD_KEY, FlowLayout
 from flowlens.sources.captures import CAPTURE_SUFFIX, SENSOR_LAYOUT, infer_layout, parse_captures
 from flowlens.sources.csv_files import read_lines
+from flowlens.sources.storage import StoragePath
 from flowlens.sources.tables import TABLE_SUFFIX, read_parquet, write_table
 from flowlens.workspace import stored
 
@@ -23,7 +24,11 @@ def load_captures(lines: DataFrame, data_dir: str, layout: FlowLayout = SENSOR_L
 def open_flows(
     spark: SparkSession, path: str, label: str = LABEL_COLUMN, identifiers: Sequence[str] = IDENTIFIER_COLUMNS
 ) -> tuple[DataFrame, FlowLayout]:
-    """Read ``<name>.parquet``, one CSV file or a folder of CSV files, and work out the columns' roles."""
+    """Read ``<name>.parquet``, ingested captures, one CSV file or a folder of them, and work out the columns' roles."""
+    for folder in (StoragePath(spark, path), StoragePath(spark, path) / "table"):
+        if (folder / "load_no=0").exists():
+            flows = read_parquet(spark, str(folder)).drop("file_name", "line_no", "load_no")
+            return flows, FlowLayout.of(flows, SENSOR_LAYOUT.key, "label", identifiers)
     if path.rstrip("/").endswith(TABLE_SUFFIX):
         flows = clean_column_names(read_parquet(spark, path)).drop("file_name", "line_no")
         key = SENSOR_LAYOUT.key if SENSOR_LAYOUT.key in flows.columns else RECORD_KEY

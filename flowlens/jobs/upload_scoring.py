@@ -2,7 +2,7 @@
 
 It writes into an output folder::
 
-    scored/           a folder for each accepted file, with prediction_label and confidence appended
+    scored/           a folder of CSV parts for each accepted file, with prediction_label and confidence appended
     rejected/         the other files, with the reason and the features they lack
     summary/          per file: its record count, commonest prediction and mean confidence
     class_shares/     per file: the count and share of each predicted class
@@ -10,6 +10,7 @@ It writes into an output folder::
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,14 +26,19 @@ from flowlens.sources.uploads import judge_uploads, parse_uploads
 from flowlens.workspace import checkpointed, stored
 
 
-def score_uploads(
-    lines: DataFrame, classifier: Classifier, out_dir: str, headers: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Write the outputs and return each accepted line's place, ``prediction_label`` and ``confidence``.
+class ScoredUploads(NamedTuple):
+    """The ``accepted`` files' headers, the ``rejected`` files' reasons, and the accepted lines with their ``results``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    results: DataFrame
+
+
+def classify_uploads(lines: DataFrame, classifier: Classifier, headers: Mapping[str, str] | None) -> ScoredUploads:
+    """Judge each file alone and score the lines of those that pass. Their ``content`` is padded to the header.
 
     ``headers`` gives the exact header of each feature. Without it, headers are read as in capture files.
     """
-    spark = lines.sparkSession
     required = [headers[name] for name in classifier.features] if headers else classifier.features
     files, records = parse_uploads(lines, required, exact=bool(headers))
     kept = ["line_id", "file_name", "line_no", "unparsable", "non_numeric"]
@@ -42,20 +48,28 @@ def score_uploads(
         *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(classifier.features)),
     )
     # Lines are scored before their file is judged, which spares parsing them twice.
-    scored = stored(classifier.score(inputs).select(*kept, "_padded_line", "prediction_label", "confidence"))
+    scored = classifier.score(inputs).selectExpr(*kept, "_padded_line AS content", "prediction_label", "confidence")
+    scored = stored(scored)
     verdicts = checkpointed(judge_uploads(files, scored))
     accepted = verdicts.where("status = 'ok'").select("file_name")
-    results = attach(scored, accepted, ["file_name"], "line_no")
+    rejected = verdicts.where("status != 'ok'").selectExpr(
+        "file_name", "status", "array_join(missing_features, '; ') AS missing_features"
+    )
+    return ScoredUploads(files.join(accepted, "file_name"), rejected, attach(scored, accepted, ["file_name"], "line_no"))
+
 
-    new_header = "header_text || ',prediction_label,confidence'"
+def score_uploads(
+    lines: DataFrame, classifier: Classifier, out_dir: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write the outputs of ``classify_uploads``, and return each accepted line's place and prediction."""
+    spark = lines.sparkSession
+    accepted, rejected, results = classify_uploads(lines, classifier, headers)
     export = results.selectExpr(
-        "file_name", "line_no", f"concat_ws(',', _padded_line, {to_cell('prediction_label')}, confidence) AS line_text"
-    ).union(files.join(accepted, "file_name").selectExpr("file_name", "1", new_header))
+        "file_name", "line_no", f"concat_ws(',', content, {to_cell('prediction_label')}, confidence) AS line_text"
+    ).union(accepted.selectExpr("file_name", "1", "header_text || ',prediction_label,confidence'"))
     tallies = label_tallies(results, ["file_name"])
     reports = {
-        "rejected": verdicts.where("status != 'ok'").selectExpr(
-            "file_name", "status", "array_join(missing_features, '; ') AS missing_features"
-        ),
+        "rejected": rejected,
         "summary": prediction_summary(tallies, ["file_name"]),
         "class_shares": class_shares(tallies, ["file_name"]),
     }

@@ -4,85 +4,124 @@ Line 1 of a file is its header. Working on lines lets any number of files, each
 go through one job, while a large file is still read and written by many tasks.
 """
 
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import literal, named, quoted
+from flowlens.functions.sql import named, over
+from flowlens.functions.text import uri_decoded
 from flowlens.operators.joins import attach
-from flowlens.session import WIDE_ROW_SETTINGS, set_defaults
+from flowlens.operators.running_totals import running_totals
 from flowlens.sources.storage import StoragePath, without_glob
-from flowlens.sources.tables import collect_bounded, small_table
-from flowlens.workspace import stored
+from flowlens.sources.tables import small_table
+from flowlens.workspace import checkpointed, stored
 
-SEGMENT_LINES = 100_000
+PART_LINES = 100_000
 
-# Spark lists every split of its input anyway. At the default split size, this many hold 500 TB.
-_MAX_SPLITS = 4_000_000
+# No line holds a line feed. With that as its every special character, the CSV writer finds nothing to escape.
+_VERBATIM = dict.fromkeys(["sep", "quote", "escape", "comment", "lineSep"], "\n") | {
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
-    """The lines of one file, or of the files in a folder whose names end in ``suffix``."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
+def read_lines(spark: SparkSession, path: str, suffix: str = "", keep_unreadable: bool = False) -> DataFrame:
+    """The lines of one file, or of the files in a folder whose names end in ``suffix``.
+
+    No file goes unnoticed. An empty one has one empty line. Those that Spark cannot open for their names fail
+    the read or, with ``keep_unreadable``, have one null line each.
+    """
     location = StoragePath(spark, path)
     if not location.exists():
         raise DataError(f"The input path does not exist: {path}")
-    scanned = scan_lines(spark.read, path, suffix if location.is_folder() else "")
-    if not scanned.inputFiles():
+    names = list_files(location, suffix) if location.is_folder() else [location.name]
+    if not names:
         raise DataError(f"There are no {suffix or 'CSV'} files in {path}.")
-    return number_lines(scanned)
+    if not keep_unreadable:
+        require_readable(names)
+    stand_ins = [(name, 0, "" if is_readable(name) else None) for name in names]
+    listed = small_table(spark, stand_ins, "file_name string, split_start bigint, line_text string")
+    if not any(map(is_readable, names)):
+        return number_lines(listed)
+    return number_lines(scan_lines(spark.read, path, suffix if location.is_folder() else ""), listed)
+
+
+def list_files(folder: StoragePath, suffix: str) -> list[str]:
+    """The files that end in ``suffix``. As in Spark's readers, subfolders such as ``day=1`` belong to a folder."""
+    files = []
+    for name, is_folder in folder.listing().items():
+        if is_folder and "=" in name:
+            files += [f"{name}/{inner}" for inner in list_files(folder / name, suffix)]
+        elif not is_folder and name.endswith(suffix):
+            files.append(name)
+    return files
+
+
+def is_readable(name: str) -> bool:
+    """Spark passes over names that start with an underscore or a dot, and fails on those with a colon."""
+    return ":" not in name and not name.rpartition("/")[2].startswith(("_", "."))
+
+
+def require_readable(names: Iterable[str]) -> None:
+    if unreadable := [name for name in names if not is_readable(name)]:
+        raise DataError(f"Rename {unreadable}: Spark reads no file whose name starts with '_' or '.' or has a ':'.")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, suffix: str) -> DataFrame:
-    """Lines with the file and the split that they come from, as a table or as a stream."""
-    text = reader.options(lineSep="\n", pathGlobFilter=f"*{suffix}").text(without_glob(path))
-    # Spark also reads subfolders such as day=1, whose files may have equal names.
-    folders = [f"concat({literal(name)}, '=', {quoted(name)})" for name in text.drop("value").columns]
-    name = f"concat_ws('/', {', '.join([*folders, '_metadata.file_name'])})"
-    return text.selectExpr(f"{name} AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text")
+    """The lines of the readable files with the file and the split that they come from, as a table or as a stream."""
+    text = reader.options(lineSep="\n", pathGlobFilter=f"[!_.]*{suffix}").text(without_glob(path))
+    # Each level of subfolders such as day=1 adds a column, and is part of its files' names.
+    name = uri_decoded(f"substring_index(_metadata.file_path, '/', -{len(text.columns)})")
+    return text.where(f"NOT contains({name}, ':')").selectExpr(
+        f"{name} AS file_name", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the result of ``scan_lines``. ``line_id`` runs through the files in name order.
+def number_lines(scanned: DataFrame, stand_ins: DataFrame | None = None) -> DataFrame:
+    """Number the result of ``scan_lines``, with ``stand_ins`` for files without lines. Ids go by file name.
 
-    Each task numbers the lines of its own split, and the line counts of the splits give their offsets.
+    Each task numbers the lines of its own split, and running totals over the splits give their offsets.
     """
-    spark = scanned.sparkSession
     # Positions depend on how splits were packed into tasks, so they are fixed before being used twice.
     scanned = stored(scanned.withColumn("position", F.monotonically_increasing_id()))
-    counted = scanned.groupBy("encoded_name", "split_start").agg(*named(first="min(position)", n_lines="count(1)"))
-    splits = collect_bounded(counted, _MAX_SPLITS, "input splits")
-
-    offsets, lines_before, lines_before_file = [], 0, {}
-    for split in sorted(splits, key=lambda split: (unquote(split.encoded_name), split.split_start)):
-        file_start = lines_before_file.setdefault(split.encoded_name, lines_before)
-        to_line_id = lines_before + 1 - split.first
-        offsets.append((split.encoded_name, split.split_start, unquote(split.encoded_name), to_line_id, file_start))
-        lines_before += split.n_lines
-    schema = "encoded_name string, split_start bigint, file_name string, to_line_id bigint, file_start bigint"
-    return attach(scanned, small_table(spark, offsets, schema), ["encoded_name", "split_start"], "position").selectExpr(
-        "position + to_line_id AS line_id", "file_name", "position + to_line_id - file_start AS line_no", "line_text"
+    splits = scanned.groupBy("file_name", "split_start").agg(*named(first="min(position)", n_lines="count(1)"))
+    if stand_ins is None:
+        stand_ins = scanned.drop("position").limit(0)
+    splits = splits.join(stand_ins.withColumnRenamed("line_text", "stand_in"), ["file_name", "split_start"], "full")
+    ordered = splits.fillna(1, "n_lines").withColumn("place", F.struct("file_name", "split_start"))
+    offsets = checkpointed(
+        running_totals(ordered, [], "place", ["n_lines"]).selectExpr(
+            *splits.columns,
+            "total_n_lines - running_n_lines + 1 AS first_id",
+            f"sum(n_lines) {over(['file_name'], 'split_start')} - n_lines + 1 AS first_no",
+        )
     )
+    lines = attach(scanned, offsets, ["file_name", "split_start"], "position").selectExpr(
+        "position - first + first_id AS line_id", "file_name", "position - first + first_no AS line_no", "line_text"
+    )
+    return lines.union(offsets.where("first IS NULL").select("first_id", "file_name", "first_no", "stand_in"))
 
 
-def write_csv_files(lines: DataFrame, folder: str, name: str, segment_lines: int = SEGMENT_LINES) -> str:
-    """Write the lines verbatim under ``<folder>/<name>/file=<file name>~<segment>``, replacing earlier ones.
+def write_csv_files(lines: DataFrame, folder: str, name: str, part_lines: int = PART_LINES) -> str:
+    """Write each file as ``<folder>/<name>/file=<file name>/part-*.csv``, in place of all earlier ones.
 
-    A file is cut into segments of ``segment_lines``, numbered from 0 and each with the header, so that a
-    huge one is shared among many tasks. Names are URL-encoded, because not every file system takes accents.
+    Parts are in line order by name, and each has the header and at most ``part_lines`` more, so that a huge file
+    is shared among many tasks. Lines are unchanged; one with a carriage return inside stands between empty lines.
+    File names are URL-encoded, because not every file system takes accents.
     """
-    segment = f"greatest(line_no - 2, 0) DIV {segment_lines} AS segment"
-    placed = lines.selectExpr("file_name", segment, "line_no", "line_text")
-    continuations = placed.where(f"line_no > {segment_lines + 1}").select("file_name", "segment").distinct()
-    repeated_headers = continuations.join(placed.where("line_no = 1").drop("segment"), "file_name")
-    segments = placed.unionByName(repeated_headers).selectExpr(
-        "concat(url_encode(file_name), '~', segment) AS file", "line_no", "line_text"
-    )
+    part = f"greatest(line_no - 2, 0) DIV {part_lines} AS part"
+    placed = lines.selectExpr("url_encode(file_name) AS file", part, "line_no", "line_text")
+    continuations = placed.where(f"line_no > {part_lines + 1}").select("file", "part")
+    if last_part := continuations.agg(F.max("part")).first()[0] or 0:
+        placed = placed.unionByName(continuations.distinct().join(placed.where("line_no = 1").drop("part"), "file"))
+    # A file's parts go to consecutive tasks, whose numbers name them.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.repartitionById(n_tasks + last_part, F.expr(f"int(pmod(xxhash64(file), {n_tasks}) + part)"))
+    writer = dealt.sortWithinPartitions("file", "line_no").select("file", "line_text").write.partitionBy("file")
     path = f"{folder}/{name}"
-    ordered = segments.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
-    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy("file").text(path)
+    writer.mode("overwrite").options(**_VERBATIM, partitionOverwriteMode="static", maxRecordsPerFile=0).csv(path)
     return path

@@ -20,8 +20,10 @@ PREVIEW_ROWS = 10
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_text``, its cells as ``header``, and whether it has an ``open_header`` quote."""
-    first_lines = lines.where("line_no = 1").selectExpr("file_name", f"{_content()} AS header_text")
+    """Per file: ``header_text``, its cells as ``header``, and whether it is ``unreadable`` or has an ``open_header``."""
+    first_lines = lines.where("line_no = 1").selectExpr(
+        "file_name", "line_text IS NULL AS unreadable", f"{_content()} AS header_text"
+    )
     return first_lines.selectExpr(
         "*", f"{split_cells('header_text')} AS header", f"{has_open_quote('header_text')} AS open_header"
     )

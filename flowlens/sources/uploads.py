@@ -42,7 +42,8 @@ def judge_uploads(headers: DataFrame, records: DataFrame) -> DataFrame:
     )
     return headers.join(findings, "file_name", "left").selectExpr(
         "file_name",
-        """CASE WHEN open_header OR unparsable THEN 'unparsable'
+        """CASE WHEN unreadable THEN 'unreadable_name'
+                WHEN open_header OR unparsable THEN 'unparsable'
                 WHEN n_rows IS NULL THEN 'no_rows'
                 WHEN size(missing_features) > 0 THEN 'missing_features'
                 WHEN non_numeric THEN 'non_numeric'

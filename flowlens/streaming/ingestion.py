@@ -9,12 +9,14 @@ from flowlens.functions.sql import quoted, quoted_all
 from flowlens.functions.text import trimmed
 from flowlens.schema import FlowLayout
 from flowlens.sources.captures import CAPTURE_SUFFIX, SENSOR_LAYOUT, parse_captures
-from flowlens.sources.csv_files import number_lines, scan_lines
+from flowlens.sources.csv_files import list_files, number_lines, require_readable, scan_lines
 from flowlens.sources.storage import StoragePath
 from flowlens.streaming.feeds import FILES_PER_BATCH
 from flowlens.streaming.sinks import start, table_folder
 from flowlens.workspace import scratch_scope
 
+_LINE_BITS = 38
+
 
 def ingest_captures(
     spark: SparkSession,
@@ -26,15 +28,20 @@ def ingest_captures(
 ) -> StreamingQuery:
     """Append each new file's records, with trimmed labels and null for dirty features, to the table.
 
-    Records are known by ``file_name`` and ``line_no``. Every batch has a ``load_no`` partition of its own,
-    so one that is repeated after a stop replaces itself. An unparsable file stops the stream.
+    Every batch has a ``load_no`` partition of its own, so one that is repeated after a stop replaces itself. A
+    record's ``line_id`` follows from that number and its place in the batch, and never changes. A file that is
+    unparsable, or that Spark cannot open for its name, stops the stream.
     """
-    if not StoragePath(spark, landing_dir).is_folder():
+    landing = StoragePath(spark, landing_dir)
+    if not landing.is_folder():
         raise DataError(f"The landing folder does not exist: {landing_dir}")
+    require_readable(list_files(landing, CAPTURE_SUFFIX))
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        require_readable(list_files(landing, CAPTURE_SUFFIX))
         with scratch_scope():
             records = parse_captures(number_lines(batch), layout, require_labels=False).selectExpr(
+                f"{batch_id << _LINE_BITS} + line_id AS line_id",
                 "file_name",
                 "line_no",
                 *quoted_all(layout.attributes),

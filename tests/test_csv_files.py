@@ -6,15 +6,17 @@ import pytest
 
 from flowlens.errors import ArtifactError, DataError
 from flowlens.jobs.loading import load_captures, open_flows
+from flowlens.jobs.preprocessing import PreprocessingSettings, preprocess_captures
 from flowlens.schema import FlowLayout
 from flowlens.session import default_settings
 from flowlens.sources.captures import parse_captures
 from flowlens.sources.csv_files import read_lines, write_csv_files
-from flowlens.sources.uploads import parse_uploads
+from flowlens.sources.uploads import judge_uploads, parse_uploads
 from tests.builders import INF, csv_lines
 from tests.comparison import rows_of
 
 LAYOUT = FlowLayout("line_id", "attack_type", ("flow_bytes_s", "idle_max"), ("protocol",))
+UNREADABLE = ("_b.csv", ".c.csv", "mon 10:30.csv")
 
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
@@ -81,9 +83,52 @@ def test_uploads_cannot_be_judged_without_features(spark):
         parse_uploads(csv_lines(spark, {"a.csv": ["x", "1"]}), [])
 
 
-def test_an_export_is_verbatim_cut_into_segments_and_replaces_the_earlier_one(spark, folder):
-    lines = [' a,"b ""c"""', "#1,\\", "2,é ", "3,\r\0\t", '"4",', "5,x"]
+@pytest.mark.parametrize("name", UNREADABLE)
+def test_a_capture_that_spark_cannot_open_is_named(spark, tmp_path, name):
+    for own in ("a.csv", name, "_SUCCESS"):
+        (tmp_path / own).write_text("x\n1")
+    with pytest.raises(DataError, match=rf"Rename \['{name}'\]"):
+        read_lines(spark, str(tmp_path), ".csv")
+
+
+def test_every_upload_gets_a_verdict(spark, tmp_path):
+    for name in ("a.csv", *UNREADABLE):
+        (tmp_path / name).write_text("x\n1")
+    (tmp_path / "empty.csv").touch()
+    verdicts = judge_uploads(*parse_uploads(read_lines(spark, str(tmp_path), keep_unreadable=True), ["x"]))
+    expected = {"a.csv": "ok", "empty.csv": "no_rows"} | dict.fromkeys(UNREADABLE, "unreadable_name")
+    assert dict(rows_of(verdicts, "file_name", "status")) == expected
+
+
+def parts_of(folder):
+    (only_file,) = Path(folder).glob("file=*")
+    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(only_file.glob("part-*.csv"))]
+
+
+def test_an_export_is_verbatim_in_ordered_parts_and_replaces_the_earlier_one(spark, folder):
+    lines = [' a,"b ""c"""', "#1,\\", "2,é ", "3,\0\t", '"4",', "5,\rx"]
     write_csv_files(csv_lines(spark, {"old.csv": ["x", "1"]}), folder, "export")
-    path = write_csv_files(csv_lines(spark, {"../ü b.csv": lines}).repartition(3), folder, "export", segment_lines=2)
-    written = [file.read_bytes().decode().split("\n")[:-1] for file in sorted(Path(path).rglob("part-*"))]
-    assert written == [[lines[0], *lines[start : start + 2]] for start in (1, 3, 5)]
+    path = write_csv_files(csv_lines(spark, {"../ü b.csv": lines}).repartition(3), folder, "export", part_lines=2)
+    assert parts_of(path) == [lines[:3], [lines[0], *lines[3:5]], [lines[0], "", lines[5], ""]]
+
+
+def test_a_long_file_is_read_whole_and_exported_like_a_short_one(spark, tmp_path, folder):
+    numbers = [str(number) for number in range(2, 250_001)]
+    (tmp_path / "long.csv").write_text("\n".join(["line", *numbers]))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        lines = read_lines(spark, f"{folder}/long.csv")
+    assert lines.where("line_text != string(line_no)").select("line_no").collect() == [(1,)]
+    parts = parts_of(write_csv_files(lines, folder, "export"))
+    assert [part[0] for part in parts] == ["line"] * 3
+    assert [line for part in parts for line in part[1:]] == numbers
+
+
+def test_captures_are_cleaned_across_files_and_split(spark, folder):
+    header = "Flow Bytes/s,Idle Max,Protocol,Attack Type"
+    monday = [header, *(f"{number},1,TCP,{' DoS' if number % 2 else 'BENIGN'}" for number in range(9))]
+    tuesday = ["Attack Type,Protocol,Flow Bytes/s", "BENIGN,TCP,4", " DoS,UDP,inf", "BENIGN,,4"]
+    lines, unscaled = csv_lines(spark, {"mon.csv": monday, "tue.csv": tuesday}), PreprocessingSettings(scale=False)
+    result = preprocess_captures(lines, folder, LAYOUT, unscaled)
+    kept = [(number + 2, number % 2, number, 1) for number in range(9)] + [(13, 1, 4, 1)]
+    assert rows_of(result, "line_id", "label_code", *LAYOUT.features) == kept
+    assert rows_of(result.where("split = 'test'"), "label") == [("BENIGN",), ("DoS",)]
