@@ -21,16 +21,19 @@ def stream_score_trained_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: LearnerSettings = COMPACT_FOREST
 ) -> DataFrame:
     """Classify live events as they arrive with the folder's saved ``model``, training it first if there is none."""
-    folder, feed = output_folder(spark, out_dir), _live_feed(spark, data_dir)
+    folder = output_folder(spark, out_dir)
     model_dir = f"{folder}/model"
     if not has_published(spark, model_dir):
         publish(spark, fit_classifier(*standardised_examples(spark, data_dir), learner), model_dir)
-    return _appended(scoring.scored_events(feed, load_published(spark, model_dir)), f"{folder}/scored_events")
+    classifier = load_published(spark, model_dir)
+    feed = _live_feed(spark, data_dir, classifier.features)
+    return _appended(scoring.scored_events(feed, classifier), f"{folder}/scored_events")
 
 
 def stream_deployed_model_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the live feed with the deployed forest and keep each event that is malicious or needs review."""
-    alerts = scoring.alerts(_live_feed(spark, data_dir), load_deployed(spark, data_dir))
+    classifier = load_deployed(spark, data_dir)
+    alerts = scoring.alerts(_live_feed(spark, data_dir, classifier.features), classifier)
     return _appended(alerts, f"{output_folder(spark, out_dir)}/alerts")
 
 
@@ -58,8 +61,8 @@ def stream_remove_duplicates(spark: SparkSession, data_dir: str, out_dir: str |
     return _caught_up(monitoring.distinct_measurements(_live_feed(spark, data_dir), FEATURES, folder)).drop(*FEATURES)
 
 
-def _live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "live_flows"), LIVE_FEED_SCHEMA)
+def _live_feed(spark: SparkSession, data_dir: str, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    return read_feed(spark, table_path(data_dir, "live_flows"), LIVE_FEED_SCHEMA, features)
 
 
 def _prediction_feed(spark: SparkSession, data_dir: str) -> DataFrame:

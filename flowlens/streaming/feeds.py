@@ -1,35 +1,64 @@
 """Reading arriving files, and counting each delivery once."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.errors import DataError
+from flowlens.functions.sql import quoted
+from flowlens.functions.text import uri_decoded
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import read_parquet
 
 FILES_PER_BATCH = 10_000
 
+# What a file that lacks a required feature is read as. No sensor measures this, and a double holds it exactly.
+_ABSENT = -0x7ABC_DEF0_1234_0000
+_NAMED_FILES = 10
 
-def read_feed(spark: SparkSession, path: str, declared: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+
+def read_feed(
+    spark: SparkSession, path: str, declared: str, features: Sequence[str] = (), files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that land in a folder, or one such file, as a stream with a ``declared`` schema.
 
-    Spark would read a column that the files lack as null. So a declared column that the files at hand do not
-    have is left out, and a job that needs it fails before it starts.
+    Spark would read a column that a file lacks as null. So every file must have the numeric ``features``: one that
+    does not is named, before the start if it is there already, and else by the batch that it stops. Any other
+    column that the first file at hand lacks is left out, so that a job which needs it fails before it starts.
     """
     location, schema = StoragePath(spark, path), StructType.fromDDL(declared)
     if not location.exists():
         raise DataError(f"The feed does not exist: {path}")
-    with suppress(DataError):
-        delivered = read_parquet(spark, path).columns
-        schema = StructType([column for column in schema if column.name in delivered])
+    if undeclared := [name for name in features if name not in schema.names]:
+        raise DataError(f"The feed has no columns {undeclared}.")
+    for name in features:
+        schema[name].metadata = {"EXISTS_DEFAULT": f"CAST({_ABSENT} AS {schema[name].dataType.simpleString()})"}
+    try:
+        delivered = {*read_parquet(spark, path).columns, *features}
+    except DataError:
+        delivered = set(schema.names)
+    schema = StructType([column for column in schema if column.name in delivered])
+
+    incomplete = F.expr(" OR ".join(["false", *(f"{quoted(name)} = {_ABSENT}" for name in features)]))
+    # Parquet's statistics rule the mark out, so of complete files only the footers are read.
+    at_hand = spark.read.schema(schema).parquet(without_glob(path)).where(incomplete)
+    if complaints := at_hand.select(_complaint(features)).distinct().take(_NAMED_FILES):
+        raise DataError(" ".join(sorted(complaint for (complaint,) in complaints)))
     # Spark streams folders and patterns only, so a single file is given as a pattern that matches just it.
     pattern = without_glob(path) if location.is_folder() else f"{without_glob(path[:-1])}[{without_glob(path[-1])}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    checked = feed.where(F.when(incomplete, F.raise_error(_complaint(features))).otherwise(True))
+    return checked.select(*(F.col(quoted(name)).alias(name, metadata={}) for name in schema.names))
+
+
+def _complaint(features: Sequence[str]) -> Column:
+    lacking = F.concat_ws(", ", *(F.when(F.col(quoted(name)) == _ABSENT, repr(name)) for name in features))
+    file_name = F.expr(uri_decoded("_metadata.file_name"))
+    return F.format_string("The feed's file '%s' lacks the features [%s].", file_name, lacking)
 
 
 def first_arrivals(feed: DataFrame, key: str) -> DataFrame:

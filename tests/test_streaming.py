@@ -5,10 +5,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowlens.errors import DataError
+from flowlens.jobs.loading import open_flows
+from flowlens.jobs.preprocessing import preprocess
+from flowlens.models.deployed import load_deployed
 from flowlens.plans import streams, streams_sql
-from flowlens.schema import FlowLayout
+from flowlens.schema import LIVE_FEED_SCHEMA, FlowLayout
+from flowlens.streaming.feeds import read_feed
 from flowlens.streaming.ingestion import ingest_captures
-from flowlens.streaming.sinks import table_folder
+from flowlens.streaming.scoring import alerts
+from flowlens.streaming.sinks import append_to_table, table_folder
 from tests.comparison import assert_same_table, duckdb_result, rows_of
 from tests.odd_tables import write_odd_tables
 
@@ -68,13 +73,25 @@ def test_a_feed_without_files_gives_an_empty_table(spark, arriving, query):
     assert query(spark, str(arriving)).count() == 0
 
 
-def test_a_feed_that_lacks_a_model_feature_fails_before_it_starts(spark, whole, arriving):
-    incomplete = pq.read_table(whole / FEEDS[0]).drop_columns(["flow_bytes_s", "flow_duration", "idle_min"])
-    pq.write_table(incomplete, arriving / FEEDS[0] / "first.parquet")
-    with pytest.raises(DataError, match=r"\['flow_duration', 'flow_bytes_s'\]"):
+@pytest.mark.parametrize("name", ["a first.parquet", "z last.parquet"])
+def test_a_feed_that_lacks_a_model_feature_fails_before_it_starts(spark, whole, arriving, name):
+    complete = pq.read_table(whole / FEEDS[0])
+    pq.write_table(complete, arriving / FEEDS[0] / "complete.parquet")
+    pq.write_table(complete.drop_columns(["flow_bytes_s", "flow_duration", "idle_min"]), arriving / FEEDS[0] / name)
+    with pytest.raises(DataError, match=rf"'{name}' lacks the features \['flow_duration', 'flow_bytes_s'\]"):
         streams.stream_deployed_model_alerts(spark, str(arriving))
 
 
+def test_a_late_file_that_lacks_a_feature_stops_the_stream(spark, whole, arriving, folder):
+    complete = pq.read_table(whole / FEEDS[0])
+    pq.write_table(complete, arriving / FEEDS[0] / "complete.parquet")
+    classifier = load_deployed(spark, str(whole))
+    feed = read_feed(spark, str(arriving / FEEDS[0]), LIVE_FEED_SCHEMA, classifier.features)
+    pq.write_table(complete.drop_columns(["flow_bytes_s"]), arriving / FEEDS[0] / "late.parquet")
+    with pytest.raises(StreamingQueryException, match=r"'late.parquet' lacks the features \['flow_bytes_s'\]"):
+        append_to_table(alerts(feed, classifier), folder).awaitTermination()
+
+
 def test_each_capture_file_is_loaded_once_and_a_broken_one_is_named(spark, tmp_path):
     landing, out_dir = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
@@ -85,9 +102,23 @@ def test_each_capture_file_is_loaded_once_and_a_broken_one_is_named(spark, tmp_p
         ingest_captures(spark, str(landing), str(out_dir), LAYOUT, files_per_batch=1).awaitTermination()
         return rows_of(spark.read.parquet(table_folder(str(out_dir))).drop("load_no"))
 
-    monday = [("mon day.csv", 2, "DoS", None), ("mon day.csv", 4, "DoS", 2.0)]
+    monday = [(2, "mon day.csv", 2, "DoS", None), (4, "mon day.csv", 4, "DoS", 2.0)]
     assert ingest({"mon day.csv": "Attack Type,Idle Max\n DoS ,inf\n\nDoS,2", "notes.txt": 'a\n"b'}) == monday
     forget_last_commit(out_dir)
-    assert ingest({"tue.csv": "idle max\n3", "wed.csv": ""}) == [*monday, ("tue.csv", 2, None, 3.0)]
+    *again, tuesday = ingest({"tue.csv": "idle max\n3", "wed.csv": ""})
+    assert (again, tuesday[1:]) == (monday, ("tue.csv", 2, None, 3.0))
     with pytest.raises(StreamingQueryException, match="'broken.csv' is unparsable"):
         ingest({"broken.csv": "Idle Max\n1,2"})
+    with pytest.raises(DataError, match="_hidden.csv"):
+        ingest({"_hidden.csv": "Idle Max\n1"})
+
+
+def test_ingested_captures_can_be_preprocessed(spark, tmp_path, folder):
+    (tmp_path / "landing").mkdir()
+    for day in range(2):
+        lines = (f"{'DoS' if number % 2 else 'BENIGN'},{day}.{number}" for number in range(5))
+        (tmp_path / "landing" / f"{day}.csv").write_text("\n".join(["Attack Type,Idle Max", *lines]))
+    ingest_captures(spark, f"{folder}/landing", f"{folder}/ingested", LAYOUT, files_per_batch=1).awaitTermination()
+    result = preprocess(*open_flows(spark, f"{folder}/ingested"), f"{folder}/data")
+    assert result.columns == ["line_id", "split", "label", "label_code", "idle_max"]
+    assert result.select("line_id").distinct().count() == 10
