@@ -36,9 +36,16 @@ def with_records(predictions: DataFrame, flows: DataFrame, columns: Sequence[str
 
 def count_against_truth(predictions: DataFrame, flows: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:
     """Each model's confusion counts over the distinct predictions whose record is known and labelled."""
-    truth = labelled(flows, label_column, ["record_id"]).withColumnRenamed("label", "true_label")
-    per_record = predictions.groupBy("record_id", "model_name", "prediction_label").count()
-    return confusion_counts(per_record.join(truth, "record_id"), ["model_name"], weight="count")
+    pairs = count_per_record(predictions).join(true_labels(flows, label_column), "record_id")
+    return confusion_counts(pairs, ["model_name"], weight="count")
+
+
+def true_labels(flows: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:
+    return labelled(flows, label_column, ["record_id"]).withColumnRenamed("label", "true_label")
+
+
+def count_per_record(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy("record_id", "model_name", "prediction_label").count()
 
 
 def check_alignment(log: DataFrame, flows: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:

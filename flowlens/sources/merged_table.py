@@ -4,59 +4,69 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.sources.storage import without_glob
+from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.versions import Version, VersionedFolder
 
-REWRITE_EVERY = 16
+FOLD_FROM = 8
 
 
 class MergedTable:
     """Rows with equal keys are folded into one by ``combine``, an aggregation that keeps the schema.
 
-    A merge normally writes just its own rows, and reading combines them with the earlier ones. Every
-    ``rewrite_every`` merges the table is rewritten whole, so neither merging nor reading gets slow. Each
-    merge is one version: a stopped merge leaves the table as it was. Versions older than the last rewrite
-    are no longer read and may be expired by a retention rule.
+    A merge writes its rows as a new layer, and reading combines the layers. Once ``fold_from`` recent layers are
+    of like size, the next merge folds just those into its own. A row is thus rewritten only when its layer grows
+    severalfold, and small updates never rewrite a large table. Each merge is one version: a stopped merge leaves
+    the table as it was.
+
+    Layers that this object wrote are deleted at the fold after the one that replaced them, which gives readers
+    time. Those of earlier runs are left to a retention rule; the newest version's note lists the ones in use.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        combine: Callable[[DataFrame], DataFrame],
-        rewrite_every: int = REWRITE_EVERY,
+        self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], fold_from: int = FOLD_FROM
     ):
         self._spark = spark
+        self._folder = StoragePath(spark, folder)
         self._versions = VersionedFolder(spark, folder)
         self._combine = combine
-        self._rewrite_every = rewrite_every
+        self._fold_from = fold_from
+        self._replaced: list[str] = []
 
     def merge(self, updates: DataFrame, merge_id: str | None = None) -> bool:
         """Merge in rows with one row per key. Repeating the last ``merge_id`` does nothing and gives False."""
-        live = self._live_versions()
-        if merge_id is not None and live and live[0].note["merge_id"] == merge_id:
+        if merge_id is not None and merge_id == self.last_merge_id():
             return False
-        whole = len(live) >= self._rewrite_every
-        if whole:
-            updates = self._combine(self._read(live).unionByName(updates))
-        with self._versions.new_version({"merge_id": merge_id, "whole": whole or not live}) as version:
+        layers = _layers(self._versions.newest())
+        if folded := self._due_for_folding(layers):
+            updates = self._combine(updates.unionByName(self._read(folded)))
+        with self._versions.new_version({"merge_id": merge_id, "layers": layers[len(folded) :]}) as version:
             updates.write.parquet(str(version / "rows"))
+        if folded:
+            self._versions.expire(self._replaced)
+            self._replaced = folded
         return True
 
+    def last_merge_id(self) -> str | None:
+        newest = self._versions.newest()
+        return newest.note["merge_id"] if newest else None
+
     def read(self) -> DataFrame | None:
         """The current rows, or ``None`` before the first merge."""
-        live = self._live_versions()
-        if len(live) > 1:
-            return self._combine(self._read(live))
-        return self._read(live) if live else None
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.note["whole"]:
-                break
-        return live
-
-    def _read(self, versions: list[Version]) -> DataFrame:
-        return self._spark.read.parquet(*(without_glob(f"{version.path}/rows") for version in versions))
+        layers = _layers(self._versions.newest())
+        if len(layers) > 1:
+            return self._combine(self._read(layers))
+        return self._read(layers) if layers else None
+
+    def _due_for_folding(self, layers: list[str]) -> list[str]:
+        """The longest run of ``fold_from`` or more newest layers whose oldest is at most twice the others."""
+        sizes = [(self._folder / name).size() for name in layers] if len(layers) >= self._fold_from else []
+        due = [n for n in range(self._fold_from, len(sizes) + 1) if sizes[n - 1] <= 2 * sum(sizes[: n - 1])]
+        return layers[: max(due, default=0)]
+
+    def _read(self, layers: list[str]) -> DataFrame:
+        return self._spark.read.parquet(*(without_glob(f"{self._folder / name}/rows") for name in layers))
+
+
+def _layers(version: Version | None) -> list[str]:
+    """The names of the versions whose rows make up the table at this one, newest first."""
+    return [version.path.name, *version.note["layers"]] if version else []

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from flowlens.functions.sql import named, over, quoted_all
 from flowlens.operators.duplicates import comparable
+from flowlens.operators.lookup_table import LookupTable
 from flowlens.operators.metrics import confusion_counts
 from flowlens.operators.moments import feature_moments, merge_moments
-from flowlens.operators.prediction_log import count_against_truth
+from flowlens.operators.prediction_log import count_per_record, true_labels
 from flowlens.operators.summaries import TALLIES, label_tallies
 from flowlens.streaming.feeds import first_arrivals
 from flowlens.streaming.sinks import RunningSummary
+from flowlens.workspace import checkpointed
 
 
 def hourly_class_shares(log: DataFrame, folder: str) -> RunningSummary:
@@ -42,12 +44,15 @@ def hourly_class_shares(log: DataFrame, folder: str) -> RunningSummary:
 def running_confusion(log: DataFrame, flows: DataFrame, folder: str) -> RunningSummary:
     """Each model's confusion counts against the labels of the fixed table ``flows``, and its accuracy."""
     predictions = log.select("prediction_id", "record_id", "model_name", "prediction_label")
+    truth = LookupTable(true_labels(flows), "record_id")
 
     def present(counts: DataFrame) -> DataFrame:
         n_correct = f"sum(if(true_label = prediction_label, n_predictions, 0)) {over(['model_name'])}"
         return counts.selectExpr("*", f"{n_correct} / sum(n_predictions) {over(['model_name'])} AS model_accuracy")
 
-    summarise = partial(count_against_truth, flows=flows)
+    def summarise(batch: DataFrame) -> DataFrame:
+        return confusion_counts(truth.join(checkpointed(count_per_record(batch))), ["model_name"], weight="count")
+
     combine = partial(confusion_counts, keys=["model_name"], weight="n_predictions")
     return RunningSummary(first_arrivals(predictions, "prediction_id"), folder, summarise, combine, present)
 

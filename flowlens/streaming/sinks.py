@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowlens.session import WIDE_ROW_SETTINGS, default_settings
 from flowlens.sources.merged_table import MergedTable
+from flowlens.workspace import scratch_scope
 
 # The keys seen so far outgrow any heap, so they are kept on disk and checkpointed by their changes.
 _STATE_ON_DISK = {
@@ -45,23 +46,22 @@ class RunningSummary:
         present: Callable[[DataFrame], DataFrame] = lambda summary: summary,
     ):
         self._rows, self._folder, self._summarise, self._present = rows, folder, summarise, present
-        self._combine = combine
+        self._table = MergedTable(rows.sparkSession, table_folder(folder), combine)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         return start(self._rows.sparkSession, self._rows.writeStream.foreachBatch(self._merge), self._folder, interval)
 
     def read(self) -> DataFrame:
         """The summary of all batches merged so far, as ``present`` shows it."""
-        spark = self._rows.sparkSession
-        summary = self._table(spark).read()
+        summary = self._table.read()
         if summary is None:
-            summary = self._summarise(spark.createDataFrame([], self._rows.schema))
+            summary = self._summarise(self._rows.sparkSession.createDataFrame([], self._rows.schema))
         return self._present(summary)
 
+    @scratch_scope()
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._table(batch.sparkSession).merge(self._summarise(batch), merge_id=str(batch_id)):
+        if self._table.last_merge_id() == str(batch_id):
             # A batch that was merged just before a stop still has to run, for Spark to commit its state.
             batch.write.format("noop").mode("append").save()
-
-    def _table(self, spark: SparkSession) -> MergedTable:
-        return MergedTable(spark, table_folder(self._folder), self._combine)
+        else:
+            self._table.merge(self._summarise(batch), merge_id=str(batch_id))
