@@ -1,62 +1,37 @@
 """Reading the metadata documents that training runs leave behind, however damaged."""
 
-import json
-from typing import NoReturn
+import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-_SNAPSHOT = pa.struct(
-    {
-        "available": pa.bool_(),
-        "model_name": pa.string(),
-        "accuracy": pa.float64(),
-        "f1_weighted": pa.float64(),
-        "trained_at": pa.string(),
-    }
-)
+from flowlens.functions.sql import named, quoted
+from flowlens.session import default_settings
+from flowlens.workspace import stored
+
+_JSON_TYPES = {"string": "^STRING", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
 def model_snapshots(runs: DataFrame, column: str = "metadata_json") -> DataFrame:
     """Replace each run's document by its model's name, validation quality and training time.
 
-    Spark's JSON functions accept trailing garbage and numbers in quotes, or reject repeated keys, so the
-    documents go through a strict parser instead.
+    A document is ``available`` if, as a whole, it is a JSON object. Of repeated keys the last counts.
     """
-
-    def parse(documents: pa.Array) -> pa.Array:
-        return pa.array([_snapshot(text) for text in documents.to_pylist()], _SNAPSHOT)
-
-    parsed = runs.withColumn(column, F.arrow_udf(parse, from_arrow_type(_SNAPSHOT))(column))
-    return parsed.select("*", f"{column}.*").drop(column)
-
-
-def _snapshot(text: str | None) -> dict:
-    try:
-        document = json.loads(text or "", parse_int=float, parse_constant=_reject)
-    except (ValueError, RecursionError):
-        document = None
-    if not isinstance(document, dict):
-        return {"available": False}
-    metrics = _entry(document, "validation_metrics", dict, {})
-    return {
-        "available": True,
-        "model_name": _entry(document, "best_model_name", str, "Unknown"),
-        "accuracy": _entry(metrics, "accuracy", float),
-        "f1_weighted": _entry(metrics, "f1_weighted", float),
-        "trained_at": _entry(document, "trained_at", str) or None,
-    }
-
-
-def _entry(document: dict, key: str, kind: type, default: object = None) -> object:
-    value = document.get(key)
-    if not isinstance(value, kind):
-        return default
-    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-    return value.encode(errors="replace").decode() if kind is str else value
-
-
-def _reject(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
+    # Spark stops reading after one value. It reaches a mark behind the document only if nothing else follows that.
+    document, mark = quoted(column), uuid.uuid4().hex
+    is_whole = f"try_variant_get({document}, '$[1]', 'string') = '{mark}'"
+    available = f"({is_whole} AND schema_of_variant(try_variant_get({document}, '$[0]')) LIKE 'OBJECT%') IS TRUE"
+
+    def entry(path: str, kind: str) -> str:
+        value = f"try_variant_get({document}, '$[0].{path}')"
+        return f"if(available AND schema_of_variant({value}) RLIKE '{_JSON_TYPES[kind]}', {kind}({value}), NULL)"
+
+    entries = named(
+        model_name=f"if(available, coalesce({entry('best_model_name', 'string')}, 'Unknown'), NULL)",
+        accuracy=entry("validation_metrics.accuracy", "double"),
+        f1_weighted=entry("validation_metrics.f1_weighted", "double"),
+        trained_at=f"nullif({entry('trained_at', 'string')}, '')",
+    )
+    with default_settings(runs.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        marked = runs.withColumn(column, F.expr(f"""try_parse_json(concat('[', {document}, ',"{mark}"]'))"""))
+        return stored(marked.withColumn("available", F.expr(available)).select("*", *entries).drop(column))

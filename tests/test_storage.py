@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from flowlens.errors import DataError, SettingError
 from flowlens.jobs.latest_predictions import LatestPredictions
+from flowlens.operators.lookup_table import LookupTable
 from flowlens.schema import PREDICTION_LOG_SCHEMA
 from flowlens.session import default_settings
+from flowlens.sources.csv_files import read_lines
 from flowlens.sources.merged_table import MergedTable
 from flowlens.sources.run_metadata import model_snapshots
 from flowlens.sources.tables import collect_bounded, read_table, small_table
@@ -68,13 +71,48 @@ def test_an_absent_table_and_an_oversized_collect_fail_clearly(spark, folder):
 
 
 def test_merges_add_up_across_rewrites_and_a_repeated_one_is_ignored(spark, folder):
-    table = MergedTable(spark, folder, summed, rewrite_every=2)
+    table = MergedTable(spark, folder, summed, fold_from=2)
     assert table.read() is None
     for number in (0, 1, 1, 2, 2, 3):
         table.merge(frame(spark, key=["all", f"k{number}"], n=[1, 1]), merge_id=str(number))
     assert dict(rows_of(table.read())) == {"all": 4, "k0": 1, "k1": 1, "k2": 1, "k3": 1}
 
 
+def test_small_merges_leave_a_large_layer_alone_and_replaced_layers_expire(spark, tmp_path, folder):
+    table = MergedTable(spark, folder, summed, fold_from=2)
+    table.merge(spark.range(50_000).selectExpr("md5(string(id)) AS key", "0L AS n"))
+    for _ in range(7):
+        table.merge(frame(spark, key=["a"], n=[1]))
+    assert rows_of(table.read().selectExpr("count(1)", "sum(n)")) == [(50_001, 7)]
+    large, *small = sorted(tmp_path.iterdir())
+    assert large.name == "v00000001" and len(small) <= 3
+    assert all(spark.read.parquet(str(layer / "rows")).count() == 1 for layer in small)
+
+
+def test_layers_of_an_earlier_run_are_never_deleted(spark, tmp_path, folder):
+    MergedTable(spark, folder, summed).merge(frame(spark, key=["a"], n=[1]))
+    table = MergedTable(spark, folder, summed, fold_from=2)
+    for _ in range(4):
+        table.merge(frame(spark, key=["a"], n=[1]))
+    assert [path.name[-1] for path in sorted(tmp_path.iterdir())] == ["1", "3", "4", "5"]
+
+
+def test_a_batch_reads_only_the_buckets_that_it_names(spark):
+    lookup = LookupTable(spark.range(400).selectExpr("id AS key", "id * 2 AS double"), "key", bucket_rows=20)
+    joined = lookup.join(frame(spark, key=[7, 7, 999], n=[1, 2, 3]).selectExpr("int(key) AS key", "n"))
+    assert rows_of(joined, "key", "double", "n") == [(7, 14, 1), (7, 14, 2)]
+    assert re.search(r"PartitionFilters: \[bucket#\w+ IN \(\d+,\d+\)\]", joined._jdf.queryExecution().toString())
+
+
+def test_reading_leaves_the_sessions_settings_alone(spark, small_tables, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    (tmp_path / "a.csv").write_text("x")
+    read_table(session, small_tables, "flows")
+    read_lines(session, str(tmp_path))
+    assert session.conf.getAll == before
+
+
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), summed)
     table.merge(frame(spark, key=["a"], n=[1]))
@@ -103,3 +141,8 @@ def test_of_repeated_metadata_keys_the_last_counts_and_nan_is_not_json(spark):
     documents = ['{"best_model_name": "a", "best_model_name": "b"}', '{"validation_metrics": {"accuracy": NaN}}']
     snapshots = model_snapshots(frame(spark, metadata_json=documents))
     assert rows_of(snapshots, "available", "model_name") == [(False, None), (True, "b")]
+
+
+def test_nothing_may_follow_a_metadata_document(spark):
+    snapshots = model_snapshots(frame(spark, metadata_json=["{}] x", "{},{}", '{},"a"]', "{} {}", " {}\n"]))
+    assert rows_of(snapshots, "available") == [(False,)] * 4 + [(True,)]
