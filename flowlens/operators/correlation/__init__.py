@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flowlens.errors import SettingError
+from flowlens.operators.columns import replace_columns
 from flowlens.operators.correlation.kendall import kendall
 from flowlens.operators.correlation.pearson import pearson
 from flowlens.operators.correlation.spearman import spearman
@@ -34,6 +35,5 @@ def correlation_matrix(rows: DataFrame, key: str, features: Sequence[Moments], m
 def symmetric(triangle: DataFrame) -> DataFrame:
     """Give each pair of different features in both orders."""
     mirrored = triangle.selectExpr("*", "explode(array_distinct(array(feature_a, feature_b))) AS first")
-    return mirrored.selectExpr(
-        "first AS feature_a", "if(first = feature_a, feature_b, feature_a) AS feature_b", "n_pairs", "correlation"
-    )
+    swapped = {"feature_a": "first", "feature_b": "if(first = feature_a, feature_b, feature_a)"}
+    return replace_columns(mirrored, swapped).drop("first")

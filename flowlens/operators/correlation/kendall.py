@@ -26,11 +26,13 @@ from flowlens.sources.tables import small_table
 
 TOLERANCE = 0.02
 BLOCK_ROWS = 250_000
+# A task sends one set of tables however many rows it reads, so tasks are made large.
+TASK_ROWS = 20_000_000
+TABLES_PER_MERGE = 256
 
 _SAMPLE_PER_BIN = 40
 _RECOUNTED_TOGETHER = 24
-_TABLES_PER_MERGE = 256
-_TABLE_SCHEMA = "pair_no bigint, shard bigint, cells binary, counts binary"
+_TABLE_SCHEMA = "pair_no bigint, shard bigint, n_cells bigint, counts binary"
 _ESTIMATE_SCHEMA = "pair_no bigint, n_pairs bigint, correlation double, settled boolean"
 
 
@@ -79,24 +81,28 @@ def _estimate(
     cuts = cut_points(_sample(rows, key, n_values, n_bins * _SAMPLE_PER_BIN), features, n_bins)
     bins = [_Bins.between(cuts[name]) for name in features]
     places = [(features.index(a), features.index(b)) for a, b in pairs]
-    n_shards = math.ceil(max(1, *n_values.values()) / BLOCK_ROWS / _TABLES_PER_MERGE)
+    n_busy = rows.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(n_busy, math.ceil(max(n_values.values()) / TASK_ROWS))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_no, block in enumerate(blocks(batches, BLOCK_ROWS), TaskContext.get().partitionId()):
+        tables = {}
+        for block in blocks(batches, BLOCK_ROWS):
             matrix = feature_matrix(block["inputs"], len(bins))
             codes = [own.codes(values) for own, values in zip(bins, matrix, strict=True)]
-            tables = (np.bincount(codes[a] * bins[b].n_codes + codes[b]) for a, b in places)
-            yield pa.RecordBatch.from_pylist(
-                [_sparse(pair_no, block_no % n_shards, table) for pair_no, table in enumerate(tables)]
-            )
+            for pair_no, (a, b) in enumerate(places):
+                cells, n_cells = codes[a] * bins[b].n_codes + codes[b], bins[a].n_codes * bins[b].n_codes
+                tables[pair_no] = tables.get(pair_no, 0) + np.bincount(cells, minlength=n_cells)
+        if tables:
+            shard = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pylist([_packed(pair_no, shard, table) for pair_no, table in tables.items()])
 
     def merge(group: tuple, tables: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_sparse(group[0].as_py(), 0, _added_up(tables))])
+        return pa.Table.from_pylist([_packed(group[0].as_py(), group[1].as_py(), _added_up(tables))])
 
     def conclude(group: tuple, tables: pa.Table) -> pa.Table:
         pair_no = group[0].as_py()
         a, b = (bins[place] for place in places[pair_no])
-        table = _added_up(tables, a.n_codes * b.n_codes).reshape(a.n_codes, b.n_codes)[:-1, :-1]
+        table = _added_up(tables).astype(float).reshape(a.n_codes, b.n_codes)[:-1, :-1]
         correlation, settled = _tau(table, a, b, tolerance)
         return pa.table(
             {
@@ -107,9 +113,11 @@ def _estimate(
             }
         )
 
-    tables = packed_features(rows, features).mapInArrow(count, _TABLE_SCHEMA)
-    if n_shards > 1:
-        tables = tables.groupBy("pair_no", "shard").applyInArrow(merge, _TABLE_SCHEMA)
+    tables = packed_features(rows, features).coalesce(n_shards).mapInArrow(count, _TABLE_SCHEMA)
+    while n_shards > TABLES_PER_MERGE:
+        n_shards = math.ceil(n_shards / TABLES_PER_MERGE)
+        shards = tables.withColumn("shard", tables.shard % n_shards).groupBy("pair_no", "shard")
+        tables = shards.applyInArrow(merge, _TABLE_SCHEMA)
     found = {row.pair_no: row for row in tables.groupBy("pair_no").applyInArrow(conclude, _ESTIMATE_SCHEMA).collect()}
     return [found.get(pair_no, Row(n_pairs=0, correlation=None, settled=True)) for pair_no in range(len(pairs))]
 
@@ -144,15 +152,16 @@ class _Bins:
         return np.where(np.isfinite(values), np.searchsorted(self.upper, values), self.n_codes - 1)
 
 
-def _sparse(pair_no: int, shard: int, table: np.ndarray) -> dict:
-    cells = np.flatnonzero(table).astype(np.uint32)
-    counts = table[cells].astype(np.uint32)
-    return {"pair_no": pair_no, "shard": shard, "cells": cells.tobytes(), "counts": counts.tobytes()}
+def _packed(pair_no: int, shard: int, table: np.ndarray) -> dict:
+    """64-bit counts, byte by byte: all their lowest bytes first. The higher ones compress to next to nothing."""
+    counts = pa.compress(table.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    return {"pair_no": pair_no, "shard": shard, "n_cells": len(table), "counts": counts}
 
 
-def _added_up(tables: pa.Table, n_cells: int = 0) -> np.ndarray:
-    cells, counts = (np.frombuffer(b"".join(tables[name].to_pylist()), np.uint32) for name in ("cells", "counts"))
-    return np.bincount(cells, counts, minlength=n_cells)
+def _added_up(tables: pa.Table) -> np.ndarray:
+    n_bytes = 8 * tables["n_cells"][0].as_py()
+    planes = (np.frombuffer(pa.decompress(own.as_buffer(), n_bytes, "zstd"), np.uint8) for own in tables["counts"])
+    return sum(own.reshape(8, -1).T.ravel().view(np.int64) for own in planes)
 
 
 def _tau(table: np.ndarray, bins_a: _Bins, bins_b: _Bins, tolerance: float) -> tuple[float | None, bool]:

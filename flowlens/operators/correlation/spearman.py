@@ -8,8 +8,8 @@ coefficient is a ratio of plain sums of scores. Scores come from a distributed s
 2. the pieces of a range meet and are scored within it, while range totals give the rest of the score;
 3. the pieces of a block meet again, and their scores are multiplied row by row.
 
-A value on a range boundary forms a range of its own. Its cells all tie and need not meet, so a value that
-fills half the table causes no skew. Cells travel in arrays, which keeps the shuffles cheap.
+A value on a range boundary forms a range of its own. Its cells all tie and skip step 2, so a value that fills
+most of the table is never shuffled by value. Other cells travel in arrays, with one bit for each partner.
 """
 
 import math
@@ -29,8 +29,10 @@ from flowlens.functions.sql import array, literal, named, over, quoted
 from flowlens.operators.blocks import blocks, feature_matrix
 from flowlens.operators.columns import packed_features
 from flowlens.operators.correlation.coefficient import coefficient
+from flowlens.operators.joins import attach
 from flowlens.operators.quantiles import cut_points
-from flowlens.workspace import checkpointed
+from flowlens.sources.tables import collected
+from flowlens.workspace import scratch_scope, stored
 
 BLOCK_ROWS = 20_000
 RANGE_ROWS = 200_000
@@ -39,14 +41,14 @@ RANGE_ROWS = 200_000
 _MAX_RANGES = 1 << 16
 _SAMPLE_PER_RANGE = 20
 
-_PIECE_SCHEMA = (
-    "block bigint, feature bigint, range_no bigint, n_cells bigint, slots binary, cells binary, "
-    "with_partner binary, totals array<bigint>"
-)
-_SCORED_SCHEMA = "block bigint, feature bigint, n_cells bigint, slots binary, range_score array<bigint>, scores binary"
+_RANGE = ["feature", "range_no"]
+_PIECE = "block bigint, feature bigint, range_no bigint"
+_PIECE_SCHEMA = f"{_PIECE}, n_cells bigint, slots binary, cells binary, with_partner binary, gaps map<bigint, bigint>"
+_SCORED_SCHEMA = f"{_PIECE}, range_score array<bigint>, scores binary"
 _SUMS_SCHEMA = "a bigint, b bigint, n bigint, squares_a double, squares_b double, products double"
 
 
+@scratch_scope()
 def spearman(rows: DataFrame, key: str, n_values: Mapping[str, int], range_rows: int = RANGE_ROWS) -> DataFrame:
     """One row per unordered pair of the features in ``n_values``, which counts their finite values."""
     features, n_rows = sorted(n_values), rows.count()
@@ -63,24 +65,23 @@ def spearman(rows: DataFrame, key: str, n_values: Mapping[str, int], range_rows:
     )
 
     # Blocks are numbered by position, so they are fixed before being used twice.
-    pieces = checkpointed(packed_features(rows, features).mapInArrow(ranking.cut_into_pieces, _PIECE_SCHEMA))
-    sums = (
-        pieces.join(_range_scores(pieces, len(ranking.partners)), ["feature", "range_no"])
-        .withColumn("salt", F.expr("if(range_no % 2 = 1, block, 0)"))
-        .groupBy("feature", "range_no", "salt")
-        .applyInArrow(lambda in_range: ranking.score_range(in_range), _SCORED_SCHEMA)
-        .groupBy("block")
-        .applyInArrow(lambda in_block: ranking.multiply_scores(in_block), _SUMS_SCHEMA)
-    )
+    pieces = stored(packed_features(rows, features).mapInArrow(ranking.cut_into_pieces, _PIECE_SCHEMA))
+    range_scores = stored(_range_scores(pieces, len(ranking.partners)))
+    mixed = pieces.where("range_no % 2 = 0").select("block", *_RANGE, "n_cells", "cells", "with_partner")
+    ranges = mixed.groupBy(*_RANGE).cogroup(range_scores.where("range_no % 2 = 0").groupBy(*_RANGE))
+    tied = attach(pieces.where("range_no % 2 = 1").select("block", *_RANGE), range_scores, _RANGE, "block")
+    scored = ranges.applyInArrow(lambda in_range, of_range: ranking.score_range(in_range, of_range), _SCORED_SCHEMA)
+    by_block = scored.unionByName(tied.withColumn("scores", F.lit(b""))).groupBy("block")
+    slots = pieces.select("block", *_RANGE, "n_cells", "slots").groupBy("block")
+    sums = by_block.cogroup(slots).applyInArrow(lambda a, b: ranking.multiply_scores(a, b), _SUMS_SCHEMA)
     pairs = sums.selectExpr("*", *(f"{literal(features)}[int({side})] AS feature_{side}" for side in "ab"))
-    return pairs.groupBy("feature_a", "feature_b").agg(
-        *named(n_pairs="sum(n)", correlation=coefficient("sum(products)", "sum(squares_a)", "sum(squares_b)"))
-    )
+    totals = named(n_pairs="sum(n)", correlation=coefficient("sum(products)", "sum(squares_a)", "sum(squares_b)"))
+    return collected(pairs.groupBy("feature_a", "feature_b").agg(*totals), len(features) ** 2, "pairs")
 
 
 def _range_scores(pieces: DataFrame, n_partners: int) -> DataFrame:
     """Per range and partner, the cells in lower ranges minus the cells in higher ones."""
-    totals = {f"n_{partner}": f"sum(totals[{partner}])" for partner in range(n_partners)}
+    totals = {f"n_{partner}": f"sum(n_cells - coalesce(gaps[{partner}], 0))" for partner in range(n_partners)}
     ranges = pieces.groupBy("feature", "range_no").agg(*named(**totals))
     score = array(f"2 * sum({n}) {over(['feature'], 'range_no')} - {n} - sum({n}) {over(['feature'])}" for n in totals)
     return ranges.selectExpr("feature", "range_no", f"{score} AS range_score")
@@ -95,6 +96,16 @@ def _unpacked(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), dtype)
 
 
+def _squeezed(scores: np.ndarray) -> bytes:
+    """Cells are in value order and their scores hardly differ by partner, so second differences are mostly 0."""
+    return pa.compress(np.diff(np.diff(scores, axis=0, prepend=np.int32(0)), prepend=np.int32(0)), "zstd", asbytes=True)
+
+
+def _unsqueezed(squeezed: bytes, n_cells: int, n_partners: int) -> np.ndarray:
+    differences = np.frombuffer(pa.decompress(squeezed, 4 * n_cells * n_partners, "zstd"), np.int32)
+    return differences.reshape(n_cells, n_partners).cumsum(axis=1).cumsum(axis=0)
+
+
 @dataclass(frozen=True)
 class _Ranking:
     """The three task-side steps. ``partners[partner_of[f]]`` is finite exactly where feature ``f`` is."""
@@ -117,39 +128,49 @@ class _Ranking:
                 range_nos = np.searchsorted(cuts, cells, "left") + np.searchsorted(cuts, cells, "right")
                 range_nos, starts = np.unique(range_nos, return_index=True)
                 bounds = np.append(starts, len(slots))
+                gaps = np.add.reduceat(~with_partner, starts, dtype=np.int64)
+                gap_bounds = np.append(0, np.count_nonzero(gaps, axis=1).cumsum())
+                travels = np.repeat(range_nos % 2 == 0, np.diff(bounds))
+                travelling_bounds = np.append(0, travels.cumsum())[bounds]
                 yield pa.record_batch(
                     {
                         "block": np.full(len(starts), block_no),
                         "feature": np.full(len(starts), feature),
                         "range_no": range_nos,
                         "n_cells": np.diff(bounds),
-                        "slots": _packed(slots.astype(np.int32), bounds),
-                        "cells": _packed(cells, bounds),
-                        "with_partner": _packed(with_partner, bounds),
-                        "totals": list(np.add.reduceat(with_partner, starts, dtype=np.int64)),
+                        "slots": _packed(slots.astype(np.uint16), bounds),
+                        "cells": _packed(cells[travels], travelling_bounds),
+                        "with_partner": _packed(np.packbits(with_partner[travels], axis=1), travelling_bounds),
+                        "gaps": pa.MapArray.from_arrays(gap_bounds, np.nonzero(gaps)[1], gaps[gaps > 0]),
                     }
                 )
 
-    def score_range(self, pieces: pa.Table) -> pa.Table:
+    def score_range(self, pieces: pa.Table, of_range: pa.Table) -> pa.Table:
         _, value_no = np.unique(_unpacked(pieces["cells"], np.float64), return_inverse=True)
-        with_partner = _unpacked(pieces["with_partner"], bool).reshape(len(value_no), -1)
+        bits = _unpacked(pieces["with_partner"], np.uint8).reshape(len(value_no), -1)
+        with_partner = np.unpackbits(bits, axis=1, count=len(self.partners))
         tied = np.column_stack([np.bincount(value_no, present) for present in with_partner.T])
         up_to = tied.cumsum(axis=0)
         scores = (2 * up_to - tied - up_to[-1]).astype(np.int32)[value_no]
         bounds = np.append(0, pieces["n_cells"].to_numpy().cumsum())
-        kept = pieces.select(["block", "feature", "n_cells", "slots", "range_score"])
-        return kept.append_column("scores", _packed(scores, bounds))
+        scored = pieces.select(["block", *_RANGE])
+        scored = scored.append_column("range_score", of_range["range_score"].take(np.zeros(pieces.num_rows, int)))
+        return scored.append_column("scores", [[_squeezed(scores[start:end]) for start, end in pairwise(bounds)]])
 
-    def multiply_scores(self, pieces: pa.Table) -> pa.Table:
+    def multiply_scores(self, scored: pa.Table, placed: pa.Table) -> pa.Table:
+        scored, placed = (table.sort_by([(name, "ascending") for name in _RANGE]) for table in (scored, placed))
+        pieces = scored.append_column("n_cells", placed["n_cells"]).append_column("slots", placed["slots"])
         n_features, n_partners = len(self.partner_of), len(self.partners)
-        n_slots = _unpacked(pieces["slots"], np.int32).max() + 1
+        n_slots = int(_unpacked(pieces["slots"], np.uint16).max()) + 1
         scores, finite = np.zeros((n_features, n_partners, n_slots)), np.zeros((n_features, n_slots))
         for feature in range(n_features):
             own = pieces.filter(pc.equal(pieces["feature"], feature))
-            slots = _unpacked(own["slots"], np.int32)
-            of_range = pc.list_flatten(own["range_score"]).to_numpy().reshape(-1, n_partners)
-            in_range = _unpacked(own["scores"], np.int32).reshape(-1, n_partners)
-            scores[feature, :, slots] = of_range.repeat(own["n_cells"].to_numpy(), axis=0) + in_range
+            slots, n_cells = _unpacked(own["slots"], np.uint16), own["n_cells"].to_numpy()
+            of_cells = pc.list_flatten(own["range_score"]).to_numpy().reshape(-1, n_partners).repeat(n_cells, axis=0)
+            for squeezed, (start, end) in zip(own["scores"].to_pylist(), pairwise([0, *n_cells.cumsum()]), strict=True):
+                if squeezed:
+                    of_cells[start:end] += _unsqueezed(squeezed, end - start, n_partners)
+            scores[feature, :, slots] = of_cells
             finite[feature, slots] = 1
         scores *= finite[self.partners]
 

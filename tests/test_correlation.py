@@ -9,9 +9,10 @@ from flowlens.operators import joins
 from flowlens.operators.correlation import correlation_matrix
 from flowlens.operators.correlation.kendall import kendall
 from flowlens.operators.correlation.pearson import pearson_by_group
-from flowlens.operators.correlation.spearman import spearman
+from flowlens.operators.correlation.spearman import _Ranking, spearman
 from flowlens.operators.moments import collect_moments
 from flowlens.plans.profiling import correlation_kendall
+from flowlens.session import default_settings
 from tests.builders import NAN, awkward_columns, finite, frame
 
 
@@ -62,6 +63,29 @@ def test_ranks_do_not_depend_on_how_values_are_cut_into_ranges(spark):
     assert_coefficients(spearman(rows, "key", n_values, range_rows=25).collect(), columns, of_ranks, 1e-12)
 
 
+def test_a_dominant_value_is_never_gathered_for_ranking(spark, monkeypatch):
+    random, score_range = np.random.default_rng(3), _Ranking.score_range
+    columns = {"idle": random.random(3000) * (random.random(3000) > 0.83), "size": random.random(3000)}
+
+    def bounded(ranking, pieces, of_range):
+        if sum(pieces["n_cells"].to_pylist()) > 500:
+            raise MemoryError
+        return score_range(ranking, pieces, of_range)
+
+    monkeypatch.setattr(_Ranking, "score_range", bounded)
+    rows, n_values = keyed(spark, columns)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_coefficients(spearman(rows, "key", n_values, range_rows=100).collect(), columns, of_ranks, 1e-12)
+
+
+def test_kendall_is_the_same_with_many_blocks_and_merge_levels(spark, monkeypatch):
+    rows, n_values = keyed(spark, awkward_columns())
+    expected = sorted(kendall(rows, "key", n_values).collect())
+    for name, value in {"BLOCK_ROWS": 30, "TABLES_PER_MERGE": 2}.items():
+        monkeypatch.setitem(kendall.__globals__, name, value)
+    assert sorted(kendall(rows, "key", n_values).collect()) == expected
+
+
 def test_kendall_recounts_a_pair_whose_shared_rows_fall_into_one_bin(spark):
     x = np.arange(20_000.0)
     columns = {"x": x, "y": np.where(x < 40, np.sin(x) - x / 20, NAN)}
