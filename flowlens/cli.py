@@ -9,21 +9,27 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from flowlens.errors import FlowLensError
+from flowlens.jobs.batch_analysis import N_BINNED_FEATURES
 from flowlens.jobs.evaluation import evaluate_published
-from flowlens.jobs.exploration import ExplorationSettings, explore
+from flowlens.jobs.exploration import ExplorationSettings, explore, profile_captures
 from flowlens.jobs.feature_selection import N_SELECTED, RANKING_FOREST, select_features
 from flowlens.jobs.loading import open_flows
 from flowlens.jobs.preprocessing import PreprocessingSettings, preprocess
 from flowlens.jobs.stages import STAGES, FlowSource, RunSettings, TrainingRun
 from flowlens.jobs.training import TrainingSettings, train_and_select
+from flowlens.jobs.tuning import N_FOLDS, TUNED_DEPTHS, TUNED_TREES, forest_grid, tune_and_refit
+from flowlens.jobs.upload_analysis import analyse_uploads, report_on_uploads
 from flowlens.jobs.upload_scoring import score_uploads
 from flowlens.models.boosting import BoostingSettings
+from flowlens.models.classifier import Classifier
 from flowlens.models.deployed import load_deployed, load_feature_headers
 from flowlens.models.forest import ForestSettings
 from flowlens.models.registry import load_published
+from flowlens.models.training_set import MAX_TRAINING_ROWS
 from flowlens.operators.correlation import METHODS
 from flowlens.operators.splits import SEED, TEST_FRACTION, VALIDATION_FRACTION
 from flowlens.plans.catalogue import QUERIES, run_query
+from flowlens.plans.inputs import as_examples
 from flowlens.schema import IDENTIFIER_COLUMNS, LABEL_COLUMN
 from flowlens.session import build_session
 from flowlens.sources.csv_files import read_lines
@@ -31,7 +37,7 @@ from flowlens.sources.tables import write_table
 from flowlens.streaming.ingestion import ingest_captures
 
 _OPTIONS = {
-    "input": {"required": True, "help": "a CSV file or a folder of them; labelled flows may be a .parquet table"},
+    "input": {"required": True, "help": "a CSV file or a folder of them; labelled flows may be a table"},
     "work-dir": {"required": True, "help": "the folder for a run's data, model and reports"},
     "data-dir": {"required": True, "help": "the folder of the train and test tables"},
     "model-dir": {"required": True, "help": "the folder of published models"},
@@ -52,6 +58,12 @@ _OPTIONS = {
     "forest-trees": {"type": int, "default": ForestSettings.n_trees, "help": "the size of the candidate forest"},
     "boosting-rounds": {"type": int, "default": BoostingSettings.n_rounds, "help": "the rounds of the boosted model"},
     "validation-fraction": {"type": float, "default": VALIDATION_FRACTION, "help": "the share that picks the winner"},
+    "max-training-rows": {"type": int, "default": MAX_TRAINING_ROWS, "help": "of more rows, fit a sample of this size"},
+    "depths": {"type": int, "nargs": "+", "default": TUNED_DEPTHS, "help": "the depths of the competing forests"},
+    "trees": {"type": int, "default": TUNED_TREES, "help": "the size of the competing forests"},
+    "folds": {"type": int, "default": N_FOLDS, "help": "the number of cross-validation folds"},
+    "bin": {"nargs": "*", "default": (), "metavar": "HEADER", "help": "further columns that get a histogram"},
+    "bin-first": {"type": int, "default": N_BINNED_FEATURES, "help": "how many leading numeric columns get one"},
     "seed": {"type": int, "default": SEED, "help": "the seed of splits and learners"},
     "correlation": {"choices": METHODS, "default": METHODS[0], "help": "the coefficient of the correlation matrix"},
     "deployed": {"action": "store_true", "help": "the model folder holds a forest as tables of nodes"},
@@ -59,7 +71,7 @@ _OPTIONS = {
 }
 _PREPROCESSING = ("label-column", "identifiers", "test-fraction", "keep-duplicates", "unstratified", "unscaled")
 _SELECTION = ("n-features", "ranking-trees", "ranking-depth")
-_TRAINING = ("forest-trees", "boosting-rounds", "validation-fraction")
+_TRAINING = ("forest-trees", "boosting-rounds", "validation-fraction", "max-training-rows")
 
 _log = logging.getLogger("flowlens")
 
@@ -104,13 +116,34 @@ def _explore(spark: SparkSession, options: Namespace) -> None:
     explore(flows, layout, options.report_dir, ExplorationSettings(correlation_method=options.correlation))
 
 
+def _profile(spark: SparkSession, options: Namespace) -> None:
+    """Write the exploratory report of any CSV files, finding their columns and types in the files themselves."""
+    settings = ExplorationSettings(correlation_method=options.correlation)
+    profile_captures(spark, options.input, options.report_dir, options.label_column, settings).show()
+
+
+def _tune(spark: SparkSession, options: Namespace) -> None:
+    """Choose a forest's depth and class weights by cross-validation and publish the refitted winner."""
+    examples, scaler = as_examples(*open_flows(spark, options.input, options.label_column, options.identifiers))
+    candidates = forest_grid(options.depths, options.trees, options.seed)
+    tune_and_refit(examples, scaler, options.model_dir, candidates, options.folds, options.seed)
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Classify unlabelled CSV files and export them with their predictions."""
-    if options.deployed:
-        classifier, headers = load_deployed(spark, options.model_dir), load_feature_headers(spark, options.model_dir)
-    else:
-        classifier, headers = load_published(spark, options.model_dir), None
-    score_uploads(read_lines(spark, options.input), classifier, options.out_dir, headers)
+    classifier, headers = _model(spark, options)
+    score_uploads(read_lines(spark, options.input, keep_unreadable=True), classifier, options.out_dir, headers)
+
+
+def _analyse(spark: SparkSession, options: Namespace) -> None:
+    """Classify unlabelled CSV files and write an analyst's report on each."""
+    (classifier, headers), lines = _model(spark, options), read_lines(spark, options.input, keep_unreadable=True)
+    analyse_uploads(lines, classifier, options.out_dir, headers, options.bin, options.bin_first).show()
+
+
+def _reanalyse(spark: SparkSession, options: Namespace) -> None:
+    """Write the report of 'analyse' again with other histograms, without scoring again."""
+    report_on_uploads(spark, options.out_dir, options.bin, options.bin_first).show()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -130,12 +163,22 @@ _COMMANDS = {
     "train": (_train, ("data-dir", "model-dir", *_TRAINING, "seed")),
     "evaluate": (_evaluate, ("data-dir", "model-dir", "report-dir")),
     "explore": (_explore, ("input", "report-dir", "label-column", "correlation")),
+    "profile": (_profile, ("input", "report-dir", "label-column", "correlation")),
+    "tune": (_tune, ("input", "model-dir", "label-column", "identifiers", "depths", "trees", "folds", "seed")),
     "score": (_score, ("input", "model-dir", "out-dir", "deployed")),
+    "analyse": (_analyse, ("input", "model-dir", "out-dir", "deployed", "bin", "bin-first")),
+    "reanalyse": (_reanalyse, ("out-dir", "bin", "bin-first")),
     "ingest": (_ingest, ("input", "out-dir", "interval")),
     "query": (_query, ("name", "tables", "out-dir")),
 }
 
 
+def _model(spark: SparkSession, options: Namespace) -> tuple[Classifier, dict[str, str] | None]:
+    if options.deployed:
+        return load_deployed(spark, options.model_dir), load_feature_headers(spark, options.model_dir)
+    return load_published(spark, options.model_dir), None
+
+
 def _preprocessing(options: Namespace) -> PreprocessingSettings:
     return PreprocessingSettings(
         test_fraction=options.test_fraction,
@@ -151,8 +194,9 @@ def _ranking_forest(options: Namespace) -> ForestSettings:
 
 
 def _training(options: Namespace) -> TrainingSettings:
-    forest = ForestSettings(n_trees=options.forest_trees, seed=options.seed)
-    boosted = BoostingSettings(n_rounds=options.boosting_rounds, seed=options.seed)
+    shared = {"seed": options.seed, "max_training_rows": options.max_training_rows}
+    forest = ForestSettings(n_trees=options.forest_trees, **shared)
+    boosted = BoostingSettings(n_rounds=options.boosting_rounds, **shared)
     return TrainingSettings(forest, boosted, options.validation_fraction, options.seed)
 
 

@@ -23,11 +23,13 @@ N_BINNED_FEATURES = 6
 FEATURE_BINS = 30
 
 
-def analyse_batches(log: DataFrame, flows: DataFrame, features: Sequence[str], report_dir: str) -> DataFrame:
-    """Write the report and return one row of key figures per batch."""
+def analyse_batches(
+    log: DataFrame, flows: DataFrame, features: Sequence[str], report_dir: str, picks: Sequence[str] = ()
+) -> DataFrame:
+    """Write the report and return each batch's key figures. The ``picks``, or else the first features, are binned."""
     require_rows(log, "the prediction log")
     predictions = stored(distinct_predictions(log, "batch_id", "record_id", "prediction_label", "confidence"))
-    binned_features = features[:N_BINNED_FEATURES]
+    binned_features = picks or features[:N_BINNED_FEATURES]
     inputs = batch_inputs(predictions, flows, binned_features)
 
     def report_breakdown() -> DataFrame:

@@ -1,20 +1,30 @@
 """The exploratory report of a flow table: one CSV folder for the data behind each chart."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowlens.functions.sql import quoted
 from flowlens.operators.columns import labelled
 from flowlens.operators.correlation import correlation_matrix
-from flowlens.operators.distributions import class_boxplots, density_curves, feature_histograms
+from flowlens.operators.distributions import class_boxplots, density_curves, feature_bin_counts, histogram_rows
 from flowlens.operators.labels import class_counts, class_distribution
-from flowlens.operators.moments import most_variable
-from flowlens.operators.overview import OVERVIEW_SCHEMA, describe_table, missing_value_ranking
-from flowlens.schema import FlowLayout
+from flowlens.operators.moments import Moments, by_variance, collect_moments
+from flowlens.operators.overview import OVERVIEW_SCHEMA, Overview, describe_table, missing_value_ranking
+from flowlens.schema import LABEL_COLUMN, FlowLayout
 from flowlens.session import run_concurrently
+from flowlens.sources.captures import CAPTURE_SUFFIX, parse_as_found
+from flowlens.sources.csv_files import read_lines
 from flowlens.sources.reports import write_csv
-from flowlens.sources.tables import small_table
+from flowlens.sources.tables import collected, small_table
+
+_PROFILE_SCHEMA = (
+    "column_name string, is_numeric boolean, n_missing bigint, variance double, histogram array<bigint>, "
+    "class_counts map<string, bigint>, n_rows bigint, n_duplicate_rows bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -27,41 +37,95 @@ class ExplorationSettings:
     correlation_method: str = "pearson"
 
 
+class _Findings(NamedTuple):
+    overview: Overview
+    missing: dict[str, int]
+    class_counts: dict[str, int]
+    by_variance: list[Moments]
+    histograms: dict[str, list[int]]
+
+
 def explore(
     flows: DataFrame, layout: FlowLayout, report_dir: str, settings: ExplorationSettings = ExplorationSettings()
 ) -> DataFrame:
     """Write the report and return its key figures as ``section``, ``item`` and ``value``."""
+    found = _write_report(flows, layout, report_dir, settings)
+    correlated = found.by_variance[: settings.n_correlated]
+    figures = {
+        "overview": found.overview._asdict(),
+        "class": found.class_counts,
+        "missing": found.missing,
+        "variance": {entry.feature: entry.variance for entry in correlated if entry.variance is not None},
+    }
+    rows = [(section, item, float(value)) for section, items in figures.items() for item, value in items.items()]
+    return small_table(flows.sparkSession, rows, "section string, item string, value double")
+
+
+def profile_captures(
+    spark: SparkSession,
+    path: str,
+    report_dir: str,
+    label: str = LABEL_COLUMN,
+    settings: ExplorationSettings = ExplorationSettings(),
+) -> DataFrame:
+    """Write the report straight from a CSV file or a folder of them, and return one row per column found.
+
+    The label column's row has ``class_counts`` of the labels as written, padding and all. Files without that
+    column get empty class charts, and files without numbers get no feature charts.
+    """
+    flows, layout = parse_as_found(read_lines(spark, path, CAPTURE_SUFFIX), label)
+    found = _write_report(flows, layout, report_dir, settings)
+    variances = {entry.feature: entry.variance for entry in found.by_variance}
+
+    def spellings(name: str) -> dict[str, int]:
+        return class_counts(flows.selectExpr(f"string({quoted(name)}) AS label").dropna())
+
+    rows = [
+        (
+            name,
+            name in layout.features,
+            found.missing.get(name, 0),
+            variances.get(name),
+            None if variances.get(name) is None else found.histograms.get(name),
+            spellings(name) if name == layout.label else None,
+            found.overview.n_rows,
+            found.overview.n_duplicate_rows,
+        )
+        for name in flows.drop(layout.key).columns
+    ]
+    return small_table(spark, rows, _PROFILE_SCHEMA)
+
+
+def _write_report(flows: DataFrame, layout: FlowLayout, report_dir: str, settings: ExplorationSettings) -> _Findings:
     spark = flows.sparkSession
-    n_charted = max(settings.n_correlated, settings.n_histograms, settings.n_boxplots)
-    (overview, missing), counts, charted = run_concurrently(
+    classed = flows if layout.label in flows.columns else flows.withColumn(layout.label, F.lit(None))
+    (overview, missing), counts, ranked = run_concurrently(
         spark,
         [
             lambda: describe_table(flows.drop(layout.key)),
-            lambda: class_counts(labelled(flows, layout.label)),
-            lambda: most_variable(flows, layout.features, n_charted),
+            lambda: class_counts(labelled(classed, layout.label)),
+            lambda: by_variance(collect_moments(flows, layout.features)) if layout.features else [],
         ],
     )
-    correlated, binned = charted[: settings.n_correlated], charted[: settings.n_histograms]
-    boxed = [entry.feature for entry in charted[: settings.n_boxplots]]
+    correlated, binned = ranked[: settings.n_correlated], ranked[: settings.n_histograms]
+    boxed = [entry.feature for entry in ranked[: settings.n_boxplots]]
+    bin_counts = cache(lambda: collected(feature_bin_counts(flows, binned), len(binned), "histograms"))
     sections = {
         "overview": lambda: small_table(spark, [overview], OVERVIEW_SCHEMA),
         "class_distribution": lambda: class_distribution(spark, counts),
         "missing_values": lambda: missing_value_ranking(spark, missing),
+    }
+    charts = {
         "correlations": lambda: correlation_matrix(flows, layout.key, correlated, settings.correlation_method),
-        "histograms": lambda: feature_histograms(flows, binned),
+        "histograms": lambda: histogram_rows(bin_counts()).drop("low", "high"),
         "density_curves": lambda: density_curves(flows, binned),
-        "boxplots": lambda: class_boxplots(labelled(flows, layout.label, boxed), boxed),
+        "boxplots": lambda: class_boxplots(labelled(classed, layout.label, boxed), boxed),
     }
+    sections |= charts if ranked else {}
 
     def write_section(name: str) -> None:
         write_csv(sections[name](), report_dir, name)
 
     run_concurrently(spark, [partial(write_section, name) for name in sections])
-    figures = {
-        "overview": overview._asdict(),
-        "class": counts,
-        "missing": missing,
-        "variance": {entry.feature: entry.variance for entry in correlated if entry.variance is not None},
-    }
-    rows = [(section, item, float(value)) for section, items in figures.items() for item, value in items.items()]
-    return small_table(spark, rows, "section string, item string, value double")
+    histograms = dict(bin_counts().select("feature", "counts").collect()) if ranked else {}
+    return _Findings(overview, missing, counts, ranked, histograms)

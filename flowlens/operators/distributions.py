@@ -51,11 +51,15 @@ def histogram_rows(counted: DataFrame) -> DataFrame:
     )
 
 
-def feature_histograms(rows: DataFrame, features: Sequence[Moments], bins: int = 50) -> DataFrame:
-    """Histograms of features whose ranges are already known, in one pass."""
+def feature_bin_counts(rows: DataFrame, features: Sequence[Moments], bins: int = 50) -> DataFrame:
+    """The ``bin_counts`` of features whose ranges are already known, in one pass."""
     lows, highs = [m.min_value for m in features], [m.max_value for m in features]
-    cells = finite_cells(rows, [m.feature for m in features], low=lows, high=highs)
-    return histogram_rows(_count_in_ranges(cells, ["feature"], bins)).drop("low", "high")
+    return _count_in_ranges(finite_cells(rows, [m.feature for m in features], low=lows, high=highs), ["feature"], bins)
+
+
+def feature_histograms(rows: DataFrame, features: Sequence[Moments], bins: int = 50) -> DataFrame:
+    """``feature_bin_counts`` as one row per bin."""
+    return histogram_rows(feature_bin_counts(rows, features, bins)).drop("low", "high")
 
 
 def density_curves(rows: DataFrame, features: Sequence[Moments], points: int = 200) -> DataFrame:

@@ -1,5 +1,7 @@
 """What analysts read from the prediction log. A prediction that was logged twice counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from flowlens.sources.tables import read_table
 _BATCH = ["batch_id"]
 
 
-def analyse_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analyse_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, picks: Sequence[str] = ()
+) -> DataFrame:
     """Write the analyst's report on every scored batch and return each batch's key figures."""
     flows, layout = read_flows(spark, data_dir)
-    return batch_analysis.analyse_batches(_log(spark, data_dir), flows, layout.features, output_folder(spark, out_dir))
+    report_dir = output_folder(spark, out_dir)
+    return batch_analysis.analyse_batches(_log(spark, data_dir), flows, layout.features, report_dir, picks)
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +62,10 @@ def host_attack_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_breakdown(_log(spark, data_dir), read_table(spark, data_dir, "flows"))
 
 
-def batch_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the first six input features of every scored batch in 30 equal bins."""
+def batch_feature_histograms(spark: SparkSession, data_dir: str, picks: Sequence[str] = ()) -> DataFrame:
+    """Count the picked input features, or else the first six, of every scored batch in 30 equal bins."""
     flows, layout = read_flows(spark, data_dir)
-    features = layout.features[: batch_analysis.N_BINNED_FEATURES]
+    features = picks or layout.features[: batch_analysis.N_BINNED_FEATURES]
     predictions = distinct_predictions(_log(spark, data_dir), *_BATCH, "record_id")
     return batch_analysis.input_histograms(batch_analysis.batch_inputs(predictions, flows, features), features)
 

@@ -1,14 +1,17 @@
 """Judging earlier models by their logged predictions, held-out probabilities and fold scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.errors import DataError
 from flowlens.models.deployed import load_labels
 from flowlens.operators import curves, metrics
 from flowlens.operators.columns import require_rows
 from flowlens.operators.holdout import attack_scores, decode_probabilities, judgeable, one_against_rest_scores
 from flowlens.operators.prediction_log import check_alignment, count_against_truth, distinct_predictions
 from flowlens.plans.inputs import output_folder
-from flowlens.sources.reports import write_confusion_csv
+from flowlens.sources.reports import write_confusion_csv, write_reports
 from flowlens.sources.tables import read_table
 from flowlens.workspace import checkpointed
 
@@ -84,6 +87,25 @@ def curve_areas_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.curve_areas(curves.thresholds(scores, _MODEL_AND_CLASS), _MODEL_AND_CLASS)
 
 
+def class_curve_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, positives: Sequence[str] = ()
+) -> DataFrame:
+    """Trace the ROC and precision-recall points of the ``positives``, or of all classes, each against the rest.
+
+    They are written as ``class_curves``, and the areas under them as ``class_curve_areas``.
+    """
+    holdout, labels = _holdout(spark, data_dir)
+    require_rows(holdout, "the held-out scores")
+    if unknown := [label for label in positives if label not in labels]:
+        raise DataError(f"The classes {list(labels)} do not include {unknown}.")
+    scores = one_against_rest_scores(holdout, labels)
+    steps = curves.thresholds(scores.where(scores.label.isin(*(positives or labels))), _MODEL_AND_CLASS)
+    points = curves.both_curves(steps, _MODEL_AND_CLASS)
+    areas = curves.curve_areas(steps, _MODEL_AND_CLASS).where("n_positive > 0")
+    write_reports(spark, {"class_curves": points, "class_curve_areas": areas}, output_folder(spark, out_dir))
+    return points
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC area of every model and class to within 0.002, without sorting the scores."""
     scores = one_against_rest_scores(*_holdout(spark, data_dir))

@@ -131,13 +131,18 @@ SELECT model_name, n_flagged, true_positives, threshold, precision, tpr AS recal
 FROM rates JOIN areas USING (model_name) WHERE pr_auc IS NOT NULL
 """
 
-AREAS_BY_CLASS = f"""
-WITH {_JUDGEABLE},
+_CLASS_CURVES = f"""{_JUDGEABLE},
 scores AS (
     SELECT *, true_label = label AS is_positive
     FROM (SELECT model_name, true_label, unnest({_LABELS}) AS label, unnest(probabilities) AS score FROM judgeable)
-), {_CURVES}
-SELECT * FROM areas
+), {_CURVES}"""
+
+AREAS_BY_CLASS = f"WITH {_CLASS_CURVES} SELECT * FROM areas"
+
+POINTS_BY_CLASS = f"""
+WITH {_CLASS_CURVES}
+SELECT model_name, label, n_flagged, threshold, true_positives, false_positives, tpr, fpr, precision
+FROM rates WHERE tpr IS NOT NULL
 """
 
 SCORE_BANDS = """

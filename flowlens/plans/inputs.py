@@ -26,7 +26,11 @@ def read_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FlowLayou
 
 def cleaned_examples(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, Scaler]:
     """The cleaned, unscaled flows, and what fills new records alike."""
-    flows, layout = read_flows(spark, data_dir)
+    return as_examples(*read_flows(spark, data_dir))
+
+
+def as_examples(flows: DataFrame, layout: FlowLayout) -> tuple[TrainingSet, Scaler]:
+    """``cleaned_examples`` of any labelled flows."""
     cleaned = clean_flows(flows, layout)
     examples = TrainingSet(cleaned.rows, layout.key, layout.features, cleaned.class_counts)
     return examples, Scaler.filling_only(cleaned.medians)

@@ -12,7 +12,7 @@ from flowlens.schema import FEATURES, IDENTIFIER_COLUMNS, LABEL_COLUMN, FlowLayo
 from flowlens.sources.csv_fields import with_fields
 from flowlens.sources.csv_tables import file_headers, infer_columns, placed_lines
 from flowlens.sources.tables import collect_bounded
-from flowlens.workspace import checkpointed
+from flowlens.workspace import checkpointed, stored
 
 CAPTURE_SUFFIX = ".csv"
 SENSOR_LAYOUT = FlowLayout("line_id", LABEL_COLUMN, FEATURES, ("protocol",))
@@ -50,11 +50,9 @@ def parse_captures(lines: DataFrame, layout: FlowLayout = SENSOR_LAYOUT, require
     are checked at once but parsed lazily, so a job of several passes should store the result.
     """
     texts = [*layout.attributes, layout.label]
-    names = f"transform(header, header_cell -> {column_name('header_cell')})"
-    places = f"transform({literal([*texts, *layout.features])}, name -> array_position(names, name))"
-    headers = checkpointed(file_headers(lines).withColumn("names", F.expr(names))).withColumn("places", F.expr(places))
-    records = placed_lines(lines, headers)
-    _check_files(headers, records, layout.label if require_labels else None)
+    headers = _named_headers(lines)
+    records = _records(lines, headers, [*texts, *layout.features])
+    _check_files(headers, records, require_labels, layout.label if require_labels else None)
     return with_fields(records, len(texts)).selectExpr(
         *_LINE_COLUMNS,
         *(f"texts[{place}] AS {quoted(name)}" for place, name in enumerate(texts)),
@@ -62,7 +60,40 @@ def parse_captures(lines: DataFrame, layout: FlowLayout = SENSOR_LAYOUT, require
     )
 
 
-def _check_files(headers: DataFrame, records: DataFrame, label: str | None) -> None:
+def parse_as_found(lines: DataFrame, label: str = LABEL_COLUMN) -> tuple[DataFrame, FlowLayout]:
+    """All data lines under all headers of the files, identifiers too, with nothing assumed about any column.
+
+    A column is a feature if each of its cells is a number or missing, and else text as written. Lines are parsed
+    once. Fails on an unparsable file and if there are no rows.
+    """
+    headers = _named_headers(lines)
+    listed = headers.selectExpr("file_name", "posexplode(names) AS (place, name)")
+    seen = listed.groupBy("name").agg(*named(first_seen="min((file_name, place))")).orderBy("first_seen")
+    names = [column.name for column in collect_bounded(seen, _MAX_COLUMNS, "different columns")]
+    both_ways = with_fields(_records(lines, headers, names * 2), len(names))
+    cells = stored(both_ways.select("line_id", "file_name", "unparsable", "texts", "numbers"))
+    _check_files(headers, cells, require_rows=True)
+
+    pairs = cells.selectExpr("posexplode(arrays_zip(texts, numbers)) AS (place, cell)")
+    words = pairs.where("cell.texts IS NOT NULL AND cell.numbers IS NULL").select("place").distinct()
+    texts = [names[place] for (place,) in sorted(words.collect())]
+    columns = {name: f"{'texts' if name in texts else 'numbers'}[{place}]" for place, name in enumerate(names)}
+    # No header gives a name with a blank.
+    layout = FlowLayout("line id", column_name_of(label), tuple(name for name in names if name not in texts), (*texts,))
+    return cells.select(*named(**{layout.key: "line_id"}, **columns)), layout
+
+
+def _named_headers(lines: DataFrame) -> DataFrame:
+    names = f"transform(header, header_cell -> {column_name('header_cell')})"
+    return checkpointed(file_headers(lines).withColumn("names", F.expr(names)))
+
+
+def _records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    places = f"transform(cast({literal(list(columns))} AS array<string>), name -> array_position(names, name))"
+    return placed_lines(lines, headers.withColumn("places", F.expr(places)))
+
+
+def _check_files(headers: DataFrame, records: DataFrame, require_rows: bool, label: str | None = None) -> None:
     findings = records.selectExpr("file_name", "unparsable", "true AS is_row", "false AS has_label").union(
         headers.selectExpr("file_name", "open_header", "false", f"array_contains(names, string({literal(label)}))")
     )
@@ -71,7 +102,7 @@ def _check_files(headers: DataFrame, records: DataFrame, label: str | None) -> N
     ).first()
     if broken_file is not None:
         raise DataError(f"'{broken_file}' is unparsable: a line has too many cells or leaves a quote open.")
-    if label and not has_rows:
+    if require_rows and not has_rows:
         raise DataError("There are no rows in the capture files.")
     if label and not has_label:
         raise DataError(f"No capture file has the label column '{label}'.")

@@ -16,13 +16,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(sample_data):
+    return os.path.join(sample_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_data):
+    return os.path.join(sample_data, "sf0.01")
 
 
 @pytest.fixture

@@ -1,9 +1,11 @@
+import json
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from flowlens.errors import ArtifactError, DataError, SettingError
+from flowlens.jobs.tuning import tune_and_refit
 from flowlens.models.boosting import BoostingSettings, fit_boosted
 from flowlens.models.boosting.trees import add_rounds, binned, softmax
 from flowlens.models.deployed import load_deployed
@@ -13,6 +15,7 @@ from flowlens.models.importance import rank_features
 from flowlens.models.learning_curve import learning_curve
 from flowlens.models.registry import load_published, publish
 from flowlens.models.training_set import TrainingSet
+from flowlens.operators.labels import class_counts
 from flowlens.operators.scaling import Scaler
 from tests.builders import INF, NAN, PLANTED_FEATURES, frame, planted_columns
 from tests.comparison import rows_of
@@ -89,7 +92,7 @@ def test_the_forest_has_as_many_trees_as_asked_for(classifiers):
 def test_boosted_leaves_are_newton_steps_from_all_earlier_rounds(training):
     model = fit_boosted(training, BoostingSettings(n_rounds=20, max_depth=3, row_share=1.0))
     columns = planted_columns()
-    bins = binned(np.array([columns[name] for name in PLANTED_FEATURES]), model.edges)
+    bins = binned(np.array([columns[name] for name in PLANTED_FEATURES], np.float32), model.edges)
     margins, losses = np.zeros((3, 600)), []
     truth = np.array([columns["label"] == label for label in training.labels])
     for trees in model.rounds:
@@ -97,13 +100,54 @@ def test_boosted_leaves_are_newton_steps_from_all_earlier_rounds(training):
             gradient = np.bincount(tree.leaves(bins), probability - is_true)
             hessian = np.bincount(tree.leaves(bins), 2 * probability * (1 - probability))
             assert len(tree.values) <= 2**3
-            assert tree.values == pytest.approx(-0.1 * gradient / (hessian + 1), abs=0.005)
+            assert tree.values == pytest.approx(-0.1 * gradient / (hessian + 1), abs=1e-6)
         losses.append(-np.log(softmax(add_rounds(margins, [trees], bins))[truth]).mean())
     assert [loss for _, loss in rows_of(model.loss_by_round(training))] == pytest.approx(losses)
     assert losses == sorted(losses, reverse=True)
     assert len(losses) == 20
 
 
+def plain_tree(bins, gradients, hessians, depth):
+    """The splits and row values of one tree, found by trying every cut of every leaf on the rows themselves."""
+
+    def merit(rows):
+        return gradients[rows].sum() ** 2 / (hessians[rows].sum() + 1) if hessians[rows].sum() >= 1 else -np.inf
+
+    leaves, splits, newest = np.zeros(len(gradients), int), [], [0]
+    for _ in range(depth):
+        level, newest = sorted(newest), []
+        for leaf in level:
+            own = leaves == leaf
+            sides = {(feature, cut): bins[feature] > cut for feature in range(len(bins)) for cut in range(bins.max())}
+            gains = {at: round(merit(own & up) + merit(own & ~up) - merit(own), 9) for at, up in sides.items()}
+            if gains[best := max(gains, key=gains.get)] > 1e-6:
+                splits.append((leaf, *best))
+                leaves[own & sides[best]] = len(splits)
+                newest += [leaf, len(splits)]
+    return splits, (-0.1 * np.bincount(leaves, gradients) / (np.bincount(leaves, hessians) + 1))[leaves]
+
+
+def test_boosting_chooses_the_splits_of_a_plain_sequential_booster(spark):
+    columns = planted_columns()
+    columns["label"][::4] = planted_columns(seed=3)["label"][::4]
+    noisy = TrainingSet.of(frame(spark, **columns), "record_id", PLANTED_FEATURES)
+    model = fit_boosted(noisy, BoostingSettings(n_rounds=8, max_depth=3, row_share=1.0, feature_share=1.0, max_bins=16))
+    bins = binned(np.array([columns[name] for name in PLANTED_FEATURES], np.float32), model.edges)
+    margins = np.zeros((3, 600))
+    for trees in model.rounds:
+        for code, (label, probability) in enumerate(zip(noisy.labels, softmax(margins), strict=True)):
+            gradients, hessians = probability - (columns["label"] == label), 2 * probability * (1 - probability)
+            splits, values = plain_tree(bins, gradients, hessians, depth=3)
+            assert trees[code].splits == splits
+            margins[code] += values
+
+
+def test_bin_edges_come_from_all_rows(spark):
+    rows = spark.range(100_001).selectExpr("id", "'only' AS label", "double(id) AS size")
+    model = fit_boosted(TrainingSet.of(rows, "id", ["size"]), BoostingSettings(n_rounds=1, max_bins=4))
+    assert model.edges == [[25_000, 50_000, 75_000]]
+
+
 def test_boosting_gives_the_same_trees_with_many_blocks_and_merge_levels(training, monkeypatch):
     settings = BoostingSettings(n_rounds=4, max_depth=2)
     expected = fit_boosted(training, settings)
@@ -112,6 +156,50 @@ def test_boosting_gives_the_same_trees_with_many_blocks_and_merge_levels(trainin
     assert fit_boosted(training, settings) == expected
 
 
+def test_a_bounded_fit_takes_a_stratified_sample_and_says_so(training):
+    sample = training.at_most(60)
+    assert class_counts(sample.rows) == sample.counts
+    assert sample.n_rows == 60
+    assert all(abs(sample.counts[label] - count / 10) < 2 for label, count in training.counts.items())
+    metadata = fit_classifier(training, FILLING, BoostingSettings(n_rounds=1, max_training_rows=60)).metadata
+    assert (metadata["training_rows"], metadata["fitted_rows"]) == (600, 60)
+
+
+def test_forest_gains_are_summed_over_all_nodes(classifiers):
+    def add_gains(node):
+        if node.numDescendants():
+            expected[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            add_gains(node.leftChild())
+            add_gains(node.rightChild())
+
+    forest, expected = classifiers["forest"].ensemble, [0.0] * len(PLANTED_FEATURES)
+    for grove in forest.groves:
+        for tree in grove.trees:
+            add_gains(tree._java_obj.rootNode())
+    assert forest.gains == pytest.approx(expected)
+
+
+def test_tuning_publishes_the_candidate_that_cross_validation_prefers(spark, training, folder):
+    candidates = [ForestSettings(1, 1, balanced=False), ForestSettings(9, 4), ForestSettings(9, 4)]
+    result = tune_and_refit(training, FILLING, folder, candidates, n_folds=3).toPandas()
+    test, folds = result[result.fold_no == 0], result[result.fold_no > 0]
+    assert (len(test), len(folds), test.cv_labels.notna().sum()) == (120, 480, 0)
+    assert np.ptp(folds.groupby(["label", "fold_no"]).size().unstack().to_numpy(), axis=1).max() <= 1
+
+    def weighted_f1(fold, setting):
+        said, support = fold.cv_labels.str[setting], fold.label.value_counts()
+        return (2 * fold.label[fold.label == said].value_counts() / (support + said.value_counts()) * support).sum() / 160
+
+    expected = [np.mean([weighted_f1(fold, setting) for _, fold in folds.groupby("fold_no")]) for setting in range(3)]
+    assert (list(result.cv_f1[0]), set(result.best_setting)) == (pytest.approx(expected), {2})
+    assert (test.prediction_label == test.label).mean() >= 0.95
+    metadata = load_published(spark, folder).metadata
+    assert (metadata["hyperparameters"]["n_trees"], metadata["training_rows"]) == (9, 480)
+    assert [len(tried["fold_f1"]) for tried in metadata["cross_validation"]] == [3, 3, 3]
+    with pytest.raises(SettingError, match="two folds"):
+        tune_and_refit(training, FILLING, folder, candidates, n_folds=1)
+
+
 def test_a_learning_curve_has_one_score_per_size_and_fold(training):
     curve = sorted(learning_curve(training, FILLING, ForestSettings(n_trees=5, max_depth=4), 3, 2).collect())
     assert [row.size_percent for row in curve] == [50, 100]
@@ -157,7 +245,7 @@ def test_a_save_that_stops_midway_leaves_the_previous_model(spark, classifiers,
 
 def damage(model_dir, name, content):
     path = model_dir / "v00000001" / name
-    path.with_name(f".{path.name}.crc").unlink()
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
     path.unlink() if content is None else path.write_text(content)
 
 
@@ -170,6 +258,21 @@ def test_a_damaged_artifact_fails_the_load(spark, classifiers, tmp_path, name, c
         load_published(spark, str(tmp_path))
 
 
+def test_a_shortened_or_reordered_list_fails_the_load(spark, classifier, tmp_path):
+    publish(spark, classifier, str(tmp_path))
+    for name, intact in {"labels.json": classifier.labels, "features.json": classifier.features}.items():
+        for changed in (intact[1:], intact[::-1]):
+            damage(tmp_path, name, json.dumps(changed))
+            with pytest.raises(ArtifactError, match=f"{name}'. changed"):
+                load_published(spark, str(tmp_path))
+
+
+def test_labels_that_do_not_fit_the_trees_fail_the_load(spark, classifier, folder):
+    publish(spark, replace(classifier, encoding=replace(classifier.encoding, labels=classifier.labels[1:])), folder)
+    with pytest.raises(ArtifactError, match="not those of its trees"):
+        load_published(spark, folder)
+
+
 @pytest.mark.parametrize("content", [None, '{"cut off'])
 def test_damaged_metadata_only_gives_a_warning(spark, classifiers, tmp_path, caplog, content):
     publish(spark, classifiers["boosted"], str(tmp_path))

@@ -8,12 +8,14 @@ import pytest
 from flowlens.cli import main
 from flowlens.errors import DataError
 from flowlens.jobs.batch_analysis import analyse_batches
+from flowlens.jobs.exploration import profile_captures
+from flowlens.jobs.upload_analysis import analyse_uploads, report_on_uploads
 from flowlens.jobs.upload_scoring import score_uploads
 from flowlens.models.deployed import load_deployed
 from flowlens.plans import analytics, profiling
 from flowlens.schema import FEATURES
 from flowlens.sources.tables import read_table
-from tests.builders import planted_columns, read_json, read_report
+from tests.builders import csv_lines, planted_columns, read_json, read_report
 from tests.odd_tables import HEADERS, write_odd_tables
 
 
@@ -42,6 +44,11 @@ def test_the_batch_report_covers_every_batch(spark, small_tables, tmp_path):
     assert pairs == dict.fromkeys(with_input, 48 * 47 // 2)
 
 
+def test_the_analyst_picks_the_features_of_batch_histograms(spark, small_tables):
+    histograms = analytics.batch_feature_histograms(spark, small_tables, ["idle_max"])
+    assert {row.feature for row in histograms.collect()} == {"idle_max"}
+
+
 def test_the_batch_report_needs_predictions(spark, small_tables, folder):
     log, flows = (read_table(spark, small_tables, name) for name in ("predictions", "flows"))
     with pytest.raises(DataError, match="no rows"):
@@ -77,6 +84,50 @@ def test_each_upload_is_judged_alone_and_exported_with_its_own_columns(spark, tm
     ]
 
 
+def test_each_upload_gets_a_report_on_its_own_numeric_columns(spark, tmp_path, folder):
+    write_odd_tables(tmp_path)
+    header = 'Note, Extra,Flow Duration,Flow Bytes/s,"Idle, max",Flow Duration'
+    files = {
+        "a.csv": [header, "x,1,9,-1,3,x", "x,2,9,-1,3", "y,4,NA,inf,.5", "", "y,,NA,inf,.5"],
+        "b.csv": ['Flow Duration,Flow Bytes/s,"Idle, max"', ",,.5"],
+        "c.csv": ["Flow Duration", "1"],
+    }
+    a, b = sorted(analyse_uploads(csv_lines(spark, files), load_deployed(spark, folder), folder, HEADERS).collect())
+    assert a[:6] == ("a.csv", 2, 2, 0.5, 2, [2, *[0] * 18, 2])
+    assert a.numeric_columns == [" Extra", "Flow Duration", "Flow Bytes/s", "Idle, max"]
+    assert a.feature_bins[" Extra"] == [int(bin_no in (0, 10, 29)) for bin_no in range(30)]
+    assert a.feature_bins["Flow Bytes/s"] == [2, *[0] * 29]
+    extra_and_idle = pytest.approx(-2.5 / 7**0.5)
+    assert a.correlations == [1, None, None, extra_and_idle, *[None] * 8, extra_and_idle, None, None, 1]
+    assert (b.n_benign, b.feature_bins["Flow Duration"], b.correlations) == (1, [0] * 30, [None] * 9)
+    assert [row["file_name"] for row in read_report(tmp_path / "rejected")] == ["c.csv"]
+    assert len(read_report(tmp_path / "feature_correlations")) == 16 + 9
+
+    repicked = report_on_uploads(spark, folder, ["Idle, max", "Note"], n_first=0).collect()
+    assert [list(row.feature_bins) for row in repicked] == [["Idle, max"]] * 2
+    assert {row["column_name"] for row in read_report(tmp_path / "feature_histograms")} == {"Idle, max"}
+
+
+def test_captures_are_profiled_with_the_columns_and_types_found_in_them(spark, tmp_path, folder):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/mon.csv").write_text("Line No, Rate/s,Idle Max,Attack Type\n1,2,a,DoS\n1,2.0,a,DoS\n1,inf,7, DoS")
+    (tmp_path / "drop/tue.csv").write_text("RATE/S,Unused,attack type\n8,NA")
+    found = {row.column_name: row[1:] for row in profile_captures(spark, f"{folder}/drop", folder).collect()}
+    assert found == {
+        "line_no": (True, 1, 0, [3, *[0] * 49], None, 4, 1),
+        "rate_s": (True, 0, 12, [2, *[0] * 48, 1], None, 4, 1),
+        "idle_max": (False, 1, None, None, None, 4, 1),
+        "attack_type": (False, 1, None, None, {"DoS": 2, " DoS": 1}, 4, 1),
+        "unused": (True, 4, None, None, None, 4, 1),
+    }
+
+
+def test_captures_without_numbers_or_labels_still_get_a_profile(spark, tmp_path, folder):
+    (tmp_path / "hosts.csv").write_text("Host,\na,b")
+    found = profile_captures(spark, f"{folder}/hosts.csv", folder).collect()
+    assert sorted(row[:3] for row in found) == [("", False, 0), ("host", False, 0)]
+
+
 @pytest.fixture
 def captures(spark, tmp_path):
     """Two made-up daily files whose columns differ in order and spelling."""
@@ -99,6 +150,13 @@ def test_the_command_line_goes_from_captures_to_scored_files(captures, tmp_path)
     assert (exported.prediction_label == exported.label).mean() >= 0.95
 
 
+def test_the_command_line_tunes_a_model_and_reports_on_uploads(captures, tmp_path):
+    folders = f"--input {captures} --model-dir {tmp_path}/model"
+    assert main(f"tune {folders} --label-column Label --depths 3 --trees 3 --folds 2".split()) == 0
+    assert main(f"analyse {folders} --out-dir {tmp_path} --bin-first 0 --bin rate".split()) == 0
+    assert sum(int(row["n_values"]) for row in read_report(tmp_path / "feature_histograms")) == 300
+
+
 def test_the_command_line_explores_captures_and_reports_unfit_input(captures, tmp_path, caplog):
     command = f"explore --input {captures} --report-dir {tmp_path} --correlation spearman".split()
     assert main(command) == 1

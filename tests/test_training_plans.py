@@ -1,16 +1,18 @@
 """The queries that fit a model, judged by held-out quality."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from flowlens.jobs.upload_scoring import score_uploads
-from flowlens.models.boosting import BoostingSettings
 from flowlens.models.deployed import load_deployed, load_feature_headers
+from flowlens.models.fitting import COMPACT_FOREST, fit_classifier
 from flowlens.models.registry import load_published
 from flowlens.plans import scoring, streams, training
+from flowlens.plans.inputs import cleaned_examples
 from flowlens.schema import FEATURES
 from flowlens.sources.tables import read_table
 from tests.builders import read_json, read_report
@@ -58,18 +60,18 @@ def test_all_features_are_ranked_and_thirty_selected(spark, small_tables):
     assert (report.importance.sum(), report.importance["bwd_urg_flags"]) == (pytest.approx(1), 0)
 
 
-def test_the_loss_falls_on_training_and_validation_rows(spark, small_tables):
-    losses = training.boosting_loss_curve(spark, small_tables, BoostingSettings(n_rounds=10)).toPandas()
-    losses = losses.set_index("round_no").sort_index()
-    assert losses.index.tolist() == list(range(1, 11))
-    assert (losses.diff().dropna() < 0).all(axis=None)
-    assert losses.train_loss[1] < math.log(7)
+def test_the_loss_falls_on_training_and_validation_rows(spark, medium_tables):
+    losses = training.boosting_loss_curve(spark, medium_tables).toPandas().set_index("round_no").sort_index()
+    assert losses.index.tolist() == list(range(1, 201))
+    assert (losses[:10].diff().dropna() < 0).all(axis=None)
+    assert losses.train_loss[200] < losses.train_loss[10] < losses.train_loss[1] < math.log(7)
+    assert 0 <= losses.validation_loss.min() < 0.2
 
 
-def test_validation_quality_grows_with_the_training_size(spark, small_tables):
-    curve = training.learning_curve(spark, small_tables).toPandas().set_index("size_percent").sort_index()
+def test_validation_quality_grows_with_the_training_size(spark, medium_tables):
+    curve = training.learning_curve(spark, medium_tables).toPandas().set_index("size_percent").sort_index()
     assert curve.index.tolist() == [20, 40, 60, 80, 100]
-    assert curve.val_mean[100] > max(curve.val_mean[20], 0.9)
+    assert curve.val_mean[100] > max(curve.val_mean[20], 0.95)
 
 
 def test_a_new_model_agrees_with_the_deployed_one_on_uploads(spark, medium_tables, folder):
@@ -89,11 +91,16 @@ def test_a_saved_model_is_evaluated_on_a_fifth_of_the_rows(spark, medium_tables,
     assert weighted_f1 >= 0.97
 
 
-def test_the_twenty_most_important_features_are_ranked(spark, small_tables):
-    ranking = training.top_feature_importances(spark, small_tables).toPandas()
+def test_the_twenty_most_important_features_suffice_for_a_good_forest(spark, medium_tables):
+    ranking = training.top_feature_importances(spark, medium_tables).toPandas()
     assert ranking.rank_no.tolist() == list(range(1, 21))
     assert ranking.importance.is_monotonic_decreasing
     assert 20 / 48 <= ranking.importance.sum() <= 1
+    examples, scaler = cleaned_examples(spark, medium_tables)
+    _, fitted, held_out = replace(examples, features=tuple(ranking.feature)).split(0.2, "test")
+    scored = fit_classifier(fitted, scaler, COMPACT_FOREST).score(held_out.rows, prepared=True)
+    f1, support = f1_by_label(scored.select("label", "prediction_label").toPandas())
+    assert np.average(f1, weights=support) >= 0.95
 
 
 def test_attack_scores_separate_held_out_attacks(spark, medium_tables, folder):
