@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.errors import SettingError, require_positive
-from flowlens.functions.sql import quoted_all
+from flowlens.functions.sql import named, quoted_all
 from flowlens.llm.numerics import exact_threshold
 from flowlens.llm.texts import whole_text
 from flowlens.operators.joins import attach
@@ -67,8 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     anchors = stored(_anchors(item_shingles, matching))
     suspects = stored(_suspects(docs, anchors, matching))
-    window_shingles = attach(_contents(_windows(suspects, anchors), suspects), weights, ["shingle"], "doc_id", how="left")
-    window_prints = simhash(window_shingles.fillna({"weight": FULL_WEIGHT}), _WINDOW, longest)
+    contents = _contents(_windows(suspects, anchors), suspects)
+    weighted = attach(contents, weights, ["shingle"], "doc_id", how="left").fillna({"weight": FULL_WEIGHT})
+    window_prints = simhash(weighted, _WINDOW, longest)
     item_prints = simhash(item_shingles, ["item", "length"], longest).withColumnRenamed("energy", "item_energy")
     candidates = within_radius(window_prints, item_prints, matching.radius)
 
@@ -76,9 +77,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     cosine = F.expr("sum(weight * weight) / sqrt(first(energy) * first(item_energy)) AS similarity")
     scored = shared.groupBy(*_WINDOW, "item", "distance").agg(cosine)
     verified = scored.where(F.col("similarity") >= matching.threshold - _ROUNDING)
-    best = F.min(F.expr("struct(-similarity AS loss, start, distance)")).alias("best")
+    best = F.min(F.expr("struct(-similarity AS loss, start AS first_word, distance)")).alias("best")
     pairs = attach(verified, items.select("item", "item_id"), ["item"], "doc_id").groupBy("doc_id", "item_id").agg(best)
-    return pairs.selectExpr("doc_id", "item_id", "-best.loss AS similarity", "best.distance", "best.start AS first_word")
+    return pairs.selectExpr("doc_id", "item_id", "-best.loss AS similarity", "best.distance", "best.first_word")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -95,12 +96,12 @@ def simhash(shingles: DataFrame, keys: list[str], max_shingles: int) -> DataFram
     """
     lane = next(bits for bits in (16, 32, BITS) if max_shingles * FULL_WEIGHT < 1 << bits - 1)
     lowest_bits, lane_mask = sum(1 << bit for bit in range(0, BITS, lane)), (1 << lane - 1) - 1
-    sums = [f"sum((shiftrightunsigned(shingle, {n}) & {lowest_bits}L) * weight) AS sum_{n}" for n in range(lane)]
+    sums = {f"sum_{n}": f"sum((shiftrightunsigned(shingle, {n}) & {lowest_bits}L) * weight)" for n in range(lane)}
     bits = [
         f"shiftleft(bigint(shiftright(sum_{bit % lane}, {bit - bit % lane}) & {lane_mask}L > total div 2), {bit})"
         for bit in range(BITS)
     ]
-    totals = shingles.groupBy(*keys).agg(*map(F.expr, ["sum(weight) AS total", "sum(weight * weight) AS energy", *sums]))
+    totals = shingles.groupBy(*keys).agg(*named(total="sum(weight)", energy="sum(weight * weight)", **sums))
     return totals.selectExpr(*keys, "energy", f"{' | '.join(bits)} AS fingerprint")
 
 
@@ -150,8 +151,8 @@ def _suspects(docs: DataFrame, anchors: DataFrame, matching: Matching) -> DataFr
     """The shingles of the documents that have an anchor."""
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     shingles = _shingled(texts, "doc_id", matching).select("doc_id", F.explode_outer("shingles").alias("shingle"))
-    ids = stored(attach(shingles, anchors.select("shingle"), ["shingle"], "doc_id", how="semi").select("doc_id").distinct())
-    shingled = _shingled(attach(texts, ids, ["doc_id"]), "doc_id", matching)
+    hits = attach(shingles, anchors.select("shingle"), ["shingle"], "doc_id", how="semi")
+    shingled = _shingled(attach(texts, stored(hits.select("doc_id").distinct()), ["doc_id"]), "doc_id", matching)
     return shingled.withColumn("variant", F.xxhash64("shingles")).distinct()
 
 

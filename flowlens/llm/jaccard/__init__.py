@@ -92,7 +92,9 @@ def index_documents(
     return JaccardIndex(members.select("doc_id", "n_shingles", representative), stored(shards), likeness)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each component: one with its least id. Rows without an id stay."""
     components = index_documents(docs, shingle_words, threshold).components()
     rows_per_id = docs.groupBy("doc_id").count().join(components, "doc_id")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.jaccard.shingles import Likeness, digest, places_in
@@ -102,7 +102,7 @@ def shared_prefixes(
         counts = np.where(bits == _ANONYMOUS, np.iinfo(np.uint32).max, counts.astype(np.uint32)[codes])
         owners, bits, counts = owners[counts > 1], bits[counts > 1], counts[counts > 1]
         keys = np.where(bits == _ANONYMOUS, _ANONYMOUS, np.int64(parcels["bucket"][0].as_py() << 32) | bits)
-        return _parcels(owners % _ID_PRIME * _ID_FACTOR % _ID_PRIME % n_buckets, owners=owners, keys=keys, counts=counts)
+        return _parcels(_home(owners, n_buckets), owners=owners, keys=keys, counts=counts)
 
     def to_prefixes(parcels: pa.Table, docs: pa.Table) -> pa.Table:
         owners, keys = _opened(parcels["owners"], np.int64), _opened(parcels["keys"], np.int64)
@@ -116,11 +116,15 @@ def shared_prefixes(
         return pa.table({"doc_id": ids[viable], "n_shared": (ends - starts)[viable], "prefix": named})
 
     sent = texts.mapInArrow(to_buckets, "bucket long, owners binary, bits binary")
-    shared = sent.groupBy("bucket").applyInArrow(back_to_owners, "bucket long, owners binary, keys binary, counts binary")
-    home = F.pmod("doc_id", F.lit(_ID_PRIME)) * _ID_FACTOR % _ID_PRIME % n_buckets
-    homes = sizes.select(home.alias("bucket"), "doc_id", "n_shingles").groupBy("bucket")
-    schema = "doc_id long, n_shared long, prefix array<long>"
-    return shared.groupBy("bucket").cogroup(homes).applyInArrow(to_prefixes, schema)
+    reply = "bucket long, owners binary, keys binary, counts binary"
+    shared = sent.groupBy("bucket").applyInArrow(back_to_owners, reply).groupBy("bucket")
+    homes = sizes.select(_home(F.col("doc_id"), n_buckets).alias("bucket"), "doc_id", "n_shingles").groupBy("bucket")
+    return shared.cogroup(homes).applyInArrow(to_prefixes, "doc_id long, n_shared long, prefix array<long>")
+
+
+def _home(ids: np.ndarray | Column, n_buckets: int) -> np.ndarray | Column:
+    """The bucket in which a document's counts meet, by a hash that NumPy and Spark compute alike."""
+    return (ids % _ID_PRIME + _ID_PRIME) * _ID_FACTOR % _ID_PRIME % n_buckets
 
 
 def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:

@@ -99,7 +99,7 @@ def _blocks(worded: DataFrame, keys: list[str], strides: list[int], rare_words:
     promising = F.exists("words", lambda word: word.isin(rare_words))
     by_stride = worded.where(promising).select(*keys, "text", F.explode(F.lit(strides or [1])).alias("stride"))
     sentences = F.when(F.col("stride") <= SENTENCE_STRIDE, F.split("text", _SENTENCE_END)).otherwise(F.array("text"))
-    split = by_stride.select(*keys, "stride", F.posexplode(F.transform(sentences, words_of)).alias("sentence_no", "words"))
+    split = by_stride.select("*", F.posexplode(F.transform(sentences, words_of)).alias("sentence_no", "words"))
     starts = "sequence(0, greatest(0, size(words) - stride - 1), stride)"
     cut = f"inline(transform({starts}, start -> struct(start, slice(words, start + 1, 2 * stride)))) AS (start, words)"
     return split.where(promising).selectExpr(*keys, "stride", "sentence_no", cut).where(promising)

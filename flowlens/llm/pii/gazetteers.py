@@ -3,20 +3,20 @@
 # Widespread given names and surnames.
 FIRST_NAMES = frozenset(
     """
-    Ahmed Alice Ali Amanda Ana Andrea Andrew Anna Anne Antonio Barbara Bob Brian Camille Carlos Carmen Charles Chloé
-    Claire Daniel David Diego Elena Elizabeth Emily Emma Eva Fatima Felix François George Hannah Hans Helen Isabel Ivan
-    Jack James Jane Javier Jean Jennifer Jessica John Jorge Joseph José Juan Julia Jürgen Karen Kevin Klaus Laura Linda
-    Lisa Lucas Lucía Luis Lukas Manuel Maria Marie Mary María Matthew Michael Miguel Mohammed Monika Nancy Nicolas
-    Olga Oliver Olivia Patricia Paul Pedro Peter Pierre Priya Richard Robert Sabine Sarah Sofia Sophie Stefan Steven
-    Susan Thomas Ursula Wei William Wolfgang Yuki
+    Ahmed Alice Ali Amanda Ana Andrea Andrew Anna Anne Antonio Barbara Bob Brian Camille Carlos Carmen Charles
+    Chloé Claire Daniel David Diego Elena Elizabeth Emily Emma Eva Fatima Felix François George Hannah Hans
+    Helen Isabel Ivan Jack James Jane Javier Jean Jennifer Jessica John Jorge Joseph José Juan Julia Jürgen
+    Karen Kevin Klaus Laura Linda Lisa Lucas Lucía Luis Lukas Manuel Maria Marie Mary María Matthew Michael
+    Miguel Mohammed Monika Nancy Nicolas Olga Oliver Olivia Patricia Paul Pedro Peter Pierre Priya Richard
+    Robert Sabine Sarah Sofia Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang Yuki
     """.split()
 )
 SURNAMES = frozenset(
     """
-    Anderson Becker Bernard Brown Chen Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García González
-    Harris Hernández Hoffmann Ivanov Jackson Johnson Jones Khan Kim Kumar Lee Lefebvre Li López Martin Martínez Meyer
-    Miller Moore Moreau Müller Nguyen Patel Petit Pérez Rodríguez Rossi Sato Schmidt Schneider Schulz Silva Singh Smith
-    Sánchez Taylor Thompson Wagner Walker Wang Weber White Williams Wilson Zhang
+    Anderson Becker Bernard Brown Chen Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García
+    González Harris Hernández Hoffmann Ivanov Jackson Johnson Jones Khan Kim Kumar Lee Lefebvre Li López Martin
+    Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Petit Pérez Rodríguez Rossi Sato Schmidt Schneider
+    Schulz Silva Singh Smith Sánchez Taylor Thompson Wagner Walker Wang Weber White Williams Wilson Zhang
     """.split()
 )
 TITLES = frozenset("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split())

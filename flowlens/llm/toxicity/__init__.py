@@ -68,7 +68,7 @@ def fit_toxicity_model(
     # In a fixed order, so that the trees do not depend on how the documents are stored.
     examples = docs.sparkSession.createDataFrame(described.sort_by("draw")).coalesce(1)
     examples = examples.withColumn("features", array_to_vector("features"))
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=80, minInstancesPerNode=2, seed=0)
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=80, minInstancesPerNode=5, seed=0)
     trees = booster.fit(examples.where("fold > 0"))
     # Both ends of the scale count as examples, so that a handful of documents cannot flatten it.
     ends = small_table(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "uncalibrated double, label double")

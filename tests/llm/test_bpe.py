@@ -33,7 +33,7 @@ def test_every_key_has_a_slot_of_its_own_and_none_is_spare(keys, stranger):
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab 's\n\t\x1c\x85\xa01é.<|>", max_size=60))
+@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab 's\n\t\x1c\x85\xa01é.<|>"))
 def test_ids_are_those_of_tiktoken(vocabulary, expected_ids, text):
     assert vocabulary.encode(text).tolist() == expected_ids(text)
 

@@ -41,8 +41,8 @@ def test_leaks_are_those_that_comparing_every_window_finds(spark, rng, matching)
     passages = [edited(rng, rng.choice(benchmark), rng.randint(0, 3)) for _ in range(50)] + [prompt, benchmark[0][3:]]
     texts = [" ".join(words(rng, rng.choice([0, 30])) + own + words(rng, rng.choice([0, 30]))) for own in passages]
     benchmark = [", ".join(own).upper() for own in benchmark]
-    cosines = best_cosines(texts, benchmark, matching.shingle_words)
-    expected = [(doc, item, pytest.approx(cosine)) for doc, item, cosine in cosines if cosine >= matching.threshold - 1e-9]
+    cosines, least = best_cosines(texts, benchmark, matching.shingle_words), matching.threshold - 1e-9
+    expected = [(doc, item, pytest.approx(cosine)) for doc, item, cosine in cosines if cosine >= least]
     found = find_leaks(documents(spark, texts), items(spark, benchmark), matching)
     assert 10 < len(expected) and rows_of(found, "doc_id", "item_id", "similarity") == expected
 
@@ -60,7 +60,8 @@ def test_each_bit_is_the_weighted_majority(spark, rng, max_shingles):
 def test_the_index_finds_every_pair_within_the_radius(spark, rng, radius):
     centres = [rng.getrandbits(64) for _ in range(5)]
     evenly_spread = [bit * 8 % 64 + bit // 8 for bit in range(64)]
-    flips = [sum(1 << bit for bit in order[:n]) for n in range(30) for order in (evenly_spread, rng.sample(range(64), 64))]
+    orders = [evenly_spread, rng.sample(range(64), 64), range(64)]
+    flips = [sum(1 << bit for bit in order[:n]) for n in range(30) for order in orders]
     near = [centre ^ flip for centre in centres for flip in flips]
 
     def table(prints, name):

@@ -40,7 +40,8 @@ def model(spark):
 def test_the_forward_algorithm_sums_all_segmentations():
     probabilities = np.random.default_rng(0).random((len(FEW_PIECES), 2))
     expected = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(f" {word}".encode())) for word in WORDS]
-    assert Lattice(pa.array(WORDS), FEW_PIECES).log_likelihoods(np.log(probabilities)) == pytest.approx(np.log(expected))
+    found = Lattice(pa.array(WORDS), FEW_PIECES).log_likelihoods(np.log(probabilities))
+    assert found == pytest.approx(np.log(expected))
 
 
 def test_expected_counts_weigh_each_segmentation_by_its_posterior():
