@@ -13,8 +13,8 @@ from flowlens.llm.jaccard import drop_near_duplicates
 from flowlens.llm.pii import fit_personal_data_model
 from flowlens.llm.quality import fit_quality_model
 from flowlens.llm.tokenizer_files import BYTE_RANKS, tokenizer_file
-from flowlens.sources.tables import read_table
-from flowlens.workspace import stored
+from flowlens.sources.tables import read_table, write_table
+from flowlens.workspace import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Take ``documents`` through all stages. What a stage stores along the way goes once its result is written."""
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
