@@ -50,8 +50,8 @@ def analyse_uploads(
     # Of several equal headers the first counts.
     numeric = typed.where("array_position(header, header[column_no - 1]) = column_no").groupBy("file_name", "header")
     placed = numeric.agg(*named(places="sort_array(collect_list(column_no))"))
-    headed = placed.selectExpr("file_name", "places", "transform(places, place -> header[place - 1]) AS numeric_columns")
-    columns = write_table(headed, out_dir, "upload_columns")
+    headed = placed.withColumn("numeric_columns", F.expr("transform(places, place -> header[place - 1])"))
+    columns = write_table(headed.drop("header"), out_dir, "upload_columns")
 
     layouts = columns.selectExpr("file_name", f"places || array_repeat(0, {_width(columns)} - size(places)) AS places")
     records = with_fields(attach(uploads.results, layouts, _FILE, "line_no"))

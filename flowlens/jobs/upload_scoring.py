@@ -27,7 +27,7 @@ from flowlens.workspace import checkpointed, stored
 
 
 class ScoredUploads(NamedTuple):
-    """The ``accepted`` files' headers, the ``rejected`` files' reasons, and the accepted lines with their ``results``."""
+    """The ``accepted`` files' headers, the ``rejected`` files' reasons, and the accepted lines' ``results``."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -55,7 +55,8 @@ def classify_uploads(lines: DataFrame, classifier: Classifier, headers: Mapping[
     rejected = verdicts.where("status != 'ok'").selectExpr(
         "file_name", "status", "array_join(missing_features, '; ') AS missing_features"
     )
-    return ScoredUploads(files.join(accepted, "file_name"), rejected, attach(scored, accepted, ["file_name"], "line_no"))
+    results = attach(scored, accepted, ["file_name"], "line_no")
+    return ScoredUploads(files.join(accepted, "file_name"), rejected, results)
 
 
 def score_uploads(

@@ -56,7 +56,7 @@ def load_published(spark: SparkSession, model_dir: str) -> Classifier:
             raise ArtifactError(f"No model has been published in {model_dir}.")
         encoding = load_encoding(version.path)
         if changed := [name for name in _REQUIRED if (version.path / name).digest() != version.note["digests"][name]]:
-            raise ArtifactError(f"The model in {model_dir} is absent, empty or corrupt: {changed} changed since saving.")
+            raise ArtifactError(f"The model in {model_dir} is absent, empty or corrupt: {changed} changed.")
         ensemble = _ENSEMBLES[version.note["ensemble"]].load(spark, version.path / "model")
         if (len(encoding.features), len(encoding.labels)) != ensemble.shape:
             raise ArtifactError(f"The features and labels in {model_dir} are not those of its trees.")

@@ -70,7 +70,7 @@ def attach(
     broadcast_rows: int = BROADCAST_ROWS,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` table with one row per key: an inner, left, semi or anti join.
+    """Join ``rows`` to a narrow ``lookup`` table with few rows per key: an inner, left, semi or anti join.
 
     The lookup is counted first, so it should be checkpointed. Up to ``broadcast_rows`` it is broadcast and ``rows``
     stay where they are. Beyond that both sides are shuffled, with ``HotKeys`` cut up by the ``spread_by`` column.

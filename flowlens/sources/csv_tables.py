@@ -20,7 +20,7 @@ PREVIEW_ROWS = 10
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_text``, its cells as ``header``, and whether it is ``unreadable`` or has an ``open_header``."""
+    """Per file: ``header_text``, its cells as ``header``, and the flags ``unreadable`` and ``open_header``."""
     first_lines = lines.where("line_no = 1").selectExpr(
         "file_name", "line_text IS NULL AS unreadable", f"{_content()} AS header_text"
     )

@@ -188,7 +188,8 @@ def test_tuning_publishes_the_candidate_that_cross_validation_prefers(spark, tra
 
     def weighted_f1(fold, setting):
         said, support = fold.cv_labels.str[setting], fold.label.value_counts()
-        return (2 * fold.label[fold.label == said].value_counts() / (support + said.value_counts()) * support).sum() / 160
+        f1 = 2 * fold.label[fold.label == said].value_counts() / (support + said.value_counts())
+        return (f1 * support).sum() / len(fold)
 
     expected = [np.mean([weighted_f1(fold, setting) for _, fold in folds.groupby("fold_no")]) for setting in range(3)]
     assert (list(result.cv_f1[0]), set(result.best_setting)) == (pytest.approx(expected), {2})
