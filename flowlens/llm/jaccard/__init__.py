@@ -86,7 +86,7 @@ def index_documents(
     common = common_shingles(profiles)
     total_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     prefixes = stored(shared_prefixes(texts, sets, total_shingles, common, likeness))
-    candidates = stored(attach(texts, prefixes.select("doc_id"), ["doc_id"]))
+    candidates = stored(attach(texts, prefixes.select("doc_id"), ["doc_id"]).distinct())
     shards = build_shards(candidates.join(prefixes, "doc_id").join(sets, "doc_id"), common, likeness, shard_docs)
     representative = F.coalesce("first_id", "doc_id").alias("representative")
     return JaccardIndex(members.select("doc_id", "n_shingles", representative), stored(shards), likeness)
