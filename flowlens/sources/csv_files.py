@@ -20,6 +20,7 @@ from flowlens.sources.tables import small_table
 from flowlens.workspace import checkpointed, stored
 
 PART_LINES = 100_000
+UNREADABLE_NAMES = "{[_.]*,*:*}"
 
 # No line holds a line feed. With that as its every special character, the CSV writer finds nothing to escape.
 _VERBATIM = dict.fromkeys(["sep", "quote", "escape", "comment", "lineSep"], "\n") | {
@@ -50,12 +51,12 @@ def read_lines(spark: SparkSession, path: str, suffix: str = "", keep_unreadable
     return number_lines(scan_lines(spark.read, path, suffix if location.is_folder() else ""), listed)
 
 
-def list_files(folder: StoragePath, suffix: str) -> list[str]:
+def list_files(folder: StoragePath, suffix: str, pattern: str = "*") -> list[str]:
     """The files that end in ``suffix``. As in Spark's readers, subfolders such as ``day=1`` belong to a folder."""
     files = []
-    for name, is_folder in folder.listing().items():
+    for name, is_folder in folder.listing(f"{{{pattern},*=*}}").items():
         if is_folder and "=" in name:
-            files += [f"{name}/{inner}" for inner in list_files(folder / name, suffix)]
+            files += [f"{name}/{inner}" for inner in list_files(folder / name, suffix, pattern)]
         elif not is_folder and name.endswith(suffix):
             files.append(name)
     return files
@@ -63,7 +64,7 @@ def list_files(folder: StoragePath, suffix: str) -> list[str]:
 
 def is_readable(name: str) -> bool:
     """Spark passes over names that start with an underscore or a dot, and fails on those with a colon."""
-    return ":" not in name and not name.rpartition("/")[2].startswith(("_", "."))
+    return ":" not in name and not name.rpartition("/")[2].startswith("_") and "/." not in f"/{name}"
 
 
 def require_readable(names: Iterable[str]) -> None:

@@ -56,9 +56,10 @@ class StoragePath:
         """The sorted names in this folder; none if it does not exist."""
         return list(self.listing())
 
-    def listing(self) -> dict[str, bool]:
-        """``names``, each with whether it is a folder."""
-        statuses = self._file_system.listStatus(self._path) if self.exists() else []
+    def listing(self, pattern: str = "*") -> dict[str, bool]:
+        """The ``names`` that match a glob pattern, each with whether it is a folder."""
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        statuses = self._file_system.listStatus(self._path, matching) if self.exists() else []
         return dict(sorted((status.getPath().getName(), status.isDirectory()) for status in statuses))
 
     def digest(self) -> str:

@@ -9,7 +9,7 @@ from flowlens.functions.sql import quoted, quoted_all
 from flowlens.functions.text import trimmed
 from flowlens.schema import FlowLayout
 from flowlens.sources.captures import CAPTURE_SUFFIX, SENSOR_LAYOUT, parse_captures
-from flowlens.sources.csv_files import list_files, number_lines, require_readable, scan_lines
+from flowlens.sources.csv_files import UNREADABLE_NAMES, list_files, number_lines, require_readable, scan_lines
 from flowlens.sources.storage import StoragePath
 from flowlens.streaming.feeds import FILES_PER_BATCH
 from flowlens.streaming.sinks import start, table_folder
@@ -35,10 +35,10 @@ def ingest_captures(
     landing = StoragePath(spark, landing_dir)
     if not landing.is_folder():
         raise DataError(f"The landing folder does not exist: {landing_dir}")
-    require_readable(list_files(landing, CAPTURE_SUFFIX))
+    require_readable(list_files(landing, CAPTURE_SUFFIX, UNREADABLE_NAMES))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        require_readable(list_files(landing, CAPTURE_SUFFIX))
+        require_readable(list_files(landing, CAPTURE_SUFFIX, UNREADABLE_NAMES))
         with scratch_scope():
             records = parse_captures(number_lines(batch), layout, require_labels=False).selectExpr(
                 f"{batch_id << _LINE_BITS} + line_id AS line_id",
