@@ -4,22 +4,23 @@ Line 1 of a file is its header. Working on lines lets any number of files, each
 go through one job, while a large file is still read and written by many tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import named, over
+from flowlens.functions.sql import literal, named, over
 from flowlens.functions.text import uri_decoded
 from flowlens.operators.joins import attach
-from flowlens.operators.running_totals import running_totals
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import small_table
-from flowlens.workspace import checkpointed, stored
+from flowlens.workspace import stored
 
 PART_LINES = 100_000
+SHELF_FILES = 1_000
 UNREADABLE_NAMES = "{[_.]*,*:*}"
 
 # No line holds a line feed. With that as its every special character, the CSV writer finds nothing to escape.
@@ -44,11 +45,9 @@ def read_lines(spark: SparkSession, path: str, suffix: str = "", keep_unreadable
         raise DataError(f"There are no {suffix or 'CSV'} files in {path}.")
     if not keep_unreadable:
         require_readable(names)
-    stand_ins = [(name, 0, "" if is_readable(name) else None) for name in names]
-    listed = small_table(spark, stand_ins, "file_name string, split_start bigint, line_text string")
     if not any(map(is_readable, names)):
-        return number_lines(listed)
-    return number_lines(scan_lines(spark.read, path, suffix if location.is_folder() else ""), listed)
+        return number_lines(small_table(spark, [], "file_name string, split_start bigint, line_text string"), names)
+    return number_lines(scan_lines(spark.read, path, suffix if location.is_folder() else ""), names)
 
 
 def list_files(folder: StoragePath, suffix: str, pattern: str = "*") -> list[str]:
@@ -82,29 +81,34 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, suffix: st
     )
 
 
-def number_lines(scanned: DataFrame, stand_ins: DataFrame | None = None) -> DataFrame:
-    """Number the result of ``scan_lines``, with ``stand_ins`` for files without lines. Ids go by file name.
+def number_lines(scanned: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """Number the result of ``scan_lines``. ``line_id`` runs through the files in name order.
 
-    Each task numbers the lines of its own split, and running totals over the splits give their offsets.
+    Each task numbers the lines of its own split, and running totals over the splits give their offsets. Those are
+    taken shelf by shelf, a thousand of the listed ``names`` each. A stream's batch of files is one shelf.
     """
     # Positions depend on how splits were packed into tasks, so they are fixed before being used twice.
     scanned = stored(scanned.withColumn("position", F.monotonically_increasing_id()))
-    splits = scanned.groupBy("file_name", "split_start").agg(*named(first="min(position)", n_lines="count(1)"))
-    if stand_ins is None:
-        stand_ins = scanned.drop("position").limit(0)
-    splits = splits.join(stand_ins.withColumnRenamed("line_text", "stand_in"), ["file_name", "split_start"], "full")
-    ordered = splits.fillna(1, "n_lines").withColumn("place", F.struct("file_name", "split_start"))
-    offsets = checkpointed(
-        running_totals(ordered, [], "place", ["n_lines"]).selectExpr(
-            *splits.columns,
-            "total_n_lines - running_n_lines + 1 AS first_id",
-            f"sum(n_lines) {over(['file_name'], 'split_start')} - n_lines + 1 AS first_no",
-        )
+    shelved = [(name, 0, no // SHELF_FILES, is_readable(name)) for no, name in enumerate(sorted(names))]
+    listed = small_table(scanned.sparkSession, shelved, "file_name string, split_start long, shelf int, opens boolean")
+    splits = scanned.unionByName(listed, allowMissingColumns=True).groupBy("file_name", "split_start")
+    counted = splits.agg(
+        *named(first="min(position)", n="greatest(count(position), 1)", shelf="max(shelf)", opens="max(opens)")
     )
+    in_file = counted.withColumns(
+        {
+            "first_no": F.expr(f"sum(n) {over(['file_name'], 'split_start')} - n + 1"),
+            "shelf": F.expr(f"coalesce(max(shelf) {over(['file_name'], 'split_start')}, 0)"),
+        }
+    )
+    in_shelf = stored(in_file.withColumn("up_to", F.expr(f"sum(n) {over(['shelf'], 'file_name, split_start')}")))
+    sizes = [size for _, size in sorted(in_shelf.groupBy("shelf").sum("n").collect())] if names[SHELF_FILES:] else []
+    offsets = in_shelf.withColumn("first_id", F.expr(f"{literal([0, *accumulate(sizes)])}[shelf] + up_to - n + 1"))
     lines = attach(scanned, offsets, ["file_name", "split_start"], "position").selectExpr(
         "position - first + first_id AS line_id", "file_name", "position - first + first_no AS line_no", "line_text"
     )
-    return lines.union(offsets.where("first IS NULL").select("first_id", "file_name", "first_no", "stand_in"))
+    without_lines = offsets.where("first IS NULL")
+    return lines.union(without_lines.selectExpr("first_id", "file_name", "first_no", "if(opens, '', NULL)"))
 
 
 def write_csv_files(lines: DataFrame, folder: str, name: str, part_lines: int = PART_LINES) -> str:

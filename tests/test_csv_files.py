@@ -19,7 +19,9 @@ LAYOUT = FlowLayout("line_id", "attack_type", ("flow_bytes_s", "idle_max"), ("pr
 UNREADABLE = ("_b.csv", ".c.csv", "mon 10:30.csv")
 
 
-def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
+@pytest.mark.parametrize("shelf_files", [1, 2])
+def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, monkeypatch, shelf_files):
+    monkeypatch.setattr("flowlens.sources.csv_files.SHELF_FILES", shelf_files)
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 3000)]
     (tmp_path / "b [1]+%.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "a.csv").write_text("only")
