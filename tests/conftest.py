@@ -1,10 +1,15 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from flowlens.session import build_session, default_settings
 
 pytest.register_assert_rewrite("tests.comparison")
+# Spark keeps the machine busy, so time says nothing about a property.
+hypothesis_settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+hypothesis_settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")
