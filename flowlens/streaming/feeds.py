@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.errors import DataError
-from flowlens.functions.sql import quoted
+from flowlens.functions.sql import quoted, quoted_all
 from flowlens.functions.text import uri_decoded
 from flowlens.sources.storage import StoragePath, without_glob
 from flowlens.sources.tables import read_parquet
@@ -51,8 +51,9 @@ def read_feed(
     # Spark streams folders and patterns only, so a single file is given as a pattern that matches just it.
     pattern = without_glob(path) if location.is_folder() else f"{without_glob(path[:-1])}[{without_glob(path[-1])}]"
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    checked = feed.where(F.when(incomplete, F.raise_error(_complaint(features))).otherwise(True))
-    return checked.select(*(F.col(quoted(name)).alias(name, metadata={}) for name in schema.names))
+    # Spark would carry a plain filter along as a constraint, in a copy for every combination of later column aliases.
+    verdict = F.when(incomplete, F.raise_error(_complaint(features))).otherwise(True)
+    return feed.withColumn("_complete", F.explode(F.array(verdict))).select(*quoted_all(schema.names))
 
 
 def _complaint(features: Sequence[str]) -> Column:
