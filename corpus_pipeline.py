@@ -12,7 +12,9 @@ from flowlens.llm.decontamination import drop_contaminated
 from flowlens.llm.jaccard import drop_near_duplicates
 from flowlens.llm.pii import fit_personal_data_model
 from flowlens.llm.quality import fit_quality_model
+from flowlens.llm.texts import BLOCK_SIZED_BATCHES
 from flowlens.llm.tokenizer_files import BYTE_RANKS, tokenizer_file
+from flowlens.session import default_settings
 from flowlens.sources.tables import read_table, write_table
 from flowlens.workspace import scratch_folder, scratch_scope
 
@@ -56,6 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. What a stage stores along the way goes once its result is written."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), default_settings(spark, BLOCK_SIZED_BATCHES):
             docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs

@@ -24,8 +24,9 @@ from flowlens.llm.jaccard.routing import all_routes, crossing, leader_routes, pr
 from flowlens.llm.jaccard.shards import SHARD_DOCS, build_shards
 from flowlens.llm.jaccard.shingles import Likeness
 from flowlens.llm.numerics import exact_threshold
-from flowlens.llm.texts import whole_text
+from flowlens.llm.texts import BLOCK_SIZED_BATCHES, whole_text
 from flowlens.operators.joins import attach
+from flowlens.session import default_settings
 from flowlens.workspace import stored
 
 SHINGLE_WORDS = 5
@@ -75,7 +76,25 @@ def index_documents(
     require_positive(shingle_words, "words in a shingle")
     likeness = Likeness(shingle_words, exact_threshold(threshold))
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where("doc_id IS NOT NULL")
+    with default_settings(docs.sparkSession, BLOCK_SIZED_BATCHES):
+        return _index(texts, likeness, shard_docs)
 
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """One row of each component: one with its least id. Rows without an id stay."""
+    components = index_documents(docs, shingle_words, threshold).components()
+    rows_per_id = docs.groupBy("doc_id").count().join(components, "doc_id")
+    special = stored(rows_per_id.where("doc_id != component_id OR count > 1"))
+    plain = attach(docs, special.select("doc_id"), ["doc_id"], how="anti")
+    repeated_ids = special.where("doc_id = component_id").select("doc_id")
+    if not repeated_ids.isEmpty():
+        plain = plain.union(attach(docs, repeated_ids, ["doc_id"], how="semi").dropDuplicates(["doc_id"]))
+    return plain.select(*quoted_all(docs.columns))
+
+
+def _index(texts: DataFrame, likeness: Likeness, shard_docs: int) -> JaccardIndex:
     profiles = stored(profile(texts, likeness))
     fullest = F.max(F.struct("n_shingles", "digest", "anchor")).alias("own")
     once = stored(profiles.groupBy("doc_id").agg(fullest).select("doc_id", "own.*"))
@@ -90,17 +109,3 @@ def index_documents(
     shards = build_shards(candidates.join(prefixes, "doc_id").join(sets, "doc_id"), common, likeness, shard_docs)
     representative = F.coalesce("first_id", "doc_id").alias("representative")
     return JaccardIndex(members.select("doc_id", "n_shingles", representative), stored(shards), likeness)
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """One row of each component: one with its least id. Rows without an id stay."""
-    components = index_documents(docs, shingle_words, threshold).components()
-    rows_per_id = docs.groupBy("doc_id").count().join(components, "doc_id")
-    special = stored(rows_per_id.where("doc_id != component_id OR count > 1"))
-    plain = attach(docs, special.select("doc_id"), ["doc_id"], how="anti")
-    repeated_ids = special.where("doc_id = component_id").select("doc_id")
-    if not repeated_ids.isEmpty():
-        plain = plain.union(attach(docs, repeated_ids, ["doc_id"], how="semi").dropDuplicates(["doc_id"]))
-    return plain.select(*quoted_all(docs.columns))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.jaccard.shingles import Likeness, digest, places_in
 from flowlens.llm.numerics import scrambled
-from flowlens.llm.texts import as_lists, text_blocks
+from flowlens.llm.texts import as_lists, release_memory, text_blocks
 
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 1_000_000
 # Shingles beyond this many are counted in their buckets like all others.
 MAX_COMMON = 500_000
 
@@ -97,6 +97,7 @@ def shared_prefixes(
             yield from _parcels(buckets, owners=owners, bits=bits).to_batches()
 
     def back_to_owners(parcels: pa.Table) -> pa.Table:
+        release_memory()
         owners, bits = _opened(parcels["owners"], np.int64), _opened(parcels["bits"], np.uint32)
         _, codes, counts = np.unique(bits, return_inverse=True, return_counts=True)
         counts = np.where(bits == _ANONYMOUS, np.iinfo(np.uint32).max, counts.astype(np.uint32)[codes])

@@ -1,5 +1,7 @@
 """Handing whole texts to vectorised code, a few megabytes at a time."""
 
+import ctypes
+import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from flowlens.functions.sql import quoted
 
 BLOCK_BYTES = 3 << 20
+# Spark's own batches are twenty blocks large, and it holds several copies of each outside its heap.
+BLOCK_SIZED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
 
 # From a block of texts to the columns of a result with one row per text.
 TextFunction = Callable[[pa.Array], Sequence]
@@ -32,36 +36,52 @@ def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and would else each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into blocks. A text is never cut."""
     for batch in batches:
         for rows in block_slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
             yield batch[rows]
+    release_memory()
 
 
 def computed(function: TextFunction, schema: str, text: str = "text") -> Column:
-    """The result of a text function as one struct column."""
+    """The result of a text function as one struct column. Several of these share one Python worker."""
     result = StructType.fromDDL(schema)
-    fields = list(to_arrow_type(result))
-
-    def of_block(texts: pa.Array) -> pa.Array:
-        columns = [pa.array(column, field.type) for column, field in zip(function(texts), fields, strict=True)]
-        return pa.StructArray.from_arrays(columns, fields=fields)
 
     @F.arrow_udf(result)
-    def of_texts(texts: pa.Array) -> pa.Array:
-        blocks = block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
-        return pa.chunked_array([of_block(texts[rows]) for rows in blocks], pa.struct(fields)).combine_chunks()
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array(_by_block(function, result, texts), to_arrow_type(result)).combine_chunks()
 
-    return of_texts(whole_text(text))
+    return of_batch(whole_text(text))
 
 
 def with_computed(docs: DataFrame, function: TextFunction, schema: str) -> DataFrame:
-    """Add the columns of a text function, in place of any that have their names."""
-    added = StructType.fromDDL(schema).names
-    kept = [quoted(name) for name in docs.columns if name.lower() not in added]
+    """Add the columns of a text function, in place of any that have their names. Results leave block by block."""
+    result = StructType.fromDDL(schema)
+
+    @F.arrow_udf(result)
+    def of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _by_block(function, result, texts)
+
+    kept = [quoted(name) for name in docs.columns if name.lower() not in result.names]
     # Unlike a projection, a generator keeps a later filter from calling the function a second time.
-    return docs.select(*kept, F.inline_outer(F.array(computed(function, schema))))
+    return docs.select(*kept, F.inline_outer(F.array(of_task(whole_text()))))
+
+
+def _by_block(function: TextFunction, result: StructType, texts: pa.Array) -> Iterator[pa.Array]:
+    fields = list(to_arrow_type(result))
+    for rows in block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        columns = zip(function(texts[rows]), fields, strict=True)
+        yield pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in columns], fields=fields)
+    release_memory()
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
