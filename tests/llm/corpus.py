@@ -57,6 +57,13 @@ def with_extras(docs: DataFrame, *names: str) -> DataFrame:
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in names))
 
 
+def recorded_steps(monkeypatch, module) -> list[DataFrame]:
+    """A list that will gather every intermediate table which the module stores."""
+    steps, store = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda rows: steps.append(rows) or store(rows))
+    return steps
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow", "ExistingRDD"))

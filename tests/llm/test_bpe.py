@@ -32,13 +32,12 @@ def test_every_key_has_a_slot_of_its_own_and_none_is_spare(keys, stranger):
     assert table.get(stranger) is None
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab 's\n\t\x1c\x85\xa01é.<|>"))
 def test_ids_are_those_of_tiktoken(vocabulary, expected_ids, text):
     assert vocabulary.encode(text).tolist() == expected_ids(text)
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_ties_and_unreachable_tokens_follow_tiktoken_under_any_ranks(tokens, text):
     vocabulary = Vocabulary(BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}, "made-up")

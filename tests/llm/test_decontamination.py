@@ -9,7 +9,7 @@ from flowlens.llm import decontamination
 from flowlens.llm.decontamination import Matching, drop_contaminated, find_leaks, simhash, within_radius
 from flowlens.sources.tables import small_table
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, edited, runs_python, with_extras, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, recorded_steps, runs_python, with_extras, words
 
 
 def items(spark, texts, ids=None):
@@ -78,8 +78,7 @@ def test_odd_rows_on_both_sides_need_no_python(spark, rng, monkeypatch):
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[7]}{item} {item}", item, item, "another text", item]
     docs = with_extras(documents(spark, texts, [*range(10), 10, 10, 10, None]), "shingles", "item_id", "words")
     benchmark = with_extras(items(spark, [item, item, item, None, "", "word word"], [1, 1, None, 2, 3, 4]), "doc_id")
-    steps, store = [], decontamination.stored
-    monkeypatch.setattr(decontamination, "stored", lambda rows: steps.append(rows) or store(rows))
+    steps = recorded_steps(monkeypatch, decontamination)
     leaks = find_leaks(docs, benchmark)
     assert rows_of(leaks) == [(doc, no, 1, 0, word) for doc, word in [(9, 50_000), (10, 0)] for no in (None, 1)]
     assert not any(map(runs_python, [leaks, *steps]))

@@ -34,7 +34,7 @@ def model(spark):
     return fit_personal_data_model(documents(spark, [*MASKED, *HARMLESS, *ODD_TEXTS]))
 
 
-@settings(max_examples=2_000, deadline=None)
+@settings(max_examples=2_000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert certain_spans(text) == well_formed_spans(text)
