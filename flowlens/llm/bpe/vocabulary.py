@@ -14,9 +14,7 @@ import regex
 
 from flowlens.errors import ArtifactError
 from flowlens.llm.bpe.perfect_hash import PerfectHashTable
-
-# The split into pre-tokens that goes with the public 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from flowlens.llm.bpe.pre_tokens import SPLIT_PATTERN, pre_tokens
 
 _REMEMBERED = 600_000
 
@@ -42,8 +40,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        pre_tokens = self._split.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pre_tokens)), np.int32)
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pre_tokens(self._split, text))), np.int32)
 
     @cached_property
     def _packed_ids(self) -> "_Memo":

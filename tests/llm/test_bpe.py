@@ -1,4 +1,7 @@
+import sys
+
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +9,7 @@ from hypothesis import strategies as st
 from flowlens.errors import ArtifactError
 from flowlens.llm.bpe import Vocabulary, decoded, with_token_counts, with_token_ids
 from flowlens.llm.bpe.perfect_hash import PerfectHashTable
-from flowlens.llm.bpe.vocabulary import SPLIT_PATTERN
+from flowlens.llm.bpe.pre_tokens import SPLIT_PATTERN, pre_tokens
 from flowlens.sources.tables import small_table
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
@@ -33,11 +36,23 @@ def test_every_key_has_a_slot_of_its_own_and_none_is_spare(keys, stranger):
 
 
 @settings(max_examples=500)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab 's\n\t\x1c\x85\xa01é.<|>"))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab 's\n\t\x1c\x85\xa01é.<|>"))
 def test_ids_are_those_of_tiktoken(vocabulary, expected_ids, text):
     assert vocabulary.encode(text).tolist() == expected_ids(text)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    assert set(pre_tokens(regex.compile(kind), text)) == set(bytes(matcher.encode_ordinary(text)).decode())
+
+
+@pytest.mark.parametrize("text", ["\u088f's", "it's \U000323b0\U000323b1'll do", "12\U00011de0'd!"])
+def test_letters_and_digits_that_tiktoken_does_not_know_are_signs(vocabulary, expected_ids, text):
+    assert vocabulary.encode(text).tolist() == expected_ids(text)
+
+
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_ties_and_unreachable_tokens_follow_tiktoken_under_any_ranks(tokens, text):
     vocabulary = Vocabulary(BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}, "made-up")
