@@ -4,6 +4,9 @@ Each stage takes a session, what the stage before it kept and the folder of tabl
 to the shared checkpoint folder and read again, so a lost executor never repeats an earlier stage.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +17,35 @@ from flowlens.llm.pii import fit_personal_data_model
 from flowlens.llm.quality import fit_quality_model
 from flowlens.llm.texts import BLOCK_SIZED_BATCHES
 from flowlens.llm.tokenizer_files import BYTE_RANKS, tokenizer_file
-from flowlens.session import default_settings
+from flowlens.session import default_settings, set_defaults
 from flowlens.sources.tables import read_table, write_table
 from flowlens.workspace import scratch_folder, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Limit the batches that go to Python, unless the session has a limit of its own.
+
+    A stage's result is computed only when its caller writes it, so the limit outlasts the call. ``run`` lifts it again.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        set_defaults(spark, BLOCK_SIZED_BATCHES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to ``labels.quality`` rejects, null and blank texts included."""
     labels = read_table(spark, sf_dir, "labels").selectExpr("doc_id", "quality AS label")
     return fit_quality_model(docs, labels).keep_good(docs)
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the least id."""
     return drop_near_duplicates(docs)
@@ -35,11 +56,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by placeholders, and count the characters again."""
     return fit_personal_data_model(docs).redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``."""
     return with_token_ids(docs, Vocabulary.load(tokenizer_file(BYTE_RANKS)))

@@ -6,12 +6,20 @@ import pytest
 
 import corpus_pipeline
 from flowlens.llm.bpe import decoded
+from flowlens.llm.texts import BLOCK_BYTES, BLOCK_SIZED_BATCHES
 from flowlens.sources.tables import read_table
-from tests.llm.corpus import prose, words
+from tests.llm.corpus import documents, prose, words
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64(), "score": pa.string()}
 )
+(BATCH_LIMIT,) = BLOCK_SIZED_BATCHES
+
+
+@pytest.fixture(autouse=True)
+def restored_batch_limit(spark):
+    yield
+    spark.conf.unset(BATCH_LIMIT)
 
 
 @pytest.fixture
@@ -39,6 +47,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, rng, folder, w
     ]
     write_tables([*clean.items(), *menus.items(), *others], dict.fromkeys(clean, 1) | dict.fromkeys(menus, 0), item)
     result = corpus_pipeline.run(spark, folder)
+    assert spark.conf.get(BATCH_LIMIT, None) is None
     assert result.columns == [*DOCUMENTS.names, "token_ids", "n_tokens"]
     rows = sorted(result.withColumn("bytes", decoded("token_ids", vocabulary)).collect())
     assert [(row.doc_id, row.text) for row in rows] == [*clean.items(), (204, f"{letter} Or <EMAIL>.")]
@@ -51,3 +60,18 @@ def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, rng, folder
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert (kept.dtypes, kept.collect()) == (docs.dtypes, [])
+
+
+def test_batches_are_still_small_when_the_result_of_a_single_stage_is_computed(spark, folder):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "concat(id, repeat(' word', 1000)) AS text")
+    encoded = corpus_pipeline.encode(spark, docs, folder)
+    assert max(size for (size,) in encoded.select("text").mapInArrow(sizes, "bytes long").collect()) < 2 * BLOCK_BYTES
+
+
+def test_a_stage_keeps_the_batch_limit_of_its_session(spark, folder):
+    spark.conf.set(BATCH_LIMIT, "1000")
+    corpus_pipeline.encode(spark, documents(spark, ["a"]), folder)
+    assert spark.conf.get(BATCH_LIMIT) == "1000"
