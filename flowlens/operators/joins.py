@@ -40,7 +40,7 @@ class HotKeys:
         return cls(keys, spread_by, {key: min(math.ceil(n / _SAMPLED_PER_PART), _MAX_PARTS) for key, n in hottest})
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join the rows to a table of any size with one row per key, copying only its hot rows."""
+        """An inner, left, semi or anti join to a table of any size with few rows per key, copying only hot ones."""
         if not self.parts:
             return rows.join(lookup, list(self.keys), how)
         # Equal keys must hash alike, which takes equal types.

@@ -18,7 +18,7 @@ def lookup(spark):
     return spark.range(900).selectExpr("id AS key", "-id AS note")
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_shared_among_tasks_and_keeps_all_its_rows(rows, lookup, uncoalesced, how):
     hot = HotKeys.of(rows, ["key"], "id")
     joined = hot.join(rows, lookup, how)
