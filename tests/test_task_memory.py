@@ -1,5 +1,6 @@
 """What a task holds and sends must not grow with its rows."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -7,6 +8,10 @@ import pyarrow as pa
 import pytest
 
 from flowlens.operators import quantiles
+from flowlens.operators.correlation.pearson import pearson
+from flowlens.operators.imputation import fit_medians
+from flowlens.operators.rank_sketch import RankSketch
+from flowlens.operators.statistics import summary_statistics
 from tests.builders import frame
 
 FEATURES = [f"feature_{number}" for number in range(48)]
@@ -40,6 +45,32 @@ def batches(n_rows):
         yield pa.record_batch({"group": [""] * BATCH_ROWS, "inputs": inputs})
 
 
+def peak_megabytes(task):
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in task(batches(400_000)))
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_sketches_for_many_quantiles_are_smaller_than_the_values(task_of):
     task = task_of(lambda rows, features: quantiles.describe_features(rows, features, [n / 64 for n in range(1, 64)]))
     assert sum(batch.nbytes for batch in task(batches(100_000))) < 100_000 * len(FEATURES) * 8 / 4
+
+
+@pytest.mark.parametrize("decimals", [0, 2, 12])
+def test_merging_near_some_ranks_encloses_them_as_a_full_merge_does(decimals):
+    random, sizes = np.random.default_rng(0), [0, 1, 30, *[5000] * 20]
+    parts = (RankSketch.of(random.normal(random.normal(), size=size).round(decimals)) for size in sizes)
+    packed = [part.thinned([(-np.inf, np.inf)], 1000, [0.5]).packed() for part in parts]
+    full = RankSketch.merged(packed)
+    for ranks in [np.array([0, sum(sizes) - 1]), *random.integers(0, sum(sizes), (30, 3))]:
+        near = RankSketch.merged_near(packed, ranks)
+        assert np.array_equal(near.enclose(ranks), full.enclose(ranks))
+        assert np.array_equal(near.values[[0, -1]], full.values[[0, -1]])
+        assert len(near.values) < 2000
+
+
+def test_fitting_medians_holds_one_block_once(task_of):
+    assert peak_megabytes(task_of(fit_medians)) < 75
