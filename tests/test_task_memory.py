@@ -74,3 +74,7 @@ def test_merging_near_some_ranks_encloses_them_as_a_full_merge_does(decimals):
 
 def test_fitting_medians_holds_one_block_once(task_of):
     assert peak_megabytes(task_of(fit_medians)) < 75
+
+
+def test_exact_summaries_hold_one_block_once(task_of):
+    assert peak_megabytes(task_of(summary_statistics)) < 75
