@@ -78,3 +78,7 @@ def test_fitting_medians_holds_one_block_once(task_of):
 
 def test_exact_summaries_hold_one_block_once(task_of):
     assert peak_megabytes(task_of(summary_statistics)) < 75
+
+
+def test_approximate_summaries_hold_one_block_once(task_of):
+    assert peak_megabytes(task_of(lambda rows, features: summary_statistics(rows, features, 0.001))) < 75
