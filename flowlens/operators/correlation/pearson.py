@@ -21,7 +21,8 @@ from flowlens.operators.joins import HotKeys
 from flowlens.operators.moments import Moments, by_variance
 from flowlens.sources.tables import collected
 
-BLOCK_ROWS = 100_000
+# The products need about six copies of a block.
+BLOCK_ROWS = 20_000
 
 # A pair whose spread is this small beside its distance from the centre has lost digits in the products.
 _ILL_CONDITIONED = 1e-4

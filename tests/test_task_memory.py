@@ -82,3 +82,7 @@ def test_exact_summaries_hold_one_block_once(task_of):
 
 def test_approximate_summaries_hold_one_block_once(task_of):
     assert peak_megabytes(task_of(lambda rows, features: summary_statistics(rows, features, 0.001))) < 75
+
+
+def test_pearson_multiplies_small_blocks(task_of):
+    assert peak_megabytes(task_of(pearson)) < 75
