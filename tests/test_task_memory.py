@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flowlens.operators import quantiles
+from flowlens.operators import blocks, quantiles
 from flowlens.operators.correlation.pearson import pearson
 from flowlens.operators.imputation import fit_medians
 from flowlens.operators.rank_sketch import RankSketch
@@ -37,6 +37,23 @@ def task_of(spark, monkeypatch):
     return first_task
 
 
+@pytest.fixture
+def widest_merge(spark, monkeypatch):
+    """The most sketches that any merge has been handed, where four are wanted and a block has 1,000 rows."""
+    grouped, sizes = type(spark.range(0).groupBy()), []
+    apply_in_arrow = grouped.applyInArrow
+
+    def recorded(self, function, schema):
+        sizes.extend(row["count"] for row in self.count().collect())
+        return apply_in_arrow(self, function, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", recorded)
+    monkeypatch.setattr(quantiles, "TASKS_PER_MERGE", 4)
+    for module in (blocks, quantiles):
+        monkeypatch.setattr(module, "BLOCK_ROWS", 1000, raising=False)
+    return lambda: max(sizes)
+
+
 def batches(n_rows):
     random = np.random.default_rng(0)
     for _ in range(n_rows // BATCH_ROWS):
@@ -84,5 +101,11 @@ def test_approximate_summaries_hold_one_block_once(task_of):
     assert peak_megabytes(task_of(lambda rows, features: summary_statistics(rows, features, 0.001))) < 75
 
 
+def test_merges_for_exact_summaries_stay_narrow_when_tasks_read_many_blocks(spark, widest_merge):
+    (found,) = summary_statistics(spark.range(0, 16_000, 1, 4), ["id"]).collect()
+    assert (found.n_values, found.q1, found.median, found.q3) == (16_000, 3999.75, 7999.5, 11999.25)
+    assert widest_merge() == 4
+
+
 def test_pearson_multiplies_small_blocks(task_of):
     assert peak_megabytes(task_of(pearson)) < 75
