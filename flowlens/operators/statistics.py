@@ -16,7 +16,7 @@ _SUMMARY_SCHEMA = (
 def summary_statistics(rows: DataFrame, features: Sequence[str], rank_error: float | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each feature's finite values.
 
-    Quartiles are exact unless a ``rank_error`` is allowed, in which case the table is read only once.
+    Quartiles are exact unless a ``rank_error`` is allowed, in which case the values are read only once.
     """
     summary = [
         (moments.feature, moments.n_values, moments.mean, moments.std, moments.min_value, *quartiles, moments.max_value)

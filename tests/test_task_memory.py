@@ -107,5 +107,11 @@ def test_merges_for_exact_summaries_stay_narrow_when_tasks_read_many_blocks(spar
     assert widest_merge() == 4
 
 
+def test_merges_for_approximate_summaries_stay_narrow_and_keep_the_rank_error(spark, widest_merge):
+    (found,) = summary_statistics(spark.range(0, 16_000, 1, 4), ["id"], 0.01).collect()
+    assert (found.q1, found.median, found.q3) == pytest.approx((4000, 8000, 12_000), abs=160)
+    assert widest_merge() == 4
+
+
 def test_pearson_multiplies_small_blocks(task_of):
     assert peak_megabytes(task_of(pearson)) < 75
