@@ -113,5 +113,12 @@ def test_merges_for_approximate_summaries_stay_narrow_and_keep_the_rank_error(sp
     assert widest_merge() == 4
 
 
+def test_merges_for_medians_stay_narrow_when_tasks_read_many_blocks(spark, widest_merge):
+    rows = spark.range(0, 16_000, 1, 4).selectExpr("if(id < 1000, NULL, id) AS size")
+    medians, (moments,) = fit_medians(rows, ["size"])
+    assert (medians, moments.n_dirty) == ({"size": 8499.5}, 1000)
+    assert widest_merge() == 4
+
+
 def test_pearson_multiplies_small_blocks(task_of):
     assert peak_megabytes(task_of(pearson)) < 75
