@@ -120,5 +120,12 @@ def test_merges_for_medians_stay_narrow_when_tasks_read_many_blocks(spark, wides
     assert widest_merge() == 4
 
 
+@pytest.mark.parametrize("n_tasks", [1, 2])
+def test_merges_for_medians_stay_narrow_when_one_task_reads_more_than_a_merge_takes(spark, widest_merge, n_tasks):
+    medians, (moments,) = fit_medians(spark.range(0, 16_000, 1, n_tasks), ["id"])
+    assert (medians, moments.n_values) == ({"id": 7999.5}, 16_000)
+    assert widest_merge() == 4
+
+
 def test_pearson_multiplies_small_blocks(task_of):
     assert peak_megabytes(task_of(pearson)) < 75
